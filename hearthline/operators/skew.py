@@ -1,0 +1,55 @@
+"""Many-to-one joins that hold up when one key has a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.execution import materialize
+
+BROADCAST_MAX_ROWS = 200_000
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
+_PROBE_HITS = 50
+_SALTS_PER_PARTITION = 4
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Compute ``lookup`` once, and mark it for joining by :func:`hint_by_size`."""
+    return hint_by_size(materialize(lookup), max_rows)
+
+
+def hint_by_size(stored: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Count a stored table, and mark it for a broadcast join only if it is within ``max_rows``.
+
+    A larger one is marked for a sort-merge join, whose oversized partitions adaptive execution splits.
+    """
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The commonest values of ``key`` among those with about ``min_rows`` rows or more, judged from a probe."""
+    fraction = min(1.0, _PROBE_HITS / min_rows)
+    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, min_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left-join a lookup that is too large to broadcast, spreading each hot value of ``on[0]`` over many tasks.
+
+    A hot key's rows are dealt out by a hash of ``spread_by``, which a retried task repeats exactly, and its
+    lookup rows are copied to meet them. Which keys count as hot affects speed only. ``rows`` is read twice.
+    """
+    hot = hot_keys(rows, on[0], min_rows)
+    if not hot:
+        return rows.join(lookup, list(on), "left")
+    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(on[0]).isin(hot), n_salts).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
