@@ -6,6 +6,8 @@ line could fall on either side, depending on the order of addition; in cents it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,20 @@ CENTS_PER_DOLLAR = 100
 
 def cents(name: str) -> Column:
     """The dollar column ``name`` as a whole number of cents."""
-    return F.expr(f"CAST(rint({name} * {CENTS_PER_DOLLAR}) AS BIGINT)")
+    return F.expr(_in_cents(name))
+
+
+def net_cents(added: Sequence[str], subtracted: Sequence[str] = ()) -> Column:
+    """Dollar columns added and subtracted, in cents, with nulls as 0."""
+    terms = [f"+ coalesce({_in_cents(name)}, 0)" for name in added]
+    terms += [f"- coalesce({_in_cents(name)}, 0)" for name in subtracted]
+    return F.expr(" ".join(terms))
 
 
 def dollars(amount_in_cents: Expression) -> Column:
     """The double nearest to the exact dollar amount."""
     return column(amount_in_cents) / float(CENTS_PER_DOLLAR)
+
+
+def _in_cents(name: str) -> str:
+    return f"CAST(rint({name} * {CENTS_PER_DOLLAR}) AS BIGINT)"

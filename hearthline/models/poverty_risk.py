@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
-from hearthline.operators.linking import match_keys
+from hearthline.operators.linking import join_on_link, link_respondents, linkable_by_serialno
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import PERSON_KEY
 
@@ -49,7 +49,8 @@ def poverty_risk(files: PersonFiles, held_out_year: str = HELD_OUT_YEAR) -> Data
 
 
 def _examples(files: PersonFiles) -> DataFrame:
-    persons = match_keys(files).where("sole_survey AND sole_relationships").repartition("serial")
+    labels = linkable_by_serialno(files.poverty, label="CAST(spm_resources < spm_povthreshold AS INT)")
+    persons = join_on_link(link_respondents(files), labels, "left").repartition("serial")
     pools = {"family": Window.partitionBy("serial", "famunit"), "household": Window.partitionBy("serial")}
     totals = {
         f"{pool}_{name}": F.expr(f"sum({amount})").over(window)
@@ -61,11 +62,5 @@ def _examples(files: PersonFiles) -> DataFrame:
         equivalent_income = f"{pool}_income / pow({pool}_adults + {pool}_children / 2, 0.7)"
         features += [f"ln(least(greatest({equivalent_income}, {knot}), {_INCOME_CEILING}))" for knot in _INCOME_KNOTS]
         features += [f"ln(1 + {pool}_{name})" for name in _POOLED if name != "income"]
-    return define(persons, **totals).select(
-        *PERSON_KEY,
-        "survey_year",
-        *named(
-            label="CASE WHEN sole_poverty THEN CAST(spm_resources < spm_povthreshold AS INT) END",
-            features=f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})",
-        ),
-    )
+    as_array = named(features=f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})")
+    return define(persons, **totals).select(*PERSON_KEY, "survey_year", "label", *as_array)

@@ -19,13 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
-from hearthline.operators import linking
-from hearthline.operators.linking import IN_HOUSING_UNIT, LINK_KEY, link_key
+from hearthline.operators.linking import IN_HOUSING_UNIT, KEY_PARTS, RELATIONSHIP_ID, key_parts, link_id, unlinked_keys
 from hearthline.operators.skew import broadcast_if_small
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY
@@ -54,20 +53,16 @@ def match_unlinked_records(files: PersonFiles) -> DataFrame:
 
 def _leftovers(files: PersonFiles) -> list[DataFrame]:
     """Each file's distinct records that gave no linked person, under their repaired link key."""
-    failed = linking.unlinked_keys(linking.match_keys(files))
-    unlinked = broadcast_if_small(failed.select(F.struct(*LINK_KEY).alias("unlinked")))
-
-    def marked(rows: DataFrame, key: list[Column]) -> DataFrame:
-        return rows.join(unlinked, F.struct(*key) == F.col("unlinked"), "left")
+    unlinked = broadcast_if_small(unlinked_keys(files))
 
     def by_serialno(rows: DataFrame, **traits: str) -> DataFrame:
-        lost = f"if({IN_HOUSING_UNIT}, unlinked IS NOT NULL, NOT contains(upper(serialno), 'GQ'))"
-        records = marked(rows, link_key()).where(lost)
-        return materialize(records.select(*link_key(_REPAIRED_ID), *named(household="serialno", **traits)).distinct())
+        lost = f"if({IN_HOUSING_UNIT}, reason IS NOT NULL, NOT contains(upper(serialno), 'GQ'))"
+        records = define(rows, link_id=link_id()).join(unlinked, "link_id", "left").where(lost)
+        return materialize(records.select(*key_parts(_REPAIRED_ID), *named(household="serialno", **traits)).distinct())
 
     def by_serial(rows: DataFrame, **traits: str) -> DataFrame:
-        records = marked(rows, linking.relationship_link_key()).where("unlinked IS NOT NULL")
-        key = link_key("trim(cbserial)", "pernum")
+        records = define(rows, link_id=link_id(*RELATIONSHIP_ID)).join(unlinked, "link_id", "left_semi")
+        key = key_parts("trim(cbserial)", "pernum")
         return materialize(records.select(*key, *named(household="serial", **traits)).distinct())
 
     return run_together(
@@ -80,7 +75,7 @@ def _leftovers(files: PersonFiles) -> list[DataFrame]:
 
 def _match(own: DataFrame, other: DataFrame, traits: Sequence[str]) -> DataFrame:
     """One-to-one pairs of records, as the structs ``own`` and ``other``, with the ``method`` that found them."""
-    block = [*LINK_KEY, *traits]
+    block = [*KEY_PARTS, *traits]
     own, other = define(own, own=F.struct(*own.columns)), define(other, other=F.struct(*other.columns))
 
     def lowest_id(records: DataFrame, side: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
 
 FEATURES = {
@@ -21,31 +19,25 @@ FEATURES = {
 }
 
 
-def tax_unit_segments(units: DataFrame, segments: int = 8, starts: int = 3, seed: int = 0) -> DataFrame:
-    """One row per unit: its k-means ``segment`` on standardised features, and its ``squared_distance`` to their mean.
-
-    K-means can settle in a poor local optimum, so the best of several starts is kept.
-    """
-    points = _standardised(materialize(units.select("taxid", *named(**FEATURES))))
-    if points.isEmpty():
+def tax_unit_segments(units: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
+    """One row per unit: its k-means ``segment`` on standardised features, and its ``squared_distance`` to the mean."""
+    points = materialize(units.select("taxid", *named(**FEATURES)))
+    scaled = _standardised(points)
+    if not scaled:
         return points.select("taxid", *named(segment="0", squared_distance="0D"))
 
-    vectors = define(points, features=array_to_vector(F.array(*FEATURES)))
-    learners = [
-        KMeans(k=segments, seed=seed + start, maxIter=12, tol=1e-2, predictionCol="segment") for start in range(starts)
-    ]
-    models = run_together(units.sparkSession, *(partial(learner.fit, vectors) for learner in learners))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    vectors = define(points, **scaled, features=array_to_vector(F.array(*scaled.values())))
+    model = KMeans(k=segments, seed=seed, maxIter=12, tol=1e-2, predictionCol="segment").fit(vectors)
+    assigned = model.transform(vectors)
 
     # The fitted centres lag one step behind the assignment, so the means are taken afresh: one row per segment.
-    means = assigned.groupBy("segment").agg(*named(**{f"mean_{name}": f"avg({name})" for name in FEATURES}))
-    distance = named(squared_distance=" + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES))
+    means = assigned.groupBy("segment").agg(*named(**{f"mean_{name}": f"avg({name})" for name in scaled}))
+    distance = named(squared_distance=" + ".join(f"pow({name} - mean_{name}, 2)" for name in scaled))
     return assigned.join(F.broadcast(means), "segment").select("taxid", "segment", *distance)
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """Each feature centred and divided by its population standard deviation; a constant one becomes 0."""
-    moments = {name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in FEATURES}
+def _standardised(points: DataFrame) -> dict[str, Column]:
+    """The features that vary, each centred and divided by its population standard deviation."""
+    moments = {name: f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in FEATURES}
     found = points.agg(*named(**moments)).first().asDict()
-    scaled = {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in found.items()}
-    return define(points, **scaled)
+    return {name: (F.col(name) - mean) / spread for name, (mean, spread, varies) in found.items() if varies}

@@ -9,8 +9,7 @@ from hearthline.execution import materialize
 from hearthline.functions.aggregates import share_where, sum_where
 from hearthline.functions.expressions import define, named
 from hearthline.functions.groups import IS_CHILD, age_group
-from hearthline.functions.money import CENTS_PER_DOLLAR, cents
-from hearthline.functions.scalars import row_sum
+from hearthline.functions.money import CENTS_PER_DOLLAR, cents, net_cents
 from hearthline.operators.quantiles import dollar_bracket, percentile, weight_distribution
 from hearthline.operators.skew import salted_join
 from hearthline.operators.tabulation import stack_breakdowns
@@ -25,7 +24,7 @@ def with_shortfall(poverty: DataFrame) -> DataFrame:
 
 def benefit_poverty_impact(poverty: DataFrame) -> DataFrame:
     """Per benefit or cost and age group: poverty with and without it, and the persons it lifts out or pushes in."""
-    contributions = {name: row_sum(cents(name)) for name in BENEFITS} | {name: -row_sum(cents(name)) for name in COSTS}
+    contributions = {name: net_cents([name]) for name in BENEFITS} | {name: -net_cents([name]) for name in COSTS}
     persons = define(with_shortfall(poverty), age_recode=age_group())
     poor_with, poor_without = "shortfall > 0", "shortfall + contribution > 0"
     return (

@@ -9,7 +9,7 @@ from hearthline.functions.aggregates import sum_or_zero, sum_where
 from hearthline.functions.expressions import define, named
 from hearthline.functions.text import concat_text, zero_pad
 from hearthline.operators.filing_units import IS_NON_PAYER, IS_SPOUSE, UNIT_CODES
-from hearthline.operators.linking import LINK_KEY, TABLE_NAMES, source_rows
+from hearthline.operators.linking import KEY_PARTS, TABLE_NAMES, source_rows
 from hearthline.operators.tabulation import frequency, histogram, stack_breakdowns, weighted_count, with_share
 from hearthline.operators.unit_records import UNIT_KEY
 from hearthline.sources.person_files import PersonFiles
@@ -21,10 +21,10 @@ def link_audit(files: PersonFiles) -> DataFrame:
 
     Copies are counted, then persons per key, so neither a much-repeated row nor a much-shared key is ever gathered.
     """
-    distinct = frequency(source_rows(files), ["source_table", "household_id", "in_housing_unit", *LINK_KEY], "n_copies")
-    linked = " AND ".join(f"{table}_persons = 1" for table in TABLE_NAMES.values())
+    distinct = frequency(source_rows(files), ["source_table", "household_id", "in_housing_unit", *KEY_PARTS], "n_copies")
+    linked = " AND ".join(f"{table}_persons = 1" for table in TABLE_NAMES)
     tallies, outcomes = {}, []
-    for table in TABLE_NAMES.values():
+    for table in TABLE_NAMES:
         here, persons = f"source_table = '{table}'", f"{table}_persons"
         tallies[f"{table}_repeats"] = f"sum(if({here}, n_copies - 1, 0))"
         tallies[f"{table}_outside"] = f"count_if({here} AND NOT in_housing_unit)"
@@ -37,7 +37,7 @@ def link_audit(files: PersonFiles) -> DataFrame:
             "unmatched": f"if({persons} = 1 AND NOT ({linked}), 1L, 0)",
         }
         outcomes += [f"struct('{table}' AS source_table, '{name}' AS outcome, {n} AS n)" for name, n in counts.items()]
-    keys = distinct.groupBy(*LINK_KEY).agg(*named(**tallies))
+    keys = distinct.groupBy(*KEY_PARTS).agg(*named(**tallies))
     rows = keys.selectExpr("survey_year", f"inline(array({', '.join(outcomes)}))").where("n > 0")
     return rows.groupBy("source_table", "survey_year", "outcome").agg(*named(n_rows="sum(n)"))
 

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthline.errors import RoleError
 from hearthline.functions.expressions import define
@@ -42,21 +41,6 @@ IS_HEAD = "payer_id IN ('Payer', 'Claimed Dependent')"
 IS_SPOUSE = "payer_id = 'Spouse'"
 IS_NON_PAYER = "payer_id = 'Non-Payer'"
 
-ROLE_COUNTS = {
-    "n_heads": f"count_if({IS_HEAD})",
-    "n_spouses": f"count_if({IS_SPOUSE})",
-    "n_without_role": "count_if(payer_id IS NULL)",
-}
-
-# Why a unit cannot go to the calculator, in terms of its role counts. The first that holds is given.
-REJECTIONS = {
-    "missing_role": "n_without_role > 0",
-    "multiple_spouses": "n_spouses > 1",
-    "all_dependents": "n_heads + n_spouses = 0",
-    "no_single_head": "n_heads != 1",
-}
-IS_KEPT = f"NOT ({' OR '.join(REJECTIONS.values())})"
-
 
 def dependency_tests(rules: DependencyRules) -> dict[str, str]:
     """The five tests that tie a person to a family's return. A missing answer fails a test; none is ever null."""
@@ -84,8 +68,9 @@ def classify_dependency(persons: DataFrame, rules: DependencyRules = DEFAULT_RUL
 
 
 def explain_dependency(tested: DataFrame) -> DataFrame:
-    """Add ``dependent_rule`` to persons who have the columns of :func:`dependency_tests`."""
-    return define(tested, dependent_rule=recode(DEPENDENT_RULES))
+    """Add ``dependent_rule``, and ``payer`` (0 for a dependent), to persons who have the :func:`dependency_tests`."""
+    payer = "CAST(NOT (minor OR student OR disabled_nonworker OR low_income_partner) AS INT)"
+    return define(tested, dependent_rule=recode(DEPENDENT_RULES), payer=payer)
 
 
 def assign_tax_units(classified: DataFrame, variant: Sequence[str] = ()) -> DataFrame:
@@ -95,24 +80,25 @@ def assign_tax_units(classified: DataFrame, variant: Sequence[str] = ()) -> Data
     alone. Students join a parent's subfamily. ``taxsize`` is the size of the person's family unit before
     any of these moves. The job fails on a family, subfamily or person number that does not fit two digits.
     """
-    household = ("serial", *variant)
-    family = (*household, "famunit", "subfam")
-    tied = " OR ".join(DEPENDENT_RULES.values())
-    placement = "struct(pernum, struct(subfam, if(student, poploc, 0) AS follows))"
-    flagged = define(
-        classified.repartition("serial").sortWithinPartitions(*family),
-        placements=F.collect_list(F.expr(placement)).over(Window.partitionBy(*household)),
-        taxsize=F.count("*").over(Window.partitionBy(*family)),
-        dependent_flag=f"CASE WHEN subfam = 0 AND ({tied}) THEN 1 END",
-        files_alone=f"subfam = 0 AND NOT ({tied})",
+    household = f"OVER (PARTITION BY {', '.join(['serial', *variant])})"
+    gathered = define(
+        classified,
+        placements=f"collect_list(struct(pernum, struct(subfam, if(student, poploc, 0) AS follows))) {household}",
+        family_codes=f"collect_list({_FAMILY_CODE}) {household}",
+    )
+    moved = define(
+        gathered,
+        subfam=_subfamily_after_moves(),
+        taxsize=f"CAST(size(family_codes) - size(array_remove(family_codes, {_FAMILY_CODE})) AS BIGINT)",
+        dependent_flag="CASE WHEN subfam = 0 AND dependent_rule IS NOT NULL THEN 1 END",
+        files_alone="subfam = 0 AND dependent_rule IS NULL",
         codes_fit="least(famunit, subfam, pernum) >= 0 AND greatest(famunit, subfam, pernum) <= 99",
         pop_flag="CAST(student AND poploc != 0 AS INT)",
         mom_flag="CAST(student AND momloc != 0 AS INT)",
     )
     refusal = "raise_error(concat('famunit, subfam or pernum is outside 0..99 in household ', serial))"
     unit_code = f"CASE WHEN NOT codes_fit THEN {refusal} WHEN files_alone THEN {_SOLO_CODE} ELSE {_FAMILY_CODE} END"
-    moved = define(flagged, subfam=_subfamily_after_moves())
-    return define(moved, taxid=_taxid(unit_code)).drop("placements", "files_alone", "codes_fit")
+    return define(moved, taxid=_taxid(unit_code)).drop("placements", "family_codes", "files_alone", "codes_fit")
 
 
 def _taxid(unit_code: str) -> str:
@@ -133,51 +119,52 @@ def _subfamily_after_moves() -> str:
     return f"if(student, coalesce({mothers_father}.subfam, {mother}.subfam, {father}.subfam, subfam), subfam)"
 
 
-def assign_filing_roles(placed: DataFrame, rules: DependencyRules = DEFAULT_RULES, variant: Sequence[str] = ()) -> DataFrame:
-    """Give persons with a provisional unit their role ``payer_id``, final ``taxid`` and credit flags.
+def assign_filing_roles(
+    placed: DataFrame, rules: DependencyRules = DEFAULT_RULES, variant: Sequence[str] = ()
+) -> DataFrame:
+    """Give persons with a provisional unit their role ``payer_id``, final ``taxid``, credit flags and ``kept``.
 
     The first two members who are not dependents are ``Payer`` and ``Spouse``; a third has no role. A unit
     of dependents only (``dephh``) still has to file: its householder and married partners are promoted,
-    and a student who is a family of one files alone as a ``Claimed Dependent``.
+    and a student who is a family of one files alone as a ``Claimed Dependent``. ``kept`` says that the
+    person's unit ends up with one head, at most one spouse and nobody without a role.
     """
-    unit = Window.partitionBy("serial", *variant, "taxid").orderBy("pernum")
-    payers = F.sum("payer")
-    dependent = "minor OR student OR disabled_nonworker OR low_income_partner"
+    unit = f"OVER (PARTITION BY {', '.join(['serial', *variant])}, taxid ORDER BY pernum ROWS BETWEEN UNBOUNDED PRECEDING"
+    so_far, in_all = f"{unit} AND CURRENT ROW)", f"{unit} AND UNBOUNDED FOLLOWING)"
+    householder, married = "dependent_rule = 'Householder'", "dependent_rule = 'Married Spouse'"
+    claimed = "n_payers = 0 AND taxsize = 1 AND dependent_rule <=> 'College Student'"
     counted = define(
-        define(placed, dependent_flag2=f"CAST({dependent} AS INT)", payer=f"CAST(NOT ({dependent}) AS INT)"),
-        payer_no=payers.over(unit.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-        n_payers=payers.over(unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        placed,
+        payer_no=f"CAST(sum(payer) {so_far} AS INT)",
+        n_payers=f"sum(payer) {in_all}",
+        promotable=f"count_if({householder}) {in_all} = 1 AND count_if({married}) {in_all} <= 1",
     )
     roles = {
-        "Payer": "if(n_payers > 0, payer = 1 AND payer_no = 1, dependent_rule = 'Householder')",
-        "Spouse": "if(n_payers > 0, payer = 1 AND payer_no = 2, dependent_rule = 'Married Spouse')",
-        "Claimed Dependent": "n_payers = 0 AND taxsize = 1 AND dependent_rule = 'College Student'",
+        "Payer": f"if(n_payers > 0, payer = 1 AND payer_no = 1, {householder})",
+        "Spouse": f"if(n_payers > 0, payer = 1 AND payer_no = 2, {married})",
+        "Claimed Dependent": claimed,
         "Non-Payer": "payer = 0",
     }
     return define(
-        define(counted, payer_id=recode(roles), dephh="CAST(n_payers = 0 AS INT)"),
+        define(counted, payer_id=recode(roles)),
         provisional_taxid="taxid",
-        taxid=f"if(payer_id = 'Claimed Dependent', {_taxid(_SOLO_CODE)}, taxid)",
-        dsi_eligible="if(payer_id = 'Claimed Dependent', 1, 0)",
+        taxid=f"if({claimed}, {_taxid(_SOLO_CODE)}, taxid)",
+        kept=f"if(n_payers > 0, n_payers <= 2, promotable OR {claimed})",
+        dependent_flag2="1 - payer",
+        dephh="CAST(n_payers = 0 AS INT)",
+        dsi_eligible=f"CAST({claimed} AS INT)",
         eic_eligible=f"if({IS_NON_PAYER} AND age <= {rules.eic_max_age}, 1, 0)",
         ctc_eligible=f"if({IS_NON_PAYER} AND age <= {rules.ctc_max_age}, 1, 0)",
     )
 
 
-def flag_kept_units(persons: DataFrame, variant: Sequence[str] = ()) -> DataFrame:
-    """Add ``kept``: whether the person's unit is fit for the calculator."""
-    unit = Window.partitionBy("serial", *variant, "taxid")
-    counted = define(persons, **{name: F.expr(count).over(unit) for name, count in ROLE_COUNTS.items()})
-    return define(counted, kept=IS_KEPT).drop(*ROLE_COUNTS)
-
-
 def form_units(linked: DataFrame, rules: DependencyRules = DEFAULT_RULES) -> DataFrame:
     """Take linked persons through every step above. The other operators call the result *members*."""
-    return flag_kept_units(assign_filing_roles(assign_tax_units(classify_dependency(linked, rules)), rules))
+    return assign_filing_roles(assign_tax_units(classify_dependency(linked, rules)), rules)
 
 
 def unit_members(files: PersonFiles, rules: DependencyRules = DEFAULT_RULES) -> DataFrame:
-    """Link the person files and form units: two shuffles in all."""
+    """Link the person files and form units. Each row is shuffled twice: by link key and by household."""
     return form_units(link_persons(files), rules)
 
 

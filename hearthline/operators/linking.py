@@ -6,40 +6,44 @@ four and last seven characters of each file's household id, with the person numb
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import LinkError
-from hearthline.functions.expressions import define, named
+from hearthline.functions.expressions import Expression, define, named
+from hearthline.functions.money import net_cents
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.operators.ordering import zip_by_order
 from hearthline.operators.skew import broadcast_if_small
+from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles
-from hearthline.sources.schemas import PERSON_KEY, POVERTY_PERSON, RELATIONSHIP_PERSON, SURVEY_KEY, SURVEY_PERSON
+from hearthline.sources.schemas import BENEFITS, COSTS, PERSON_KEY, SURVEY_KEY
 
-LINK_KEY = ("survey_year", "household_no", "pernum")
 IN_HOUSING_UNIT = "contains(serialno, 'HU')"
+KEY_PARTS = ("survey_year", "household_no", "pernum")
+RELATIONSHIP_ID = ("cbserial", "pernum")
 
 # The name under which reports list each file.
-TABLE_NAMES = {"survey": "acs_person", "relationships": "ipums_person", "poverty": "spm_person"}
-IS_LINKED = " AND ".join(f"sole_{source}" for source in TABLE_NAMES)
-
-# What each file contributes to a linked person. The state is the poverty file's and `serialno` the survey's.
-_SURVEY_COLUMNS = [name for name in SURVEY_PERSON.names if name not in ("st", *REPLICATE_COLUMNS)]
-_RELATIONSHIP_COLUMNS = [name for name in RELATIONSHIP_PERSON.names if name not in LINK_KEY]
-_POVERTY_COLUMNS = [name for name in POVERTY_PERSON.names if name not in SURVEY_KEY]
+TABLE_NAMES = ("acs_person", "ipums_person", "spm_person")
 
 
-def link_key(household_id: str = "serialno", person_no: str = "sporder") -> list[Column]:
-    """The link key's columns. The defaults suit the survey and poverty files."""
+def key_parts(household_id: str = "serialno", person_no: str = "sporder") -> list[Column]:
+    """The link key as three readable columns. The defaults suit the survey and poverty files."""
     return named(survey_year=f"left({household_id}, 4)", household_no=f"right({household_id}, 7)", pernum=person_no)
 
 
-def relationship_link_key() -> list[Column]:
-    """The link key's columns for the relationship file."""
-    return link_key("cbserial", "pernum")
+def link_id(household_id: str = "serialno", person_no: str = "sporder") -> Column:
+    """The link key as one number, which shuffles and sorts in about half the time of its parts.
+
+    A well-formed key is its digits, behind a 1 that protects leading zeros. A damaged one, with a stray
+    character or a person number outside two digits, is a 63-bit hash of its parts and negative.
+    """
+    year, number = f"left({household_id}, 4)", f"right({household_id}, 7)"
+    digits = f"concat('1', {year}, {number})"
+    well_formed = f"{person_no} >= 0 AND {person_no} <= 99 AND {digits} NOT RLIKE '[^0-9]'"
+    hashed = f"xxhash64({year}, {number}, {person_no}) | shiftleft(1L, 63)"
+    # As a coalesce it is known never to be null, so joins do not compute it a second time to filter nulls out.
+    return F.expr(f"coalesce(CASE WHEN {well_formed} THEN CAST({digits} AS BIGINT) * 100 + {person_no} END, {hashed})")
 
 
 def drop_group_quarters(rows: DataFrame) -> DataFrame:
@@ -47,40 +51,45 @@ def drop_group_quarters(rows: DataFrame) -> DataFrame:
     return rows.where(IN_HOUSING_UNIT)
 
 
-def match_keys(files: PersonFiles) -> DataFrame:
-    """One row per link key in any file, with the columns of all three and the packed ``weights``.
-
-    ``sole_survey``, ``sole_relationships`` and ``sole_poverty`` are true where that file has exactly one
-    person under the key, false where it has several and null where it has none.
+def sole_rows(rows: DataFrame, key: Column, identity: str, **values: Expression) -> DataFrame:
+    """One row per ``link_id`` that names a single ``identity`` in ``rows``, with ``values``.
 
-    The files are stacked and aggregated once, in place of three de-duplications and two joins. Copies
-    collapse before the shuffle, however many there are, and columns that nobody reads are pruned at the
-    scans. Text ids are told apart by a 64-bit hash so that the aggregate can stay hash-based.
+    One aggregate drops copies, before the shuffle and however many there are, and ambiguous keys. Values
+    that nobody reads are pruned at the scan.
     """
-    parts = [
-        drop_group_quarters(files.survey).select(
-            *link_key(), *named(survey_id="xxhash64(serialno)", survey_st="st", weights=packed_weights()), *_SURVEY_COLUMNS
-        ),
-        files.relationships.select(*relationship_link_key(), *named(relationships_id="serial"), *_RELATIONSHIP_COLUMNS),
-        drop_group_quarters(files.poverty).select(
-            *link_key(), *named(poverty_id="xxhash64(serialno)"), *_POVERTY_COLUMNS
-        ),
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    sole = {f"sole_{source}": f"min({source}_id) = max({source}_id)" for source in TABLE_NAMES}
-    carried = (*_RELATIONSHIP_COLUMNS, *_POVERTY_COLUMNS, *_SURVEY_COLUMNS, "survey_st", "weights")
-    values = {name: f"max({name})" for name in carried}
-    return stacked.groupBy(*LINK_KEY).agg(*named(**sole, **values))
-
-
-def linked_only(matched_keys: DataFrame) -> DataFrame:
-    """The keys of :func:`match_keys` that name exactly one person in each file."""
-    return matched_keys.where(IS_LINKED).drop(*(f"sole_{source}" for source in TABLE_NAMES))
+    keyed = rows.select(*named(link_id=key, identity=identity, **values))
+    gathered = named(sole="min(identity) = max(identity)", **{name: f"max({name})" for name in values})
+    return keyed.groupBy("link_id").agg(*gathered).where("sole").drop("sole")
+
+
+def linkable_by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:
+    """:func:`sole_rows` of the survey or poverty file. Ids are compared by hash to keep the aggregate hash-based."""
+    return sole_rows(drop_group_quarters(rows), link_id(), "xxhash64(serialno)", **values)
+
+
+def link_respondents(files: PersonFiles) -> DataFrame:
+    """One row per person found exactly once in both the survey and the relationship file."""
+    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *REPLICATE_COLUMNS)}
+    structure = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
+    survey = linkable_by_serialno(files.survey, **answers, weights=packed_weights())
+    return join_on_link(sole_rows(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **structure), survey)
 
 
 def link_persons(files: PersonFiles) -> DataFrame:
-    """One row per person found exactly once in each file, without group quarters. Row order plays no part."""
-    return linked_only(match_keys(files))
+    """One row per person found exactly once in each file, without group quarters. Row order plays no part.
+
+    A person has the columns of all three rows, with ``st`` from the poverty file and ``serialno`` from the
+    survey file, and the replicate weights packed as ``weights``. ``pretax_cents``, their SPM unit's resources
+    before federal tax, is added up at the scan, so that one column travels in place of nine.
+    """
+    means = {name: name for name in schemas.POVERTY_PERSON.names if name not in SURVEY_KEY}
+    poverty = linkable_by_serialno(files.poverty, **means, pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS))
+    return join_on_link(link_respondents(files), poverty)
+
+
+def join_on_link(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``link_id`` by merging. Both sides grow with the data, and their aggregates have partitioned them."""
+    return left.join(right.hint("merge"), "link_id", how)
 
 
 def with_replicate_columns(persons: DataFrame) -> DataFrame:
@@ -97,33 +106,47 @@ def check_one_to_one(persons: DataFrame) -> None:
 def source_rows(files: PersonFiles) -> DataFrame:
     """Every input row's ``source_table``, own ``household_id``, ``in_housing_unit`` flag and link key."""
 
-    def described(source: str, key: list[Column], household_id: str, in_housing_unit: str) -> DataFrame:
-        table = F.lit(TABLE_NAMES[source])
-        details = named(source_table=table, household_id=household_id, in_housing_unit=in_housing_unit)
-        return getattr(files, source).select(*details, *key)
+    def described(rows: DataFrame, table: str, source_id: tuple[str, ...], **details: str) -> DataFrame:
+        return rows.select(*named(source_table=F.lit(table), **details, link_id=link_id(*source_id)), *key_parts(*source_id))
 
+    by_serialno = {"household_id": "serialno", "in_housing_unit": IN_HOUSING_UNIT}
+    by_serial = {"household_id": "CAST(serial AS STRING)", "in_housing_unit": "true"}
+    survey, relationships, poverty = TABLE_NAMES
     return (
-        described("survey", link_key(), "serialno", IN_HOUSING_UNIT)
-        .union(described("relationships", relationship_link_key(), "CAST(serial AS STRING)", "true"))
-        .union(described("poverty", link_key(), "serialno", IN_HOUSING_UNIT))
+        described(files.survey, survey, SURVEY_KEY, **by_serialno)
+        .union(described(files.relationships, relationships, RELATIONSHIP_ID, **by_serial))
+        .union(described(files.poverty, poverty, SURVEY_KEY, **by_serialno))
     )
 
 
-def unlinked_keys(matched_keys: DataFrame) -> DataFrame:
-    """The keys of :func:`match_keys` that give no person, with a ``reason`` such as ``missing from spm_person``."""
-    faults = [
-        F.expr(f"CASE WHEN sole_{source} IS NULL THEN 'missing from {table}' WHEN NOT sole_{source} THEN 'ambiguous in {table}' END")
-        for source, table in TABLE_NAMES.items()
-    ]
-    failed = matched_keys.where(f"({IS_LINKED}) IS NOT TRUE")
-    return failed.select(*LINK_KEY, F.concat_ws("; ", *faults).alias("reason"))
+def unlinked_keys(files: PersonFiles) -> DataFrame:
+    """Each ``link_id`` that gives no person, with a ``reason`` such as ``missing from spm_person``."""
+
+    def fault(table: str) -> Column:
+        identity = f"CASE WHEN source_table = '{table}' THEN identity END"
+        missing, ambiguous = f"min({identity}) IS NULL", f"min({identity}) != max({identity})"
+        return F.expr(f"CASE WHEN {missing} THEN 'missing from {table}' WHEN {ambiguous} THEN 'ambiguous in {table}' END")
+
+    rows = define(source_rows(files).where("in_housing_unit"), identity="xxhash64(household_id)")
+    return rows.groupBy("link_id").agg(F.concat_ws("; ", *map(fault, TABLE_NAMES)).alias("reason")).where("reason != ''")
 
 
-def unlinked_rows(files: PersonFiles, matched_keys: DataFrame) -> DataFrame:
-    """Each distinct input row that became no linked person, by file and id, with the ``reason``."""
-    rows = source_rows(files).join(broadcast_if_small(unlinked_keys(matched_keys)), list(LINK_KEY), "left")
+def unlinked_rows(files: PersonFiles) -> DataFrame:
+    """Each distinct input row that became no linked person, by file, id and link key, with the ``reason``."""
+    rows = source_rows(files).join(broadcast_if_small(unlinked_keys(files)), "link_id", "left")
     explained = define(rows, reason="if(in_housing_unit, reason, 'not a housing unit')").where("reason IS NOT NULL")
-    return explained.select("source_table", "household_id", *LINK_KEY, "reason").distinct()
+    return explained.select("source_table", "household_id", *KEY_PARTS, "reason").distinct()
+
+
+def with_link_ids(rows: DataFrame, link_ids: DataFrame, source_id: tuple[str, ...] = SURVEY_KEY) -> DataFrame:
+    """The rows of one file whose key is among ``link_ids``."""
+    return rows.withColumn("link_id", link_id(*source_id)).join(link_ids, "link_id", "left_semi").drop("link_id")
+
+
+def restrict_files(files: PersonFiles, link_ids: DataFrame) -> PersonFiles:
+    """The files cut down to ``link_ids``. These keys link exactly as they do in the whole files."""
+    relationships = with_link_ids(files.relationships, link_ids, RELATIONSHIP_ID)
+    return PersonFiles(with_link_ids(files.survey, link_ids), relationships, with_link_ids(files.poverty, link_ids))
 
 
 def paste_by_position(survey: DataFrame, relationships: DataFrame, strict: bool = False) -> DataFrame:
@@ -139,5 +162,5 @@ def paste_by_position(survey: DataFrame, relationships: DataFrame, strict: bool
         relationship_order,
         strict,
     )
-    same_person = F.struct(*link_key()) == F.struct(*relationship_link_key())
+    same_person = F.struct(*key_parts()) == F.struct(*key_parts(*RELATIONSHIP_ID))
     return pairs.select("row_no", *SURVEY_KEY, *PERSON_KEY, same_person.alias("same_person"))

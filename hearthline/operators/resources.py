@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.groups import age_group, race_group
-from hearthline.functions.money import CENTS_PER_DOLLAR, cents, dollars
-from hearthline.functions.scalars import row_sum
+from hearthline.functions.money import CENTS_PER_DOLLAR, cents, dollars, net_cents
 from hearthline.operators.results import amounts_by_unit, for_each_scenario, per_scenario, reform_names, scenario_names
 from hearthline.operators.skew import salted_join
 from hearthline.parameters import BASELINE, DEFAULT_COMPARISON, Comparison
-from hearthline.sources.schemas import BENEFITS, COSTS, EXPENSES, PERSON_KEY
+from hearthline.sources.schemas import BENEFITS, EXPENSES, PERSON_KEY
 
 LOCAL_TAX_PERCENT = 3
 
@@ -45,21 +44,16 @@ OUTCOME_COLUMNS = (
 OUTCOME_KEYS = (*PERSON_KEY, "taxid", "spm_id")
 
 
-def net_cents(added: Sequence[str], subtracted: Sequence[str]) -> Column:
-    """Dollar columns added and subtracted, in cents, with nulls as 0."""
-    return row_sum(*map(cents, added)) - row_sum(*map(cents, subtracted))
-
-
 def store_members(members: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Store what scenarios need of each member: their units, ``pretax_cents``, ``threshold_cents`` and ``keep``."""
-    amounts = named(pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS), threshold_cents=cents("spm_povthreshold"))
-    return materialize(members.select(*dict.fromkeys(["taxid", "spm_id", "kept", *keep]), *amounts))
+    columns = dict.fromkeys(["taxid", "spm_id", "kept", "pretax_cents", *keep])
+    return materialize(members.select(*columns, cents("spm_povthreshold").alias("threshold_cents")))
 
 
 def unit_overlaps(members: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined") -> DataFrame:
     """One row per tax unit and SPM unit that share members: ``n_members``, and ``amounts`` if the unit is kept."""
     overlaps = members.repartition("taxid").groupBy("taxid", "spm_id", "kept").agg(*named(n_members="count(*)"))
-    joined = overlaps.join(amounts_by_unit(results, scenarios, amount), "taxid", "left")
+    joined = overlaps.join(amounts_by_unit(results, scenarios, amount).hint("merge"), "taxid", "left")
     return define(joined, amounts="CASE WHEN kept THEN amounts END")
 
 
@@ -151,7 +145,7 @@ def person_outcomes(
 
 def after_local_tax(resources_cents: str, percent: Column) -> tuple[Column, Column]:
     """Resources in dollars, and whether they are below the threshold, after a whole-percent tax on cash income."""
-    hundredths_of_cents = 100 * F.col(resources_cents) - percent * row_sum(cents("spm_totval"))
+    hundredths_of_cents = 100 * F.col(resources_cents) - percent * net_cents(["spm_totval"])
     return hundredths_of_cents / (100.0 * CENTS_PER_DOLLAR), hundredths_of_cents < 100 * F.col("threshold_cents")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.expressions import named
 from hearthline.functions.scalars import recode
-from hearthline.operators.linking import link_key, relationship_link_key
+from hearthline.operators.linking import RELATIONSHIP_ID, link_id
 from hearthline.operators.skew import broadcast_if_small
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY
@@ -61,27 +61,22 @@ def revise_files(files: PersonFiles, latest: DataFrame) -> PersonFiles:
     return replace(files, survey=untouched.union(upserts))
 
 
+@dataclass(frozen=True)
 class TouchedHouseholds:
-    """The households in which somebody was revised. One changed person can regroup all the others.
-
-    ``serials`` lists them. Their link keys are computed once, and are broadcast when few, so that
-    cutting the large files down to them takes a scan and no shuffle.
-    """
+    """Some households' ``serials``, and the ``link_ids`` of all their members."""
 
-    def __init__(self, relationships: DataFrame, revisions: DataFrame) -> None:
-        revised = broadcast_if_small(revisions.select(F.struct(*link_key()).alias("key")).distinct())
-        roster = relationships.select("serial", F.struct(*relationship_link_key()).alias("key"))
-        self.serials = broadcast_if_small(roster.join(revised, "key", "left_semi").select("serial").distinct())
-        self._keys = broadcast_if_small(roster.join(self.serials, "serial", "left_semi").select("key").distinct())
+    serials: DataFrame
+    link_ids: DataFrame
 
-    def rows_of(self, rows: DataFrame) -> DataFrame:
-        """The survey, poverty or revision rows that could link to a member."""
-        return self._matching(rows, link_key())
 
-    def files_of(self, files: PersonFiles) -> PersonFiles:
-        """The person files cut down to these households, and to the rows that make their keys ambiguous."""
-        relationships = self._matching(files.relationships, relationship_link_key())
-        return PersonFiles(self.rows_of(files.survey), relationships, self.rows_of(files.poverty))
+def touched_households(relationships: DataFrame, revisions: DataFrame) -> TouchedHouseholds:
+    """The households in which somebody was revised. One changed person can regroup all the others.
 
-    def _matching(self, rows: DataFrame, key: list[Column]) -> DataFrame:
-        return rows.withColumn("key", F.struct(*key)).join(self._keys, "key", "left_semi").drop("key")
+    The lists are computed once, and are broadcast when short, so that cutting the large files down to
+    them takes a scan and no shuffle.
+    """
+    revised = broadcast_if_small(revisions.select(link_id().alias("link_id")).distinct())
+    roster = relationships.select("serial", link_id(*RELATIONSHIP_ID).alias("link_id"))
+    serials = broadcast_if_small(roster.join(revised, "link_id", "left_semi").select("serial").distinct())
+    link_ids = broadcast_if_small(roster.join(serials, "serial", "left_semi").select("link_id").distinct())
+    return TouchedHouseholds(serials, link_ids)

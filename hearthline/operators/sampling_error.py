@@ -15,7 +15,7 @@ from hearthline.functions.expressions import Expression, column, define, named
 from hearthline.functions.groups import UNKNOWN
 from hearthline.functions.replicates import N_REPLICATES, Z_90, packed_weights, standard_error, sum_weights
 from hearthline.functions.scalars import row_mean, row_quantile
-from hearthline.operators.linking import LINK_KEY, drop_group_quarters, link_key
+from hearthline.operators.linking import drop_group_quarters, join_on_link, link_id
 from hearthline.operators.quantiles import replicate_medians
 from hearthline.operators.resources import reform_resources, scenario_resources
 from hearthline.operators.results import in_scenarios
@@ -29,12 +29,12 @@ def weighted_respondents(survey: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_replicate_weights(persons: DataFrame, survey: DataFrame) -> DataFrame:
-    """Add the packed ``weights`` to rows that carry the link key.
+    """Add the packed ``weights`` to rows that carry ``link_id``.
 
     The weights are most of a person's bytes. Joining them last keeps them out of the unit build's shuffles and sorts.
     """
-    weights = drop_group_quarters(survey).select(*link_key(), packed_weights().alias("weights"))
-    return persons.join(weights.dropDuplicates(list(LINK_KEY)), list(LINK_KEY))
+    weights = drop_group_quarters(survey).select(*named(link_id=link_id(), weights=packed_weights()))
+    return join_on_link(persons, weights.dropDuplicates(["link_id"]))
 
 
 def replicate_means(persons: DataFrame, by: Sequence[str], indicator: Expression) -> DataFrame:
@@ -66,7 +66,7 @@ def replicate_interval_by_race(
 ) -> DataFrame:
     """Baseline poverty by race group: the mean of the 80 replicate rates, and two of their quantiles.
 
-    ``outcomes`` are person outcomes with the link key. The interval is the spread of the replicates, about half
+    ``outcomes`` are person outcomes with ``link_id``. The interval is the spread of the replicates, about half
     as wide as one from :func:`area_poverty_standard_errors`. Groups with nobody poor are left out.
     """
     persons = define(outcomes, race_recode=F.coalesce("race_recode", F.lit(UNKNOWN)))
@@ -78,8 +78,8 @@ def replicate_interval_by_race(
 
 
 def baseline_by_area(members: DataFrame, results: DataFrame, baseline: str = BASELINE, keep: Sequence[str] = ()) -> DataFrame:
-    """Each member's baseline outcome with their area and link key, ready for :func:`area_poverty_standard_errors`."""
-    return scenario_resources(members, in_scenarios(results, baseline), ["puma", *LINK_KEY, *keep])
+    """Each member's baseline outcome with their area and ``link_id``, ready for :func:`area_poverty_standard_errors`."""
+    return scenario_resources(members, in_scenarios(results, baseline), ["puma", "link_id", *keep])
 
 
 def area_poverty_standard_errors(persons: DataFrame, survey: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def reform_effect_significance(
 
     The change is taken person by person, so sampling error that both scenarios share cancels out.
     """
-    persons = with_replicate_weights(reform_resources(members, results, ["st", *LINK_KEY], baseline), survey)
+    persons = with_replicate_weights(reform_resources(members, results, ["st", "link_id"], baseline), survey)
     states = replicate_means(persons, ["scenario", "st"], "poor - base_poor")
     changes = states.select("scenario", "st", *named(rate_change="estimates[0]", std_error=standard_error("estimates")))
     return define(changes, significant=f"abs(rate_change) > {Z_90}D * std_error")

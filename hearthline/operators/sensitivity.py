@@ -16,7 +16,6 @@ from hearthline.operators.filing_units import (
     assign_tax_units,
     dependency_tests,
     explain_dependency,
-    flag_kept_units,
 )
 from hearthline.parameters import DependencyRules
 from hearthline.sources.schemas import PERSON_KEY
@@ -67,6 +66,6 @@ def _members_by_rule_set(linked: DataFrame, rule_sets: Sequence[DependencyRules]
     tested = explain_dependency(variants.select("*", "test.*"))
 
     variant = ("rule_set",)
-    members = flag_kept_units(assign_filing_roles(assign_tax_units(tested, variant), variant=variant), variant)
+    members = assign_filing_roles(assign_tax_units(tested, variant), variant=variant)
     first_member = F.min("pernum").over(Window.partitionBy("serial", *variant, "taxid"))
     return define(members, opens_unit=F.col("pernum") == first_member)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.aggregates import strict_sum, sum_or_zero
 from hearthline.functions.expressions import define, named
-from hearthline.functions.money import cents, dollars
+from hearthline.functions.money import cents, dollars, net_cents
 from hearthline.operators.area_report import subsidy_profile
 from hearthline.operators.poverty import status_shares
-from hearthline.operators.resources import net_cents, outcome_columns, store_members, unit_overlaps
+from hearthline.operators.resources import outcome_columns, store_members, unit_overlaps
 from hearthline.operators.results import amounts_by_unit, for_each_scenario, scenario_names
 from hearthline.operators.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, EXPENSES

@@ -8,7 +8,7 @@ from hearthline.execution import materialize
 from hearthline.functions.aggregates import pick_where, sum_or_zero, weighted_mean
 from hearthline.functions.expressions import Expression, column, define, named
 from hearthline.functions.scalars import recode, row_sum
-from hearthline.operators.filing_units import IS_HEAD, IS_KEPT, IS_NON_PAYER, IS_SPOUSE, REJECTIONS, ROLE_COUNTS
+from hearthline.operators.filing_units import IS_HEAD, IS_NON_PAYER, IS_SPOUSE
 from hearthline.operators.ordering import with_dense_id
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions, DependencyRules
 from hearthline.sources.schemas import TAX_UNIT
@@ -16,6 +16,20 @@ from hearthline.sources.schemas import TAX_UNIT
 UNIT_KEY = ("serial", "taxid")
 HEAD_CONTEXT = ("st", "survey_year")
 
+ROLE_COUNTS = {
+    "n_heads": f"count_if({IS_HEAD})",
+    "n_spouses": f"count_if({IS_SPOUSE})",
+    "n_without_role": "count_if(payer_id IS NULL)",
+}
+
+# Why a unit cannot go to the calculator, in terms of its role counts. The first that holds is given.
+REJECTIONS = {
+    "missing_role": "n_without_role > 0",
+    "multiple_spouses": "n_spouses > 1",
+    "all_dependents": "n_heads + n_spouses = 0",
+    "no_single_head": "n_heads != 1",
+}
+
 # Unit variable -> the person column it is taken from. Amounts of the head's SPM unit are copied whole,
 # even where several tax units share them.
 FROM_HEAD = {
@@ -49,13 +63,13 @@ def screen_units(members: DataFrame) -> DataFrame:
 def unit_records(members: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
     """One row per kept unit: the calculator's variables, with ``serial`` and the head's ``st`` and ``survey_year``.
 
-    Screening, head, spouse, income and composition all come from one aggregate, which needs no shuffle
+    Head, spouse, income and composition all come from one aggregate, which needs no shuffle
     after the unit build. Spouse variables are null where there is no spouse.
     """
     is_head, is_spouse = column(IS_HEAD), column(IS_SPOUSE)
-    totals = members.groupBy(*UNIT_KEY).agg(
+    totals = members.where("kept").groupBy(*UNIT_KEY).agg(
         *named(
-            **ROLE_COUNTS,
+            has_spouse=f"any({IS_SPOUSE})",
             **{name: pick_where(is_head, name) for name in HEAD_CONTEXT},
             **{name: pick_where(is_head, source) for name, source in FROM_HEAD.items()},
             **{name: pick_where(is_spouse, source) for name, source in FROM_SPOUSE.items()},
@@ -65,7 +79,7 @@ def unit_records(members: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) ->
     )
     filers_wages, filers_business = row_sum("e00200p_working", "e00200s"), row_sum("e00900p_working", "e00900s")
     records = define(
-        totals.where(IS_KEPT),
+        totals,
         flpdyr=f"{options.tax_year}",
         e00200_working=filers_wages,
         e00900_working=filers_business,
@@ -100,7 +114,7 @@ def _composition(rules: DependencyRules) -> dict[str, Expression]:
 def _filing_status() -> Expression:
     statuses = {
         SURVIVING_SPOUSE: "mar_p = 2 AND widow_p = 1 AND eic > 0",
-        JOINT: "n_spouses > 0",
+        JOINT: "has_spouse",
         HEAD_OF_HOUSEHOLD: "mar_p IN (2, 3, 4, 5) AND xtot > 0",
     }
     return recode(statuses, default=SINGLE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import run_together
 from hearthline.operators import linking
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.schemas import LINKED_PERSON
@@ -13,15 +13,14 @@ from hearthline.sources.versions import VersionedFolder
 
 
 def run_person_link(spark: SparkSession, paths: PersonPaths, output_dir: str) -> DataFrame:
-    """Publish ``linked_persons`` (Parquet, all columns) and ``unlinked_keys`` (CSV), and return the former."""
-    matched = materialize(linking.match_keys(PersonFiles.read(spark, paths)))
-    linked = linking.linked_only(matched)
-    persons = linking.with_replicate_columns(linked).selectExpr("survey_year", *LINKED_PERSON.names)
+    """Publish ``linked_persons`` (Parquet, all columns) and ``unlinked_rows`` (CSV), and return the former."""
+    files = PersonFiles.read(spark, paths)
+    persons = linking.with_replicate_columns(linking.link_persons(files))
     with VersionedFolder(spark, output_dir).publish() as draft:
-        stored, *_ = run_together(
+        stored, _ = run_together(
             spark,
-            lambda: save_table(persons, draft.table("linked_persons")),
-            lambda: write_csv(linking.unlinked_keys(matched), draft.table("unlinked_keys")),
-            lambda: linking.check_one_to_one(linked),
+            lambda: save_table(persons.selectExpr("survey_year", *LINKED_PERSON.names), draft.table("linked_persons")),
+            lambda: write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows")),
         )
+        linking.check_one_to_one(stored)
     return stored

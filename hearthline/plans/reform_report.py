@@ -12,7 +12,6 @@ from hearthline.execution import materialize, run_together
 from hearthline.functions.groups import in_area
 from hearthline.operators import area_report
 from hearthline.operators.filing_units import unit_members
-from hearthline.operators.linking import LINK_KEY
 from hearthline.operators.resources import OUTCOME_COLUMNS, OUTCOME_KEYS, person_outcomes
 from hearthline.operators.sampling_error import replicate_interval_by_race
 from hearthline.parameters import DEFAULT_AREA, DEFAULT_COMPARISON, DEFAULT_RULES, Area, Comparison, DependencyRules
@@ -21,7 +20,7 @@ from hearthline.sources.schemas import BAND_BENCHMARK, SCENARIO_RESULT
 from hearthline.sources.tables import read_table, write_csv
 from hearthline.sources.versions import VersionedFolder
 
-_REPORT_INPUTS = (*area_report.SUMMARY_INPUTS, *LINK_KEY, "age", "perwt", "spm_totval", "spm_caphousesub")
+_REPORT_INPUTS = (*area_report.SUMMARY_INPUTS, "link_id", "age", "perwt", "spm_totval", "spm_caphousesub")
 
 
 def run_reform_report(

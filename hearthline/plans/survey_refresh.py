@@ -13,8 +13,9 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.operators.filing_units import UNIT_CODES, unit_members
+from hearthline.operators.linking import restrict_files
 from hearthline.operators.ordering import with_dense_id
-from hearthline.operators.revisions import TouchedHouseholds, latest_revisions, merge_revisions, revise_files
+from hearthline.operators.revisions import latest_revisions, merge_revisions, revise_files, touched_households
 from hearthline.operators.unit_records import UNIT_KEY, number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources import schemas
@@ -101,10 +102,11 @@ class UnitRegister:
         self._table.upsert(define(units, serial=f"taxid DIV {UNIT_CODES}", removed=removed))
 
     def _differences(self, files: PersonFiles, revisions: DataFrame) -> DataFrame:
-        touched = TouchedHouseholds(files.relationships, revisions)
+        touched = touched_households(files.relationships, revisions)
         record = f"struct({', '.join(TAX_UNIT.names)})"
         stored = self._table.read(matching=touched.serials).where("NOT removed")
-        rebuilt = zero_fill(self._units_of(revise_files(touched.files_of(files), latest_revisions(revisions))))
+        revised = revise_files(restrict_files(files, touched.link_ids), latest_revisions(revisions))
+        rebuilt = zero_fill(self._units_of(revised))
         compared = stored.select("taxid", "recid", *named(old=record)).join(
             rebuilt.select("taxid", *named(new=record)), "taxid", "full"
         )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
 from hearthline.operators import linking
-from hearthline.operators.filing_units import check_roles, form_units
+from hearthline.operators.filing_units import check_roles, unit_members
 from hearthline.operators.unit_records import number_units, screen_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input, write_unit_listing
@@ -68,37 +67,34 @@ def write_unit_build(
     """Write the tables of :func:`run_unit_build` into ``draft``. A failed check raises, so nothing is published."""
     spark = files.survey.sparkSession
     draft.notes.update(options=asdict(options), person_format=person_format)
-    files = files.in_state(options.state)
-    matched = materialize(linking.match_keys(files)) if listings else linking.match_keys(files)
-    members = materialize(form_units(linking.linked_only(matched), options.rules))
-    check_roles(members, options.strict_roles)
-
-    def write_persons() -> None:
-        persons = linking.with_replicate_columns(members).selectExpr(*UNIT_MEMBER.names)
-        write_table(persons, draft.table("persons"), person_format)
-
-    def write_units() -> None:
-        units = number_units(unit_records(members, options))
-        filled = zero_fill(units)
-        writes = [lambda: write_calculator_input(filled, draft.table("calculator_input"))]
-        if listings:
-            writes.append(lambda: write_unit_listing(units, draft.table("tax_units")))
-            writes.append(lambda: write_unit_listing(filled, draft.table("tax_units_zero_filled")))
-        run_together(spark, *writes)
-
-    def write_rejected_units() -> None:
-        write_csv(screen_units(members.where("NOT kept")), draft.table("rejected_units"))
+    state_files = files.in_state(options.state)
 
     def write_unlinked_rows() -> None:
-        write_csv(_unlinked_rows_of_state(files, matched, options.state), draft.table("unlinked_rows"))
+        # Of the whole files: a row that did not link cannot always be placed in a state.
+        write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows"))
 
-    reports = [write_rejected_units, write_unlinked_rows] if listings else []
-    run_together(spark, write_units, write_persons, lambda: linking.check_one_to_one(members), *reports)
-
-
-def _unlinked_rows_of_state(files: PersonFiles, matched: DataFrame, state: int | None) -> DataFrame:
-    """Other states' persons were left out on purpose, and are no failure of the link."""
-    if state is not None:
-        files = replace(files, survey=files.survey.where(F.col("st") == state))
-        matched = matched.where((F.col("st") == state) | (F.col("survey_st") == state))
-    return linking.unlinked_rows(files, matched)
+    def write_members_and_units() -> None:
+        members = materialize(unit_members(state_files, options.rules))
+        check_roles(members, options.strict_roles)
+        persons = linking.with_replicate_columns(members).selectExpr(*UNIT_MEMBER.names)
+        run_together(
+            spark,
+            lambda: _write_units(members, draft, options, listings),
+            lambda: write_table(persons, draft.table("persons"), person_format),
+            lambda: linking.check_one_to_one(members),
+        )
+
+    run_together(spark, write_members_and_units, *([write_unlinked_rows] if listings else []))
+
+
+def _write_units(members: DataFrame, draft: Draft, options: BuildOptions, listings: bool) -> None:
+    units = number_units(unit_records(members, options))
+    filled = zero_fill(units)
+    writes = [lambda: write_calculator_input(filled, draft.table("calculator_input"))]
+    if listings:
+        writes += [
+            lambda: write_unit_listing(units, draft.table("tax_units")),
+            lambda: write_unit_listing(filled, draft.table("tax_units_zero_filled")),
+            lambda: write_csv(screen_units(members.where("NOT kept")), draft.table("rejected_units")),
+        ]
+    run_together(members.sparkSession, *writes)

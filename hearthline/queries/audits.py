@@ -17,8 +17,7 @@ def link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unlinked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each input record that became no linked person, with the reason, to send back to its supplier."""
-    files = Tables(spark, tables_dir).files
-    return linking.unlinked_rows(files, linking.match_keys(files))
+    return linking.unlinked_rows(Tables(spark, tables_dir).files)
 
 
 def pointer_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

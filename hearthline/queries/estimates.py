@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.functions.groups import in_area
 from hearthline.operators import area_report, benefits, incidence, poverty, profiles, sampling_error
-from hearthline.operators.linking import LINK_KEY
 from hearthline.operators.resources import person_outcomes
 from hearthline.parameters import DEFAULT_AREA
 from hearthline.queries.tables import Tables
@@ -63,7 +62,7 @@ def resource_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replicate_interval_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline poverty by race group in the reporting area, with the spread of the replicate estimates."""
     tables = Tables(spark, tables_dir)
-    outcomes = person_outcomes(tables.members, tables.results, keep=["puma", *LINK_KEY])
+    outcomes = person_outcomes(tables.members, tables.results, keep=["puma", "link_id"])
     return sampling_error.replicate_interval_by_race(outcomes.where(in_area(DEFAULT_AREA)), tables.files.survey)
 
 

@@ -109,7 +109,7 @@ LINKED_PERSON = StructType(
 UNIT_MEMBER = StructType(
     LINKED_PERSON.fields
     + required(STRING, "survey_year")
-    + required(LONG, "taxid", "taxsize")
+    + required(LONG, "pretax_cents", "taxid", "taxsize")
     + optional(STRING, "payer_id", "dependent_rule", "flag_18", "flag_inc")
     + optional(INT, "dependent_flag", "blind")
     + required(INT, "mom_flag", "pop_flag", "dependent_flag2", "payer", "dephh")

@@ -9,8 +9,8 @@ from hearthline.execution import run_together
 from hearthline.functions.expressions import named
 from hearthline.functions.replicates import standard_error, sum_weights
 from hearthline.operators.filing_units import unit_members
-from hearthline.operators.linking import drop_group_quarters
-from hearthline.operators.revisions import REVISION_ORDER, TouchedHouseholds, latest_revisions, revise_files
+from hearthline.operators.linking import drop_group_quarters, restrict_files
+from hearthline.operators.revisions import REVISION_ORDER, latest_revisions, revise_files, touched_households
 from hearthline.operators.sampling_error import weighted_respondents
 from hearthline.operators.unit_records import unit_records
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
@@ -80,10 +80,10 @@ class RevisedUnits(StreamJob):
     def commit(self, batch: DataFrame, version: int) -> None:
         touched, _ = run_together(
             batch.sparkSession,
-            lambda: TouchedHouseholds(self._files.relationships, batch),
+            lambda: touched_households(self._files.relationships, batch),
             lambda: self._revisions.upsert(latest_revisions(batch), version),
         )
-        units = self._units_of(revise_files(touched.files_of(self._files), touched.rows_of(self._revisions.read())))
+        units = self._units_of(revise_files(restrict_files(self._files, touched.link_ids), self._revisions.read()))
         # A row without a unit for every household, so that one left with no units still replaces its old ones.
         self.output.upsert(units.unionByName(touched.serials, allowMissingColumns=True), version)
 
