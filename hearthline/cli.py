@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from hearthline.errors import InputError
-from hearthline.parameters import DEFAULT_AREA, DEFAULT_COMPARISON, DEFAULT_OPTIONS, Area, BuildOptions, Comparison, DependencyRules
+from hearthline.parameters import Area, BuildOptions, Comparison, DependencyRules
 from hearthline.plans.calculator_exchange import as_scenario_results
 from hearthline.plans.person_link import run_person_link
 from hearthline.plans.raw_wave import run_raw_unit_build
@@ -154,7 +154,7 @@ def build_parser() -> ArgumentParser:
     _with_rules(add(single_reform, *PERSON_FILES, "results")).add_argument("--scenario", required=True)
 
     command = _with_rules(_with_comparison(add(report, *PERSON_FILES, "results", "benchmark", "output")))
-    default_area = (DEFAULT_AREA.first_puma, DEFAULT_AREA.last_puma)
+    default_area = (Area.first_puma, Area.last_puma)
     command.add_argument("--area", nargs=2, type=int, default=default_area, metavar=("FIRST", "LAST"))
 
     command = _with_options(add(state_study, *PERSON_FILES, "output"), state_required=True)
@@ -192,14 +192,14 @@ def _with_rules(command: ArgumentParser) -> ArgumentParser:
 
 def _with_options(command: ArgumentParser, state_required: bool = False) -> ArgumentParser:
     command.add_argument("--state", type=int, required=state_required, help="code of the one state to keep")
-    command.add_argument("--tax-year", type=int, default=DEFAULT_OPTIONS.tax_year, help="default: %(default)s")
+    command.add_argument("--tax-year", type=int, default=BuildOptions.tax_year, help="default: %(default)s")
     command.add_argument("--strict-roles", action="store_true", help="stop if anybody gets no filing role")
     return _with_rules(command)
 
 
 def _with_comparison(command: ArgumentParser) -> ArgumentParser:
-    command.add_argument("--baseline", default=DEFAULT_COMPARISON.baseline, help="default: %(default)s")
-    command.add_argument("--reform", default=DEFAULT_COMPARISON.reform, help="default: %(default)s")
+    command.add_argument("--baseline", default=Comparison.baseline, help="default: %(default)s")
+    command.add_argument("--reform", default=Comparison.reform, help="default: %(default)s")
     return command
 
 

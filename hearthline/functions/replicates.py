@@ -20,9 +20,14 @@ def packed_weights() -> Column:
     return F.expr(f"array(pwgtp, {', '.join(REPLICATE_COLUMNS)})")
 
 
-def unpacked_weights(name: str) -> dict[str, str]:
-    """Definitions of the 80 replicate columns from the packed array column ``name``."""
-    return {replicate: f"{name}[{index}]" for index, replicate in enumerate(REPLICATE_COLUMNS, start=1)}
+def unpacked_weights(name: str) -> list[str]:
+    """The 80 replicate columns, as SQL text for ``selectExpr``, from the packed array column ``name``."""
+    return [f"{name}[{index}] AS {replicate}" for index, replicate in enumerate(REPLICATE_COLUMNS, start=1)]
+
+
+def replicate_sum() -> Column:
+    """The sum of the 80 replicate columns: one number that shows whether they all came through a job."""
+    return F.expr(f"aggregate(array({', '.join(REPLICATE_COLUMNS)}), 0L, (total, weight) -> total + weight)")
 
 
 def sum_weights(name: str) -> Column:

@@ -69,8 +69,9 @@ def bootstrap_poverty_error(
 
     # Resample 0 is the sample itself.
     repeated = define(seeded, resample=f"explode(sequence(0, {resamples}))")
-    drawn = define(define(repeated, draw="xxhash64(ticket, resample)"), times=f"if(resample = 0, 1, {_poisson('draw')})")
-    rates = drawn.groupBy("st", "resample").agg(
+    drawn = define(repeated, draw="xxhash64(ticket, resample)")
+    counted = define(drawn, times=f"if(resample = 0, 1, {_poisson('draw')})")
+    rates = counted.groupBy("st", "resample").agg(
         *named(n_households="count(*)", rate="try_divide(sum(times * poor), sum(times * weight))")
     )
     return rates.groupBy("st").agg(

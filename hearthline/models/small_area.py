@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from hearthline.execution import collect_summary, materialize
 from hearthline.functions.aggregates import share_where
 from hearthline.functions.expressions import named
-from hearthline.operators.sampling_error import area_poverty_standard_errors, baseline_by_area
+from hearthline.operators.resources import scenario_resources
+from hearthline.operators.results import in_scenarios
+from hearthline.operators.sampling_error import poverty_rate_with_error
 from hearthline.parameters import BASELINE
 
 # Areas whose sampling variance is no larger than this would dominate the fit, and are left out of it.
@@ -37,9 +39,9 @@ def small_area_poverty(
     The noisier the direct rate, the closer ``smoothed_rate`` is to the model. Spark reduces the persons to
     three numbers per area, and only those are collected for the fit.
     """
-    persons = baseline_by_area(members, results, baseline, keep=["wkhp", "pwgtp"])
+    persons = scenario_resources(members, in_scenarios(results, baseline), ["puma", "link_id", "wkhp", "pwgtp"])
     non_employment = persons.groupBy("puma").agg(share_where("wkhp IS NULL", "pwgtp").alias("x"))
-    direct = area_poverty_standard_errors(persons, survey).join(non_employment, "puma")
+    direct = poverty_rate_with_error(persons, survey, ["puma"]).join(non_employment, "puma")
     areas = materialize(direct.select("puma", "x", *named(direct_rate="poverty_rate", v="std_error * std_error")))
 
     in_fit = F.col("v") > MIN_VARIANCE

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ HELD_OUT_YEAR = "2018"
 
 # Incomes at which the fitted schedule may change slope. Taxes are close to piecewise linear, so a linear
 # model on these pieces fits in one pass and, unlike trees, extends to incomes beyond those it has seen.
-_INCOME_KNOTS = (0, 6_000, 12_000, 18_000, 25_000, 40_000, 55_000, 80_000, 110_000, 170_000, 300_000)
-_CREDIT_KNOTS = (10_000, 20_000, 45_000, 150_000)
+_INCOME_KNOTS = (0, 12_000, 25_000, 50_000, 100_000, 200_000)
+_CREDIT_KNOTS = (12_000, 22_000, 45_000)
 _PREDICTORS = ("e00200", "e00900", "e00300", "e01500", "e02400", "n24", "nu06", "eic", "xtot", "dsi")
 _TAXABLE = "e00200 + e00900 + e00300 + e01500"
 _EARNED = "greatest(e00200 + e00900, 0)"
@@ -35,15 +35,21 @@ def predict_missing_tax(units: DataFrame, results: DataFrame, held_out_year: str
     scenarios = scenario_names(results)
     described = units.select("taxid", *named(held_out=F.col("survey_year") == held_out_year), "mars", *_PREDICTORS)
     examples = materialize(described.join(amounts_by_unit(results, scenarios), "taxid", "left"))
-    examples = define(examples, features=_features())
+    examples = define(examples, features=array_to_vector(_features()))
     training = examples.where("NOT held_out")
     ranges = (per_scenario(aggregate, len(scenarios)) for aggregate in ("min({amount})", "max({amount})"))
     lowest, highest = training.agg(*ranges).first()
 
-    fits = (partial(_fitted_tax, training, number, lowest[number], highest[number]) for number in range(len(scenarios)))
-    predictions = F.array(*run_together(units.sparkSession, *fits)).cast("array<double>")
+    # A scenario whose known taxes are all equal needs no model.
+    predicted = [dollars(F.lit(amount)) for amount in lowest]
+    varying = [number for number in range(len(scenarios)) if lowest[number] != highest[number]]
+    models = run_together(units.sparkSession, *(partial(_fit, training, number) for number in varying))
+    for number, model in zip(varying, models, strict=True):
+        examples = model.transform(examples)
+        predicted[number] = F.col(model.getPredictionCol())
+
     taxes = define(
-        for_each_scenario(define(examples, predictions=predictions), scenarios),
+        for_each_scenario(define(examples, predictions=F.array(*predicted).cast("array<double>")), scenarios),
         actual=dollars("amounts[scenario_no]"),
         predicted="predictions[scenario_no]",
     )
@@ -60,12 +66,7 @@ def _features() -> Column:
     return F.expr(f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})")
 
 
-def _fitted_tax(training: DataFrame, scenario_no: int, lowest: int | None, highest: int | None) -> Column:
-    """An expression for one scenario's predicted tax, given the range of its known taxes in cents."""
-    if lowest == highest:
-        return dollars(F.lit(lowest))
-    examples = define(training, features=array_to_vector(F.col("features")), label=dollars(f"amounts[{scenario_no}]"))
+def _fit(training: DataFrame, scenario_no: int) -> GeneralizedLinearRegressionModel:
+    known = define(training, label=dollars(f"amounts[{scenario_no}]")).where("label IS NOT NULL")
     # The slight ridge penalty keeps the fit unique where a piece of the schedule has no units.
-    model = GeneralizedLinearRegression(family="gaussian", regParam=1.0).fit(examples.where("label IS NOT NULL"))
-    terms = (f"{float(coefficient)!r}D * features[{index}]" for index, coefficient in enumerate(model.coefficients))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+    return GeneralizedLinearRegression(family="gaussian", regParam=1.0, predictionCol=f"tax_{scenario_no}").fit(known)

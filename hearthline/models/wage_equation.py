@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
@@ -39,13 +39,13 @@ def wage_regression(survey: DataFrame) -> DataFrame:
         solutions[fit.replicate] = _solve(fit.products)
     errors = np.sqrt(VARIANCE_FACTOR * ((solutions - solutions[0]) ** 2).sum(axis=0))
 
+    def by_term(values: np.ndarray) -> Column:
+        return F.nanvl(F.lit(values.tolist())[F.col("term_no")], F.lit(None))
+
     terms = survey.sparkSession.tvf.posexplode(F.lit(list(TERMS))).toDF("term_no", "term")
-    figures = {"coefficient": solutions[0], "std_error": errors}
-    return terms.select(
-        "term",
-        F.lit(fits[0].n_persons if fits else 0).cast("bigint").alias("n_persons"),
-        *(F.nanvl(F.lit(values.tolist())[F.col("term_no")], F.lit(None)).alias(name) for name, values in figures.items()),
-    )
+    n_persons = F.lit(fits[0].n_persons if fits else 0).cast("bigint")
+    figures = named(n_persons=n_persons, coefficient=by_term(solutions[0]), std_error=by_term(errors))
+    return terms.select("term", *figures)
 
 
 def _cross_products(survey: DataFrame) -> DataFrame:

@@ -55,10 +55,9 @@ def child_benefit_to_halve_poverty(poverty: DataFrame) -> DataFrame:
     families = children.groupBy("spm_id", "st").agg(*named(cents_per_dollar_paid=f"sum(n) * {CENTS_PER_DOLLAR}"))
     poor = salted_join(children.where("shortfall > 0"), families, ["spm_id", "st"], spread_by="shortfall")
     lifting_payment = "(shortfall + cents_per_dollar_paid - 1) DIV cents_per_dollar_paid"
-    halving = (
-        weight_distribution(poor, ["st"], lifting_payment, "wt", dollar_bracket)
-        .groupBy("st")
-        .agg(*named(poor_before="sum(weight)", payment=percentile(50), poor_after=sum_where("2 * below >= total", "weight")))
+    payments = weight_distribution(poor, ["st"], lifting_payment, "wt", dollar_bracket)
+    halving = payments.groupBy("st").agg(
+        *named(poor_before="sum(weight)", payment=percentile(50), poor_after=sum_where("2 * below >= total", "weight"))
     )
     states = children.groupBy("st").agg(F.sum("wt").alias("children")).join(halving, "st", "left").fillna(0)
     return states.select("st", "poor_before", "payment", "poor_after", *named(cost="payment * children"))

@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.aggregates import sum_or_zero, sum_where
+from hearthline.functions.aggregates import share_where, sum_or_zero, sum_where
 from hearthline.functions.expressions import define, named
+from hearthline.functions.groups import age_group
+from hearthline.functions.scalars import row_sum
 from hearthline.functions.text import concat_text, zero_pad
 from hearthline.operators.filing_units import IS_NON_PAYER, IS_SPOUSE, UNIT_CODES
-from hearthline.operators.linking import KEY_PARTS, TABLE_NAMES, source_rows
-from hearthline.operators.tabulation import frequency, histogram, stack_breakdowns, weighted_count, with_share
+from hearthline.operators.linking import (
+    TABLE_NAMES,
+    drop_group_quarters,
+    join_on_link,
+    link_id,
+    link_persons,
+    source_rows,
+)
+from hearthline.operators.tabulation import (
+    frequency,
+    histogram,
+    stack_breakdowns,
+    weighted_count,
+    with_share,
+    with_totals,
+)
 from hearthline.operators.unit_records import UNIT_KEY
 from hearthline.sources.person_files import PersonFiles
-from hearthline.sources.schemas import INCOME_SOURCES
+from hearthline.sources.schemas import INCOME_SOURCES, PERSON_KEY, SURVEY_KEY
 
 
 def link_audit(files: PersonFiles) -> DataFrame:
@@ -21,7 +37,8 @@ def link_audit(files: PersonFiles) -> DataFrame:
 
     Copies are counted, then persons per key, so neither a much-repeated row nor a much-shared key is ever gathered.
     """
-    distinct = frequency(source_rows(files), ["source_table", "household_id", "in_housing_unit", *KEY_PARTS], "n_copies")
+    key = ("link_id", "survey_year")
+    distinct = frequency(source_rows(files), ["source_table", "household_id", "in_housing_unit", *key], "n_copies")
     linked = " AND ".join(f"{table}_persons = 1" for table in TABLE_NAMES)
     tallies, outcomes = {}, []
     for table in TABLE_NAMES:
@@ -37,11 +54,41 @@ def link_audit(files: PersonFiles) -> DataFrame:
             "unmatched": f"if({persons} = 1 AND NOT ({linked}), 1L, 0)",
         }
         outcomes += [f"struct('{table}' AS source_table, '{name}' AS outcome, {n} AS n)" for name, n in counts.items()]
-    keys = distinct.groupBy(*KEY_PARTS).agg(*named(**tallies))
+    keys = distinct.groupBy(*key).agg(*named(**tallies))
     rows = keys.selectExpr("survey_year", f"inline(array({', '.join(outcomes)}))").where("n > 0")
     return rows.groupBy("source_table", "survey_year", "outcome").agg(*named(n_rows="sum(n)"))
 
 
+def link_rates(files: PersonFiles) -> DataFrame:
+    """Per state and age group of the survey file, its persons in housing units and the weighted share that link.
+
+    Uneven rates mean that estimates from linked persons need their weights recalibrated.
+    """
+    respondents = drop_group_quarters(files.survey).select(*SURVEY_KEY, "st", "pwgtp", *named(age="agep")).distinct()
+    linked = link_persons(files).select("link_id", *named(linked="true"))
+    return (
+        join_on_link(define(respondents, link_id=link_id()), linked, "left")
+        .groupBy("st", age_group().alias("age_recode"))
+        .agg(*named(n_persons="count(*)", n_linked="count(linked)", linked_share=share_where("linked", "pwgtp")))
+    )
+
+
+def tax_unit_rosters(members: DataFrame) -> DataFrame:
+    """One row per member, numbered within their unit with payers first, beside the unit's size and total income.
+
+    ``income_share`` is null where the unit's income adds up to 0.
+    """
+    unit = Window.partitionBy(*UNIT_KEY)
+    income = row_sum(*INCOME_SOURCES)
+    described = named(
+        member_no=F.row_number().over(unit.orderBy(F.desc("payer"), "pernum")),
+        unit_size=F.count("*").over(unit),
+        unit_income=F.sum(income).over(unit),
+        income_share=F.try_divide(income, F.sum(income).over(unit)),
+    )
+    return members.select("taxid", "kept", *PERSON_KEY, "payer_id", "dependent_rule", *described)
+
+
 def unit_diagnostics(members: DataFrame) -> DataFrame:
     """Six frequency tables of the unit build, stacked as ``check_name``, ``item`` and ``n``, from one pass."""
     unit = Window.partitionBy(*UNIT_KEY)
@@ -73,14 +120,14 @@ def dependent_householder_sizes(members: DataFrame) -> DataFrame:
 def unpartnered_profile(members: DataFrame) -> DataFrame:
     """Persons who live with family but without a partner: by family size, by subfamily and overall."""
     unpartnered = members.where("sploc = 0 AND famsize != 1")
-    stacked = stack_breakdowns(unpartnered, {"famsize": "famsize", "subfam": "subfam", "all": "0"}, "breakdown", "level")
-    return weighted_count(stacked, ["breakdown", "level"])
+    breakdowns = {"famsize": "famsize", "subfam": "subfam", "all": "0"}
+    return weighted_count(stack_breakdowns(unpartnered, breakdowns, "breakdown", "level"), ["breakdown", "level"])
 
 
 def population_age_profile(persons: DataFrame) -> DataFrame:
     """The age histogram of linked persons, unweighted and weighted, with the total population on every row."""
     bins = histogram(persons, "age", weight="perwt").withColumnsRenamed({"n": "n_persons", "weight": "population"})
-    return define(bins, total_population=F.sum("population").over(Window.partitionBy()))
+    return with_totals(bins, total_population="sum(population)")
 
 
 def income_reconciliation(members: DataFrame) -> DataFrame:

@@ -129,8 +129,9 @@ def assign_filing_roles(
     and a student who is a family of one files alone as a ``Claimed Dependent``. ``kept`` says that the
     person's unit ends up with one head, at most one spouse and nobody without a role.
     """
-    unit = f"OVER (PARTITION BY {', '.join(['serial', *variant])}, taxid ORDER BY pernum ROWS BETWEEN UNBOUNDED PRECEDING"
-    so_far, in_all = f"{unit} AND CURRENT ROW)", f"{unit} AND UNBOUNDED FOLLOWING)"
+    unit = f"PARTITION BY {', '.join(['serial', *variant])}, taxid ORDER BY pernum"
+    so_far = f"OVER ({unit} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    in_all = f"OVER ({unit} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     householder, married = "dependent_rule = 'Householder'", "dependent_rule = 'Married Spouse'"
     claimed = "n_payers = 0 AND taxsize = 1 AND dependent_rule <=> 'College Student'"
     counted = define(

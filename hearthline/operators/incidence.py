@@ -11,7 +11,7 @@ from hearthline.functions.expressions import define, named
 from hearthline.functions.money import dollars
 from hearthline.functions.scalars import recode
 from hearthline.operators.quantiles import dollar_bracket, percentile, weight_distribution
-from hearthline.operators.resources import scenario_resources
+from hearthline.operators.resources import reform_resources, scenario_resources
 from hearthline.operators.results import unit_tax_changes
 from hearthline.parameters import BASELINE
 
@@ -35,6 +35,32 @@ def reform_cost(units: DataFrame, results: DataFrame, baseline: str = BASELINE)
     return costs.select("scenario", *labels, *totals)
 
 
+def reform_target_efficiency(members: DataFrame, results: DataFrame, baseline: str = BASELINE) -> DataFrame:
+    """Per reform and state, the weighted dollars that families gain, and where they go (Beckerman, 1979).
+
+    ``share_to_poor`` goes to families who were poor. ``share_closing_gap`` is the part that does not overshoot the
+    poverty line. An SPM unit counts once, at its members' mean weight; those who gain nothing are left out.
+    """
+    families = (
+        reform_resources(members, results, ["st", "wt"], baseline)
+        .groupBy("scenario", "st", "spm_id")
+        .agg(
+            *named(
+                weight="avg(wt)",
+                gain="max(resources_cents - base_resources_cents)",
+                shortfall="max(threshold_cents) - max(base_resources_cents)",
+            )
+        )
+    )
+    figures = named(
+        n_gaining_units="count(*)",
+        total_gain=dollars("sum(weight * gain)"),
+        share_to_poor=share_where("shortfall > 0", "weight * gain"),
+        share_closing_gap="sum(weight * least(gain, greatest(shortfall, 0))) / sum(weight * gain)",
+    )
+    return families.where("gain > 0").groupBy("scenario", "st").agg(*figures)
+
+
 def income_decile(units: DataFrame) -> Column:
     """An expression for the national decile of ``agi`` among ``units``, weighted by the head.
 

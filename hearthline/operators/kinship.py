@@ -65,12 +65,13 @@ def kinship_groups(relationships: DataFrame) -> DataFrame:
         kin="filter(groups, kin -> array_contains(kin, pernum))[0]",
         ancestors="ancestry[pernum]",
     )
+    families = "array_distinct(filter(members, member -> array_contains(kin, member.pernum)).famunit)"
     return persons.select(
         *PERSON_KEY,
         *named(
             kin_group="array_min(kin)",
             group_size="CAST(size(kin) AS BIGINT)",
-            n_famunits="CAST(size(array_distinct(filter(members, m -> array_contains(kin, m.pernum)).famunit)) AS BIGINT)",
+            n_famunits=f"CAST(size({families}) AS BIGINT)",
             n_ancestors="CAST(size(array_remove(ancestors, pernum)) AS BIGINT)",
             in_cycle="array_contains(ancestors, pernum)",
         ),
@@ -79,7 +80,8 @@ def kinship_groups(relationships: DataFrame) -> DataFrame:
 
 def _households(relationships: DataFrame) -> DataFrame:
     """One row per household with its distinct ``members``. Copies collapse before the shuffle."""
-    return relationships.groupBy("serial").agg(*named(members="collect_set(struct(pernum, famunit, sploc, momloc, poploc))"))
+    member = F.struct("pernum", "famunit", *POINTERS.values())
+    return relationships.groupBy("serial").agg(F.collect_set(member).alias("members"))
 
 
 def _connected_groups(members: Column) -> Column:
@@ -90,20 +92,23 @@ def _connected_groups(members: Column) -> Column:
         apart = F.filter(groups, lambda group: ~F.arrays_overlap(group, ties))
         return F.array_append(apart, F.array_union(ties, F.flatten(touched)))
 
-    ties = F.transform(members, lambda m: F.array_intersect(F.array(m.pernum, m.sploc, m.momloc, m.poploc), members.pernum))
-    return F.aggregate(ties, F.array().cast("array<array<int>>"), fuse)
+    def ties_of(member: Column) -> Column:
+        return F.array_intersect(F.array(member.pernum, member.sploc, member.momloc, member.poploc), members.pernum)
+
+    return F.aggregate(F.transform(members, ties_of), F.array().cast("array<array<int>>"), fuse)
 
 
 def _ancestry(members: Column) -> Column:
     """A map from person number to all ancestors, by Warshall's closure, which cycles cannot keep running."""
 
+    def parents_of(member: Column) -> Column:
+        return F.array_intersect(F.array_remove(F.array(member.momloc, member.poploc), member.pernum), members.pernum)
+
     def extend_through(ancestry: Column, relative: Column) -> Column:
-        return F.transform_values(
-            ancestry,
-            lambda _, known: F.when(F.array_contains(known, relative), F.array_union(known, ancestry[relative])).otherwise(known),
-        )
+        def extend(_: Column, known: Column) -> Column:
+            return F.when(F.array_contains(known, relative), F.array_union(known, ancestry[relative])).otherwise(known)
 
-    parents = F.transform(
-        members, lambda m: F.array_intersect(F.array_remove(F.array(m.momloc, m.poploc), m.pernum), members.pernum)
-    )
-    return F.aggregate(members.pernum, F.map_from_arrays(members.pernum, parents), extend_through)
+        return F.transform_values(ancestry, extend)
+
+    parents = F.map_from_arrays(members.pernum, F.transform(members, parents_of))
+    return F.aggregate(members.pernum, parents, extend_through)

@@ -13,6 +13,7 @@ from hearthline.errors import LinkError
 from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.money import net_cents
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
+from hearthline.functions.scalars import recode
 from hearthline.operators.ordering import zip_by_order
 from hearthline.operators.skew import broadcast_if_small
 from hearthline.sources import schemas
@@ -22,6 +23,7 @@ from hearthline.sources.schemas import BENEFITS, COSTS, PERSON_KEY, SURVEY_KEY
 IN_HOUSING_UNIT = "contains(serialno, 'HU')"
 KEY_PARTS = ("survey_year", "household_no", "pernum")
 RELATIONSHIP_ID = ("cbserial", "pernum")
+_BULKY_COLUMNS = ("serialno", *REPLICATE_COLUMNS)
 
 # The name under which reports list each file.
 TABLE_NAMES = ("acs_person", "ipums_person", "spm_person")
@@ -39,11 +41,9 @@ def link_id(household_id: str = "serialno", person_no: str = "sporder") -> Colum
     character or a person number outside two digits, is a 63-bit hash of its parts and negative.
     """
     year, number = f"left({household_id}, 4)", f"right({household_id}, 7)"
-    digits = f"concat('1', {year}, {number})"
-    well_formed = f"{person_no} >= 0 AND {person_no} <= 99 AND {digits} NOT RLIKE '[^0-9]'"
+    digits = f"try_cast(concat('1', {year}, {number}, '00') AS BIGINT) + {person_no}"
     hashed = f"xxhash64({year}, {number}, {person_no}) | shiftleft(1L, 63)"
-    # As a coalesce it is known never to be null, so joins do not compute it a second time to filter nulls out.
-    return F.expr(f"coalesce(CASE WHEN {well_formed} THEN CAST({digits} AS BIGINT) * 100 + {person_no} END, {hashed})")
+    return F.expr(f"coalesce(CASE WHEN {person_no} >= 0 AND {person_no} <= 99 THEN {digits} END, {hashed})")
 
 
 def drop_group_quarters(rows: DataFrame) -> DataFrame:
@@ -69,18 +69,18 @@ def linkable_by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:
 
 def link_respondents(files: PersonFiles) -> DataFrame:
     """One row per person found exactly once in both the survey and the relationship file."""
-    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *REPLICATE_COLUMNS)}
+    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *_BULKY_COLUMNS)}
     structure = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
-    survey = linkable_by_serialno(files.survey, **answers, weights=packed_weights())
+    survey = linkable_by_serialno(files.survey, **answers)
     return join_on_link(sole_rows(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **structure), survey)
 
 
 def link_persons(files: PersonFiles) -> DataFrame:
     """One row per person found exactly once in each file, without group quarters. Row order plays no part.
 
-    A person has the columns of all three rows, with ``st`` from the poverty file and ``serialno`` from the
-    survey file, and the replicate weights packed as ``weights``. ``pretax_cents``, their SPM unit's resources
-    before federal tax, is added up at the scan, so that one column travels in place of nine.
+    A person has the columns of all three rows, with ``st`` from the poverty file, except for the bulky ones
+    that :func:`with_file_columns` adds. ``pretax_cents``, their SPM unit's resources before federal tax, is
+    added up at the scan, so that one column travels in place of nine.
     """
     means = {name: name for name in schemas.POVERTY_PERSON.names if name not in SURVEY_KEY}
     poverty = linkable_by_serialno(files.poverty, **means, pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS))
@@ -92,9 +92,18 @@ def join_on_link(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(right.hint("merge"), "link_id", how)
 
 
-def with_replicate_columns(persons: DataFrame) -> DataFrame:
-    """Spread the packed ``weights`` of linked persons back into the 80 columns that files hold."""
-    return persons.select("*", *named(**unpacked_weights("weights"))).drop("weights")
+def with_replicate_weights(persons: DataFrame, survey: DataFrame) -> DataFrame:
+    """Add ``serialno`` and the packed ``weights`` to rows that carry a linked person's ``link_id``.
+
+    The weights are most of a person's bytes. Joining them last keeps them out of the unit build's shuffles and sorts.
+    """
+    weights = drop_group_quarters(survey).select("serialno", *named(link_id=link_id(), weights=packed_weights()))
+    return join_on_link(persons, weights.dropDuplicates(["link_id"]))
+
+
+def with_file_columns(persons: DataFrame, survey: DataFrame) -> DataFrame:
+    """Complete linked persons for writing, with ``serialno`` and the 80 replicate weights as columns."""
+    return with_replicate_weights(persons, survey).selectExpr("*", *unpacked_weights("weights")).drop("weights")
 
 
 def check_one_to_one(persons: DataFrame) -> None:
@@ -107,7 +116,8 @@ def source_rows(files: PersonFiles) -> DataFrame:
     """Every input row's ``source_table``, own ``household_id``, ``in_housing_unit`` flag and link key."""
 
     def described(rows: DataFrame, table: str, source_id: tuple[str, ...], **details: str) -> DataFrame:
-        return rows.select(*named(source_table=F.lit(table), **details, link_id=link_id(*source_id)), *key_parts(*source_id))
+        columns = named(source_table=F.lit(table), **details, link_id=link_id(*source_id))
+        return rows.select(*columns, *key_parts(*source_id))
 
     by_serialno = {"household_id": "serialno", "in_housing_unit": IN_HOUSING_UNIT}
     by_serial = {"household_id": "CAST(serial AS STRING)", "in_housing_unit": "true"}
@@ -124,11 +134,12 @@ def unlinked_keys(files: PersonFiles) -> DataFrame:
 
     def fault(table: str) -> Column:
         identity = f"CASE WHEN source_table = '{table}' THEN identity END"
-        missing, ambiguous = f"min({identity}) IS NULL", f"min({identity}) != max({identity})"
-        return F.expr(f"CASE WHEN {missing} THEN 'missing from {table}' WHEN {ambiguous} THEN 'ambiguous in {table}' END")
+        lowest, highest = f"min({identity})", f"max({identity})"
+        return recode({f"missing from {table}": f"{lowest} IS NULL", f"ambiguous in {table}": f"{lowest} < {highest}"})
 
     rows = define(source_rows(files).where("in_housing_unit"), identity="xxhash64(household_id)")
-    return rows.groupBy("link_id").agg(F.concat_ws("; ", *map(fault, TABLE_NAMES)).alias("reason")).where("reason != ''")
+    keys = rows.groupBy("link_id").agg(F.concat_ws("; ", *map(fault, TABLE_NAMES)).alias("reason"))
+    return keys.where("reason != ''")
 
 
 def unlinked_rows(files: PersonFiles) -> DataFrame:

@@ -21,6 +21,8 @@ from hearthline.operators.tabulation import stack_breakdowns, weighted_count, wi
 from hearthline.parameters import BASELINE
 
 LOCAL_TAX_PERCENTS = range(11)
+# Resources as a percentage of the threshold at which each band above the lowest begins.
+NEED_BAND_STARTS = (50, 100, 150, 200, 400)
 
 
 def poverty_rates(members: DataFrame, results: DataFrame) -> DataFrame:
@@ -53,8 +55,22 @@ def poverty_rates(members: DataFrame, results: DataFrame) -> DataFrame:
     return stacked.groupBy("scenario", "breakdown", "group_label").agg(*rates)
 
 
+def resource_to_need_bands(members: DataFrame, results: DataFrame) -> DataFrame:
+    """Per scenario and age group, the population in each band of resources relative to the threshold.
+
+    A poverty rate misses gains that leave a family below the line, and families just above it. A band is named
+    by its start ``from_percent``; the lowest, 0, takes in losses. Persons without a positive threshold are left out.
+    """
+    persons = scenario_resources(members, results, ["age", "perwt"]).where("threshold_cents > 0")
+    reached = {start: f"100 * resources_cents >= {start} * threshold_cents" for start in reversed(NEED_BAND_STARTS)}
+    banded = define(persons, age_recode=age_group(), from_percent=recode(reached, default=0))
+    bands = weighted_count(banded, ["scenario", "age_recode", "from_percent"])
+    group_population = F.sum("population").over(Window.partitionBy("scenario", "age_recode"))
+    return define(bands, share=F.col("population") / group_population)
+
+
 def status_shares(persons: DataFrame) -> DataFrame:
-    """The weighted share of persons who are ``poor``, ``not_poor`` and of ``unknown`` status, from the flag ``poor``."""
+    """The weighted share of persons whose flag makes them ``poor``, ``not_poor`` or of ``unknown`` status."""
     status = recode({"poor": "poor = 1", "not_poor": "poor = 0"}, default="unknown")
     return with_share(weighted_count(define(persons, status=status), ["status"]), "population")
 
@@ -91,7 +107,8 @@ def poverty_transitions(members: DataFrame, results: DataFrame, baseline: str =
     """Per reform and age group, how many persons go from each poverty status to each other."""
 
     def status(prefix: str) -> Column:
-        return recode({"unknown": f"{prefix}poor IS NULL", "deep": f"{prefix}deep = 1", "poor": f"{prefix}poor = 1"}, "not_poor")
+        statuses = {"unknown": f"{prefix}poor IS NULL", "deep": f"{prefix}deep = 1", "poor": f"{prefix}poor = 1"}
+        return recode(statuses, default="not_poor")
 
     persons = reform_resources(members, results, ["age", "perwt"], baseline)
     moves = define(persons, age_recode=age_group(), base_status=status("base_"), reform_status=status(""))
@@ -132,7 +149,8 @@ def local_tax_sweep(
 
 def published_poverty_agreement(members: DataFrame, results: DataFrame, baseline: str = BASELINE) -> DataFrame:
     """Per state and year, how closely the recomputed baseline reproduces the published resources and poverty."""
-    persons = scenario_resources(members, in_scenarios(results, baseline), ["st", "survey_year", "perwt", "spm_resources"])
+    keep = ["st", "survey_year", "perwt", "spm_resources"]
+    persons = scenario_resources(members, in_scenarios(results, baseline), keep)
     published = define(persons, published_cents=cents("spm_resources")).dropna(subset=["published_cents", "poor"])
     published_poor = "(published_cents < threshold_cents)"
     return published.groupBy("st", "survey_year").agg(

@@ -24,11 +24,11 @@ def income_quantiles(survey: DataFrame, percents: Sequence[int] = INCOME_PERCENT
     """
     sources = ("pincp", *INCOME_SOURCES)
     persons = survey.select(*SURVEY_KEY, "st", "pwgtp", *sources).distinct()
-    receipts = stack_breakdowns(persons, {name: name for name in sources}, "income_source", "amount").where("amount != 0")
+    receipts = stack_breakdowns(persons, {name: name for name in sources}, "income_source", "amount")
     groups = ["st", "income_source"]
     amounts = F.array(*(F.struct(*named(pct=F.lit(percent), amount=percentile(percent))) for percent in percents))
     return (
-        weight_distribution(receipts, groups, "amount", "pwgtp", dollar_bracket)
+        weight_distribution(receipts.where("amount != 0"), groups, "amount", "pwgtp", dollar_bracket)
         .groupBy(*groups)
         .agg(*named(n_recipients="sum(n)", amounts=amounts))
         .select(*groups, "n_recipients", F.inline("amounts"))
@@ -49,8 +49,9 @@ def sample_sizes(poverty: DataFrame) -> DataFrame:
         )
     )
     levels = stack_breakdowns(areas, {"area": "puma", "state": "st", "nation": "0"}, "geo_level", "geo_code")
-    counts = named(n_rows="sum(n_rows)", households=_distinct_count("households"), spm_units=_distinct_count("spm_units"))
-    return levels.groupBy("geo_level", "geo_code").agg(*counts)
+    return levels.groupBy("geo_level", "geo_code").agg(
+        *named(n_rows="sum(n_rows)", households=_distinct_count("households"), spm_units=_distinct_count("spm_units"))
+    )
 
 
 def _distinct_count(sketches: str) -> Column:

@@ -59,7 +59,7 @@ def replicate_medians(persons: DataFrame, by: Sequence[str], amount: str) -> Dat
     is not positive. Replicate weights can be negative, so the running total may pass the half-way mark and
     fall back; the first passing counts. Only the brackets where that can happen are looked into.
     """
-    distinct = persons.groupBy(*by, F.col(amount).alias("value")).agg(*named(n="count(*)", weights=sum_weights("weights")))
+    distinct = persons.groupBy(*by, *named(value=amount)).agg(*named(n="count(*)", weights=sum_weights("weights")))
     sliced = materialize(define(distinct, slice=dollar_bracket(F.col("value"))))
     series = [*by, "replicate"]
 

@@ -50,7 +50,9 @@ def store_members(members: DataFrame, keep: Sequence[str]) -> DataFrame:
     return materialize(members.select(*columns, cents("spm_povthreshold").alias("threshold_cents")))
 
 
-def unit_overlaps(members: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined") -> DataFrame:
+def unit_overlaps(
+    members: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined"
+) -> DataFrame:
     """One row per tax unit and SPM unit that share members: ``n_members``, and ``amounts`` if the unit is kept."""
     overlaps = members.repartition("taxid").groupBy("taxid", "spm_id", "kept").agg(*named(n_members="count(*)"))
     joined = overlaps.join(amounts_by_unit(results, scenarios, amount).hint("merge"), "taxid", "left")
@@ -101,7 +103,9 @@ def scenario_resources(members: DataFrame, results: DataFrame, keep: Sequence[st
     return define(taxed, **outcome_columns("totals[scenario_no]"))
 
 
-def reform_resources(members: DataFrame, results: DataFrame, keep: Sequence[str], baseline: str = BASELINE) -> DataFrame:
+def reform_resources(
+    members: DataFrame, results: DataFrame, keep: Sequence[str], baseline: str = BASELINE
+) -> DataFrame:
     """:func:`scenario_resources` for each reform, with the baseline's values beside them under ``base_``."""
     persons, reforms = run_together(
         members.sparkSession, lambda: store_members(members, keep), lambda: reform_names(results, baseline)

@@ -86,7 +86,9 @@ def per_scenario(aggregate: str, n_scenarios: int) -> Column:
 
 def attach_scenarios(units: DataFrame, results: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
     """Add current amounts to each unit, under each key of ``prefixes`` for the scenario it names. No row is lost."""
-    columns = {prefix + name: current_value(name, scenario) for prefix, scenario in prefixes.items() for name in AMOUNTS}
+    columns = {
+        prefix + name: current_value(name, scenario) for prefix, scenario in prefixes.items() for name in AMOUNTS
+    }
     wide = with_taxid(in_scenarios(results, *prefixes.values())).groupBy("taxid").agg(*named(**columns))
     return units.join(wide, "taxid", "left")
 

@@ -7,12 +7,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.expressions import named
+from hearthline.functions.expressions import define, named
+from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
 from hearthline.operators.linking import RELATIONSHIP_ID, link_id
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.operators.skew import BROADCAST_MAX_IDS, broadcast_if_small
 from hearthline.sources.person_files import PersonFiles
-from hearthline.sources.schemas import SURVEY_KEY
+from hearthline.sources.schemas import SURVEY_KEY, SURVEY_PERSON
 
 # Of a person's revisions the last by these counts, whenever it arrived.
 REVISION_ORDER = ("issued_at", "revision_id")
@@ -32,26 +33,25 @@ def merge_revisions(survey: DataFrame, revisions: DataFrame) -> DataFrame:
     somebody who was never there. The file is treated as the oldest revision of all, so one aggregate
     drops copies and applies the changes.
     """
-    answers = f"struct({', '.join(name for name in survey.columns if name not in SURVEY_KEY)}) AS answers"
-    original = survey.selectExpr(*SURVEY_KEY, answers)
-    changes = revisions.selectExpr(*SURVEY_KEY, answers, "change_kind", *REVISION_ORDER)
+    answers = [name for name in SURVEY_PERSON.names if name not in (*SURVEY_KEY, *REPLICATE_COLUMNS)]
+    content = named(answers=f"struct({', '.join(answers)})", weights=packed_weights())
+    original = survey.select(*SURVEY_KEY, *content)
+    changes = revisions.select(*SURVEY_KEY, *content, "change_kind", *REVISION_ORDER)
+    order = F.struct(*REVISION_ORDER)
+    latest = {name: F.max_by(name, order) for name in ("revision_id", "change_kind", "answers", "weights")}
     persons = (
         original.unionByName(changes, allowMissingColumns=True)
         .groupBy(*SURVEY_KEY)
-        .agg(
-            *named(
-                existed="any(revision_id IS NULL)",
-                latest=F.max_by(F.struct("revision_id", "change_kind", "answers"), F.struct(*REVISION_ORDER)),
-            )
-        )
+        .agg(*named(existed="any(revision_id IS NULL)", **latest))
     )
     effects = {
-        "updated": "latest.change_kind = 'upsert' AND existed",
-        "inserted": "latest.change_kind = 'upsert'",
-        "deleted": "latest.change_kind = 'delete' AND existed",
-        "absent": "latest.change_kind = 'delete'",
+        "updated": "change_kind = 'upsert' AND existed",
+        "inserted": "change_kind = 'upsert'",
+        "deleted": "change_kind = 'delete' AND existed",
+        "absent": "change_kind = 'delete'",
     }
-    return persons.select(*SURVEY_KEY, "latest.answers.*", "latest.revision_id", recode(effects, "unchanged").alias("effect"))
+    revised = define(persons, effect=recode(effects, default="unchanged"))
+    return revised.selectExpr(*SURVEY_KEY, "answers.*", *unpacked_weights("weights"), "revision_id", "effect")
 
 
 def revise_files(files: PersonFiles, latest: DataFrame) -> PersonFiles:
@@ -75,8 +75,11 @@ def touched_households(relationships: DataFrame, revisions: DataFrame) -> Touche
     The lists are computed once, and are broadcast when short, so that cutting the large files down to
     them takes a scan and no shuffle.
     """
-    revised = broadcast_if_small(revisions.select(link_id().alias("link_id")).distinct())
-    roster = relationships.select("serial", link_id(*RELATIONSHIP_ID).alias("link_id"))
-    serials = broadcast_if_small(roster.join(revised, "link_id", "left_semi").select("serial").distinct())
-    link_ids = broadcast_if_small(roster.join(serials, "serial", "left_semi").select("link_id").distinct())
-    return TouchedHouseholds(serials, link_ids)
+
+    def listed(rows: DataFrame, id_column: str) -> DataFrame:
+        return broadcast_if_small(rows.select(id_column).distinct(), BROADCAST_MAX_IDS)
+
+    revised = listed(define(revisions, link_id=link_id()), "link_id")
+    roster = define(relationships, link_id=link_id(*RELATIONSHIP_ID))
+    serials = listed(roster.join(revised, "link_id", "left_semi"), "serial")
+    return TouchedHouseholds(serials, listed(roster.join(serials, "serial", "left_semi"), "link_id"))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.expressions import Expression, column, define, named
-from hearthline.functions.groups import UNKNOWN
+from hearthline.functions.groups import UNKNOWN, age_group, race_group
 from hearthline.functions.replicates import N_REPLICATES, Z_90, packed_weights, standard_error, sum_weights
 from hearthline.functions.scalars import row_mean, row_quantile
-from hearthline.operators.linking import drop_group_quarters, join_on_link, link_id
+from hearthline.operators.linking import with_replicate_weights
 from hearthline.operators.quantiles import replicate_medians
 from hearthline.operators.resources import reform_resources, scenario_resources
 from hearthline.operators.results import in_scenarios
@@ -28,15 +28,6 @@ def weighted_respondents(survey: DataFrame, *columns: str) -> DataFrame:
     return survey.select(*SURVEY_KEY, *columns, packed_weights().alias("weights")).dropDuplicates(list(SURVEY_KEY))
 
 
-def with_replicate_weights(persons: DataFrame, survey: DataFrame) -> DataFrame:
-    """Add the packed ``weights`` to rows that carry ``link_id``.
-
-    The weights are most of a person's bytes. Joining them last keeps them out of the unit build's shuffles and sorts.
-    """
-    weights = drop_group_quarters(survey).select(*named(link_id=link_id(), weights=packed_weights()))
-    return join_on_link(persons, weights.dropDuplicates(["link_id"]))
-
-
 def replicate_means(persons: DataFrame, by: Sequence[str], indicator: Expression) -> DataFrame:
     """Per group, the weighted mean of an indicator with few distinct values, under each of the packed ``weights``.
 
@@ -67,7 +58,7 @@ def replicate_interval_by_race(
     """Baseline poverty by race group: the mean of the 80 replicate rates, and two of their quantiles.
 
     ``outcomes`` are person outcomes with ``link_id``. The interval is the spread of the replicates, about half
-    as wide as one from :func:`area_poverty_standard_errors`. Groups with nobody poor are left out.
+    as wide as one from :func:`poverty_rate_with_error`. Groups with nobody poor are left out.
     """
     persons = define(outcomes, race_recode=F.coalesce("race_recode", F.lit(UNKNOWN)))
     groups = replicate_means(with_replicate_weights(persons, survey), ["race_recode"], "base_pov")
@@ -77,16 +68,26 @@ def replicate_interval_by_race(
     return rates.select("race_recode", *interval)
 
 
-def baseline_by_area(members: DataFrame, results: DataFrame, baseline: str = BASELINE, keep: Sequence[str] = ()) -> DataFrame:
-    """Each member's baseline outcome with their area and ``link_id``, ready for :func:`area_poverty_standard_errors`."""
-    return scenario_resources(members, in_scenarios(results, baseline), ["puma", "link_id", *keep])
+def poverty_rate_with_error(persons: DataFrame, survey: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of persons with ``poor`` and ``link_id``: the rate, its standard error and its 90 percent margin."""
+    groups = replicate_means(with_replicate_weights(persons, survey), by, "poor")
+    rates = groups.select(*by, "n_persons", *named(poverty_rate="estimates[0]", std_error=standard_error("estimates")))
+    return define(rates, margin_90=Z_90 * F.col("std_error"))
+
 
+def area_poverty_standard_errors(
+    members: DataFrame, results: DataFrame, survey: DataFrame, baseline: str = BASELINE
+) -> DataFrame:
+    """:func:`poverty_rate_with_error` for each area, under the baseline."""
+    persons = scenario_resources(members, in_scenarios(results, baseline), ["puma", "link_id"])
+    return poverty_rate_with_error(persons, survey, ["puma"])
 
-def area_poverty_standard_errors(persons: DataFrame, survey: DataFrame) -> DataFrame:
-    """Each area's poverty rate with its standard error and 90 percent margin, from :func:`baseline_by_area`."""
-    areas = replicate_means(with_replicate_weights(persons, survey), ["puma"], "poor")
-    rates = areas.select("puma", "n_persons", *named(poverty_rate="estimates[0]", std_error=standard_error("estimates")))
-    return define(rates, margin_90=Z_90 * F.col("std_error"))
+
+def group_poverty_standard_errors(members: DataFrame, results: DataFrame, survey: DataFrame) -> DataFrame:
+    """:func:`poverty_rate_with_error` for each scenario, age group and race group."""
+    persons = scenario_resources(members, results, ["age", "race", "hispanic", "link_id"])
+    grouped = define(persons, age_recode=age_group(), race_recode=race_group(UNKNOWN))
+    return poverty_rate_with_error(grouped, survey, ["scenario", "age_recode", "race_recode"])
 
 
 def reform_effect_significance(

@@ -20,6 +20,7 @@ from hearthline.operators.filing_units import (
 from hearthline.parameters import DependencyRules
 from hearthline.sources.schemas import PERSON_KEY
 
+REPORTED_LIMITS = ("income_limit", "student_max_age")
 DEFAULT_RULE_SETS = tuple(
     DependencyRules(income_limit=income_limit, student_max_age=student_max_age)
     for income_limit in (4300, 5000, 10000)
@@ -27,15 +28,20 @@ DEFAULT_RULE_SETS = tuple(
 )
 
 
-def dependency_rule_sensitivity(linked: DataFrame, rule_sets: Sequence[DependencyRules] = DEFAULT_RULE_SETS) -> DataFrame:
+def dependency_rule_sensitivity(
+    linked: DataFrame, rule_sets: Sequence[DependencyRules] = DEFAULT_RULE_SETS
+) -> DataFrame:
     """One row per rule set: its units, and the persons whose unit or role differs from that under the first.
 
     All sets share one shuffle. In most households every test comes out the same under all of them; those
     are built once and counted for every set, and only the rest are built again.
     """
-    members = _members_by_rule_set(linked, rule_sets)
     first_set = Window.partitionBy(*PERSON_KEY).orderBy("rule_set")
-    compared = define(members, first_taxid=F.first("taxid").over(first_set), first_role=F.first("payer_id").over(first_set))
+    compared = define(
+        _members_by_rule_set(linked, rule_sets),
+        first_taxid=F.first("taxid").over(first_set),
+        first_role=F.first("payer_id").over(first_set),
+    )
     figures = {
         "n_kept": "count_if(kept AND opens_unit)",
         "n_rejected": "count_if(NOT kept AND opens_unit)",
@@ -47,10 +53,8 @@ def dependency_rule_sensitivity(linked: DataFrame, rule_sets: Sequence[Dependenc
     counts_for = f"explode(if(sensitive, array(rule_set), sequence(0, {len(rule_sets) - 1})))"
     totals = define(compared.groupBy("rule_set", "sensitive").agg(*named(**figures)), rule_set=counts_for)
 
-    limits = {name: F.lit([getattr(rules, name) for rules in rule_sets]) for name in ("income_limit", "student_max_age")}
-    every_set = linked.sparkSession.range(len(rule_sets), numPartitions=1).select(
-        *named(rule_set="id", **{name: values[F.col("id")] for name, values in limits.items()})
-    )
+    limits = {name: F.lit([getattr(rules, name) for rules in rule_sets])[F.col("id")] for name in REPORTED_LIMITS}
+    every_set = linked.sparkSession.range(0, len(rule_sets), numPartitions=1).select(*named(rule_set="id", **limits))
     summed = named(**{name: sum_or_zero(name) for name in figures})
     return every_set.join(totals, "rule_set", "left").groupBy("rule_set", *limits).agg(*summed).drop("rule_set")
 

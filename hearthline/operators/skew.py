@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key has a large part of the rows."""
+"""Keep work even when one key or one file has a large part of the rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hearthline.execution import materialize
 
 BROADCAST_MAX_ROWS = 200_000
+# A list of bare 64-bit ids is narrower than any lookup, and may be longer.
+BROADCAST_MAX_IDS = 1_000_000
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 50
@@ -29,6 +31,15 @@ def hint_by_size(stored: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before costly per-row work, if they come from too few files to keep all cores busy.
+
+    A compressed text file, or a Parquet row group, is read by one task however large it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The commonest values of ``key`` among those with about ``min_rows`` rows or more, judged from a probe."""
     fraction = min(1.0, _PROBE_HITS / min_rows)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.functions.expressions import Expression, column, named
+from hearthline.functions.expressions import Expression, column, define, named
 
 DEFAULT_BINS = 30
 
@@ -33,9 +33,15 @@ def stack_breakdowns(df: DataFrame, breakdowns: Mapping[str, Expression], name:
     return df.select("*", F.inline(F.array(*entries)))
 
 
-def with_share(summary: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``share``: ``amount`` over its total in the group. For summaries with few rows per group."""
-    return summary.withColumn("share", F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*by))))
+def with_totals(df: DataFrame, **aggregates: Expression) -> DataFrame:
+    """Put aggregates over the whole table on each of its rows."""
+    stored = materialize(df)
+    return define(stored, **{name: stored.agg(column(aggregate)).scalar() for name, aggregate in aggregates.items()})
+
+
+def with_share(df: DataFrame, amount: str) -> DataFrame:
+    """Add ``share``: ``amount`` over its total."""
+    return define(with_totals(df, share=F.sum(amount)), share=F.try_divide(amount, "share"))
 
 
 def histogram(

@@ -6,21 +6,26 @@ functions do so on purpose, so that a team can show where an old figure came fro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.aggregates import strict_sum, sum_or_zero
+from hearthline.functions.aggregates import strict_sum, sum_or_zero, weighted_mean
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import cents, dollars, net_cents
 from hearthline.operators.area_report import subsidy_profile
 from hearthline.operators.poverty import status_shares
 from hearthline.operators.resources import outcome_columns, store_members, unit_overlaps
-from hearthline.operators.results import amounts_by_unit, for_each_scenario, scenario_names
+from hearthline.operators.results import amounts_by_unit, for_each_scenario
 from hearthline.operators.skew import salted_join
+from hearthline.operators.tabulation import with_totals
 from hearthline.sources.schemas import BENEFITS, EXPENSES
 
 
-def uncorrected_reform_figures(members: DataFrame, results: DataFrame, in_report: Column) -> DataFrame:
+def uncorrected_reform_figures(
+    members: DataFrame, results: DataFrame, scenarios: Sequence[str], in_report: Column
+) -> DataFrame:
     """Per scenario, the gap and resource totals of the members for whom ``in_report`` holds, with four faults.
 
     Tax units with equal tax count once. One member without a result cancels the SPM unit's whole tax.
@@ -28,19 +33,15 @@ def uncorrected_reform_figures(members: DataFrame, results: DataFrame, in_report
     the square of a unit's size. ``n_differing`` counts the persons whose resources the first two change.
     """
     persons = store_members(define(members, in_report=in_report), ["in_report", "wt"])
-    scenarios = scenario_names(results)
-    reported = persons.where("in_report")
-    overlaps = unit_overlaps(persons.join(reported.select("spm_id").distinct(), "spm_id", "left_semi"), results, scenarios)
-
     tax_values = (
-        for_each_scenario(overlaps, scenarios)
+        for_each_scenario(unit_overlaps(persons, results, scenarios), scenarios)
         .groupBy("spm_id", "scenario", *named(amount="amounts[scenario_no]"))
         .agg(*named(n_tax_units="count(*)"))
     )
     taxes = tax_values.groupBy("spm_id", "scenario").agg(
         *named(tax_by_value=strict_sum("amount"), tax_by_unit=sum_or_zero("amount * n_tax_units"))
     )
-    taxed = salted_join(reported, taxes, ["spm_id"], spread_by="taxid")
+    taxed = salted_join(persons.where("in_report"), taxes, ["spm_id"], spread_by="taxid")
     families = (
         define(taxed, **outcome_columns("tax_by_value"))
         .groupBy("scenario", "spm_id")
@@ -77,10 +78,5 @@ def uncorrected_poverty_shares(members: DataFrame, results: DataFrame, scenario:
 
 def uncorrected_subsidy_profile(persons: DataFrame) -> DataFrame:
     """The subsidy profile with the means over all recipients repeated in every band."""
-    all_bands = Window.partitionBy()
-
-    def pooled(mean: str) -> Column:
-        known_everywhere = F.every(F.isnotnull(mean)).over(all_bands)
-        return F.when(known_everywhere, F.sum(F.col(mean) * F.col("share")).over(all_bands))
-
-    return define(subsidy_profile(persons), monthly_subsidy=pooled("monthly_subsidy"), mean_income=pooled("mean_income"))
+    pooled = {mean: weighted_mean(mean, "population") for mean in ("monthly_subsidy", "mean_income")}
+    return with_totals(subsidy_profile(persons), **pooled)

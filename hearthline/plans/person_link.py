@@ -15,7 +15,7 @@ from hearthline.sources.versions import VersionedFolder
 def run_person_link(spark: SparkSession, paths: PersonPaths, output_dir: str) -> DataFrame:
     """Publish ``linked_persons`` (Parquet, all columns) and ``unlinked_rows`` (CSV), and return the former."""
     files = PersonFiles.read(spark, paths)
-    persons = linking.with_replicate_columns(linking.link_persons(files))
+    persons = linking.with_file_columns(linking.link_persons(files), files.survey)
     with VersionedFolder(spark, output_dir).publish() as draft:
         stored, _ = run_together(
             spark,

@@ -18,6 +18,7 @@ from hearthline.functions.expressions import named
 from hearthline.operators.filing_units import check_roles, unit_members
 from hearthline.operators.resources import scenario_resources
 from hearthline.operators.results import amounts_by_unit, for_each_scenario, scenario_names
+from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input
@@ -55,8 +56,8 @@ def run_state_study(
     stages = _Stages(spark, work_dir, options)
 
     def save_persons(path: str) -> None:
-        members = unit_members(PersonFiles.read(spark, paths).in_state(state), options.rules)
-        check_roles(save_table(members.drop("weights", "serialno", "cbserial"), path), options.strict_roles)
+        members = unit_members(files_of_state(PersonFiles.read(spark, paths), state), options.rules)
+        check_roles(save_table(members, path), options.strict_roles)
 
     persons_path = stages.ensure("persons", save_persons)
     persons = spark.read.parquet(persons_path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.execution import materialize, run_together
 from hearthline.operators import linking
 from hearthline.operators.filing_units import check_roles, unit_members
+from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, screen_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input, write_unit_listing
@@ -67,16 +68,15 @@ def write_unit_build(
     """Write the tables of :func:`run_unit_build` into ``draft``. A failed check raises, so nothing is published."""
     spark = files.survey.sparkSession
     draft.notes.update(options=asdict(options), person_format=person_format)
-    state_files = files.in_state(options.state)
 
     def write_unlinked_rows() -> None:
         # Of the whole files: a row that did not link cannot always be placed in a state.
         write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows"))
 
     def write_members_and_units() -> None:
-        members = materialize(unit_members(state_files, options.rules))
+        members = materialize(unit_members(files_of_state(files, options.state), options.rules))
         check_roles(members, options.strict_roles)
-        persons = linking.with_replicate_columns(members).selectExpr(*UNIT_MEMBER.names)
+        persons = linking.with_file_columns(members, files.survey).selectExpr(*UNIT_MEMBER.names)
         run_together(
             spark,
             lambda: _write_units(members, draft, options, listings),

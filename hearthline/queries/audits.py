@@ -20,6 +20,11 @@ def unlinked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.unlinked_rows(Tables(spark, tables_dir).files)
 
 
+def link_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each state's children, adults and seniors that the link keeps."""
+    return diagnostics.link_rates(Tables(spark, tables_dir).files)
+
+
 def pointer_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner and parent pointers that cannot be right."""
     return kinship.pointer_audit(Tables(spark, tables_dir).read("ipums_person"))
@@ -30,6 +35,11 @@ def check_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filing_units.check_roles(Tables(spark, tables_dir).members)
 
 
+def tax_unit_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unit's members, payers first, each with the rule that placed them and their part of the unit's income."""
+    return diagnostics.tax_unit_rosters(Tables(spark, tables_dir).members)
+
+
 def unit_diagnostics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The frequency tables by which an analyst checks a unit build."""
     return diagnostics.unit_diagnostics(Tables(spark, tables_dir).members)

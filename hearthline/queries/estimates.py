@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.functions.groups import in_area
 from hearthline.operators import area_report, benefits, incidence, poverty, profiles, sampling_error
+from hearthline.operators.filing_units import unit_members
 from hearthline.operators.resources import person_outcomes
 from hearthline.parameters import DEFAULT_AREA
 from hearthline.queries.tables import Tables
@@ -17,6 +18,12 @@ def poverty_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poverty.poverty_rates(tables.members, tables.results)
 
 
+def resource_to_need_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far below or above the poverty line each age group lives, in every scenario."""
+    tables = Tables(spark, tables_dir)
+    return poverty.resource_to_need_bands(tables.members, tables.results)
+
+
 def poverty_gap_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The money needed to lift all poor families to the poverty line, by scenario and state."""
     tables = Tables(spark, tables_dir)
@@ -47,6 +54,12 @@ def reform_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidence.reform_cost(tables.units, tables.results)
 
 
+def reform_target_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of what each reform gives to families reaches the poor, and how much of it closes their gap."""
+    tables = Tables(spark, tables_dir)
+    return incidence.reform_target_efficiency(tables.members, tables.results)
+
+
 def winners_losers_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reform's mean tax change, winners and losers by national income decile."""
     tables = Tables(spark, tables_dir)
@@ -61,16 +74,21 @@ def resource_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replicate_interval_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline poverty by race group in the reporting area, with the spread of the replicate estimates."""
-    tables = Tables(spark, tables_dir)
-    outcomes = person_outcomes(tables.members, tables.results, keep=["puma", "link_id"])
-    return sampling_error.replicate_interval_by_race(outcomes.where(in_area(DEFAULT_AREA)), tables.files.survey)
+    files, results = Tables(spark, tables_dir).area_inputs
+    outcomes = person_outcomes(unit_members(files), results, keep=["puma", "link_id"])
+    return sampling_error.replicate_interval_by_race(outcomes.where(in_area(DEFAULT_AREA)), files.survey)
 
 
 def area_poverty_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every area's baseline poverty rate with its standard error and margin of error."""
     tables = Tables(spark, tables_dir)
-    persons = sampling_error.baseline_by_area(tables.members, tables.results)
-    return sampling_error.area_poverty_standard_errors(persons, tables.files.survey)
+    return sampling_error.area_poverty_standard_errors(tables.members, tables.results, tables.files.survey)
+
+
+def group_poverty_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scenario's poverty rate by age and race group, with its standard error and margin of error."""
+    tables = Tables(spark, tables_dir)
+    return sampling_error.group_poverty_standard_errors(tables.members, tables.results, tables.files.survey)
 
 
 def reform_effect_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +105,7 @@ def median_income_with_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subsidy_profile_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reporting area's housing-subsidy recipients by income band, beside outside shares."""
     tables = Tables(spark, tables_dir)
-    profile = area_report.subsidy_profile(tables.linked.where(in_area(DEFAULT_AREA)))
+    profile = area_report.subsidy_profile(tables.residents)
     return area_report.compare_to_benchmark(profile, tables.read("band_benchmark"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.execution import scratch_folder
-from hearthline.functions.replicates import REPLICATE_COLUMNS
+from hearthline.functions.replicates import replicate_sum
 from hearthline.operators import linking
 from hearthline.parameters import DEFAULT_STATE
 from hearthline.plans import raw_wave
@@ -16,9 +16,6 @@ from hearthline.sources import codebook, fixed_width, poverty_extract, survey_cs
 from hearthline.sources.schemas import SURVEY_KEY
 from hearthline.sources.survey_csv import CsvText
 
-# One number that shows whether all 80 replicate weights came through.
-_REPLICATE_SUM = f"aggregate(array({', '.join(REPLICATE_COLUMNS)}), 0L, (total, w) -> total + w) AS replicate_sum"
-
 
 def build_units_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the unit build on the wave that exists only as raw text, and return its calculator file."""
@@ -38,7 +35,7 @@ def read_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = CsvText.from_lines(Tables(spark, tables_dir).read("acs_csv_line"))
     lines = raw_wave.ingest_survey_csv(text, scratch_folder(spark, "survey-csv")).select("*", "record.*")
     answers = ("st", "agep", "mar", "schl", "wkhp", "pincp", "wagp", "semp", "pwgtp")
-    return lines.selectExpr("file_name", "status", *SURVEY_KEY, *answers, _REPLICATE_SUM)
+    return lines.select("file_name", "status", *SURVEY_KEY, *answers, replicate_sum().alias("replicate_sum"))
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +89,7 @@ def apply_survey_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "revised-survey")
     revised = run_survey_revision(spark, tables.path("acs_person"), tables.path("acs_revision"), output_dir)
     answers = ("st", "agep", "sch", "wkhp", "pincp", "wagp", "pwgtp")
-    return revised.persons.selectExpr(*SURVEY_KEY, "revision_id", *answers, _REPLICATE_SUM)
+    return revised.persons.select(*SURVEY_KEY, "revision_id", *answers, replicate_sum().alias("replicate_sum"))
 
 
 def refresh_revised_units(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.execution import scratch_folder
 from hearthline.functions.groups import in_area
 from hearthline.operators import area_report, resources, uncorrected
-from hearthline.operators.results import attach_scenarios
+from hearthline.operators.filing_units import unit_members
+from hearthline.operators.results import attach_scenarios, scenario_names
 from hearthline.parameters import BASELINE, DEFAULT_AREA, DEFAULT_STATE
 from hearthline.plans.reform_report import run_reform_report
 from hearthline.plans.scenario_comparison import run_comparison, run_single_reform
@@ -70,15 +71,17 @@ def scenario_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spm_unit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reporting area's resource-sharing units, with their resources before and after the reform."""
-    tables = Tables(spark, tables_dir)
-    outcomes = resources.person_outcomes(tables.members, tables.results, keep=area_report.SUMMARY_INPUTS)
+    files, results = Tables(spark, tables_dir).area_inputs
+    outcomes = resources.person_outcomes(unit_members(files), results, keep=area_report.SUMMARY_INPUTS)
     return area_report.spm_unit_summary(outcomes.where(in_area(DEFAULT_AREA)))
 
 
 def uncorrected_reform_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area's gap and resource totals under person-level arithmetic, to reconcile earlier reports."""
     tables = Tables(spark, tables_dir)
-    return uncorrected.uncorrected_reform_figures(tables.members, tables.results, in_area(DEFAULT_AREA))
+    scenarios = scenario_names(tables.results)
+    files, results = tables.area_inputs
+    return uncorrected.uncorrected_reform_figures(unit_members(files), results, scenarios, in_area(DEFAULT_AREA))
 
 
 def uncorrected_poverty_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,4 +92,4 @@ def uncorrected_poverty_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def uncorrected_subsidy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area's subsidy profile with the overall means in every band, to reconcile earlier reports."""
-    return uncorrected.uncorrected_subsidy_profile(Tables(spark, tables_dir).linked.where(in_area(DEFAULT_AREA)))
+    return uncorrected.uncorrected_subsidy_profile(Tables(spark, tables_dir).residents)

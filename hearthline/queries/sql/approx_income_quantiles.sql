@@ -1,5 +1,7 @@
 WITH receipts AS (
-    UNPIVOT (SELECT DISTINCT serialno, sporder, st, pwgtp, pincp, wagp, semp, intp, ssp, retp, ssip, pap FROM acs_person)
+    UNPIVOT (
+        SELECT DISTINCT serialno, sporder, st, pwgtp, pincp, wagp, semp, intp, ssp, retp, ssip, pap FROM acs_person
+    )
     ON pincp, wagp, semp, intp, ssp, retp, ssip, pap INTO NAME income_source VALUE amount
 ), running AS (
     SELECT *, sum(pwgtp) OVER (PARTITION BY st, income_source ORDER BY amount) AS weight_upto,

@@ -13,6 +13,7 @@ WITH removals AS (
 )
 SELECT component, age_recode,
        sum(if(poor_with, wt, 0)) / sum(wt) AS rate_with, sum(if(poor_without, wt, 0)) / sum(wt) AS rate_without,
-       sum(if(poor_without AND NOT poor_with, wt, 0)) AS lifted, sum(if(poor_with AND NOT poor_without, wt, 0)) AS pushed
+       sum(if(poor_without AND NOT poor_with, wt, 0)) AS lifted,
+       sum(if(poor_with AND NOT poor_without, wt, 0)) AS pushed
 FROM flagged
 GROUP BY component, age_recode

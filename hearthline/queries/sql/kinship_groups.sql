@@ -21,7 +21,8 @@ WITH RECURSIVE persons AS (
     FROM ancestors
     GROUP BY ALL
 ), circles AS (
-    SELECT kin.serial, kin.pernum, min(other) AS kin_group, count(*) AS group_size, count(DISTINCT famunit) AS n_famunits
+    SELECT kin.serial, kin.pernum, min(other) AS kin_group, count(*) AS group_size,
+           count(DISTINCT famunit) AS n_famunits
     FROM kin JOIN persons p ON p.serial = kin.serial AND p.pernum = kin.other
     GROUP BY ALL
 )

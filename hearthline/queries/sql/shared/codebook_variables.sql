@@ -1,7 +1,8 @@
 -- The variables of each codebook. DuckDB has no XML reader, so notes are cut out and the rest is matched as text.
 WITH elements AS (
     SELECT extract_name,
-           unnest(xml_text.regexp_replace('(?s)<txt>.*?</txt>', '', 'g').regexp_extract_all('(?s)<var\s.*?</var>')) AS xml
+           unnest(xml_text.regexp_replace('(?s)<txt>.*?</txt>', '', 'g')
+                          .regexp_extract_all('(?s)<var\s.*?</var>')) AS xml
     FROM codebook
 )
 SELECT extract_name, xml,

@@ -6,9 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.functions.groups import in_area
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.linking import link_persons
+from hearthline.operators.scope import around_area, around_persons
 from hearthline.operators.unit_records import unit_records
+from hearthline.parameters import DEFAULT_AREA
 from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.tables import read_table
@@ -68,3 +71,13 @@ class Tables:
     @cached_property
     def units(self) -> DataFrame:
         return unit_records(self.members)
+
+    @cached_property
+    def residents(self) -> DataFrame:
+        """The linked persons of the default reporting area."""
+        return link_persons(around_persons(self.files, in_area(DEFAULT_AREA))).where(in_area(DEFAULT_AREA))
+
+    @cached_property
+    def area_inputs(self) -> tuple[PersonFiles, DataFrame]:
+        """The person files and results that bear on the default reporting area."""
+        return around_area(self.files, self.results, DEFAULT_AREA)

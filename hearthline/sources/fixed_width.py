@@ -13,13 +13,16 @@ from hearthline.functions.aggregates import pick_where, sum_or_zero
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import matches, to_number
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.operators.skew import broadcast_if_small, spread_if_few_files
 from hearthline.sources.codebook import extract_name
 from hearthline.sources.schemas import DOUBLE, LONG, RELATIONSHIP_PERSON, STRING, optional
 
 FIELDS = (*RELATIONSHIP_PERSON, *optional(LONG, "inctot"))
 MAX_BROADCAST_LAYOUTS = 20_000
 _SOURCE_ID = "[0-9]{13}"
+_OUT_OF_RANGE = (
+    "least(serial, pernum, perwt) <= 0 OR least(famunit, subfam) < 0 OR greatest(pernum, famunit, subfam) > 99"
+)
 _PLACE = "struct(start_pos, width, decimals)"
 
 
@@ -36,12 +39,11 @@ def parse_fixed_width(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """
     places = {f"{field.name}_place": _place_of(field.name) for field in FIELDS}
     extracts = layout.groupBy("extract_name").agg(*named(described="true", **places))
-    placed = lines.join(broadcast_if_small(extracts, MAX_BROADCAST_LAYOUTS), "extract_name", "left")
-    values = define(placed, **{field.name: _value(field, F.col(f"{field.name}_place")) for field in FIELDS})
+    texts = define(_with_layout(lines, extracts, "left"), **{f.name: _cut(f"{f.name}_place") for f in FIELDS})
+    values = define(texts, **{field.name: _parse(field) for field in FIELDS})
 
     missing = " OR ".join(f"{field.name} IS NULL" for field in FIELDS if not field.nullable)
-    out_of_range = "least(serial, pernum, perwt) <= 0 OR least(famunit, subfam) < 0 OR greatest(pernum, famunit, subfam) > 99"
-    status = recode({"no_codebook": "described IS NULL", "bad_field": f"{missing} OR {out_of_range}"}, default="ok")
+    status = recode({"no_codebook": "described IS NULL", "bad_field": f"{missing} OR {_OUT_OF_RANGE}"}, default="ok")
     return values.select(*lines.columns, status.alias("status"), *(field.name for field in FIELDS))
 
 
@@ -49,16 +51,18 @@ def labelled_code_frequencies(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """Lines and population per extract, labelled variable and code. A code that lacks a label shows a null one."""
     extracts = layout.groupBy("extract_name").agg(
         *named(
-            weight_place=_place_of("perwt"),
+            perwt_place=_place_of("perwt"),
             labelled=f"collect_list(CASE WHEN size(labels) > 0 THEN struct(var_name, {_PLACE} AS place) END)",
         )
     )
-    placed = lines.join(broadcast_if_small(extracts, MAX_BROADCAST_LAYOUTS), "extract_name")
-    weighted = define(placed, perwt=_value(RELATIONSHIP_PERSON["perwt"], F.col("weight_place")))
+    texts = define(_with_layout(lines, extracts, "inner"), perwt=_cut("perwt_place"))
+    fields = define(texts, perwt=_parse(RELATIONSHIP_PERSON["perwt"])).select("*", F.inline("labelled"))
     counts = (
-        weighted.select("extract_name", "line_text", "perwt", F.inline("labelled"))
-        .groupBy("extract_name", "var_name", to_number(_cut(F.col("place"))).alias("code"))
+        define(fields, text=_cut("place"))
+        .groupBy("extract_name", "var_name", "text")
         .agg(*named(n_lines="count(*)", population=sum_or_zero("perwt")))
+        .groupBy("extract_name", "var_name", to_number("text").alias("code"))
+        .agg(*named(n_lines="sum(n_lines)", population="sum(population)"))
     )
     labelled = counts.join(layout, ["extract_name", "var_name"]).where("code IS NOT NULL")
     label = named(code_label="try_element_at(labels, code)")
@@ -69,15 +73,19 @@ def _place_of(name: str) -> Column:
     return pick_where(f"var_name = '{name.upper()}'", _PLACE)
 
 
-def _cut(place: Column) -> Column:
-    """The characters of ``line_text`` at ``place``; null if the line ends before the field does."""
-    text = F.substring("line_text", place.start_pos, place.width)
-    return F.when(F.length(text) == place.width, text)
+def _with_layout(lines: DataFrame, extracts: DataFrame, how: str) -> DataFrame:
+    return spread_if_few_files(lines).join(broadcast_if_small(extracts, MAX_BROADCAST_LAYOUTS), "extract_name", how)
 
 
-def _value(field: StructField, place: Column) -> Column:
-    text = _cut(place)
+def _cut(place: str) -> str:
+    """The characters of ``line_text`` at ``place``, trimmed of spaces; null if the line ends before the field does."""
+    text = f"substring(line_text, {place}.start_pos, {place}.width)"
+    return f"CASE WHEN length({text}) = {place}.width THEN trim({text}) END"
+
+
+def _parse(field: StructField) -> Column:
+    """A field's value, from its text in the column of the same name."""
     if field.dataType == STRING:
-        return F.when(matches(F.trim(text), _SOURCE_ID), F.trim(text))
-    number = to_number(text, field.dataType)
-    return number / F.pow(10.0, place.decimals) if field.dataType == DOUBLE else number
+        return F.when(matches(field.name, _SOURCE_ID), F.col(field.name))
+    number = to_number(field.name, field.dataType)
+    return number / F.expr(f"pow(10, {field.name}_place.decimals)") if field.dataType == DOUBLE else number

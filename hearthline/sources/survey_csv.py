@@ -7,27 +7,30 @@ expressions, and every line gets a status. No field may span lines.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
+from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import NULL_TEXT, matches
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.operators.skew import broadcast_if_small, spread_if_few_files
 from hearthline.sources.schemas import SURVEY_PERSON
 
 # A header is about a kilobyte, far wider than the usual lookup row.
 MAX_BROADCAST_HEADERS = 20_000
 
-# One field and its closing comma. Possessive quantifiers keep a field of any length off the call stack.
-_FIELD = '((?:[^,"]++|"[^"]*+")*+),'
-
 # From narrowest to widest: a column takes the widest type that any of its values needs.
 INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 
+_NULL_SPELLINGS = f"('', '{NULL_TEXT}')"
+# A run of digits that is sure to fit 64 bits, with its sign if that opens a field.
+_SHORT_NUMBER = "(?:(?<=,)[+-]|(?<![0-9]))[0-9]{1,18}+(?![0-9])"
+
 
 @dataclass(frozen=True)
 class CsvText:
@@ -54,16 +57,67 @@ class CsvText:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of the CSV line in column ``line``, unquoted and trimmed of spaces."""
-    text = F.col(line)
+    """The fields of the CSV line in column ``line``, unquoted and trimmed of spaces.
+
+    Cut at its quotes, a line alternates between text outside and inside them. Commas outside become line breaks,
+    which no field contains. Nothing between two quoted parts is a doubled quote. So the work is done per line
+    and quote, not per field.
+    """
+
+    def unquote(part: Column, index: Column) -> Column:
+        outside = F.when(part == "", '"').otherwise(F.replace(part, F.lit(","), F.lit("\n")))
+        return F.when(index % 2 == 1, part).otherwise(outside)
+
+    def split(fields: Column) -> Column:
+        return F.when(fields.contains(" "), F.split(fields, " *+\n *+")).otherwise(F.split(fields, "\n"))
+
+    parts = F.expr(f"""split(concat(' ', {line}, ' '), '"')""")
+    separated = F.trim(F.array_join(F.transform(parts, unquote), ""))
+    return F.transform(F.array(separated), split)[0]
+
+
+@dataclass(frozen=True)
+class _ColumnGroup:
+    """Declared columns of one kind. They are picked, cast and checked as an array, which keeps the plan small."""
+
+    data_type: str
+    nullable: bool
+    names: list[str]
+
+    @property
+    def values(self) -> str:
+        return f"{'optional' if self.nullable else 'required'}_{self.data_type}s"
+
+    @property
+    def places(self) -> str:
+        return f"{self.values}_places"
+
+    @property
+    def texts(self) -> str:
+        return f"{self.values}_texts"
+
+    def find_places(self) -> str:
+        wanted = ", ".join(f"'{name}'" for name in self.names)
+        return f"transform(array({wanted}), name -> CAST(array_position(names, name) - 1 AS INT))"
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.trim(inner)).otherwise(field)
+    def pick_texts(self) -> str:
+        if self.nullable or self.data_type == "string":
+            return f"transform({self.places}, i -> if(get(fields, i) IN {_NULL_SPELLINGS}, NULL, get(fields, i)))"
+        # These are most of a line and seldom missing. Listed out they are compiled, where a lambda is interpreted.
+        return f"array({', '.join(f'get(fields, {self.places}[{index}])' for index in range(len(self.names)))})"
 
-    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    cleaned = F.transform(F.transform(raw, lambda field: F.trim(field)), unquote)
-    return F.when(text.contains('"') | text.contains(" "), cleaned).otherwise(F.split(text, ","))
+    def cast_values(self) -> str:
+        return f"try_cast({self.texts} AS ARRAY<{self.data_type}>)"
+
+    def has_null(self) -> str:
+        return f"exists({self.values}, value -> value IS NULL)"
+
+    def has_bad_number(self) -> str:
+        """A cast failed, or overlooked a stray character such as a tab."""
+        given = f"filter({self.texts}, text -> text NOT IN {_NULL_SPELLINGS})"
+        failed = f"size(array_compact({self.values})) < size({given})"
+        stray = "array_join({}, '') RLIKE '[^0-9+-]'".format
+        return f"if({self.has_null()}, {failed} OR {stray(given)}, {stray(self.texts)})"
 
 
 def parse_survey_csv(text: CsvText, schema: StructType = SURVEY_PERSON) -> DataFrame:
@@ -73,46 +127,23 @@ def parse_survey_csv(text: CsvText, schema: StructType = SURVEY_PERSON) -> DataF
     ``bad_field_count``, ``bad_number``, ``missing_value`` or ``ok``, and ``record`` is null unless it is ``ok``.
     The schema may hold text and whole numbers.
     """
-    # Columns of one type are picked, cast and checked together as an array, so the plan stays small however many.
-    groups: dict[str, list] = {}
-    for field in schema:
-        groups.setdefault(f"{field.dataType.simpleString()}_{'optional' if field.nullable else 'required'}", []).append(field)
-
-    names = F.transform(split_fields("header_text"), lambda name: F.lower(name))
-    places = {
-        f"{group}_places": f"transform(array({_quoted(fields)}), name -> CAST(array_position(names, name) - 1 AS INT))"
-        for group, fields in groups.items()
-    }
-    headers = define(define(text.headers, names=names), n_columns="size(names)", **places).drop("names")
-    picked = define(
-        _data_lines(text.lines, headers),
-        **{
-            f"{group}_texts": f"transform({group}_places, place -> {_or_null('get(fields, place)')})"
-            for group in groups
-        },
-    )
-    cast = define(
-        picked,
-        **{
-            group: f"try_cast({group}_texts AS ARRAY<{fields[0].dataType.simpleString()}>)"
-            for group, fields in groups.items()
-        },
+    groups = _column_groups(schema)
+    headers = define(text.headers, names=F.transform(split_fields("header_text"), F.lower)).select(
+        "file_name", "header_text", *named(n_columns="size(names)", **{g.places: g.find_places() for g in groups})
     )
+    lines = define(_data_lines(text.lines, headers), fields=split_fields("line_text"))
+    picked = define(lines, **{group.texts: group.pick_texts() for group in groups})
+    cast = define(picked, **{group.values: group.cast_values() for group in groups})
 
-    numeric = [group for group, fields in groups.items() if isinstance(fields[0].dataType, IntegralType)]
-    required = [group for group, fields in groups.items() if not fields[0].nullable]
     faults = {
-        "bad_field_count": "size(fields) != n_columns",
-        "bad_number": _any(
-            f"array_join({group}_texts, '') RLIKE '[^0-9+-]'"
-            f" OR size(array_compact({group})) < size(array_compact({group}_texts))"
-            for group in numeric
-        ),
-        "missing_value": _any(f"exists({group}, value -> value IS NULL)" for group in required),
+        "bad_field_count": ["size(fields) != n_columns"],
+        "bad_number": [group.has_bad_number() for group in groups if group.data_type != "string"],
+        "missing_value": [group.has_null() for group in groups if not group.nullable],
     }
-    values = {field.name: f"{group}[{index}]" for group, fields in groups.items() for index, field in enumerate(fields)}
-    record = f"CASE WHEN status = 'ok' THEN struct({', '.join(f'{values[name]} AS {name}' for name in schema.names)}) END"
-    return define(cast, status=recode(faults, "ok")).select("file_name", "line_text", "status", *named(record=record))
+    status = recode({fault: " OR ".join(tests) for fault, tests in faults.items() if tests}, default="ok")
+    values = {name: f"{group.values}[{index}] AS {name}" for group in groups for index, name in enumerate(group.names)}
+    record = f"CASE WHEN status = 'ok' THEN struct({', '.join(values[name] for name in schema.names)}) END"
+    return define(cast, status=status).select("file_name", "line_text", "status", *named(record=record))
 
 
 def infer_csv_schema(text: CsvText) -> DataFrame:
@@ -120,17 +151,21 @@ def infer_csv_schema(text: CsvText) -> DataFrame:
 
     Every line with as many fields as its header counts, and a single odd value widens the type.
     """
-    headers = define(text.headers, names=split_fields("header_text"))
+    headers = materialize(define(text.headers, names=split_fields("header_text")))
     lines = _data_lines(text.lines, headers.select("file_name", "header_text", *named(n_columns="size(names)")))
-    values = lines.selectExpr("file_name", "posexplode(if(size(fields) = n_columns, fields, NULL)) AS (place, value)")
-    needs = {
-        "empty": f"value IN ('', '{NULL_TEXT}')",
+    # With its short numbers blanked to 0, a line keeps its types and is like most others of its file.
+    shapes = lines.groupBy("file_name", "n_columns", F.regexp_replace("line_text", _SHORT_NUMBER, "0").alias("shape"))
+    values = define(shapes.count(), fields=split_fields("shape")).selectExpr(
+        "file_name", "count", "posexplode(if(size(fields) = n_columns, fields, NULL)) AS (place, value)"
+    )
+    fits = {
+        "empty": f"value IN {_NULL_SPELLINGS}",
         "integer": matches("value", "[+-]?[0-9]+") & F.expr("try_cast(value AS BIGINT) IS NOT NULL"),
         "decimal": matches("value", r"[+-]?[0-9]+(?:\.[0-9]+)?"),
         "text": "true",
     }
-    width = recode({INFERRED_TYPES.index(name): test for name, test in needs.items()})
-    seen = values.groupBy("file_name", "place", width.alias("width")).count()
+    width = recode({INFERRED_TYPES.index(name): test for name, test in fits.items()})
+    seen = values.groupBy("file_name", "place", width.alias("width")).agg(*named(count="sum(count)"))
     columns = headers.select("file_name", F.posexplode("names").alias("place", "column_name"))
     return (
         columns.join(seen, ["file_name", "place"], "left")
@@ -145,19 +180,14 @@ def infer_csv_schema(text: CsvText) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor a copy of the header, with their header's columns and their ``fields``."""
-    joined = lines.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_name")
-    return define(joined.where("line_text != '' AND line_text != header_text"), fields=split_fields("line_text"))
-
-
-def _or_null(text: str) -> str:
-    return f"if({text} IN ('', '{NULL_TEXT}'), NULL, {text})"
-
-
-def _quoted(fields: list) -> str:
-    return ", ".join(f"'{field.name}'" for field in fields)
+def _column_groups(schema: StructType) -> list[_ColumnGroup]:
+    names = defaultdict(list)
+    for field in schema:
+        names[field.dataType.simpleString(), field.nullable].append(field.name)
+    return [_ColumnGroup(*kind, members) for kind, members in names.items()]
 
 
-def _any(conditions) -> str:
-    return " OR ".join(conditions) or "false"
+def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that are neither empty nor a copy of the header, with their header's columns."""
+    joined = spread_if_few_files(lines).join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_name")
+    return joined.where("line_text != '' AND line_text != header_text")

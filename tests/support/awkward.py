@@ -6,6 +6,7 @@ disagree with themselves, replicate weights cancel out, and the raw text is corr
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -19,10 +20,10 @@ STATES = (42, 42, 42, 1, 36)
 SCENARIOS = ("baseline", "reform_a", "reform_b", "Baseline", "it's {odd}")
 AGES = (0, 5, 6, 12, 13, 17, 18, 18, 20, 21, 23, 23, 24, 25, 26, 40, 40, 50, 65, 66, 90)
 INCOMES = (None, -100, 0, 0, 1, 4300, 4301, 5000, 5001, 10_000, 10_001, 30_000, 250_000)
-CASH_INCOMES = (None, -1.0, 0.0, 0.1, 4999.0, 4999.5, 5000.0, 10_000.0, 10_000.3, 19_999.0, 19_999.5, 20_000.0, 50_000.0)
+CASH_INCOMES = (None, -1, 0, 0.1, 4999, 4999.5, 5000, 10_000, 10_000.3, 19_999, 19_999.5, 20_000, 50_000)
 AMOUNTS = (None, 0.0, 0.0, 0.0, 0.1, 0.2, -0.3, 1200.0)
 THRESHOLDS = (None, -10.0, 0.0, 10_000.0, 10_000.3, 19_400.0, 20_000.0, 20_000.0)
-CORRUPT_NUMBERS = ("1.0", "1e3", "12x", "+", "1-2", "1 2", "\t7", "٣", "na", '"1,000"', "2147483648", "9" * 20, "", "NA")
+CORRUPT_NUMBERS = ("1.0", "1e3", "12x", "+", "1-2", "1 2", "\t7", "٣", "na", '"1,000"', str(2**31), "9" * 20, "", "NA")
 
 
 def write_awkward_tables(folder: Path, seed: int = 1, households: int = 260) -> str:
@@ -68,7 +69,8 @@ def _household(random: Random, serial: int, size: int, year: str) -> list[dict]:
         weights = {"perwt": random.randint(1, 60) / 4, "wt": random.randint(1, 60) / 4}
         origin = {"race": random.randint(0, 5), "hispanic": random.choice((0, 0, 0, 1, 2)), "age": random.choice(AGES)}
         own_family = family if random.random() < 0.8 else _family(random, serial)
-        members.append(person(serial, pernum) | _answers(random) | ids | pointers | structure | weights | origin | own_family)
+        traits = ids | pointers | structure | weights | origin | own_family
+        members.append(person(serial, pernum) | _answers(random) | traits)
     return members
 
 
@@ -126,23 +128,25 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 
 def _results(random: Random, persons: list[dict]) -> list[dict]:
-    taxids = sorted(
-        {row["serial"] * 100_000 + row["famunit"] * 100 + code for row in persons for code in (row["subfam"], 10_000 + row["pernum"])}
-    )
-    taxes = (None, 0.0, 0.1, 0.3, -9999.7, 1000.0, 1000.0, 10_000.0)
-    return [
-        result(taxid, random.choice(taxes), scenario, hour, delay, st=random.choice(STATES), aftertax_income=random.choice(taxes))
-        for taxid in taxids
-        for scenario in SCENARIOS
-        for hour in random.sample((0, 0.99999, 1, 23.5, 100.25, 300), random.choice((0, 1, 1, 1, 2, 3)))
-        for delay in [random.choice((-0.0001, 0, 1, 1.0002, 1.0003, 140))]
-    ]
+    taxids = {
+        row["serial"] * 100_000 + row["famunit"] * 100 + code
+        for row in persons
+        for code in (row["subfam"], 10_000 + row["pernum"])
+    }
+    amounts = (None, 0.0, 0.1, 0.3, -9999.7, 1000.0, 1000.0, 10_000.0)
+    runs = []
+    for taxid, scenario in product(sorted(taxids), SCENARIOS):
+        for hour in random.sample((0, 0.99999, 1, 23.5, 100.25, 300), random.choice((0, 1, 1, 1, 2, 3))):
+            delay = random.choice((-0.0001, 0, 1, 1.0002, 1.0003, 140))
+            run = result(taxid, random.choice(amounts), scenario, hour, delay)
+            runs.append(run | {"st": random.choice(STATES), "aftertax_income": random.choice(amounts)})
+    return runs
 
 
 def _revisions(random: Random, persons: list[dict]) -> list[dict]:
     revised = random.choices(random.sample(persons, 90), k=200)
     return [
-        revision(number, row | _answers(random), random.choice(("upsert", "upsert", "delete")), hour=random.randint(0, 2))
+        revision(number, row | _answers(random), random.choice(("upsert", "upsert", "delete")), random.randint(0, 2))
         for number, row in enumerate(revised)
     ]
 
@@ -162,13 +166,17 @@ def _csv_lines(random: Random, persons: list[dict]) -> list[dict]:
     declared = schemas.SURVEY_PERSON.names
     headers = {
         "plain.csv": declared,
+        "corrupt.csv": declared,
         "shuffled.csv": random.sample([*declared, "note", "factor"], len(declared) + 2),
         "no_schooling.csv": [name for name in declared if name != "schl"],
         "no_weight.csv": [name for name in declared if name != "pwgtp9"],
         "header_only.csv": ["serialno", "note"],
     }
     notes = ("NA", "", "téléphone", '"said ""no, thanks"""', '""', '"' + 'called, ""busy"", ' * 2000 + '"')
-    files = {name: [",".join(random.choice((c, c.upper(), f'"{c}"')) for c in columns)] for name, columns in headers.items()}
+    files = {
+        name: [",".join(random.choice((column, column.upper(), f'"{column}"')) for column in columns)]
+        for name, columns in headers.items()
+    }
 
     def cell(value: object) -> str:
         if value is None:
@@ -177,14 +185,16 @@ def _csv_lines(random: Random, persons: list[dict]) -> list[dict]:
         return random.choices((str(value), f" {value} ", f'" {value}"', signed), (197, 1, 1, 1))[0]
 
     for row in persons + persons[:10] + [row | {"pwgtp80": 999} for row in persons[10:20]]:
-        name = random.choices(list(headers), (6, 6, 3, 1, 0))[0]
+        name = random.choices(list(headers), (6, 0, 6, 3, 1, 0))[0]
         extras = {"note": random.choice(notes), "factor": random.choice(("1", "-1.50", "9" * 30))}
         cells = [extras[column] if column in extras else cell(row.get(column)) for column in headers[name]]
-        if random.random() < 0.15:
+        if random.random() < 0.05:
             cells[random.randrange(1, 22)] = random.choice(CORRUPT_NUMBERS)
         line = ",".join(cells)
         variants = ([line], [line, line], [line + ","], [",".join(cells[1:])], [line, "", " ", files[name][0]])
         files[name] += random.choices(variants, (88, 4, 2, 2, 4))[0]
+    for column, text in product(("serialno", "agep", "schl", "wagp", "pwgtp80"), CORRUPT_NUMBERS):
+        files["corrupt.csv"].append(",".join(text if c == column else cell(persons[-1].get(c)) for c in declared))
     return [
         {"file_name": name, "line_no": number, "line_text": text}
         for name, lines in files.items()
@@ -195,7 +205,14 @@ def _csv_lines(random: Random, persons: list[dict]) -> list[dict]:
 # Variable, width and implied decimals, in line order. One character lies unused after each field.
 _SHARED_FIELDS = [(name, 3, 0) for name in ("PERNUM", "FAMUNIT", "SUBFAM", "RELATE", "SPLOC", "MOMLOC", "POPLOC")]
 LAYOUTS = {
-    "full": [("SERIAL", 8, 0), ("CBSERIAL", 14, 0), *_SHARED_FIELDS, ("FAMSIZE", 11, 0), ("PERWT", 6, 2), ("INCTOT", 7, 0)],
+    "full": [
+        ("SERIAL", 8, 0),
+        ("CBSERIAL", 14, 0),
+        *_SHARED_FIELDS,
+        ("FAMSIZE", 11, 0),
+        ("PERWT", 6, 2),
+        ("INCTOT", 7, 0),
+    ],
     "reordered": [("PERWT", 7, 3), *_SHARED_FIELDS[::-1], ("FAMSIZE", 2, 0), ("CBSERIAL", 13, 0), ("SERIAL", 5, 0)],
     "partial": [("SERIAL", 8, 0), *_SHARED_FIELDS],
     "blank": [],
@@ -203,18 +220,25 @@ LAYOUTS = {
 
 
 def _codebook(layout: list[tuple[str, int, int]]) -> str:
-    labels = {"11": " Lodger &amp; fiancé(e) ", "01": "<![CDATA[Head <main>]]>", "2": "\n  Spouse\n", "-1": "NA", "77": "Unused"}
-    categories = "".join(f"<catgry><catValu>{code}</catValu><labl>{text}</labl></catgry>" for code, text in labels.items())
+    labels = {
+        "11": " Lodger &amp; fiancé(e) ",
+        "01": "<![CDATA[Head <main>]]>",
+        "2": "\n  Spouse\n",
+        "-1": "NA",
+        "77": "Unused",
+    }
+    codes = "".join(f"<catgry><catValu>{code}</catValu><labl>{text}</labl></catgry>" for code, text in labels.items())
     variables, start = [], 1
     for name, width, decimals in layout:
         scale = f'dcml="{decimals}" ' if decimals else ""
         title = "" if name == "SPLOC" else f'<labl level="variable"> {name.title()} &lt;code&gt; </labl>'
         variables.append(
             f'<var {scale}name="{name}"><location width="{width}" StartPos="{start}"/>'
-            f"<txt><![CDATA[<labl>a note</labl>]]></txt>{categories if name in ('RELATE', 'SPLOC') else ''}{title}</var>"
+            f"<txt><![CDATA[<labl>a note</labl>]]></txt>{codes if name in ('RELATE', 'SPLOC') else ''}{title}</var>"
         )
         start += width + 1
-    return f'<?xml version="1.0"?>\n<codeBook xmlns="ddi:codebook:2_5"><dataDscr>{"".join(variables)}</dataDscr></codeBook>'
+    body = f"<dataDscr>{''.join(variables)}</dataDscr>"
+    return f'<?xml version="1.0"?>\n<codeBook xmlns="ddi:codebook:2_5">{body}</codeBook>'
 
 
 def _fixed_width_lines(random: Random, persons: list[dict]) -> list[dict]:
@@ -225,9 +249,9 @@ def _fixed_width_lines(random: Random, persons: list[dict]) -> list[dict]:
         for variable, width, decimals in LAYOUTS[name.lower()]:
             value = (row["pincp"] or 0) if variable == "INCTOT" else row[variable.lower()]
             text = str(round(value * 10**decimals) if variable == "PERWT" else value)
-            padded = text.rjust(width) if variable == "CBSERIAL" else random.choice((text.zfill(width), text.ljust(width)))
+            pad = str.rjust if variable == "CBSERIAL" else random.choice((str.zfill, str.ljust))
             spoilt = (" " * width, "9" * width, "0" * width, "+1".rjust(width), "é".rjust(width))
-            fields.append(random.choice(spoilt) if random.random() < 0.012 else padded)
+            fields.append(random.choice(spoilt) if random.random() < 0.012 else pad(text, width))
         text = random.choice("|é😀").join(fields)
         text = random.choices((text, text[: random.randrange(len(text) + 1)], text + "x" * 3000), (92, 5, 3))[0]
         lines.append({"line_id": len(lines), "extract_name": name, "line_text": text})

@@ -16,39 +16,54 @@ from tests.support.frames import frame, write_tables
 
 START = datetime(2021, 3, 1, tzinfo=UTC)
 
+# An unmarried worker who lives alone in the reporting area.
+USUAL_ANSWERS = {
+    "st": 42,
+    "puma": 4203201,
+    "famunit": 1,
+    "subfam": 0,
+    "famsize": 1,
+    "sploc": 0,
+    "momloc": 0,
+    "poploc": 0,
+    "race": 1,
+    "hispanic": 0,
+    "mar": 5,
+    "marhw": 2,
+    "sch": 1,
+    "schl": 16,
+    "dis": 2,
+    "deye": 2,
+    "wkhp": 40,
+    "spm_totval": 30_000.0,
+    "spm_resources": 25_000.0,
+    "spm_povthreshold": 20_000.0,
+}
 
-def person(serial: int, pernum: int = 1, age: int = 40, income: int | None = 30_000, weight: int = 10, **answers) -> dict:
-    """An unmarried worker in the reporting area, the householder if ``pernum`` is 1. A loss is from self-employment."""
-    earnings = {"wagp": income and max(income, 0), "semp": income and min(income, 0)}
-    return {
-        **{"serial": serial, "pernum": pernum, "sporder": pernum, "spm_id": serial, "st": 42, "puma": 4203201},
-        **{"serialno": f"2018HU{serial:07d}", "cbserial": f"201801{serial:07d}"},
-        **{"famunit": 1, "subfam": 0, "famsize": 1, "relate": 1 if pernum == 1 else 3},
-        **{"sploc": 0, "momloc": 0, "poploc": 0},
-        **{"age": age, "agep": age, "race": 1, "hispanic": 0},
-        **{"mar": 5, "marhw": 2, "sch": 1, "schl": 16, "dis": 2, "deye": 2, "wkhp": 40},
-        **{"pincp": income, **earnings},
-        **{"perwt": float(weight), "wt": float(weight), **dict.fromkeys(("pwgtp", *REPLICATE_COLUMNS), weight)},
-        **{"spm_totval": 30_000.0, "spm_resources": 25_000.0, "spm_povthreshold": 20_000.0},
-        **answers,
-    }
-
-
-def result(taxid: int, combined: float | None, scenario: str = "baseline", hour: float = 0, delay: float = 0, **other) -> dict:
+
+def person(serial: int, pernum: int = 1, age: int = 40, income: int | None = 30_000, weight: int = 10, **other) -> dict:
+    """A person with the usual answers, the householder if ``pernum`` is 1. A loss is from self-employment."""
+    ids = {"serial": serial, "serialno": f"2018HU{serial:07d}", "cbserial": f"201801{serial:07d}", "spm_id": serial}
+    place = {"pernum": pernum, "sporder": pernum, "relate": 1 if pernum == 1 else 3}
+    earnings = {"pincp": income, "wagp": income and max(income, 0), "semp": income and min(income, 0)}
+    weights = dict.fromkeys(("perwt", "wt", "pwgtp", *REPLICATE_COLUMNS), weight)
+    return USUAL_ANSWERS | ids | place | {"age": age, "agep": age} | earnings | weights | other
+
+
+def result(
+    taxid: int, combined: float | None, scenario: str = "baseline", hour: float = 0, delay: float = 0, **other
+) -> dict:
     """A calculator run, made ``hour`` hours after the start and received ``delay`` hours later."""
-    return {
-        **{"serial": taxid // 100_000, "unit_code": taxid % 100_000, "scenario": scenario, "st": 42},
-        **{"combined": combined, "aftertax_income": 0.0},
-        **{"computed_at": START + timedelta(hours=hour), "received_at": START + timedelta(hours=hour + delay)},
-        **other,
-    }
+    unit = {"serial": taxid // 100_000, "unit_code": taxid % 100_000, "st": 42}
+    times = {"computed_at": START + timedelta(hours=hour), "received_at": START + timedelta(hours=hour + delay)}
+    return unit | times | {"scenario": scenario, "combined": combined, "aftertax_income": 0.0} | other
 
 
 def revision(revision_id: int, row: dict, change_kind: str = "upsert", hour: float = 0) -> dict:
     """A revision issued ``hour`` hours after the start. A deletion carries only the person's key."""
     content = row if change_kind == "upsert" else {name: row[name] for name in schemas.SURVEY_KEY}
-    issued_at = START + timedelta(hours=hour)
-    return {**content, "revision_id": revision_id, "change_kind": change_kind, "issued_at": issued_at, "received_at": START}
+    times = {"issued_at": START + timedelta(hours=hour), "received_at": START}
+    return content | times | {"revision_id": revision_id, "change_kind": change_kind}
 
 
 def person_files(spark: SparkSession, persons: Iterable[dict]) -> PersonFiles:

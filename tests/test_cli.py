@@ -41,13 +41,15 @@ def test_a_study_from_person_files_to_report(spark, run, tmp_path):
     (tmp_path / "credit.csv").write_text("RECID,combined,aftertax_income\n1,-400,19400\n2,0,30000\n")
     run(f"import-results {build} {results} baseline={tmp_path}/base.csv credit={tmp_path}/credit.csv")
 
-    report = run(f"report {files} {results} --benchmark {tables.path('band_benchmark')} --reform credit --output {tmp_path}/a")
+    benchmark = tables.path("band_benchmark")
+    report = run(f"report {files} {results} --benchmark {benchmark} --reform credit --output {tmp_path}/a")
     assert "gap_difference|4000.0" in report.replace(" ", "")
     assert "|poor|1|10.0|0.5|" in run(f"single-reform {files} {results} --scenario credit").replace(" ", "")
     assert "|credit|2|2|2|" in run(f"state-study {files} {results} --state 42 --output {tmp_path}/b").replace(" ", "")
     assert run(f"merge-results {results} --output {tmp_path}/c") == "merged 1 deliveries"
     assert "'updated': 1" in run(f"revise-survey {survey} {revisions} --output {tmp_path}/d")
-    assert read_calculator_input(spark, run(f"refresh-units {files} {revisions} --output {tmp_path}/e")).first().agi == 5
+    to_recalculate = run(f"refresh-units {files} {revisions} --output {tmp_path}/e")
+    assert read_calculator_input(spark, to_recalculate).first().agi == 5
     run(f"compare {build} {results} --reform credit --output {tmp_path}/f")
     run(f"link {files} --output {tmp_path}/g")
     assert list(tmp_path.glob("f/*/person_outcomes/*.csv")) and list(tmp_path.glob("g/*/linked_persons/*.parquet"))
@@ -67,7 +69,8 @@ def test_raw_files_on_disk_build_like_their_line_tables(spark, run, awkward_dir,
         f" --codebooks {unpack('codebook', 'extract_name', 'xml_text', '.xml')}"
         f" --poverty {awkward_dir}/spm_new_wave.parquet --output {tmp_path}/build"
     )
-    assert_same_rows(read_calculator_input(spark, exported), run_sql(awkward_dir, sql_for("build_units_from_raw_files")))
+    expected = run_sql(awkward_dir, sql_for("build_units_from_raw_files"))
+    assert_same_rows(read_calculator_input(spark, exported), expected)
 
 
 def test_a_query_is_previewed_or_written(run, awkward_dir, tmp_path):

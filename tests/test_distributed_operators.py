@@ -56,12 +56,14 @@ def test_replicate_median_is_the_first_crossing_under_negative_weights(spark):
     weights = [[random.randint(-20, 22) for _ in range(81)] for _ in amounts]
     expected = []
     for replicate, column in enumerate(zip(*weights, strict=True)):
-        crossings = [amount for amount, upto in zip(amounts, accumulate(column), strict=True) if 2 * upto >= sum(column)]
+        running = zip(amounts, accumulate(column), strict=True)
+        crossings = [amount for amount, so_far in running if 2 * so_far >= sum(column)]
         if sum(column) > 0:
             expected.append((1, replicate, len(amounts), crossings[0]))
     assert 40 < len(expected) < 81
 
-    persons = frame(spark, [(1, *row) for row in zip(amounts, weights, strict=True)], "st INT, x BIGINT, weights ARRAY<INT>")
+    rows = [(1, *row) for row in zip(amounts, weights, strict=True)]
+    persons = frame(spark, rows, "st INT, x BIGINT, weights ARRAY<INT>")
     assert_same_rows(replicate_medians(persons, ["st"], "x"), expected)
 
 

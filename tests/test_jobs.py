@@ -36,7 +36,12 @@ PERSONS = [
     person(2, 2, age=10, famunit=2),
     person(3, st=1, puma=100101),
 ]
-RESULTS = [result(100100, 100.0), result(200100, 200.0), result(100100, -900.0, "credit"), result(900100, 1.0, "credit")]
+RESULTS = [
+    result(100100, 100.0),
+    result(200100, 200.0),
+    result(100100, -900.0, "credit"),
+    result(900100, 1.0, "credit"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +77,8 @@ def test_unit_build_writes_every_table(spark, build_dir):
     def table(name, *columns):
         return [tuple(row[column] for column in columns) for row in csv_rows(published(spark, build_dir, name))]
 
-    assert table("calculator_input", "RECID", "TAXID", "MARS") == [("1", "100100", "2"), ("2", "200100", "1"), ("3", "300100", "1")]
+    numbered = table("calculator_input", "RECID", "TAXID", "MARS")
+    assert numbered == [("1", "100100", "2"), ("2", "200100", "1"), ("3", "300100", "1")]
     assert table("tax_units", "RECID", "age_spouse") == [("100100", "40"), ("200100", "NA"), ("300100", "NA")]
     assert table("tax_units_zero_filled", "RECID", "age_spouse") == [("100100", "40"), ("200100", "0"), ("300100", "0")]
     assert table("rejected_units", "taxid", "status") == [("200200", "all_dependents")]
@@ -104,7 +110,10 @@ def result_file(folder: Path, name: str, *lines: str) -> str:
 
 
 def test_results_reach_persons_by_record_number(spark, build_dir, tmp_path):
-    files = {"base_": result_file(tmp_path, "a.csv", "9,2,x,1.5", "8,1,x,NA"), "": result_file(tmp_path, "b.csv", "7,1,x,-3")}
+    files = {
+        "base_": result_file(tmp_path, "a.csv", "9,2,x,1.5", "8,1,x,NA"),
+        "": result_file(tmp_path, "b.csv", "7,1,x,-3"),
+    }
     assert sorted(results_by_person(SavedBuild(spark, build_dir), files).collect()) == [
         (1, 1, 100100, 1, None, 8.0, -3.0, 7.0),
         (1, 2, 100100, 1, None, 8.0, -3.0, 7.0),
@@ -140,7 +149,8 @@ def test_comparison_writes_person_and_unit_columns_and_the_coverage(spark, table
 
 def test_report_tables_equal_the_separate_queries(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    run_reform_report(spark, tables.person_paths, tables.path("scenario_result"), tables.path("band_benchmark"), str(tmp_path))
+    inputs = (tables.person_paths, tables.path("scenario_result"), tables.path("band_benchmark"))
+    run_reform_report(spark, *inputs, str(tmp_path))
     queries = {
         "person_outcomes": "compare_baseline_reform",
         "subsidy_profile": "subsidy_profile_vs_benchmark",
@@ -161,7 +171,7 @@ def test_report_tables_equal_the_separate_queries(spark, awkward_dir, tmp_path):
 def test_identical_scenarios_differ_by_nothing(spark, tables, tmp_path):
     inputs = (tables.person_paths, tables.path("scenario_result"), tables.path("band_benchmark"))
     figures = run_reform_report(spark, *inputs, str(tmp_path), Area(0, 9_999_999), Comparison("baseline", "baseline"))
-    assert tuples(figures.select("n_spm_units", "base_gap", "gap_difference", "total_difference")) == [(3, 5000.0, 0, 0)]
+    assert figures.select("n_spm_units", "base_gap", "gap_difference", "total_difference").first() == (3, 5000, 0, 0)
 
 
 def test_state_study_survives_a_stop_in_every_stage(spark, tables, tmp_path):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_only_persons_found_once_in_each_file_link(spark):
 
 def test_state_and_age_come_from_the_poverty_file(spark):
     files = files_of(spark, [person(1, st=1, age=10, pwgtp80=-4)], [person(1)], [person(1, st=2, age=20)])
-    linked = linking.with_replicate_columns(linking.link_persons(files)).first()
+    linked = linking.with_file_columns(linking.link_persons(files), files.survey).first()
     assert (linked.st, linked.age, linked.agep, linked.pwgtp80, linked.survey_year) == (2, 20, 10, -4, "2018")
 
 
@@ -53,7 +54,7 @@ def test_link_ids_are_equal_exactly_when_the_keys_are(spark):
     # Made-up ids, damaged on purpose.
     ids = ["2018HU0000001", "2018XX0000001", "2017HU0000001", "2018HU 000001", "2018HU+000001", "2018HU000001\n"]
     ids += ["2018HU000000A", "2018HU000000١", "0018HU0000001", "18", "018", "", "2018HU0000002"]
-    rows = frame(spark, [(text, number) for text in ids for number in (-1, 0, 1, 99, 101)], "serialno STRING, sporder INT")
+    rows = frame(spark, product(ids, (-1, 0, 1, 99, 101)), "serialno STRING, sporder INT")
     pairs = {(row[:3], row[3]) for row in rows.select(*linking.key_parts(), linking.link_id()).collect()}
     assert len(pairs) == len({key for key, _ in pairs}) == len({number for _, number in pairs}) == 60
 

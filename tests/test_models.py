@@ -145,7 +145,9 @@ def test_wage_regression_equals_a_direct_fit(spark, request, data):
     assert list(found.std_error) == pytest.approx(np.sqrt(((fits[1:] - fits[0]) ** 2).sum(axis=0) / 20), rel=1e-8)
 
 
-@pytest.mark.parametrize(("change", "has_fit"), [({"dis": "2"}, False), ({"wkhp": "37"}, False), ({"pwgtp5": "0"}, True)])
+@pytest.mark.parametrize(
+    ("change", "has_fit"), [({"dis": "2"}, False), ({"wkhp": "37"}, False), ({"pwgtp5": "0"}, True)]
+)
 def test_a_fit_that_is_not_unique_gives_null(spark, sample_dir, change, has_fit):
     terms = wage_regression(define(Tables(spark, sample_dir).read("acs_person"), **change)).collect()
     assert {(term.coefficient is not None, term.std_error) for term in terms} == {(has_fit, None)}
@@ -218,7 +220,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir):
     found = pandas_of(modelling.tax_unit_segments(spark, sample_dir)).set_index("taxid").loc[units.index]
 
     assert set(found.segment) == set(range(8))
-    assert np.allclose(found.squared_distance, ((features - features.groupby(found.segment).transform("mean")) ** 2).sum(axis=1))
+    means = features.groupby(found.segment).transform("mean")
+    assert np.allclose(found.squared_distance, ((features - means) ** 2).sum(axis=1))
     assert found.squared_distance.sum() < 0.25 * features.size
     assert raw.join(found).groupby(list(raw.columns)).segment.nunique().max() == 1
 
@@ -246,6 +249,8 @@ def test_matching_recovers_damaged_households_and_invents_nobody(spark, tmp_path
     tables = stored_tables(spark, tmp_path, everyone, spm_person=poverty * 2, ipums_person=relationships)
     matches = match_unlinked_records(tables.files)
     methods = {2: "key", 3: "key", 4: "key", 5: "household"}
-    assert tuples(matches.select("serialno", "sporder", "serial", "pernum", "spm_id", "relationship_match", "poverty_match")) == [
-        (f"2018HU{serial:07d}", n, serial, n, serial, method, method) for serial, method in methods.items() for n in (1, 2, 3)
+    assert tuples(matches.drop("perwt", "spm_serialno", "st", "age")) == [
+        (f"2018HU{serial:07d}", pernum, serial, pernum, method, serial, method)
+        for serial, method in methods.items()
+        for pernum in (1, 2, 3)
     ]

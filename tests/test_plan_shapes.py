@@ -12,7 +12,8 @@ from tests.support.frames import physical_plan
 
 
 def shuffle_keys(plan: str) -> list[str]:
-    return sorted(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plan))
+    exchanges = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plan)
+    return sorted(re.sub(r"#\d+L?", "", keys) for keys in exchanges)
 
 
 def test_units_take_one_shuffle_per_file_and_one_by_household(spark, sample_dir):

@@ -33,10 +33,11 @@ def test_each_tax_unit_counts_once_in_each_spm_unit_it_reaches(spark):
 
 
 def test_exactly_on_the_line_is_not_poor(spark):
-    persons = [person(serial, spm_totval=income) for serial, income in enumerate((20_000.0, 10_000.0, 9999.99), start=1)]
+    persons = [person(1, spm_totval=20_000.0), person(2, spm_totval=10_000.0), person(3, spm_totval=9999.99)]
     persons += [person(4, spm_totval=0.7, spm_snapsub=0.1, spm_povthreshold=0.8), person(5, spm_povthreshold=None)]
     outcomes = resources.scenario_resources(*study(spark, persons, [result(100100, 0.0)]))
-    assert tuples(outcomes.select("serial", "poor", "deep")) == [(1, 0, 0), (2, 1, 0), (3, 1, 1), (4, 0, 0), (5, None, None)]
+    flags = tuples(outcomes.select("serial", "poor", "deep"))
+    assert flags == [(1, 0, 0), (2, 1, 0), (3, 1, 1), (4, 0, 0), (5, None, None)]
 
 
 def test_the_newest_run_counts_even_if_it_failed_or_came_first(spark):
@@ -68,8 +69,9 @@ def test_a_family_counts_once_whatever_its_size(spark):
     figures = area_report.impact_figures(area_report.spm_unit_summary(outcomes))
     assert figures.first() == (1, 1000.0, 0.0, 1000.0, 2000.0, 3600.0, 1600.0)
 
-    earlier = uncorrected.uncorrected_reform_figures(members, results, F.lit(True))
-    assert tuples(earlier.select("scenario", "net_gap", "total_resources")) == [("credit", -60.0, 28_800.0), ("now", 100.0, 16_000.0)]
+    earlier = uncorrected.uncorrected_reform_figures(members, results, ["now", "credit"], F.lit(True))
+    overstated = tuples(earlier.select("scenario", "net_gap", "total_resources"))
+    assert overstated == [("credit", -60.0, 28_800.0), ("now", 100.0, 16_000.0)]
 
 
 def test_subsidy_profile_has_each_bands_own_mean_in_band_order(spark):

@@ -75,7 +75,8 @@ def test_raw_csv_files_are_read_by_their_own_headers_across_splits(spark, tmp_pa
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
         text = CsvText.from_files(spark, str(tmp_path))
         lines = parse_survey_csv(text, StructType.fromDDL("id INT NOT NULL, name STRING")).collect()
-    assert sorted(line.record for line in lines if line.status == "ok") == [*((n, f"n{n}") for n in range(300)), (1000, None)]
+    good = sorted(line.record for line in lines if line.status == "ok")
+    assert good == [*((n, f"n{n}") for n in range(300)), (1000, None)]
     assert {line.line_text: line.status for line in lines if line.record is None} == {
         "x,1.0": "bad_number",
         "x,NA": "missing_value",

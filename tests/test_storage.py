@@ -61,7 +61,11 @@ def test_repeating_a_version_changes_nothing(spark, tmp_path, schema):
 
 
 def stand_in_session(master: str, checkpoint_dir: str | None) -> Mock:
-    return Mock(**{"conf.get.return_value": checkpoint_dir, "sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
+    session = Mock()
+    session.conf.get.return_value = checkpoint_dir
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -60,7 +60,8 @@ def test_resuming_after_a_crash_loses_and_doubles_nothing(spark, awkward_dir, tm
     deliver(2)
     final = run()
     assert output.current().number == 3
-    assert_same_rows(filing_status_summary(final) if source == "acs_revision" else final, run_sql(awkward_dir, sql_for(name)))
+    summary = filing_status_summary(final) if source == "acs_revision" else final
+    assert_same_rows(summary, run_sql(awkward_dir, sql_for(name)))
 
 
 def feed(spark, job, landing, source, rows):
@@ -70,8 +71,8 @@ def feed(spark, job, landing, source, rows):
 
 def test_a_rerun_in_another_state_takes_its_unit_along(spark, tmp_path, landing):
     job = ResultTotals(spark, str(tmp_path / "work"))
-    assert tuples(feed(spark, job, landing, "scenario_result", [result(100100, 0.1)])) == [("baseline", 42, 1, 0, 0, 0.1)]
-    moved = [result(100100, None, hour=1, st=1)]
+    first, moved = [result(100100, 0.1)], [result(100100, None, hour=1, st=1)]
+    assert tuples(feed(spark, job, landing, "scenario_result", first)) == [("baseline", 42, 1, 0, 0, 0.1)]
     assert tuples(feed(spark, job, landing, "scenario_result", moved)) == [("baseline", 1, 1, 1, 1, 0.0)]
 
 
