@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from hearthline.errors import InputError
+from hearthline.operators.filing_units import unit_members
 from hearthline.parameters import Area, BuildOptions, Comparison, DependencyRules
 from hearthline.plans.calculator_exchange import as_scenario_results
 from hearthline.plans.person_link import run_person_link
@@ -29,6 +30,10 @@ from hearthline.sources.fixed_width import scan_fixed_width
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.survey_csv import CsvText
 from hearthline.sources.tables import read_table, write_table
+from hearthline.streaming.arrivals import file_stream
+from hearthline.streaming.poverty import ScenarioPoverty
+from hearthline.streaming.results import ResultArrivals, ResultTotals, ScenarioPairs
+from hearthline.streaming.survey import PopulationTotals, RevisedUnits
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -43,10 +48,30 @@ PATH_HELP = {
     "revisions": "table of survey revisions",
     "benchmark": "outside shares of subsidy recipients by income band",
     "build": "output folder of build-units",
+    "landing": "folder in which new Parquet files arrive",
     "output": "folder to publish in",
 }
 PERSON_FILES = ("survey", "relationships", "poverty")
 
+# Streaming job -> the schema of what arrives, and how to make the job from the session and the arguments.
+STREAMS = {
+    "result-totals": (schemas.SCENARIO_RESULT, lambda spark, args: ResultTotals(spark, args.output)),
+    "result-arrivals": (schemas.SCENARIO_RESULT, lambda spark, args: ResultArrivals(spark, args.output)),
+    "scenario-pairs": (
+        schemas.SCENARIO_RESULT,
+        lambda spark, args: ScenarioPairs(spark, args.output, Comparison(args.baseline, args.reform)),
+    ),
+    "scenario-poverty": (
+        schemas.SCENARIO_RESULT,
+        lambda spark, args: ScenarioPoverty(unit_members(_person_files(spark, args), _rules(args)), args.output),
+    ),
+    "population-totals": (schemas.SURVEY_PERSON, lambda spark, args: PopulationTotals(spark, args.output)),
+    "revised-units": (
+        schemas.SURVEY_REVISION,
+        lambda spark, args: RevisedUnits(_person_files(spark, args), args.output, BuildOptions(rules=_rules(args))),
+    ),
+}
+
 
 def link(spark: SparkSession, args: Namespace) -> None:
     """Link the three person files into one table."""
@@ -117,10 +142,21 @@ def refresh_units(spark: SparkSession, args: Namespace) -> None:
     """Update stored units after revisions, and write those that need recalculating."""
     register = UnitRegister(spark, args.output, _options(args))
     revisions = read_table(spark, args.revisions, schemas.SURVEY_REVISION)
-    register.refresh(PersonFiles.read(spark, _person_paths(args)), revisions)
+    register.refresh(_person_files(spark, args), revisions)
     print(register.recalculation_file)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that land in a folder."""
+    schema, make_job = STREAMS[args.name]
+    job = make_job(spark, args)
+    arrivals = file_stream(spark, args.landing, schema, args.files_per_batch)
+    if args.every:
+        job.start(arrivals, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(arrivals).show()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -163,6 +199,13 @@ def build_parser() -> ArgumentParser:
     add(revise_survey, "survey", "revisions", "output")
     _with_options(add(refresh_units, *PERSON_FILES, "revisions", "output"))
 
+    command = _with_rules(_with_comparison(add(stream, "landing", "output")))
+    command.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
+    command.add_argument("--files-per-batch", type=int, metavar="N")
+    for path in PERSON_FILES:
+        command.add_argument(f"--{path}", metavar="PATH", help="needed by scenario-poverty and revised-units")
+
     command = add(query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--tables", required=True, metavar="PATH", help="folder of the standard tables")
@@ -211,9 +254,15 @@ def _named_path(text: str) -> tuple[str, str]:
 
 
 def _person_paths(args: Namespace) -> PersonPaths:
+    if missing := [f"--{name}" for name in PERSON_FILES if getattr(args, name) is None]:
+        raise InputError(f"this job also needs {', '.join(missing)}")
     return PersonPaths(args.survey, args.relationships, args.poverty)
 
 
+def _person_files(spark: SparkSession, args: Namespace) -> PersonFiles:
+    return PersonFiles.read(spark, _person_paths(args))
+
+
 def _rules(args: Namespace) -> DependencyRules:
     return DependencyRules(**{rule.name: getattr(args, rule.name) for rule in fields(DependencyRules)})
 

@@ -108,6 +108,7 @@ def resource_change_histogram(outcomes: DataFrame) -> DataFrame:
 
 def population_with_children(members: DataFrame) -> DataFrame:
     """Tax units by the weighted number of persons they hold, which counts as 0 for a unit without a child."""
-    weighted_persons = f"CAST(if(any({IS_CHILD}), sum(perwt), 0) AS DECIMAL(18, 2))"
+    # The first cast removes the error of a floating-point sum, which could tip the rounding of the second.
+    weighted_persons = f"CAST(CAST(if(any({IS_CHILD}), sum(perwt), 0) AS DECIMAL(25, 9)) AS DECIMAL(18, 2))"
     units = members.groupBy(*UNIT_KEY).agg(*named(weighted_persons=weighted_persons))
     return frequency(units, ["weighted_persons"], "n_units")

@@ -120,9 +120,11 @@ def top_areas_child_poverty_drop(
 ) -> DataFrame:
     """Per reform and state, the ``top`` areas by children lifted out of poverty, net of those pushed in."""
     children = reform_resources(members, results, ["st", "puma", "age", "perwt"], baseline).where(IS_CHILD)
+    # As decimals, equal weights that move in opposite directions cancel exactly, and equal areas tie.
+    lifted = "CAST(perwt * (base_poor - poor) AS DECIMAL(28, 12))"
     figures = {
         "children": "sum(perwt)",
-        "net_lifted": "sum(perwt * (base_poor - poor))",
+        "net_lifted": sum_where("base_poor != poor", lifted).cast("double"),
         "base_rate": share_where("base_poor = 1", "perwt"),
         "reform_rate": share_where("poor = 1", "perwt"),
     }

@@ -50,10 +50,10 @@ def run_state_study(
     """Run the stages ``persons`` and ``units`` and, given ``results_path``, ``outcomes`` and ``rates``.
 
     A finished stage is reused, so record numbers never change; one that was cut short is done again. The last
-    two are also done again when the results have changed. A work folder serves one state and one set of options.
+    two are also done again when the results have changed. A work folder serves one state, input and rule set.
     """
     options = replace(options, state=state)
-    stages = _Stages(spark, work_dir, options)
+    stages = _Stages(spark, work_dir, settings=asdict(paths) | asdict(options))
 
     def save_persons(path: str) -> None:
         members = unit_members(files_of_state(PersonFiles.read(spark, paths), state), options.rules)
@@ -89,19 +89,19 @@ def run_state_study(
 class _Stages:
     spark: SparkSession
     work_dir: str
-    options: BuildOptions
+    settings: dict
 
     def ensure(self, name: str, write: Callable[[str], None], source: str | None = None) -> str:
         """The path of the stage's table, written now unless a finished one was made from the same ``source``."""
         folder = VersionedFolder(self.spark, f"{self.work_dir}/{name}")
         if finished := folder.latest():
             notes = folder.notes(finished)
-            if notes["options"] != asdict(self.options):
-                raise InputError(f"{self.work_dir} holds a study with other options: {notes['options']}")
+            if notes["settings"] != self.settings:
+                raise InputError(f"{self.work_dir} holds a study with other options or files: {notes['settings']}")
             if notes["source"] == source:
                 log.info("reusing stage %s from %s", name, finished.path)
                 return finished.table(name)
-        with folder.publish(options=asdict(self.options), source=source) as draft:
+        with folder.publish(settings=self.settings, source=source) as draft:
             write(draft.table(name))
         return draft.table(name)
 

@@ -8,9 +8,10 @@ import pytest
 from hearthline.cli import main
 from hearthline.queries.catalog import sql_for
 from hearthline.sources.calculator_files import read_calculator_input
+from hearthline.sources.schemas import SCENARIO_RESULT
 from hearthline.sources.tables import write_csv
-from tests.support.frames import assert_same_rows, run_sql
-from tests.support.households import person, revision, stored_tables
+from tests.support.frames import arrow_table, assert_same_rows, run_sql
+from tests.support.households import person, result, revision, stored_tables
 
 
 @pytest.fixture
@@ -79,6 +80,13 @@ def test_a_query_is_previewed_or_written(run, awkward_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "audit"), run_sql(awkward_dir, sql_for("pointer_audit")))
 
 
+def test_a_stream_catches_up_and_prints_its_table(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table([result(100100, 12.5)], SCENARIO_RESULT), tmp_path / "landing" / "first.parquet")
+    printed = run(f"stream result-totals --landing {tmp_path}/landing --output {tmp_path}/work")
+    assert "|baseline|42|1|0|0|12.5|" in printed.replace(" ", "")
+
+
 def test_bad_input_ends_with_a_message(run, awkward_dir, tmp_path, capsys):
     wrong = f"{awkward_dir}/codebook.parquet"
     with pytest.raises(SystemExit) as stop:
