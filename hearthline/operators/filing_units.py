@@ -44,15 +44,14 @@ IS_NON_PAYER = "payer_id = 'Non-Payer'"
 
 def dependency_tests(rules: DependencyRules) -> dict[str, str]:
     """The five tests that tie a person to a family's return. A missing answer fails a test; none is ever null."""
-    return {
+    tests = {
         "minor": f"age < {rules.adult_age}",
         "married_partner": "sploc != 0 AND mar = 1",
-        "low_income_partner": (
-            f"(sploc != 0 AND mar IN (2, 3, 4, 5) AND pincp >= 0 AND pincp <= {rules.income_limit}) IS TRUE"
-        ),
-        "student": f"(age >= {rules.adult_age} AND age <= {rules.student_max_age} AND sch IN (2, 3)) IS TRUE",
+        "low_income_partner": f"sploc != 0 AND mar IN (2, 3, 4, 5) AND pincp >= 0 AND pincp <= {rules.income_limit}",
+        "student": f"age >= {rules.adult_age} AND age <= {rules.student_max_age} AND sch IN (2, 3)",
         "disabled_nonworker": "dis = 1 AND wkhp IS NULL",
     }
+    return {name: f"({test}) IS TRUE" for name, test in tests.items()}
 
 
 def classify_dependency(persons: DataFrame, rules: DependencyRules = DEFAULT_RULES) -> DataFrame:

@@ -2,10 +2,10 @@
 -- uses: linked
 SELECT *,
        age < 18 AS minor,
-       sploc <> 0 AND mar = 1 AS married_partner,
+       coalesce(sploc <> 0 AND mar = 1, false) AS married_partner,
        coalesce(sploc <> 0 AND pincp BETWEEN 0 AND 4300 AND mar BETWEEN 2 AND 5, false) AS low_income_partner,
        coalesce(age BETWEEN 18 AND 23 AND sch BETWEEN 2 AND 3, false) AS student,
-       dis = 1 AND wkhp IS NULL AS disabled_nonworker,
+       coalesce(dis = 1 AND wkhp IS NULL, false) AS disabled_nonworker,
        CASE WHEN relate = 1 THEN 'Householder'
             WHEN minor THEN 'Under 18'
             WHEN married_partner THEN 'Married Spouse'

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthline.sources.tables import empty_table, write_table
+from hearthline.sources.tables import cast_to, empty_table, write_table
 from hearthline.sources.versions import VersionedFolder
 
 
@@ -27,6 +27,5 @@ class SnapshotTable:
         """Publish ``rows``, cast to the table's schema. Repeating a ``version`` does nothing."""
         if version is not None and self.folder.has_reached(version):
             return
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
         with self.folder.publish(version) as draft:
-            write_table(rows.selectExpr(*typed), draft.table("rows"))
+            write_table(cast_to(rows, self._schema), draft.table("rows"))

@@ -52,7 +52,12 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
     for name, data_type in declared:
         if not _readable_as(stored[name], data_type):
             raise SchemaError(f"{source}: {name} is {stored[name].simpleString()}, not {data_type.simpleString()}")
-    return df.selectExpr(*(f"CAST({name} AS {data_type.simpleString()}) AS {name}" for name, data_type in declared))
+    return cast_to(df.toDF(*(name.lower() for name in df.columns)), schema)
+
+
+def cast_to(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and with its types."""
+    return df.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -63,13 +68,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **CSV_OPTIONS)
-    header = [name.lower() for name in spark.read.csv(path, **CSV_OPTIONS).columns]
-    _require_columns(header, schema, path)
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    header = spark.read.csv(path, **CSV_OPTIONS).columns
+    spellings = {name.lower(): name for name in header}
+    _require_columns(list(spellings), schema, path)
+    types = {field.name: field.dataType for field in schema}
+    in_file_order = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
     rows = spark.read.csv(path, in_file_order, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
-    return rows.selectExpr(*schema.names)
+    return rows.selectExpr(*(f"{spellings[name]} AS {name}" for name in schema.names))
 
 
 def write_table(

@@ -15,6 +15,8 @@ from tests.support.frames import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Hundreds of different plans in one JVM would fill the default code cache and stop compilation.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         # Checksum files would double the many small writes.

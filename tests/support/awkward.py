@@ -144,11 +144,13 @@ def _results(random: Random, persons: list[dict]) -> list[dict]:
 
 
 def _revisions(random: Random, persons: list[dict]) -> list[dict]:
-    revised = random.choices(random.sample(persons, 90), k=200)
-    return [
-        revision(number, row | _answers(random), random.choice(("upsert", "upsert", "delete")), random.randint(0, 2))
-        for number, row in enumerate(revised)
-    ]
+    """Several revisions for each of some persons. Some leave answers blank that the file always fills."""
+    revisions = []
+    for number, row in enumerate(random.choices(random.sample(persons, 90), k=200)):
+        blanks = {name: None for name in ("mar", "dis", "deye", "agep", "st", "pwgtp3") if random.random() < 0.2}
+        change_kind = random.choice(("upsert", "upsert", "delete"))
+        revisions.append(revision(number, row | _answers(random) | blanks, change_kind, hour=random.randint(0, 2)))
+    return revisions
 
 
 def _controls(random: Random) -> list[dict]:

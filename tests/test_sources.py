@@ -36,9 +36,11 @@ def test_csv_round_trip_keeps_nulls_spaces_quotes_and_cents(spark, tmp_path, dec
     assert "2,NA,NA" in "".join(part.read_text() for part in tmp_path.glob("rows.csv/*.csv"))
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path, declared):
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+def test_csv_columns_are_found_by_name(spark, tmp_path, declared, case_sensitive):
     path = write_text(tmp_path / "a.csv", "AMOUNT,extra,Name,ID\nNA,x,a,1\n,y,b,2\n1.5,z,NA,3\n")
-    assert sorted(scan_csv(spark, path, declared).collect()) == [(1, "a", None), (2, "b", None), (3, None, 1.5)]
+    with settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        assert sorted(scan_csv(spark, path, declared).collect()) == [(1, "a", None), (2, "b", None), (3, None, 1.5)]
     assert dict(scan_csv(spark, path).dtypes) == {"AMOUNT": "double", "extra": "string", "Name": "string", "ID": "int"}
 
 
