@@ -57,9 +57,9 @@ def sole_rows(rows: DataFrame, key: Column, identity: str, **values: Expression)
     One aggregate drops copies, before the shuffle and however many there are, and ambiguous keys. Values
     that nobody reads are pruned at the scan.
     """
-    keyed = rows.select(*named(link_id=key, identity=identity, **values))
-    gathered = named(sole="min(identity) = max(identity)", **{name: f"max({name})" for name in values})
-    return keyed.groupBy("link_id").agg(*gathered).where("sole").drop("sole")
+    gathered = {name: f"max({value})" if isinstance(value, str) else F.max(value) for name, value in values.items()}
+    keys = rows.groupBy(key.alias("link_id")).agg(*named(sole=f"min({identity}) = max({identity})", **gathered))
+    return keys.where("sole").drop("sole")
 
 
 def linkable_by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:

@@ -24,7 +24,7 @@ def file_stream(
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An existing table as a stream of about ``batches`` batches, to backfill a new streaming job.
+    """An existing table as a stream of ``batches`` or a few more batches, to backfill a new streaming job.
 
     A table of enough files is read where it lies. One of fewer is first copied, unchanged, into
     smaller files in the shared folder.
@@ -35,4 +35,4 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
         path = scratch_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
-    return file_stream(spark, path, schema, ceil(len(stored.inputFiles()) / batches))
+    return file_stream(spark, path, schema, max(len(stored.inputFiles()) // batches, 1))
