@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once per row however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def named(**definitions: Expression) -> list[Column]:
     """One aliased column per keyword, in order, for ``select`` and ``agg``."""
     return [

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.functions.expressions import define, named
+from hearthline.functions.expressions import define, let, named
 from hearthline.functions.groups import age_group, race_group
 from hearthline.operators.skew import broadcast_if_small
 from hearthline.sources.schemas import PERSON_KEY
@@ -64,5 +64,4 @@ def _adjust(cells: Column, margin: str) -> Column:
 
         return F.transform(current, adjust_one)
 
-    # Binding the cells to a lambda variable evaluates the previous adjustment once, not once per use.
-    return F.transform(F.array(cells), adjust_all)[0]
+    return let(cells, adjust_all)

@@ -58,8 +58,8 @@ def sole_rows(rows: DataFrame, key: Column, identity: str, **values: Expression)
     that nobody reads are pruned at the scan.
     """
     gathered = {name: f"max({value})" if isinstance(value, str) else F.max(value) for name, value in values.items()}
-    keys = rows.groupBy(key.alias("link_id")).agg(*named(sole=f"min({identity}) = max({identity})", **gathered))
-    return keys.where("sole").drop("sole")
+    keys = define(rows, link_id=key).groupBy("link_id")
+    return keys.agg(*named(sole=f"min({identity}) = max({identity})", **gathered)).where("sole").drop("sole")
 
 
 def linkable_by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:

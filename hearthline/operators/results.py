@@ -1,6 +1,7 @@
 """The calculator's results: pick the current run and attach it to tax units.
 
-*Results* are rows of :data:`~hearthline.sources.schemas.SCENARIO_RESULT`, reruns and copies included.
+*Results* are rows of :data:`~hearthline.sources.schemas.SCENARIO_RESULT`, reruns and copies included, or
+those of a :class:`~hearthline.plans.result_store.ResultStore`.
 A unit's *current* result in a scenario is the run computed last, even if its amounts are null.
 """
 
@@ -24,8 +25,8 @@ MAX_SCENARIOS = 100_000
 
 
 def with_taxid(results: DataFrame) -> DataFrame:
-    """Put the unit's id back together from ``serial`` and ``unit_code``."""
-    return define(results, taxid=f"serial * {UNIT_CODES} + unit_code")
+    """Put the unit's id back together from ``serial`` and ``unit_code``, unless the results already have it."""
+    return results if "taxid" in results.columns else define(results, taxid=f"serial * {UNIT_CODES} + unit_code")
 
 
 def in_scenarios(results: DataFrame, *scenarios: str) -> DataFrame:

@@ -7,11 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
 from hearthline.operators.linking import RELATIONSHIP_ID, link_id
-from hearthline.operators.skew import BROADCAST_MAX_IDS, broadcast_if_small
+from hearthline.operators.skew import BROADCAST_MAX_IDS, hint_by_size
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY, SURVEY_PERSON
 
@@ -63,7 +64,7 @@ def revise_files(files: PersonFiles, latest: DataFrame) -> PersonFiles:
 
 @dataclass(frozen=True)
 class TouchedHouseholds:
-    """Some households' ``serials``, and the ``link_ids`` of all their members."""
+    """Some households' stored ``serials``, and the ``link_ids`` of all their members, marked for joining."""
 
     serials: DataFrame
     link_ids: DataFrame
@@ -77,9 +78,12 @@ def touched_households(relationships: DataFrame, revisions: DataFrame) -> Touche
     """
 
     def listed(rows: DataFrame, id_column: str) -> DataFrame:
-        return broadcast_if_small(rows.select(id_column).distinct(), BROADCAST_MAX_IDS)
+        return materialize(rows.select(id_column).distinct())
+
+    def roster_rows(ids: DataFrame) -> DataFrame:
+        roster = define(relationships, link_id=link_id(*RELATIONSHIP_ID))
+        return roster.join(hint_by_size(ids, BROADCAST_MAX_IDS), ids.columns, "left_semi")
 
     revised = listed(define(revisions, link_id=link_id()), "link_id")
-    roster = define(relationships, link_id=link_id(*RELATIONSHIP_ID))
-    serials = listed(roster.join(revised, "link_id", "left_semi"), "serial")
-    return TouchedHouseholds(serials, listed(roster.join(serials, "serial", "left_semi"), "link_id"))
+    serials = listed(roster_rows(revised), "serial")
+    return TouchedHouseholds(serials, hint_by_size(listed(roster_rows(serials), "link_id"), BROADCAST_MAX_IDS))

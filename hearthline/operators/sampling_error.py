@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.expressions import Expression, column, define, named
+from hearthline.functions.expressions import Expression, column, define, let, named
 from hearthline.functions.groups import UNKNOWN, age_group, race_group
 from hearthline.functions.replicates import N_REPLICATES, Z_90, packed_weights, standard_error, sum_weights
 from hearthline.functions.scalars import row_mean, row_quantile
@@ -47,9 +47,9 @@ def replicate_means(persons: DataFrame, by: Sequence[str], indicator: Expression
 
 def _estimates() -> Column:
     """Aggregate a group's ``replicate`` and ``estimate`` rows into an array in weight order; a missing one is null."""
-    by_replicate = "map_from_entries(collect_list(struct(replicate, estimate)))"
-    in_order = f"found -> transform(sequence(0, {N_REPLICATES}), replicate -> found[replicate])"
-    return F.expr(f"transform(array({by_replicate}), {in_order})[0] AS estimates")
+    by_replicate = F.map_from_entries(F.collect_list(F.struct("replicate", "estimate")))
+    replicates = F.sequence(F.lit(0), F.lit(N_REPLICATES))
+    return let(by_replicate, lambda found: F.transform(replicates, lambda number: found[number])).alias("estimates")
 
 
 def replicate_interval_by_race(

@@ -14,6 +14,7 @@ from hearthline.operators import area_report
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.resources import OUTCOME_COLUMNS, OUTCOME_KEYS, person_outcomes
 from hearthline.operators.sampling_error import replicate_interval_by_race
+from hearthline.operators.scope import around_persons
 from hearthline.parameters import DEFAULT_AREA, DEFAULT_COMPARISON, DEFAULT_RULES, Area, Comparison, DependencyRules
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.schemas import BAND_BENCHMARK, SCENARIO_RESULT
@@ -39,11 +40,12 @@ def run_reform_report(
     benchmark = read_table(spark, benchmark_path, BAND_BENCHMARK)
 
     outcomes = materialize(person_outcomes(unit_members(files, rules), results, comparison, _REPORT_INPUTS))
+    area_files = around_persons(files, in_area(area))
     residents = outcomes.where(in_area(area))
     spm_units = area_report.spm_unit_summary(residents)
     figures = materialize(area_report.impact_figures(spm_units))
     tables: dict[str, Callable[[], DataFrame]] = {
-        "replicate_interval_by_race": lambda: replicate_interval_by_race(residents, files.survey),
+        "replicate_interval_by_race": lambda: replicate_interval_by_race(residents, area_files.survey),
         "resource_change_histogram": lambda: area_report.resource_change_histogram(outcomes).orderBy("bin"),
         "subsidy_profile": lambda: area_report.compare_to_benchmark(area_report.subsidy_profile(residents), benchmark),
         "population_with_children": lambda: area_report.population_with_children(outcomes),

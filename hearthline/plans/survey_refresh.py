@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.execution import materialize
+from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.operators.filing_units import UNIT_CODES, unit_members
 from hearthline.operators.linking import restrict_files
 from hearthline.operators.ordering import with_dense_id
 from hearthline.operators.revisions import latest_revisions, merge_revisions, revise_files, touched_households
+from hearthline.operators.skew import hint_by_size
 from hearthline.operators.unit_records import UNIT_KEY, number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources import schemas
@@ -44,11 +45,11 @@ def run_survey_revision(spark: SparkSession, survey_path: str, revisions_path: s
     """Publish the revised survey file as ``survey``. The inputs are not changed."""
     survey = read_table(spark, survey_path, schemas.SURVEY_PERSON)
     merged = merge_revisions(survey, read_table(spark, revisions_path, schemas.SURVEY_REVISION))
-    effects = Observation()
-    counted = merged.observe(effects, *named(**{name: f"count_if(effect = '{name}')" for name in _REPORTED_EFFECTS}))
+    revised = merged.where("effect NOT IN ('deleted', 'absent')").drop("effect")
+    effects = merged.agg(*named(**{name: f"count_if(effect = '{name}')" for name in _REPORTED_EFFECTS}))
     with VersionedFolder(spark, output_dir).publish() as draft:
-        persons = save_table(counted.where("effect NOT IN ('deleted', 'absent')").drop("effect"), draft.table("survey"))
-        draft.notes.update(effects.get)
+        persons, counts = run_together(spark, lambda: save_table(revised, draft.table("survey")), effects.first)
+        draft.notes.update(counts.asDict())
     log.info("revised %s: %s", survey_path, draft.notes)
     return RevisedSurvey(persons, draft.notes)
 
@@ -104,7 +105,7 @@ class UnitRegister:
     def _differences(self, files: PersonFiles, revisions: DataFrame) -> DataFrame:
         touched = touched_households(files.relationships, revisions)
         record = f"struct({', '.join(TAX_UNIT.names)})"
-        stored = self._table.read(matching=touched.serials).where("NOT removed")
+        stored = self._table.read(matching=hint_by_size(touched.serials)).where("NOT removed")
         revised = revise_files(restrict_files(files, touched.link_ids), latest_revisions(revisions))
         rebuilt = zero_fill(self._units_of(revised))
         compared = stored.select("taxid", "recid", *named(old=record)).join(

@@ -74,9 +74,10 @@ def write_unit_build(
         write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows"))
 
     def write_members_and_units() -> None:
-        members = materialize(unit_members(files_of_state(files, options.state), options.rules))
+        state_files = files_of_state(files, options.state)
+        members = materialize(unit_members(state_files, options.rules))
         check_roles(members, options.strict_roles)
-        persons = linking.with_file_columns(members, files.survey).selectExpr(*UNIT_MEMBER.names)
+        persons = linking.with_file_columns(members, state_files.survey).selectExpr(*UNIT_MEMBER.names)
         run_together(
             spark,
             lambda: _write_units(members, draft, options, listings),

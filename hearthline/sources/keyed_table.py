@@ -56,9 +56,9 @@ class KeyedTable:
         """The current rows along with superseded ones not yet compacted away. Reading these takes no shuffle."""
         return self._scan(self._live_versions()).drop("_version")
 
-    def notes(self) -> dict[str, Any]:
-        """The notes of the last upsert; empty for a new table."""
-        latest = self.folder.latest()
+    def notes(self, before: int | None = None) -> dict[str, Any]:
+        """The notes of the last upsert, or of the last one before version ``before``; empty if there is none."""
+        latest = self.folder.latest(before)
         return self.folder.notes(latest) if latest else {}
 
     def upsert(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.execution import materialize
-from hearthline.functions.expressions import define, named
+from hearthline.functions.expressions import define, let, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import NULL_TEXT, matches
 from hearthline.operators.skew import broadcast_if_small, spread_if_few_files
@@ -72,8 +72,7 @@ def split_fields(line: str) -> Column:
         return F.when(fields.contains(" "), F.split(fields, " *+\n *+")).otherwise(F.split(fields, "\n"))
 
     parts = F.expr(f"""split(concat(' ', {line}, ' '), '"')""")
-    separated = F.trim(F.array_join(F.transform(parts, unquote), ""))
-    return F.transform(F.array(separated), split)[0]
+    return let(F.trim(F.array_join(F.transform(parts, unquote), "")), split)
 
 
 @dataclass(frozen=True)
@@ -116,8 +115,7 @@ class _ColumnGroup:
         """A cast failed, or overlooked a stray character such as a tab."""
         given = f"filter({self.texts}, text -> text NOT IN {_NULL_SPELLINGS})"
         failed = f"size(array_compact({self.values})) < size({given})"
-        stray = "array_join({}, '') RLIKE '[^0-9+-]'".format
-        return f"if({self.has_null()}, {failed} OR {stray(given)}, {stray(self.texts)})"
+        return f"if({self.has_null()}, {failed} OR {_has_stray_character(given)}, {_has_stray_character(self.texts)})"
 
 
 def parse_survey_csv(text: CsvText, schema: StructType = SURVEY_PERSON) -> DataFrame:
@@ -180,6 +178,10 @@ def infer_csv_schema(text: CsvText) -> DataFrame:
     )
 
 
+def _has_stray_character(texts: str) -> str:
+    return f"array_join({texts}, '') RLIKE '[^0-9+-]'"
+
+
 def _column_groups(schema: StructType) -> list[_ColumnGroup]:
     names = defaultdict(list)
     for field in schema:

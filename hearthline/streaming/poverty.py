@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructType
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import collect_summary, materialize, run_together
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import cents
 from hearthline.operators.resources import outcome_columns, store_members
-from hearthline.operators.results import RESULT_KEY, current_results, for_each_scenario, scenario_names
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.operators.results import MAX_SCENARIOS, RESULT_KEY, current_results, for_each_scenario
+from hearthline.operators.skew import broadcast_if_small, hint_by_size
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, DOUBLE, INT, LONG, STRING, required
 from hearthline.sources.snapshot_table import SnapshotTable
 from hearthline.streaming.job import StreamJob, add_up
 
+# A batch with more results than this per tax unit reaches so many families that finding them first saves nothing.
+NARROW_BATCH_SHARE = 0.1
+
 # Weights are added and taken back again and again. As decimals they leave no rounding residue.
 _WEIGHT = DecimalType(28, 10)
 _COUNTS = ("n_persons", "n_poor")
@@ -32,8 +35,8 @@ _RATES = StructType(
 class ScenarioPoverty(StreamJob):
     """Takes a stream of scenario results against fixed ``members``, which must be the same after a restart.
 
-    A scenario starts out with nobody paying tax. Each batch then recomputes only the SPM units that its
-    results reach, and moves the rates by the persons whose status changed.
+    A scenario starts out with nobody paying tax. Each batch then finds the SPM units whose tax it
+    changes, and moves the rates by the difference that this makes to their members.
     """
 
     def __init__(self, members: DataFrame, work_dir: str) -> None:
@@ -47,20 +50,26 @@ class ScenarioPoverty(StreamJob):
             lambda: materialize(alike.agg(*named(n="count(*)", weight="sum(perwt)"))),
             lambda: materialize(persons.where("kept").select("taxid", "spm_id").distinct()),
         )
+        self._n_overlaps = self._overlaps.count()
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(current_results(batch))
-        previous = self.output.read(before=version)
-        changed, arriving, started, _ = run_together(
-            batch.sparkSession,
-            lambda: self._tax_changes(arrived, version).join(self._families, "spm_id"),
-            lambda: scenario_names(arrived),
-            lambda: scenario_names(previous),
-            lambda: self._results.upsert(arrived, version),
-        )
+        started = self._results.notes(before=version).get("scenarios", [])
+        sizes = dict(collect_summary(arrived.groupBy("scenario").count(), MAX_SCENARIOS, "scenarios"))
+        new_scenarios = sorted(sizes.keys() - started)
+        self._results.upsert(arrived, version, scenarios=started + new_scenarios)
+
+        if sum(sizes.values()) < NARROW_BATCH_SHARE * self._n_overlaps:
+            overlaps = self._overlaps_reached_by(arrived)
+            known = self._results.read(matching=overlaps.select("taxid"), before=version)
+            changes = broadcast_if_small(_tax_changes(known, arrived, overlaps))
+        else:
+            changes = _tax_changes(self._results.read(before=version), arrived, self._overlaps)
+
         sides = "inline(array(struct(1 AS sign, new_tax AS tax_cents), struct(-1 AS sign, old_tax AS tax_cents)))"
-        parts = [previous, _tally(changed.selectExpr("*", sides), ["scenario", "st"])]
-        if new_scenarios := sorted(set(arriving) - set(started)):
+        moves = _tally(self._families.join(changes, "spm_id").selectExpr("*", sides), ["scenario", "st"])
+        parts = [self.output.read(before=version), moves]
+        if new_scenarios:
             untaxed = _tally(define(self._families, sign="1", tax_cents="0"), ["st"])
             parts.append(for_each_scenario(untaxed, new_scenarios))
         rates = define(
@@ -73,21 +82,24 @@ class ScenarioPoverty(StreamJob):
     def read(self) -> DataFrame:
         return self.output.read().drop(*_WEIGHTS)
 
-    def _tax_changes(self, arrived: DataFrame, version: int) -> DataFrame:
-        """The scenarios and SPM units whose tax the batch changes, with ``old_tax`` and ``new_tax`` in cents."""
-        reached = arrived.join(self._overlaps, "taxid").select("scenario", "spm_id").distinct()
-        their_units = broadcast_if_small(reached.join(self._overlaps, "spm_id"))
-        known = self._results.read(matching=their_units.select(*RESULT_KEY), before=version)
-        runs = define(known, known_at="computed_at").unionByName(arrived, allowMissingColumns=True)
-        return (
-            define(runs, tax=cents("combined"))
-            .join(their_units, list(RESULT_KEY))
-            .groupBy(*RESULT_KEY, "spm_id")
-            .agg(*named(old_tax="max_by(tax, known_at)", new_tax="max_by(tax, computed_at)"))
-            .groupBy("scenario", "spm_id")
-            .agg(*named(old_tax="sum(old_tax)", new_tax="sum(new_tax)"))
-            .where("old_tax IS DISTINCT FROM new_tax")
-        )
+    def _overlaps_reached_by(self, arrived: DataFrame) -> DataFrame:
+        """All tax units of the SPM units that some arrived result belongs to."""
+        reached = self._overlaps.join(hint_by_size(arrived.select("taxid")), "taxid", "left_semi").select("spm_id")
+        return broadcast_if_small(self._overlaps.join(broadcast_if_small(reached.distinct()), "spm_id", "left_semi"))
+
+
+def _tax_changes(known: DataFrame, arrived: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The scenarios and SPM units whose tax the arrived results change: ``old_tax`` and ``new_tax``, in cents."""
+    runs = define(known, known_at="computed_at").unionByName(arrived, allowMissingColumns=True)
+    return (
+        define(runs, tax=cents("combined"))
+        .join(overlaps, "taxid")
+        .groupBy(*RESULT_KEY, "spm_id")
+        .agg(*named(old_tax="max_by(tax, known_at)", new_tax="max_by(tax, computed_at)"))
+        .groupBy("scenario", "spm_id")
+        .agg(*named(old_tax="sum(old_tax)", new_tax="sum(new_tax)"))
+        .where("old_tax IS DISTINCT FROM new_tax")
+    )
 
 
 def _tally(families: DataFrame, by: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ disagree with themselves, replicate weights cancel out, and the raw text is corr
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import cycle, product
 from pathlib import Path
 from random import Random
 
@@ -245,8 +245,8 @@ def _codebook(layout: list[tuple[str, int, int]]) -> str:
 
 def _fixed_width_lines(random: Random, persons: list[dict]) -> list[dict]:
     lines = []
-    for row in persons + persons[:10] + [row | {"relate": 7} for row in persons[30:40]]:
-        name = random.choices([*LAYOUTS, "FULL"], (20, 20, 1, 1, 1))[0]
+    rows = persons + persons[:10] + [row | {"relate": 7} for row in persons[30:40]]
+    for row, name in zip(rows, cycle(["full", "reordered"] * 20 + ["partial", "blank", "FULL"])):
         fields = []
         for variable, width, decimals in LAYOUTS[name.lower()]:
             value = (row["pincp"] or 0) if variable == "INCTOT" else row[variable.lower()]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthline.errors import InputError, ResultFileError, RoleError
+from hearthline.operators.resources import spm_unit_tax
 from hearthline.parameters import Area, BuildOptions, Comparison
 from hearthline.plans import raw_wave
 from hearthline.plans.calculator_exchange import results_by_person
@@ -226,6 +227,12 @@ def test_result_store_resumes_and_ignores_order(spark, tmp_path):
     assert tuples(backwards.read().select("taxid", "combined")) == expected
 
 
+def test_stored_results_can_stand_in_for_the_deliveries(spark, tables, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    store.merge(tables.results)
+    assert_same_rows(spm_unit_tax(tables.members, store.read()), spm_unit_tax(tables.members, tables.results))
+
+
 def test_survey_revision_reports_its_effects(spark, tmp_path):
     revisions = [revision(1, person(1, income=5)), revision(2, person(2), "delete"), revision(3, person(7))]
     revisions += [revision(4, person(8), "delete"), revision(5, person(9)), revision(5, person(9))]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hearthline.operators.filing_units import unit_members
 from hearthline.operators.unit_records import filing_status_summary
 from hearthline.queries.catalog import sql_for
 from hearthline.queries.tables import SCHEMAS, Tables
@@ -43,8 +44,11 @@ def test_resuming_after_a_crash_loses_and_doubles_nothing(spark, awkward_dir, tm
     rows = pq.read_table(tables.path(source))
     order = Random(3).sample(range(rows.num_rows), rows.num_rows)
 
+    # The batch that is cut short is a small one between two large ones.
+    cuts = [round(share * rows.num_rows) for share in (0, 0.6, 0.605, 1)]
+
     def deliver(part):
-        pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
+        pq.write_table(rows.take(order[cuts[part] : cuts[part + 1]]), landing / f"{part}.parquet")
 
     def run():
         job = make_job(spark, tables, str(tmp_path / "work"))
@@ -76,6 +80,16 @@ def test_a_rerun_in_another_state_takes_its_unit_along(spark, tmp_path, landing)
     assert tuples(feed(spark, job, landing, "scenario_result", moved)) == [("baseline", 1, 1, 1, 1, 0.0)]
 
 
+def test_a_single_rerun_moves_its_whole_spm_unit(spark, tmp_path, landing):
+    flatmates = [person(1), person(1, 2, famunit=2)]
+    members = unit_members(person_files(spark, flatmates + [person(serial) for serial in range(2, 20)]))
+    job = ScenarioPoverty(members, str(tmp_path / "work"))
+    batches = {0: [result(100100, 5000.0), result(110202, 5000.0)], 2: [result(110202, 5000.01, hour=1)]}
+    for n_poor, rows in batches.items():
+        rates = feed(spark, job, landing, "scenario_result", rows)
+        assert tuples(rates) == [("baseline", 42, 20, n_poor, n_poor / 20, 0.0)]
+
+
 def test_a_late_older_revision_does_not_bring_back_a_deleted_household(spark, tmp_path, landing):
     job = RevisedUnits(person_files(spark, [person(1), person(2)]), str(tmp_path / "work"))
     for arrival in (revision(1, person(1), "delete", hour=2), revision(2, person(1, income=5), hour=1)):
