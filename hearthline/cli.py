@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from hearthline.errors import InputError
 from hearthline.operators.filing_units import unit_members
+from hearthline.operators.results import scenario_names
 from hearthline.parameters import Area, BuildOptions, Comparison, DependencyRules
 from hearthline.plans.calculator_exchange import as_scenario_results
 from hearthline.plans.person_link import run_person_link
@@ -110,16 +111,19 @@ def merge_results(spark: SparkSession, args: Namespace) -> None:
 
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Write every person's outcomes under a baseline and a reform."""
+    _require_scenarios(spark, args.results, args.baseline, args.reform)
     run_comparison(spark, args.build, args.results, args.output, Comparison(args.baseline, args.reform))
 
 
 def single_reform(spark: SparkSession, args: Namespace) -> None:
     """Print the poverty shares under one scenario."""
+    _require_scenarios(spark, args.results, args.scenario)
     run_single_reform(spark, _person_paths(args), args.results, args.scenario, _rules(args)).show()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the reform report for a reporting area."""
+    _require_scenarios(spark, args.results, args.baseline, args.reform)
     inputs = (_person_paths(args), args.results, args.benchmark)
     comparison = Comparison(args.baseline, args.reform)
     run_reform_report(spark, *inputs, args.output, Area(*args.area), comparison, _rules(args)).show(vertical=True)
@@ -246,6 +250,13 @@ def _with_comparison(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _require_scenarios(spark: SparkSession, results_path: str, *wanted: str) -> None:
+    """A scenario without results would count as no tax at all. On the command line it is most likely a typo."""
+    found = scenario_names(read_table(spark, results_path, schemas.SCENARIO_RESULT))
+    if missing := [name for name in wanted if name not in found]:
+        raise InputError(f"{results_path} has no results for {', '.join(missing)}, only for: {', '.join(found)}")
+
+
 def _named_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not (name and path):

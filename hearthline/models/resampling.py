@@ -12,7 +12,7 @@ from math import exp, factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize
+from hearthline.execution import materialize, shuffle_partitions
 from hearthline.functions.aggregates import sum_where
 from hearthline.functions.expressions import define, named
 from hearthline.operators.quantiles import percentile, weight_distribution
@@ -64,7 +64,7 @@ def bootstrap_poverty_error(
     persons = poverty.select(*SURVEY_KEY, "st", "wt", *named(is_poor="spm_resources < spm_povthreshold")).distinct()
     households = persons.groupBy("st", "serialno").agg(*named(weight="sum(wt)", poor=sum_where("is_poor", "wt")))
     # Each row becomes hundreds of draws, which sizing partitions by bytes would not foresee.
-    spread = households.repartition(int(poverty.sparkSession.conf.get("spark.sql.shuffle.partitions")), "serialno")
+    spread = households.repartition(shuffle_partitions(poverty.sparkSession), "serialno")
     seeded = spread.select("st", "weight", "poor", F.xxhash64(F.lit(seed), "st", "serialno").alias("ticket"))
 
     # Resample 0 is the sample itself.

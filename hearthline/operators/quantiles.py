@@ -16,8 +16,9 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import Expression, column, define, named
 from hearthline.functions.replicates import sum_weights
 from hearthline.operators.ordering import ordered_slices
+from hearthline.operators.skew import broadcast_if_small
 
-_BRACKETS_PER_DOUBLING = 2
+_BRACKETS_PER_DOUBLING = 4
 
 
 def dollar_bracket(amount: Column) -> Column:
@@ -59,26 +60,39 @@ def replicate_medians(persons: DataFrame, by: Sequence[str], amount: str) -> Dat
     is not positive. Replicate weights can be negative, so the running total may pass the half-way mark and
     fall back; the first passing counts. Only the brackets where that can happen are looked into.
     """
-    distinct = persons.groupBy(*by, *named(value=amount)).agg(*named(n="count(*)", weights=sum_weights("weights")))
-    sliced = materialize(define(distinct, slice=dollar_bracket(F.col("value"))))
-    series = [*by, "replicate"]
+    amounts = persons.select(*by, *named(value=amount, slice=dollar_bracket(F.col(amount))), "weights")
+    stored = materialize(amounts)
+    candidates = broadcast_if_small(_brackets_near_half(stored, by))
+    bracket, series = [*by, "slice"], [*by, "replicate"]
+    values = (
+        stored.join(candidates, bracket, "left_semi")
+        .groupBy(*bracket, "value")
+        .agg(*named(weights=sum_weights("weights")))
+        .join(candidates, bracket)
+    )
+    within = Window.partitionBy(*series, "slice").orderBy("value")
+    running = define(values, reached=F.col("offset") + F.expr("sum(weights[replicate])").over(within))
+    return running.where("2 * reached >= total").groupBy(*series, "n_persons").agg(*named(estimate="min(value)"))
+
+
+def _brackets_near_half(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and replicate, the brackets in which the running total may first reach half of the ``total``.
 
+    Inside a bracket it never exceeds its final value by more than the bracket's negative weights, which ``dip`` bounds.
+    """
+    series = [*by, "replicate"]
     brackets = (
-        sliced.select(*by, "slice", "n", F.posexplode("weights").alias("replicate", "weight"))
-        .groupBy(*series, "slice")
-        .agg(*named(n="sum(n)", weight="sum(weight)", rise="sum(greatest(weight, 0))"))
+        amounts.groupBy(*by, "slice")
+        .agg(*named(n="count(*)", dip="-sum(least(array_min(weights), 0))", weights=sum_weights("weights")))
+        .select(*by, "slice", "n", "dip", F.posexplode("weights").alias("replicate", "weight"))
     )
     placed = define(
         _with_offsets(brackets, series),
         n_persons=F.sum("n").over(Window.partitionBy(*series)),
         peak_so_far=F.max("offset").over(Window.partitionBy(*series).orderBy("slice")),
     )
-    candidates = placed.where("total > 0 AND 2 * peak_so_far < total AND 2 * (offset + rise) >= total")
-
-    values = sliced.join(candidates.select(*series, "slice", "offset", "total", "n_persons"), [*by, "slice"])
-    within = Window.partitionBy(*series, "slice").orderBy("value")
-    running = define(values, reached=F.col("offset") + F.expr("sum(weights[replicate])").over(within))
-    return running.where("2 * reached >= total").groupBy(*series, "n_persons").agg(*named(estimate="min(value)"))
+    near_half = placed.where("total > 0 AND 2 * peak_so_far < total AND 2 * (offset + weight + dip) >= total")
+    return near_half.select(*series, "slice", "offset", "total", "n_persons")
 
 
 def _with_offsets(slices: DataFrame, by: Sequence[str]) -> DataFrame:

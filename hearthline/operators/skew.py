@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize
+from hearthline.execution import materialize, shuffle_partitions
 
 BROADCAST_MAX_ROWS = 200_000
 # A list of bare 64-bit ids is narrower than any lookup, and may be longer.
@@ -15,6 +17,8 @@ BROADCAST_MAX_IDS = 1_000_000
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 50
+# A key gets salts in proportion to its rows, so its lookup row is never copied more often than is useful.
+_MIN_SALTS = 8
 _SALTS_PER_PARTITION = 4
 
 
@@ -40,12 +44,12 @@ def spread_if_few_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The commonest values of ``key`` among those with about ``min_rows`` rows or more, judged from a probe."""
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[Any, float]:
+    """The commonest values of ``key`` among those with about ``min_rows`` rows, and their rows as a probe estimates."""
     fraction = min(1.0, _PROBE_HITS / min_rows)
-    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(fraction=fraction, seed=0).dropna().groupBy(key).count()
     frequent = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+    return {value: hits / fraction for value, hits in frequent.take(MAX_HOT_KEYS)}
 
 
 def salted_join(
@@ -59,8 +63,10 @@ def salted_join(
     hot = hot_keys(rows, on[0], min_rows)
     if not hot:
         return rows.join(lookup, list(on), "left")
-    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(on[0]).isin(hot), n_salts).otherwise(1)
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_salts = [min(ceil(_MIN_SALTS * n_rows / min_rows), most_salts) for n_rows in hot.values()]
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(n_salts))
+    salts = F.when(F.col(on[0]).isin(*hot), F.element_at(salts_by_key, F.col(on[0]))).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")

@@ -43,11 +43,12 @@ def run_reform_report(
     area_files = around_persons(files, in_area(area))
     residents = outcomes.where(in_area(area))
     spm_units = area_report.spm_unit_summary(residents)
+    subsidies = area_report.subsidy_profile(residents)
     figures = materialize(area_report.impact_figures(spm_units))
     tables: dict[str, Callable[[], DataFrame]] = {
         "replicate_interval_by_race": lambda: replicate_interval_by_race(residents, area_files.survey),
         "resource_change_histogram": lambda: area_report.resource_change_histogram(outcomes).orderBy("bin"),
-        "subsidy_profile": lambda: area_report.compare_to_benchmark(area_report.subsidy_profile(residents), benchmark),
+        "subsidy_profile_vs_benchmark": lambda: area_report.compare_to_benchmark(subsidies, benchmark),
         "population_with_children": lambda: area_report.population_with_children(outcomes),
         "person_outcomes": lambda: outcomes.select(*OUTCOME_KEYS, *OUTCOME_COLUMNS),
         "spm_unit_summary": lambda: spm_units,

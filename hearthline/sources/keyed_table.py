@@ -47,14 +47,12 @@ class KeyedTable:
         ``matching`` holds values of some or all key columns; other rows are dropped before versions are compared.
         """
         live = self._live_versions(before)
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = self._scan(live, matching)
         return (self._newest(rows) if len(live) > 1 else rows).selectExpr(*self._schema.names)
 
-    def history(self) -> DataFrame:
-        """The current rows along with superseded ones not yet compacted away. Reading these takes no shuffle."""
-        return self._scan(self._live_versions()).drop("_version")
+    def history(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, along with superseded rows not yet compacted away. Reading these takes no shuffle."""
+        return self._scan(self._live_versions(before), matching).selectExpr(*self._schema.names)
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of the last upsert, or of the last one before version ``before``; empty if there is none."""
@@ -79,11 +77,12 @@ class KeyedTable:
             return []
         return [latest, *islice(versions, self.folder.notes(latest)["live_versions"] - 1)]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
         stored = StructType(self._schema.fields + required(LONG, "_version"))
         if not versions:
             return empty_table(self._spark, stored)
-        return self._spark.read.schema(stored).parquet(*(version.table("rows") for version in versions))
+        rows = self._spark.read.schema(stored).parquet(*(version.table("rows") for version in versions))
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, (*self._newest_by, "_version")))

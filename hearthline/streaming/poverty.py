@@ -61,10 +61,10 @@ class ScenarioPoverty(StreamJob):
 
         if sum(sizes.values()) < NARROW_BATCH_SHARE * self._n_overlaps:
             overlaps = self._overlaps_reached_by(arrived)
-            known = self._results.read(matching=overlaps.select("taxid"), before=version)
+            known = self._results.history(matching=overlaps.select("taxid"), before=version)
             changes = broadcast_if_small(_tax_changes(known, arrived, overlaps))
         else:
-            changes = _tax_changes(self._results.read(before=version), arrived, self._overlaps)
+            changes = _tax_changes(self._results.history(before=version), arrived, self._overlaps)
 
         sides = "inline(array(struct(1 AS sign, new_tax AS tax_cents), struct(-1 AS sign, old_tax AS tax_cents)))"
         moves = _tally(self._families.join(changes, "spm_id").selectExpr("*", sides), ["scenario", "st"])

@@ -93,3 +93,10 @@ def test_bad_input_ends_with_a_message(run, awkward_dir, tmp_path, capsys):
         run(f"merge-results --results {wrong} --output {tmp_path}")
     assert stop.value.code == 1
     assert "lacks the columns serial" in capsys.readouterr().err
+
+
+def test_a_misspelt_scenario_is_refused(run, awkward_dir, tmp_path, capsys):
+    results = f"{awkward_dir}/scenario_result.parquet"
+    with pytest.raises(SystemExit):
+        run(f"compare --build {tmp_path} --results {results} --reform reform_z --output {tmp_path}")
+    assert "no results for reform_z" in capsys.readouterr().err

@@ -70,7 +70,7 @@ def test_replicate_median_is_the_first_crossing_under_negative_weights(spark):
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = spark.range(-1, 4000).selectExpr("id AS key", "id * 2 AS value").hint("merge")
-    assert hot_keys(rows, "key", min_rows=500) == [-1]
+    assert hot_keys(rows, "key", min_rows=500) == {-1: pytest.approx(2000, rel=0.25)}
 
     joined = salted_join(rows, lookup, ["key"], spread_by="id", min_rows=500)
     assert_same_rows(joined, rows.join(lookup, "key", "left"))

@@ -154,7 +154,7 @@ def test_report_tables_equal_the_separate_queries(spark, awkward_dir, tmp_path):
     run_reform_report(spark, *inputs, str(tmp_path))
     queries = {
         "person_outcomes": "compare_baseline_reform",
-        "subsidy_profile": "subsidy_profile_vs_benchmark",
+        "subsidy_profile_vs_benchmark": "subsidy_profile_vs_benchmark",
         "figures": "reform_impact_report",
         "spm_unit_summary": "spm_unit_summary",
         "replicate_interval_by_race": "replicate_interval_by_race",
@@ -165,7 +165,7 @@ def test_report_tables_equal_the_separate_queries(spark, awkward_dir, tmp_path):
         expected = spark.createDataFrame(run_sql(awkward_dir, sql_for(query)))
         written = spark.read.csv(str(published(spark, tmp_path, name)), expected.schema, header=True, nullValue="NA")
         assert_same_rows(written, expected)
-    bands = [row["band_order"] for row in csv_rows(published(spark, tmp_path, "subsidy_profile"))]
+    bands = [row["band_order"] for row in csv_rows(published(spark, tmp_path, "subsidy_profile_vs_benchmark"))]
     assert bands == sorted(bands) and len(bands) > 3
 
 

@@ -9,7 +9,7 @@ from hearthline.operators.filing_units import unit_members
 from hearthline.operators.poverty import local_tax_sweep, poverty_transitions
 from hearthline.parameters import Comparison
 from hearthline.sources.schemas import BAND_BENCHMARK, SCENARIO_RESULT
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, settings, tuples
 from tests.support.households import person, person_files, result
 
 
@@ -53,6 +53,19 @@ def test_many_scenarios_share_one_plan(spark):
     assert {row.scenario: row.tax for row in outcomes.collect()} == {f"plan {number}": number for number in range(150)}
 
 
+def test_an_spm_unit_with_a_third_of_all_persons_is_shared_among_tasks(spark):
+    members = spark.range(90_000).selectExpr(
+        "id AS taxid", "if(id % 3 = 0, 0, id) AS spm_id", "true AS kept", "0L AS pretax_cents", "0D AS spm_povthreshold"
+    )
+    results = members.selectExpr("taxid", "'flat' AS scenario", "0.01D AS combined", "now() AS computed_at")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcomes = resources.scenario_resources(members, results, keep=[])
+        groups = outcomes.groupBy("tax", F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    hot = [group.n for group in groups if group.tax == 300.0]
+    assert sum(hot) == 30_000 and max(hot) < 20_000
+    assert sum(group.n for group in groups if group.tax == 0.01) == 60_000
+
+
 def test_without_a_baseline_there_is_nothing_to_compare(spark):
     members, results = study(spark, [person(1)], [result(100100, 5.0, "reform_a")])
     assert poverty_transitions(members, results).isEmpty()
