@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.execution import materialize
 from hearthline.functions.expressions import define, let, named
 from hearthline.functions.groups import age_group, race_group
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.skew import broadcast_if_small
 from hearthline.sources.schemas import PERSON_KEY
 
 MARGINS = ("age", "race")

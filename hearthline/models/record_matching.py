@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
 from hearthline.operators.linking import IN_HOUSING_UNIT, KEY_PARTS, RELATIONSHIP_ID, key_parts, link_id, unlinked_keys
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.skew import broadcast_if_small
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY
 

@@ -16,7 +16,7 @@ from hearthline.execution import materialize, shuffle_partitions
 from hearthline.functions.aggregates import sum_where
 from hearthline.functions.expressions import define, named
 from hearthline.operators.quantiles import percentile, weight_distribution
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.skew import broadcast_if_small
 from hearthline.sources.schemas import PERSON_KEY, SURVEY_KEY
 
 DEFAULT_SEED = 2018

@@ -11,8 +11,8 @@ from hearthline.functions.expressions import define, named
 from hearthline.functions.groups import IS_CHILD, age_group
 from hearthline.functions.money import CENTS_PER_DOLLAR, cents, net_cents
 from hearthline.operators.quantiles import dollar_bracket, percentile, weight_distribution
-from hearthline.operators.skew import salted_join
 from hearthline.operators.tabulation import stack_breakdowns
+from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, COSTS, SURVEY_KEY
 
 

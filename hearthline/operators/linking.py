@@ -15,7 +15,7 @@ from hearthline.functions.money import net_cents
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
 from hearthline.operators.ordering import zip_by_order
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.skew import broadcast_if_small
 from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import BENEFITS, COSTS, PERSON_KEY, SURVEY_KEY

@@ -16,7 +16,7 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import Expression, column, define, named
 from hearthline.functions.replicates import sum_weights
 from hearthline.operators.ordering import ordered_slices
-from hearthline.operators.skew import broadcast_if_small
+from hearthline.skew import broadcast_if_small
 
 _BRACKETS_PER_DOUBLING = 4
 

@@ -20,8 +20,8 @@ from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.groups import age_group, race_group
 from hearthline.functions.money import CENTS_PER_DOLLAR, cents, dollars, net_cents
 from hearthline.operators.results import amounts_by_unit, for_each_scenario, per_scenario, reform_names, scenario_names
-from hearthline.operators.skew import salted_join
 from hearthline.parameters import BASELINE, DEFAULT_COMPARISON, Comparison
+from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, EXPENSES, PERSON_KEY
 
 LOCAL_TAX_PERCENT = 3

@@ -12,7 +12,7 @@ from hearthline.functions.expressions import define, named
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
 from hearthline.operators.linking import RELATIONSHIP_ID, link_id
-from hearthline.operators.skew import BROADCAST_MAX_IDS, hint_by_size
+from hearthline.skew import BROADCAST_MAX_IDS, hint_by_size
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY, SURVEY_PERSON
 

@@ -15,8 +15,8 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import define
 from hearthline.functions.groups import in_area
 from hearthline.operators.linking import RELATIONSHIP_ID, link_id, restrict_files
-from hearthline.operators.skew import BROADCAST_MAX_IDS
 from hearthline.parameters import Area
+from hearthline.skew import BROADCAST_MAX_IDS
 from hearthline.sources.person_files import PersonFiles
 
 # With fewer persons to leave out, the extra scans take longer than linking them would.

@@ -18,8 +18,8 @@ from hearthline.operators.area_report import subsidy_profile
 from hearthline.operators.poverty import status_shares
 from hearthline.operators.resources import outcome_columns, store_members, unit_overlaps
 from hearthline.operators.results import amounts_by_unit, for_each_scenario
-from hearthline.operators.skew import salted_join
 from hearthline.operators.tabulation import with_totals
+from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, EXPENSES
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
-from hearthline.operators.skew import hint_by_size
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.plans.unit_build import SavedBuild, write_unit_build
+from hearthline.skew import hint_by_size
 from hearthline.sources.codebook import parse_codebooks
 from hearthline.sources.fixed_width import FIELDS, parse_fixed_width
 from hearthline.sources.person_files import PersonFiles

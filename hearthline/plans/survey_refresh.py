@@ -16,9 +16,9 @@ from hearthline.operators.filing_units import UNIT_CODES, unit_members
 from hearthline.operators.linking import restrict_files
 from hearthline.operators.ordering import with_dense_id
 from hearthline.operators.revisions import latest_revisions, merge_revisions, revise_files, touched_households
-from hearthline.operators.skew import hint_by_size
 from hearthline.operators.unit_records import UNIT_KEY, number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
+from hearthline.skew import hint_by_size
 from hearthline.sources import schemas
 from hearthline.sources.calculator_files import write_calculator_input
 from hearthline.sources.keyed_table import KeyedTable

@@ -13,7 +13,7 @@ from hearthline.functions.aggregates import pick_where, sum_or_zero
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import matches, to_number
-from hearthline.operators.skew import broadcast_if_small, spread_if_few_files
+from hearthline.skew import broadcast_if_small, spread_if_few_files
 from hearthline.sources.codebook import extract_name
 from hearthline.sources.schemas import DOUBLE, LONG, RELATIONSHIP_PERSON, STRING, optional
 

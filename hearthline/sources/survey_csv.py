@@ -18,7 +18,7 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import define, let, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import NULL_TEXT, matches
-from hearthline.operators.skew import broadcast_if_small, spread_if_few_files
+from hearthline.skew import broadcast_if_small, spread_if_few_files
 from hearthline.sources.schemas import SURVEY_PERSON
 
 # A header is about a kilobyte, far wider than the usual lookup row.

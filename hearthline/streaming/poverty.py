@@ -10,7 +10,7 @@ from hearthline.functions.expressions import define, named
 from hearthline.functions.money import cents
 from hearthline.operators.resources import outcome_columns, store_members
 from hearthline.operators.results import MAX_SCENARIOS, RESULT_KEY, current_results, for_each_scenario
-from hearthline.operators.skew import broadcast_if_small, hint_by_size
+from hearthline.skew import broadcast_if_small, hint_by_size
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, DOUBLE, INT, LONG, STRING, required
 from hearthline.sources.snapshot_table import SnapshotTable

@@ -17,8 +17,8 @@ from hearthline.operators.results import (
     newest_runs,
     with_taxid,
 )
-from hearthline.operators.skew import hint_by_size
 from hearthline.parameters import DEFAULT_COMPARISON, Comparison
+from hearthline.skew import hint_by_size
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, DOUBLE, INT, LONG, STRING, TIMESTAMP, optional, required
 from hearthline.sources.snapshot_table import SnapshotTable

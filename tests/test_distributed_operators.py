@@ -12,8 +12,8 @@ from hearthline.errors import LinkError, SummaryTooLargeError
 from hearthline.execution import collect_summary
 from hearthline.operators.ordering import with_dense_id, zip_by_order
 from hearthline.operators.quantiles import dollar_bracket, replicate_medians, weight_distribution
-from hearthline.operators.skew import broadcast_if_small, hot_keys, salted_join
 from hearthline.operators.tabulation import frequency, histogram
+from hearthline.skew import broadcast_if_small, hot_keys, salted_join
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples
 
 

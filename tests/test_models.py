@@ -49,6 +49,19 @@ def test_no_persons_or_a_single_one_is_no_error(spark, empty_dir, tmp_path, name
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
+@pytest.mark.parametrize("name", ["poverty_risk_model", "predict_missing_tax", "tax_unit_segments"])
+def test_models_cope_with_training_rows_that_differ_only_in_outcome(spark, tmp_path, name):
+    alike = [
+        person(serial, serialno=f"2017HU000000{serial}", cbserial=f"201701000000{serial}", spm_resources=resources)
+        for serial, resources in ((1, 0.0), (2, 90_000.0))
+    ]
+    results = [result(100100, 5.0), result(200100, 7.0)]
+    stored_tables(spark, tmp_path, [*alike, person(3, age=70, income=None)], scenario_result=results)
+    estimates = [row[-1] for row in all_queries()[name](spark, str(tmp_path)).collect()]
+    expected = {"poverty_risk_model": [0.5], "predict_missing_tax": [5, 6, 7], "tax_unit_segments": [0, 0, 0]}
+    assert sorted(estimates) == pytest.approx(expected[name], abs=1e-3)
+
+
 def test_raking_equals_adjusting_person_by_person(spark, awkward_dir):
     persons = relation(awkward_dir, "classified").assign(weight=lambda table: table.perwt)
     controls = run_sql(awkward_dir, "FROM control_share WHERE margin_name IN ('age', 'race')").to_pandas()
