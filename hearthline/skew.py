@@ -52,21 +52,34 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[An
     return {value: hits / fraction for value, hits in frequent.take(MAX_HOT_KEYS)}
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join a narrow lookup of any size to rows whose keys may be hot: by broadcast if it is small, else with salts."""
+    stored = materialize(lookup)
+    if stored.count() <= BROADCAST_MAX_ROWS:
+        return rows.join(stored.hint("broadcast"), list(on), how)
+    return salted_join(rows, stored.hint("merge"), on, spread_by, how=how)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, min_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    min_rows: int = HOT_KEY_ROWS,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join a lookup that is too large to broadcast, spreading each hot value of ``on[0]`` over many tasks.
+    """Join a lookup that is too large to broadcast, spreading each hot value of ``on[0]`` over many tasks.
 
     A hot key's rows are dealt out by a hash of ``spread_by``, which a retried task repeats exactly, and its
     lookup rows are copied to meet them. Which keys count as hot affects speed only. ``rows`` is read twice.
     """
     hot = hot_keys(rows, on[0], min_rows)
     if not hot:
-        return rows.join(lookup, list(on), "left")
+        return rows.join(lookup, list(on), how)
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     n_salts = [min(ceil(_MIN_SALTS * n_rows / min_rows), most_salts) for n_rows in hot.values()]
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(n_salts))
     salts = F.when(F.col(on[0]).isin(*hot), F.element_at(salts_by_key, F.col(on[0]))).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
