@@ -75,6 +75,9 @@ def invent_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> lis
 def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
     values = _invent_values(random)
     phrases = random.choices(LOOK_ALIKES, k=random.randint(1, 5))
+    # A harmless word recurs in the same ways as a name, and more often, so that recurring is no evidence of a name.
+    recurring = random.choices(MENTIONS, k=random.choice((0, 0, 2, 3, 5))) * random.choice((1, 1, 1, 4))
+    phrases += [mention.replace("{part}", "{other}").replace("{shouted}", "{loud}") for mention in recurring]
     if random.random() < 0.7:
         cue = random.choice(NAME_CUES)
         announced = re.findall(r"\{(\w+)\}", cue)[0]
@@ -103,6 +106,7 @@ def _invent_values(random: Random) -> dict[str, str]:
     given, surname = (
         random.choice(names) if random.random() < 0.5 else _syllables(random).title() for names in (GIVEN_NAMES, SURNAMES)
     )
+    other = _syllables(random)
     return {
         "given": given,
         "surname": surname,
@@ -110,7 +114,8 @@ def _invent_values(random: Random) -> dict[str, str]:
         "secret": _code(random) if random.random() < 0.8 else _syllables(random) + random.choice(("", "7", "42")),
         "id": _serial(random),
         "word": _syllables(random).title(),
-        "other": _syllables(random).title(),
+        "other": other.title(),
+        "loud": other.upper(),
         "lower": _syllables(random),
         "number": str(random.randrange(10 ** random.randint(1, 5))),
         "code": _code(random),

@@ -9,7 +9,7 @@ one text, whatever their case, so that the evidence in "Dr. Okonkwo" also reache
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,7 +19,7 @@ from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
 TAGGED_KINDS = ("name", "secret", "id")
-MIN_PROBABILITY = 0.8
+MIN_PROBABILITY = 0.95
 
 _LABELS = ("other", *TAGGED_KINDS)
 _LETTER, _CAPITAL, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
@@ -40,9 +40,10 @@ _CLASS, _LOWER = _character_tables()
 
 @dataclass(frozen=True)
 class Nodes:
-    """The graph of a block of texts, and for each of its nodes the text that it is in and its place there."""
+    """The graph of a block of texts, and for each node its text, its place there and a key that its mentions share."""
 
     graph: Graph
+    mention: np.ndarray
     owner: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -64,12 +65,20 @@ class Tagger:
         return cls(SkipChainField.fit(nodes.graph, np.array(labels, np.int64), len(_LABELS)))
 
     def spans(self, block: TextBlock) -> list[list[Span]]:
-        """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span."""
+        """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span.
+
+        Cycles count weak evidence many times over, as in a line that a text repeats. So an entity also needs one
+        mention that convinces without the skip edges.
+        """
         nodes = build_nodes(block)
-        marginals = self.field.marginals(nodes.graph)
+        marginals = self.field.marginals(nodes.graph)[1:]
         found: list[list[Span]] = [[] for _ in block.texts]
-        for kind, probabilities in zip(TAGGED_KINDS, marginals[1:], strict=True):
-            for node in np.flatnonzero(probabilities >= self.min_probability):
+        if not (marginals >= self.min_probability).any():
+            return found
+        unaided = self.field.marginals(replace(nodes.graph, skips=nodes.graph.skips[:, :0]))[1:]
+        for kind, with_skips, without_skips in zip(TAGGED_KINDS, marginals, unaided, strict=True):
+            announced = np.isin(nodes.mention, nodes.mention[without_skips >= self.min_probability])
+            for node in np.flatnonzero(announced & (with_skips >= self.min_probability)):
                 spans, text = found[nodes.owner[node]], block.strings[nodes.owner[node]]
                 start, end = int(nodes.start[node]), int(nodes.end[node])
                 if spans and (spans[-1].kind, spans[-1].end + 1, text[start - 1]) == (kind, start, " "):
@@ -89,7 +98,8 @@ def build_nodes(block: TextBlock) -> Nodes:
     in_lower_case = np.sort(np.append(mentions[tokens.classes == _LETTER], ~np.uint64(0)))
     is_common_word = in_lower_case[np.searchsorted(in_lower_case, mentions[at])] == mentions[at]
     graph = Graph(_features(tokens, at, is_repeat, is_common_word), np.stack([neighbours, neighbours + 1]), skips)
-    return Nodes(graph, owner, tokens.start[at] - tokens.offsets[owner], tokens.end[at] - tokens.offsets[owner])
+    text_start = tokens.offsets[owner]
+    return Nodes(graph, mentions[at], owner, tokens.start[at] - text_start, tokens.end[at] - text_start)
 
 
 class _Tokens:
@@ -154,7 +164,7 @@ def _features(tokens: _Tokens, at: np.ndarray, is_repeat: np.ndarray, is_common_
     length = np.digitize(tokens.end[at] - tokens.start[at], _LENGTH_STEPS)
     gap_before, gap_after = tokens.gaps(at)
     (word_before, shape_before), (word_after, shape_after) = tokens.beside(at, -1), tokens.beside(at, 1)
-    second_before, _ = tokens.beside(at, -2)
+    (second_before, _), (third_before, _) = tokens.beside(at, -2), tokens.beside(at, -3)
     templates = [
         (is_repeat,),
         (is_repeat, is_common_word, shape),
@@ -167,6 +177,8 @@ def _features(tokens: _Tokens, at: np.ndarray, is_repeat: np.ndarray, is_common_
         (word_before, gap_before, shape),
         (word_before, shape),
         (second_before, word_before),
+        (second_before, shape_before, gap_before, shape),
+        (third_before, second_before, shape_before),
         (word_after, gap_after),
     ]
     rows = []
