@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def weighted_mean(value: Expression, weight: Expression) -> Column:
     return F.try_divide(strict_sum(column(value) * weight), F.sum(weight))
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """Text that changes with any value of any row, and not with the order of the rows."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return F.expr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))))")
+
+
 def pick_where(condition: Expression, value: Expression) -> Column:
     """The value of the group's one row that meets ``condition``; null when none does."""
     return F.max(F.when(column(condition), column(value)))

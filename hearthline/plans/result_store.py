@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
+from hearthline.functions.aggregates import content_digest
 from hearthline.operators.results import RESULT_KEY, current_results
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT
@@ -34,21 +35,22 @@ class ResultStore:
         """One row per scenario and ``taxid``."""
         return self._table.read()
 
-    def merged_deliveries(self) -> dict[str, int]:
-        """The number of rows that each merged delivery had, by ISO date."""
+    def merged_deliveries(self) -> dict[str, str]:
+        """A digest of the rows that each delivery had when it was last merged, by ISO date."""
         return self._table.notes().get("deliveries", {})
 
     def merge(self, results: DataFrame, deliveries_per_commit: int = DELIVERIES_PER_COMMIT) -> list[date]:
-        """Merge, in date order, the deliveries in ``results`` that are new or have grown, and return their dates.
+        """Merge, in date order, the deliveries in ``results`` that are new or differ, and return their dates.
 
         A backlog is committed a few days at a time. Each commit records its deliveries along with their rows,
         so after a stop the next call goes on with the first one that is not in the table.
         """
         merged = self.merged_deliveries()
-        sizes = dict(collect_summary(results.groupBy(F.expr(_DELIVERY_DATE)).count(), MAX_DELIVERIES, "deliveries"))
-        pending = sorted(day for day, n_rows in sizes.items() if merged.get(day.isoformat()) != n_rows)
+        deliveries = results.groupBy(F.expr(_DELIVERY_DATE)).agg(content_digest(results.columns))
+        digests = dict(collect_summary(deliveries, MAX_DELIVERIES, "deliveries"))
+        pending = sorted(day for day, digest in digests.items() if merged.get(day.isoformat()) != digest)
         for days in batched(pending, deliveries_per_commit):
-            merged |= {day.isoformat(): sizes[day] for day in days}
+            merged |= {day.isoformat(): digests[day] for day in days}
             self._table.upsert(current_results(results.where(reduce(or_, map(_received_on, days)))), deliveries=merged)
         return pending
 

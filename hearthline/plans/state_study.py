@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import InputError
-from hearthline.functions.aggregates import share_where, sum_or_zero
+from hearthline.functions.aggregates import content_digest, share_where, sum_or_zero
 from hearthline.functions.expressions import named
 from hearthline.operators.filing_units import check_roles, unit_members
 from hearthline.operators.resources import scenario_resources
@@ -22,7 +22,6 @@ from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input
-from hearthline.sources.filesystem import FileSystem
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.schemas import PERSON_KEY, SCENARIO_RESULT
 from hearthline.sources.tables import read_table, save_table, write_table
@@ -75,7 +74,7 @@ def run_state_study(
         outcomes = scenario_resources(persons, results, [*PERSON_KEY, "perwt"])
         write_table(outcomes.select("scenario", *PERSON_KEY, "perwt", "tax", "resources", "poor", "deep"), path)
 
-    delivered = FileSystem(spark, results_path).signature(results_path)
+    (delivered,) = results.agg(content_digest(results.columns)).first()
     outcomes_path = stages.ensure("outcomes", save_outcomes, source=f"{persons_path} with {delivered}")
 
     def save_rates(path: str) -> None:

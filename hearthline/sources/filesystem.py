@@ -21,13 +21,6 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
-    def signature(self, path: str) -> str:
-        """Text that changes when files are added to ``path`` or it is rewritten."""
-        location = self._path(path)
-        content = self._hadoop.getContentSummary(location)
-        modified = self._hadoop.getFileStatus(location).getModificationTime()
-        return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
-
     def create_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error."""
         overwrite = False

@@ -27,7 +27,7 @@ from hearthline.sources import schemas
 from hearthline.sources.survey_csv import CsvText
 from hearthline.sources.versions import VersionedFolder
 from tests.support.faults import Interrupted, interrupt_publishing
-from tests.support.frames import assert_same_rows, frame, run_sql, tuples
+from tests.support.frames import arrow_table, assert_same_rows, frame, run_sql, tuples
 from tests.support.households import person, result, revision, stored_tables
 
 PERSONS = [
@@ -227,6 +227,24 @@ def test_result_store_resumes_and_ignores_order(spark, tmp_path):
     assert tuples(backwards.read().select("taxid", "combined")) == expected
 
 
+def test_two_deliveries_of_one_day_and_one_size_both_land(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    for scenario in ("baseline", "reform_a"):
+        assert store.merge(frame(spark, [result(100100, 1.0, scenario)], schemas.SCENARIO_RESULT)) == [date(2021, 3, 1)]
+    assert tuples(store.read().select("scenario")) == [("baseline",), ("reform_a",)]
+
+
+def test_a_resumed_study_sees_results_rewritten_at_the_same_size(spark, tables, tmp_path):
+    (tmp_path / "results").mkdir()
+    part, sizes, rates = tmp_path / "results" / "part.parquet", set(), []
+    for tax in (100.0, 25_000.0):
+        pq.write_table(arrow_table([result(200100, tax)], schemas.SCENARIO_RESULT), part, compression="none")
+        sizes.add(part.stat().st_size)
+        study = run_state_study(spark, tables.person_paths, str(tmp_path / "study"), 42, str(part.parent))
+        rates.append(study.rates.first().poverty_rate)
+    assert len(sizes) == 1 and rates == [0.5, 1.0]
+
+
 def test_stored_results_can_stand_in_for_the_deliveries(spark, tables, tmp_path):
     store = ResultStore(spark, str(tmp_path))
     store.merge(tables.results)
