@@ -10,7 +10,7 @@ from hearthline.functions.aggregates import share_where, sum_where
 from hearthline.functions.expressions import define, named
 from hearthline.functions.groups import IS_CHILD, age_group
 from hearthline.functions.money import CENTS_PER_DOLLAR, cents, net_cents
-from hearthline.operators.quantiles import dollar_bracket, percentile, weight_distribution
+from hearthline.operators.quantiles import dollar_bracket, exact_weight, percentile, weight_distribution
 from hearthline.operators.tabulation import stack_breakdowns
 from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, COSTS, SURVEY_KEY
@@ -50,14 +50,15 @@ def child_benefit_to_halve_poverty(poverty: DataFrame) -> DataFrame:
     children = materialize(
         with_shortfall(poverty.where(IS_CHILD))
         .groupBy("spm_id", "st", "shortfall")
-        .agg(*named(n="count(*)", wt="sum(wt)"))
+        .agg(*named(n="count(*)", wt=F.sum(exact_weight("wt"))))
     )
     families = children.groupBy("spm_id", "st").agg(*named(cents_per_dollar_paid=f"sum(n) * {CENTS_PER_DOLLAR}"))
     poor = salted_join(children.where("shortfall > 0"), families, ["spm_id", "st"], spread_by="shortfall")
     lifting_payment = "(shortfall + cents_per_dollar_paid - 1) DIV cents_per_dollar_paid"
     payments = weight_distribution(poor, ["st"], lifting_payment, "wt", dollar_bracket)
+    poor_weights = {"poor_before": F.sum("weight"), "poor_after": sum_where("2 * below >= total", "weight")}
     halving = payments.groupBy("st").agg(
-        *named(poor_before="sum(weight)", payment=percentile(50), poor_after=sum_where("2 * below >= total", "weight"))
+        *named(payment=percentile(50), **{name: weight.cast("double") for name, weight in poor_weights.items()})
     )
-    states = children.groupBy("st").agg(F.sum("wt").alias("children")).join(halving, "st", "left").fillna(0)
+    states = children.groupBy("st").agg(*named(children="double(sum(wt))")).join(halving, "st", "left").fillna(0)
     return states.select("st", "poor_before", "payment", "poor_after", *named(cost="payment * children"))

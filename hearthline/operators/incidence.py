@@ -10,7 +10,7 @@ from hearthline.functions.aggregates import share_where, weighted_mean
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import dollars
 from hearthline.functions.scalars import recode
-from hearthline.operators.quantiles import dollar_bracket, percentile, weight_distribution
+from hearthline.operators.quantiles import dollar_bracket, exact_weight, percentile, weight_distribution
 from hearthline.operators.resources import reform_resources, scenario_resources
 from hearthline.operators.results import unit_tax_changes
 from hearthline.parameters import BASELINE
@@ -66,8 +66,8 @@ def income_decile(units: DataFrame) -> Column:
 
     Equal incomes share a decile. Only the ten lower bounds are collected.
     """
-    incomes = weight_distribution(units, [], "agi", "wt_p", dollar_bracket)
-    decile = named(decile=f"CAST(least(1 + floor({DECILES} * below / total), {DECILES}) AS INT)")
+    incomes = weight_distribution(units, [], "agi", exact_weight("wt_p"), dollar_bracket)
+    decile = named(decile=f"CAST(least(1 + ({DECILES} * below) DIV nullif(total, 0), {DECILES}) AS INT)")
     bounds = collect_summary(incomes.groupBy(*decile).agg(F.min("value")), DECILES, "deciles")
     highest_first = {number: F.col("agi") >= lowest for number, lowest in sorted(bounds, reverse=True)}
     return recode(highest_first) if bounds else F.lit(1)
@@ -99,7 +99,8 @@ def resource_inequality(members: DataFrame, results: DataFrame) -> DataFrame:
     and negatively against the weight above it.
     """
     persons = scenario_resources(members, results, ["st", "perwt"]).where("threshold_cents > 0")
-    ratios = weight_distribution(persons, ["scenario", "st"], "greatest(resources_cents, 0) / threshold_cents", "perwt")
+    ratio = "greatest(resources_cents, 0) / threshold_cents"
+    ratios = weight_distribution(persons, ["scenario", "st"], ratio, exact_weight("perwt"))
     spread = "sum(weight * value * (2 * below + weight - total))"
     return ratios.groupBy("scenario", "st").agg(
         *named(

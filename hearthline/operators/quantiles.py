@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from hearthline.execution import materialize
 from hearthline.functions.expressions import Expression, column, define, named
@@ -19,6 +20,13 @@ from hearthline.operators.ordering import ordered_slices
 from hearthline.skew import broadcast_if_small
 
 _BRACKETS_PER_DOUBLING = 4
+# Narrow enough that a sum times 100 still keeps every digit.
+_EXACT_WEIGHT = DecimalType(32, 15)
+
+
+def exact_weight(weight: Expression) -> Column:
+    """A weight as a decimal. Sums of doubles could fall on either side of a boundary that they meet exactly."""
+    return column(weight).cast(_EXACT_WEIGHT)
 
 
 def dollar_bracket(amount: Column) -> Column:
@@ -36,7 +44,8 @@ def weight_distribution(
     """One row per group and distinct ``value``: ``n`` rows, their ``weight``, the weight ``below`` and the ``total``.
 
     ``bracket`` is an order-preserving function that slices the values. Without one the slices are found
-    by sampling, which suits any distribution and costs one more shuffle.
+    by sampling, which suits any distribution and costs one more shuffle. Boundaries are exact for whole weights
+    and for an :func:`exact_weight`.
     """
     distinct = df.groupBy(*by, column(value).alias("value")).agg(*named(n="count(*)", weight=F.sum(column(weight))))
     if bracket is None:
@@ -44,8 +53,10 @@ def weight_distribution(
     else:
         sliced = materialize(define(distinct, slice=bracket(F.col("value"))))
     slices = _with_offsets(sliced.groupBy(*by, "slice").agg(*named(weight="sum(weight)")), by).drop("weight")
-    below = F.col("offset") + _weight_before(Window.partitionBy(*by, "slice").orderBy("value"))
-    return sliced.join(slices, [*by, "slice"]).select(*by, "value", "n", "weight", below.alias("below"), "total")
+    narrowed = exact_weight if isinstance(sliced.schema["weight"].dataType, DecimalType) else column
+    below = narrowed("offset") + narrowed(_weight_before(Window.partitionBy(*by, "slice").orderBy("value")))
+    sums = named(weight=narrowed("weight"), below=narrowed(below), total=narrowed("total"))
+    return sliced.join(slices, [*by, "slice"]).select(*by, "value", "n", *sums)
 
 
 def percentile(percent: int) -> Column:

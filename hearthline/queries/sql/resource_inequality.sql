@@ -1,6 +1,6 @@
 -- uses: outcomes
 WITH ratios AS (
-    SELECT scenario, st, perwt AS w, greatest(resources, 0)::DOUBLE / spm_povthreshold AS x
+    SELECT scenario, st, perwt::DECIMAL(28, 9) AS w, greatest(resources, 0)::DOUBLE / spm_povthreshold AS x
     FROM outcomes
     WHERE spm_povthreshold > 0
 ), running AS (

@@ -1,9 +1,11 @@
 -- uses: tax_changes, tax_unit_records
-WITH ranked AS (
+WITH weighted AS (
+    SELECT taxid, agi, (wt_p::DECIMAL(24, 9) * 1000000000)::HUGEINT AS w FROM tax_unit_records
+), ranked AS (
     SELECT taxid, agi,
-           1 + floor(10 * coalesce(sum(wt_p) OVER (ORDER BY agi RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-                     / sum(wt_p) OVER ())::INT AS decile
-    FROM tax_unit_records
+           1 + (10 * coalesce(sum(w) OVER (ORDER BY agi RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                // sum(w) OVER ())::INT AS decile
+    FROM weighted
 )
 SELECT scenario, decile, count(*) AS n_units, min(agi) AS min_agi, max(agi) AS max_agi,
        sum(perwt * (reform_tax - base_tax)) / sum(perwt) AS mean_change,
