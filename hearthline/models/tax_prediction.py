@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import collect_summary, materialize, run_together
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import dollars
-from hearthline.operators.results import amounts_by_unit, for_each_scenario, per_scenario, scenario_names
+from hearthline.operators.results import MAX_SCENARIOS, scenario_names, with_amounts
 from hearthline.operators.unit_records import HEAD_OF_HOUSEHOLD, JOINT, SURVIVING_SPOUSE
 
 HELD_OUT_YEAR = "2018"
@@ -24,6 +25,7 @@ _CREDIT_KNOTS = (12_000, 22_000, 45_000)
 _PREDICTORS = ("e00200", "e00900", "e00300", "e01500", "e02400", "n24", "nu06", "eic", "xtot", "dsi")
 _TAXABLE = "e00200 + e00900 + e00300 + e01500"
 _EARNED = "greatest(e00200 + e00900, 0)"
+_SCHEDULES = "array<struct<scenario: string, intercept: double, slopes: array<double>>>"
 
 
 def predict_missing_tax(units: DataFrame, results: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> DataFrame:
@@ -32,29 +34,21 @@ def predict_missing_tax(units: DataFrame, results: DataFrame, held_out_year: str
     Units of ``held_out_year`` take no part in training, so they show how good the prediction is. A scenario
     without any result to train on has no rows.
     """
-    scenarios = scenario_names(results)
+    spark = units.sparkSession
     described = units.select("taxid", *named(held_out=F.col("survey_year") == held_out_year), "mars", *_PREDICTORS)
-    examples = materialize(described.join(amounts_by_unit(results, scenarios), "taxid", "left"))
-    examples = define(examples, features=array_to_vector(_features()))
-    training = examples.where("NOT held_out")
-    ranges = (per_scenario(aggregate, len(scenarios)) for aggregate in ("min({amount})", "max({amount})"))
-    lowest, highest = training.agg(*ranges).first()
+    examples = materialize(with_amounts(described, results, scenario_names(results)))
+    examples = define(examples, features=_features(), actual=dollars("amount"))
+    training = examples.where("NOT held_out AND actual IS NOT NULL")
+    ranges = training.groupBy("scenario").agg(F.min("actual"), F.max("actual"))
+    fits = (partial(_fit, training, *row) for row in collect_summary(ranges, MAX_SCENARIOS, "scenarios"))
+    fitted = F.from_json(F.lit(json.dumps(run_together(spark, *fits))), _SCHEDULES)
+    schedules = spark.range(0, 1, numPartitions=1).select(F.inline(fitted))
 
-    # A scenario whose known taxes are all equal needs no model.
-    predicted = [dollars(F.lit(amount)) for amount in lowest]
-    varying = [number for number in range(len(scenarios)) if lowest[number] != highest[number]]
-    models = run_together(units.sparkSession, *(partial(_fit, training, number) for number in varying))
-    for number, model in zip(varying, models, strict=True):
-        examples = model.transform(examples)
-        predicted[number] = F.col(model.getPredictionCol())
-
-    taxes = define(
-        for_each_scenario(define(examples, predictions=F.array(*predicted).cast("array<double>")), scenarios),
-        actual=dollars("amounts[scenario_no]"),
-        predicted="predictions[scenario_no]",
-    )
+    terms = "zip_with(features, slopes, (feature, slope) -> feature * coalesce(slope, 0))"
+    predicted = f"aggregate({terms}, intercept, (total, term) -> total + term)"
+    taxes = define(examples.join(F.broadcast(schedules), "scenario"), predicted=predicted)
     filled = named(filled="coalesce(actual, predicted)")
-    return taxes.where("predicted IS NOT NULL").select("scenario", "taxid", "held_out", "actual", "predicted", *filled)
+    return taxes.select("scenario", "taxid", "held_out", "actual", "predicted", *filled)
 
 
 def _features() -> Column:
@@ -66,7 +60,11 @@ def _features() -> Column:
     return F.expr(f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})")
 
 
-def _fit(training: DataFrame, scenario_no: int) -> GeneralizedLinearRegressionModel:
-    known = define(training, label=dollars(f"amounts[{scenario_no}]")).where("label IS NOT NULL")
+def _fit(training: DataFrame, scenario: str, lowest: float, highest: float) -> dict:
+    """One scenario's schedule. If its known taxes are all equal, that needs no model."""
+    if lowest == highest:
+        return {"scenario": scenario, "intercept": lowest, "slopes": []}
+    known = define(training.where(F.col("scenario") == scenario), features=array_to_vector("features"), label="actual")
     # The slight ridge penalty keeps the fit unique where a piece of the schedule has no units.
-    return GeneralizedLinearRegression(family="gaussian", regParam=1.0, predictionCol=f"tax_{scenario_no}").fit(known)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=1.0).fit(known)
+    return {"scenario": scenario, "intercept": model.intercept, "slopes": model.coefficients.tolist()}

@@ -77,7 +77,7 @@ def status_shares(persons: DataFrame) -> DataFrame:
 
 def aftertax_poverty_shares(members: DataFrame, results: DataFrame, scenario: str) -> DataFrame:
     """:func:`status_shares` under one scenario, for members of kept units, from the calculator's after-tax income."""
-    return status_shares(aftertax_resources(members, results, scenario, ["perwt"]))
+    return status_shares(aftertax_resources(members, results, [scenario], ["perwt"]))
 
 
 def poverty_gap_by_state(members: DataFrame, results: DataFrame) -> DataFrame:

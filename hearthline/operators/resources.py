@@ -3,6 +3,7 @@
 Taxes belong to tax units and resources to resource-sharing (SPM) units. The two overlap freely, so a
 tax is counted once in every SPM unit that its tax unit reaches into, and never once per person.
 Nothing bounds the size of an SPM unit: it is only ever aggregated, or joined with salting.
+Scenarios are rows, so the work is in proportion to their number. They go side by side only for the join to persons.
 
 Functions that return persons take ``keep``: the member columns to carry along. Members are stored once,
 because both the tax totals and the result read them, and only these columns are stored.
@@ -19,7 +20,7 @@ from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.groups import age_group, race_group
 from hearthline.functions.money import CENTS_PER_DOLLAR, cents, dollars, net_cents
-from hearthline.operators.results import amounts_by_unit, for_each_scenario, per_scenario, reform_names, scenario_names
+from hearthline.operators.results import for_each_scenario, reform_names, scenario_names, side_by_side, with_amounts
 from hearthline.parameters import BASELINE, DEFAULT_COMPARISON, Comparison
 from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, EXPENSES, PERSON_KEY
@@ -53,30 +54,27 @@ def store_members(members: DataFrame, keep: Sequence[str]) -> DataFrame:
 def unit_overlaps(
     members: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined"
 ) -> DataFrame:
-    """One row per tax unit and SPM unit that share members: ``n_members``, and ``amounts`` if the unit is kept."""
-    overlaps = members.repartition("taxid").groupBy("taxid", "spm_id", "kept").agg(*named(n_members="count(*)"))
-    joined = overlaps.join(amounts_by_unit(results, scenarios, amount).hint("merge"), "taxid", "left")
-    return define(joined, amounts="CASE WHEN kept THEN amounts END")
+    """Per scenario, tax unit and SPM unit that share members: ``n_members``, and the ``amount`` of a kept unit."""
+    overlaps = members.groupBy("taxid", "spm_id", "kept").agg(*named(n_members="count(*)"))
+    return define(with_amounts(overlaps, results, scenarios, amount), amount="CASE WHEN kept THEN amount END")
 
 
-def with_spm_totals(persons: DataFrame, overlaps: DataFrame, n_scenarios: int) -> DataFrame:
+def with_spm_totals(persons: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Add ``totals`` to stored members: per scenario, the known amounts of their SPM unit's tax units, added up."""
-    totals = overlaps.groupBy("spm_id").agg(per_scenario("sum({amount})", n_scenarios).alias("totals"))
+    sums = overlaps.groupBy("spm_id", "scenario_no").agg(*named(total="sum(amount)"))
+    totals = sums.groupBy("spm_id").agg(side_by_side("total").alias("totals"))
     return salted_join(persons, totals, ["spm_id"], spread_by="taxid")
 
 
 def spm_unit_tax(members: DataFrame, results: DataFrame) -> DataFrame:
     """One row per scenario and SPM unit: its federal ``tax``, and how many members' taxes are not known."""
-    scenarios = scenario_names(results)
     totals = named(
         n_members="sum(n_members)",
         n_tax_units="count_if(kept)",
-        unmatched=per_scenario("sum(if({amount} IS NULL, n_members, 0))", len(scenarios)),
-        taxes=per_scenario("sum({amount})", len(scenarios)),
+        n_unmatched="sum(if(amount IS NULL, n_members, 0))",
+        tax=dollars("sum(amount)"),
     )
-    by_unit = unit_overlaps(members, results, scenarios).groupBy("spm_id").agg(*totals)
-    in_scenario = named(n_unmatched="unmatched[scenario_no]", tax=dollars("taxes[scenario_no]"))
-    return for_each_scenario(by_unit, scenarios).select("scenario", "spm_id", "n_members", "n_tax_units", *in_scenario)
+    return unit_overlaps(members, results, scenario_names(results)).groupBy("scenario", "spm_id").agg(*totals)
 
 
 def outcome_columns(tax_cents: str, prefix: str = "") -> dict[str, Expression]:
@@ -153,17 +151,20 @@ def after_local_tax(resources_cents: str, percent: Column) -> tuple[Column, Colu
     return hundredths_of_cents / (100.0 * CENTS_PER_DOLLAR), hundredths_of_cents < 100 * F.col("threshold_cents")
 
 
-def aftertax_resources(members: DataFrame, results: DataFrame, scenario: str, keep: Sequence[str]) -> DataFrame:
-    """One row per member of a kept unit, with ``resources`` and ``poor`` built on the calculator's after-tax income.
+def aftertax_resources(
+    members: DataFrame, results: DataFrame, scenarios: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Per scenario and member of a kept unit, ``resources`` and ``poor`` built on the calculator's after-tax income.
 
     That income stands in for cash income and every tax, so only benefits and expenses are applied to it.
     """
     amounts = named(transfer_cents=net_cents(BENEFITS, EXPENSES), threshold_cents=cents("spm_povthreshold"))
     persons = materialize(members.where("kept").select("taxid", "spm_id", "kept", *keep, *amounts))
-    funded = with_spm_totals(persons, unit_overlaps(persons, results, [scenario], "aftertax_income"), n_scenarios=1)
-    resources = "(transfer_cents + coalesce(totals[0], 0))"
-    return define(funded, resources=dollars(resources), poor=f"CAST({resources} < threshold_cents AS INT)")
+    funded = with_spm_totals(persons, unit_overlaps(persons, results, scenarios, "aftertax_income"))
+    resources = "(transfer_cents + coalesce(totals[scenario_no], 0))"
+    outcome = {"resources": dollars(resources), "poor": f"CAST({resources} < threshold_cents AS INT)"}
+    return define(for_each_scenario(funded, scenarios), **outcome)
 
 
 def _with_taxes(persons: DataFrame, results: DataFrame, scenarios: Sequence[str]) -> DataFrame:
-    return with_spm_totals(persons, unit_overlaps(persons, results, scenarios), len(scenarios))
+    return with_spm_totals(persons, unit_overlaps(persons, results, scenarios))

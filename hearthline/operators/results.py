@@ -64,25 +64,30 @@ def newest_runs(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*RESULT_KEY).agg(*named(**newest, **times))
 
 
+def counted_results(results: DataFrame) -> DataFrame:
+    """One row per scenario and unit: its current amounts, and ``n_runs``. Such rows are returned as they are."""
+    if "n_runs" in results.columns:
+        return results
+    runs = with_taxid(results).select(*RESULT_KEY, *AMOUNTS, "computed_at").distinct()
+    newest = {name: f"max_by({name}, computed_at)" for name in AMOUNTS}
+    return runs.groupBy(*RESULT_KEY).agg(*named(**newest, computed_at="max(computed_at)", n_runs="count(*)"))
+
+
 def current_value(value: Expression, scenario: str) -> Column:
     """Aggregate a unit's results to ``value`` in its current run of one scenario."""
     return F.max_by(column(value), F.when(F.col("scenario") == scenario, F.col("computed_at")))
 
 
-def amounts_by_unit(results: DataFrame, scenarios: Sequence[str], amount: str = "combined") -> DataFrame:
-    """One row per ``taxid``, with ``amounts``: the current amount in cents for each scenario, in their order.
-
-    Holding scenarios side by side drops reruns and prepares the join to units in one shuffle, and
-    leaves every later shuffle as small as it would be for a single scenario.
-    """
-    amounts = F.array(*(current_value(cents(amount), name) for name in scenarios)).cast("array<bigint>")
-    return with_taxid(in_scenarios(results, *scenarios)).groupBy("taxid").agg(amounts.alias("amounts"))
+def with_amounts(units: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined") -> DataFrame:
+    """:func:`for_each_scenario` of rows with a ``taxid``, adding the unit's current ``amount`` in cents, or null."""
+    runs = with_taxid(in_scenarios(results, *scenarios)).groupBy(*RESULT_KEY)
+    current = runs.agg(F.max_by(cents(amount), "computed_at").alias("amount"))
+    return for_each_scenario(units, scenarios).join(current.hint("merge"), list(RESULT_KEY), "left")
 
 
-def per_scenario(aggregate: str, n_scenarios: int) -> Column:
-    """An array of ``aggregate`` for each scenario, with ``{amount}`` standing for that scenario's amount."""
-    elements = ", ".join(aggregate.format(amount=f"amounts[{number}]") for number in range(n_scenarios))
-    return F.expr(f"CAST(array({elements}) AS ARRAY<BIGINT>)")
+def side_by_side(name: str) -> Column:
+    """Aggregate a group that has one row per ``scenario_no`` to an array of the column ``name``, in that order."""
+    return F.sort_array(F.collect_list(F.struct("scenario_no", name)))[name]
 
 
 def attach_scenarios(units: DataFrame, results: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
@@ -97,8 +102,8 @@ def attach_scenarios(units: DataFrame, results: DataFrame, prefixes: Mapping[str
 def unit_tax_changes(units: DataFrame, results: DataFrame, baseline: str = BASELINE) -> DataFrame:
     """One row per unit and reform ``scenario`` with both taxes known: ``base_cents`` and ``reform_cents``."""
     reforms = reform_names(results, baseline)
-    taxed = for_each_scenario(units.join(amounts_by_unit(results, [baseline, *reforms]), "taxid"), reforms)
-    paired = define(taxed, base_cents="amounts[0]", reform_cents="amounts[scenario_no + 1]")
+    at_baseline = with_amounts(units, results, [baseline]).select(*units.columns, *named(base_cents="amount"))
+    paired = with_amounts(at_baseline, results, reforms).withColumnRenamed("amount", "reform_cents")
     return paired.where("base_cents IS NOT NULL AND reform_cents IS NOT NULL")
 
 
@@ -107,13 +112,11 @@ def result_coverage(screened_units: DataFrame, results: DataFrame, scenarios: Se
 
     ``screened_units`` has ``taxid`` and ``status``. A kept unit needs a complete result; no other should have one.
     """
-    runs = with_taxid(in_scenarios(results, *scenarios)).groupBy(*RESULT_KEY, "computed_at")
-    distinct_runs = runs.agg(*named(failed="any(combined IS NULL OR aftertax_income IS NULL)"))
     expected = for_each_scenario(screened_units, scenarios).select(*RESULT_KEY, *named(kept="status = 'kept'"))
-    compared = (
-        distinct_runs.unionByName(expected, allowMissingColumns=True)
-        .groupBy(*RESULT_KEY)
-        .agg(*named(n_runs="count(computed_at)", failed="max_by(failed, computed_at)", kept="any(kept)"))
+    compared = define(
+        expected.join(counted_results(in_scenarios(results, *scenarios)), list(RESULT_KEY), "full"),
+        n_runs="coalesce(n_runs, 0)",
+        failed="combined IS NULL OR aftertax_income IS NULL",
     )
     problems = {
         "no_result": "kept AND n_runs = 0",

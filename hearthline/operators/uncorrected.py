@@ -17,7 +17,7 @@ from hearthline.functions.money import cents, dollars, net_cents
 from hearthline.operators.area_report import subsidy_profile
 from hearthline.operators.poverty import status_shares
 from hearthline.operators.resources import outcome_columns, store_members, unit_overlaps
-from hearthline.operators.results import amounts_by_unit, for_each_scenario
+from hearthline.operators.results import with_amounts
 from hearthline.operators.tabulation import with_totals
 from hearthline.skew import salted_join
 from hearthline.sources.schemas import BENEFITS, EXPENSES
@@ -33,11 +33,8 @@ def uncorrected_reform_figures(
     the square of a unit's size. ``n_differing`` counts the persons whose resources the first two change.
     """
     persons = store_members(define(members, in_report=in_report), ["in_report", "wt"])
-    tax_values = (
-        for_each_scenario(unit_overlaps(persons, results, scenarios), scenarios)
-        .groupBy("spm_id", "scenario", *named(amount="amounts[scenario_no]"))
-        .agg(*named(n_tax_units="count(*)"))
-    )
+    overlaps = unit_overlaps(persons, results, scenarios)
+    tax_values = overlaps.groupBy("spm_id", "scenario", "amount").agg(*named(n_tax_units="count(*)"))
     taxes = tax_values.groupBy("spm_id", "scenario").agg(
         *named(tax_by_value=strict_sum("amount"), tax_by_unit=sum_or_zero("amount * n_tax_units"))
     )
@@ -70,8 +67,8 @@ def uncorrected_reform_figures(
 
 def uncorrected_poverty_shares(members: DataFrame, results: DataFrame, scenario: str) -> DataFrame:
     """After-tax poverty shares with income and benefits added once per member of a tax unit, not once in all."""
-    persons = members.where("kept").join(amounts_by_unit(results, [scenario], "aftertax_income"), "taxid", "left")
-    own_row = F.expr("coalesce(amounts[0], 0)") + net_cents(BENEFITS, EXPENSES)
+    persons = with_amounts(members.where("kept"), results, [scenario], "aftertax_income")
+    own_row = F.expr("coalesce(amount, 0)") + net_cents(BENEFITS, EXPENSES)
     resources = F.sum(own_row).over(Window.partitionBy("taxid"))
     return status_shares(define(persons, poor=(resources < cents("spm_povthreshold")).cast("int")))
 

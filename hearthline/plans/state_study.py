@@ -17,7 +17,7 @@ from hearthline.functions.aggregates import content_digest, share_where, sum_or_
 from hearthline.functions.expressions import named
 from hearthline.operators.filing_units import check_roles, unit_members
 from hearthline.operators.resources import scenario_resources
-from hearthline.operators.results import amounts_by_unit, for_each_scenario, scenario_names
+from hearthline.operators.results import for_each_scenario, scenario_names, with_amounts
 from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
@@ -108,8 +108,7 @@ class _Stages:
 def _rates(outcomes: DataFrame, units: DataFrame, results: DataFrame) -> DataFrame:
     """One row per scenario, also where the state has nobody. Persons and units are tallied in one aggregate."""
     scenarios = scenario_names(results)
-    taxed = units.select("taxid").join(amounts_by_unit(results, scenarios), "taxid", "left")
-    unit_rows = for_each_scenario(taxed, scenarios).select("scenario", "taxid", *named(unit_tax="amounts[scenario_no]"))
+    unit_rows = with_amounts(units.select("taxid"), results, scenarios).select("scenario", "taxid", "amount")
     blank_rows = for_each_scenario(units.sparkSession.range(0, 1, numPartitions=1), scenarios).select("scenario")
     return (
         outcomes.unionByName(unit_rows, allowMissingColumns=True)
@@ -119,7 +118,7 @@ def _rates(outcomes: DataFrame, units: DataFrame, results: DataFrame) -> DataFra
             *named(
                 n_persons="count(pernum)",
                 n_units="count(taxid)",
-                n_units_with_tax="count(unit_tax)",
+                n_units_with_tax="count(amount)",
                 population=sum_or_zero("perwt"),
                 poverty_rate=share_where("poor = 1", "perwt"),
                 deep_rate=share_where("deep = 1", "perwt"),
