@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
+from hearthline.key_list import KeyList
 from hearthline.llm.batches import TextBlock, list_array, spare_name, text_function, with_fields
 from hearthline.llm.components import connected_components
 from hearthline.llm.ngrams import shingles
@@ -120,11 +121,11 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     tiles = _tiles(banded, similarity)
     candidates = nodes.select("node", *(f"first.{name}" for name in _ROW_KEY)).join(tiles, "node", "left_semi")
     texts = keyed.join(broadcast_if_small(candidates), _ROW_KEY).select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"])).hint("merge")
+    texts = materialize(texts.dropDuplicates(["node"]))
 
     outcomes = [_compare(tiles, texts, similarity)]
     if crowded := _crowded(outcomes[-1]):
-        regrouped = _by_rare_shingles(texts.join(crowded, "node", "left_semi"), similarity)
+        regrouped = _by_rare_shingles(KeyList(crowded, "node").keep(texts), similarity)
         outcomes.append(_compare(_tiles(regrouped, similarity), texts, similarity))
         if crowded := _crowded(outcomes[-1]):
             outcomes.append(_compare(_loose_against_all(crowded, similarity), texts, similarity))
@@ -139,7 +140,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n").alias("least_n")).where("size > 1")
     can_link = (100 + similarity.percent) * F.col("reach") >= similarity.percent * (F.col("n") + F.col("least_n"))
-    sharing = look_up(members, buckets, ["bucket"], "node", "inner").where(can_link)
+    buckets = materialize(buckets)
+    sharing = look_up(KeyList(buckets, "bucket").sift(members), buckets, ["bucket"], "node", "inner").where(can_link)
     centrality = F.sum("size").over(Window.partitionBy("node"))
     sharing = materialize(sharing.select("bucket", "node", "n", centrality.alias("centrality")))
     pivots = sharing.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
@@ -162,7 +164,8 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return tile.drop_columns("text").append_column("root", tile["node"].take(roots))
 
     columns = ["pivot", "tile", "n_tiles", "node", "n"]
-    with_texts = tiles.join(texts, "node").select(*columns, F.col("text").cast("binary"))
+    with_texts = KeyList(tiles, "node").sift(texts).join(tiles.hint("merge"), "node")
+    with_texts = with_texts.select(*columns, F.col("text").cast("binary"))
     schema = ", ".join(f"{name} bigint" for name in [*columns, "root"])
     return materialize(with_texts.groupBy("pivot", "tile").applyInArrow(compare_tile, schema))
 
