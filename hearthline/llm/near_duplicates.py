@@ -5,10 +5,10 @@ band share a bucket, and every link is confirmed on the full sets. Pairs are nev
 the neighbourhood of its most central member, the pivot. A neighbourhood is dealt into tiles of bounded size, each with
 the pivot, and a task compares a tile's texts and returns one row for each.
 
-That settles a neighbourhood that fits one tile, or whose members all reach the pivot, however many they are. The
-members of the other, crowded, neighbourhoods mostly share a passage and little else. They are bucketed again by their
-rarest shingles, which loses no link, and go through the same step. If a member still does not reach its pivot, it is
-compared with every tile of its neighbourhood. So every similar pair that shares a band ends up in one group.
+That settles a neighbourhood that fits one tile, or whose members all reach the pivot, however many they are. In the
+others the loose members, those that did not reach it, are compared with every tile. Where they are many, they mostly
+share a passage and little else, so the neighbourhood is first broken up: its members are bucketed again by their rarest
+shingles, which loses no link. Either way every similar pair that shares a band ends up in one group.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from hearthline.skew import broadcast_if_small, look_up
 
 _SET_KEY = ["set_a", "set_b"]
 _ROW_KEY = ["row_a", "row_b"]
+_IS_LOOSE = "root != pivot"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Similarity:
     """Documents are linked if they share at least ``percent`` of the union of their shingles of ``width`` words.
 
     With the default bands, a pair exactly at 75 percent shares no bucket less than once in a million times. The
-    average tile holds at most ``tile_texts`` texts and ``tile_shingles`` shingles.
+    other settings affect only the speed. The average tile holds at most ``tile_texts`` texts and ``tile_shingles``
+    shingles, and a neighbourhood is broken up if its loose members fill more than ``loose_tiles``.
     """
 
     percent: int = 75
@@ -47,6 +49,7 @@ class Similarity:
     rows_per_band: int = 4
     tile_texts: int = 256
     tile_shingles: int = 300_000
+    loose_tiles: int = 16
 
 
 def find_near_duplicates(
@@ -124,11 +127,14 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     texts = materialize(texts.dropDuplicates(["node"]))
 
     outcomes = [_compare(tiles, texts, similarity)]
-    if crowded := _crowded(outcomes[-1]):
-        regrouped = _by_rare_shingles(KeyList(crowded, "node").keep(texts), similarity)
+    unsettled = _unsettled(outcomes[-1], similarity)
+    is_crowded = F.col("n_batches") > similarity.loose_tiles
+    if not unsettled.where(is_crowded).isEmpty():
+        regrouped = _by_rare_shingles(KeyList(unsettled.where(is_crowded), "node").keep(texts), similarity)
         outcomes.append(_compare(_tiles(regrouped, similarity), texts, similarity))
-        if crowded := _crowded(outcomes[-1]):
-            outcomes.append(_compare(_loose_against_all(crowded, similarity), texts, similarity))
+        unsettled = unsettled.where(~is_crowded).union(_unsettled(outcomes[-1], similarity))
+    if not unsettled.isEmpty():
+        outcomes.append(_compare(_loose_against_all(unsettled), texts, similarity))
     return reduce(DataFrame.union, outcomes).select("node", "root")
 
 
@@ -170,11 +176,11 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return materialize(with_texts.groupBy("pivot", "tile").applyInArrow(compare_tile, schema))
 
 
-def _crowded(outcome: DataFrame) -> DataFrame | None:
-    """The members of the neighbourhoods that span several tiles and have a member that did not reach the pivot."""
+def _unsettled(outcome: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the neighbourhoods that span several tiles and have loose members, who fill ``n_batches``."""
     divided = outcome.where("n_tiles > 1 AND node != pivot")
-    loose = divided.where("root != pivot")
-    return None if loose.isEmpty() else look_up(divided, loose.select("pivot").distinct(), ["pivot"], "node", "inner")
+    batches = divided.where(_IS_LOOSE).groupBy("pivot").agg(_tiles_needed(similarity).alias("n_batches"))
+    return look_up(divided, batches, ["pivot"], "node", "inner")
 
 
 def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,14 +201,12 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(ranked.where(100 * F.col("reach").cast("bigint") >= similarity.percent * F.col("n")))
 
 
-def _loose_against_all(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """New tiles, each of which joins a batch of the members that did not reach the pivot with one of the old tiles."""
-    is_loose = F.col("root") != F.col("pivot")
-    batches = crowded.where(is_loose).groupBy("pivot").agg(_tiles_needed(similarity).alias("n_batches"))
+def _loose_against_all(unsettled: DataFrame) -> DataFrame:
+    """New tiles, each of which joins a batch of loose members with one of the old tiles."""
     as_member = F.transform(_all_of("n_batches"), lambda batch: batch * F.col("n_tiles") + F.col("tile"))
     as_loose = F.transform(_all_of("n_tiles"), lambda tile: _dealt("n_batches") * F.col("n_tiles") + tile)
-    meetings = F.when(is_loose, F.array_union(as_member, as_loose)).otherwise(as_member)
-    return look_up(crowded, batches, ["pivot"], "node", "inner").withColumn("tile", F.explode(meetings))
+    meetings = F.when(F.expr(_IS_LOOSE), F.array_union(as_member, as_loose)).otherwise(as_member)
+    return unsettled.withColumn("tile", F.explode(meetings))
 
 
 def _tiles_needed(similarity: Similarity) -> Column:
