@@ -94,10 +94,10 @@ def build_nodes(block: TextBlock) -> Nodes:
     at = np.flatnonzero(((tokens.classes & (_CAPITAL | _DIGIT) > 0) | tokens.is_assigned) & ~stutters)
     owner = tokens.owner[at]
     neighbours = np.flatnonzero((np.diff(at) == 1) & tokens.follows_space[at[1:]])
-    skips, is_repeat = _skip_edges(mentions[at])
     in_lower_case = np.sort(np.append(mentions[tokens.classes == _LETTER], ~np.uint64(0)))
     is_common_word = in_lower_case[np.searchsorted(in_lower_case, mentions[at])] == mentions[at]
-    graph = Graph(_features(tokens, at, is_repeat, is_common_word), np.stack([neighbours, neighbours + 1]), skips)
+    chain = np.stack([neighbours, neighbours + 1])
+    graph = Graph(_features(tokens, at, is_common_word), chain, _skip_edges(mentions[at]))
     text_start = tokens.offsets[owner]
     return Nodes(graph, mentions[at], owner, tokens.start[at] - text_start, tokens.end[at] - text_start)
 
@@ -142,8 +142,8 @@ class _Tokens:
         return hash_spans(self._lower_bytes, 2 * starts, 2 * ends)
 
 
-def _skip_edges(mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from each repeated mention to the previous one and to the first one, and which nodes are repeats.
+def _skip_edges(mentions: np.ndarray) -> np.ndarray:
+    """Edges from each repeated mention to the previous one and to the first one.
 
     Any two mentions are then at most two edges apart, and the edges stay fewer than twice the nodes.
     """
@@ -154,20 +154,18 @@ def _skip_edges(mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distant = place > first + 1
     heads = np.concatenate([place[repeats] - 1, first[distant]])
     tails = np.concatenate([place[repeats], place[distant]])
-    is_repeat = np.zeros(len(order), bool)
-    is_repeat[order] = repeats
-    return order[np.stack([heads, tails])], is_repeat
+    return order[np.stack([heads, tails])]
 
 
-def _features(tokens: _Tokens, at: np.ndarray, is_repeat: np.ndarray, is_common_word: np.ndarray) -> np.ndarray:
+def _features(tokens: _Tokens, at: np.ndarray, is_common_word: np.ndarray) -> np.ndarray:
     word, shape = tokens.word[at], tokens.shape(at)
     length = np.digitize(tokens.end[at] - tokens.start[at], _LENGTH_STEPS)
     gap_before, gap_after = tokens.gaps(at)
     (word_before, shape_before), (word_after, shape_after) = tokens.beside(at, -1), tokens.beside(at, 1)
     (second_before, _), (third_before, _) = tokens.beside(at, -2), tokens.beside(at, -3)
     templates = [
-        (is_repeat,),
-        (is_repeat, is_common_word, shape),
+        (),
+        (is_common_word, shape),
         (word,),
         (word == word_before, word == word_after),
         (shape, length),

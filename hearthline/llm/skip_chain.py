@@ -15,7 +15,7 @@ from hearthline.llm.fitting import adam
 # A fixed number, so that a text's result does not depend on the texts that it is tagged with.
 SWEEPS = 6
 _MIN_FEATURE_COUNT = 3
-_RIDGE = 0.05
+_RIDGE = 0.01
 _STARTING_AGREEMENT = 3.0
 
 
