@@ -4,15 +4,16 @@ Each leftover survey person is matched to a leftover record of the relationship
 poverty file, by the first of two methods that succeeds:
 
 ``key``
-    The ids agree once case and padding are ignored, and so do the person's traits: age and state in the
-    poverty file, weight in the relationship file. Traits decide between records that share a key. Records
-    equal in both are the same person delivered twice, and the lowest id is taken.
+    The ids agree once case and padding are ignored, and in the poverty file so do age and state. Of several
+    such records the one nearest in weight is taken, and of equally near ones, which are the same person
+    delivered twice, the lowest id.
 ``household``
     The ids differ, but exactly one leftover household on each side, in the same year, has these members
-    with these traits. A household of one says too little about itself and is never matched this way.
+    with these traits: age and state, or in the relationship file the whole weight. A household of one says too
+    little about itself and is never matched this way.
 
-Every match must also agree in weight. Both methods group by what has to be equal, so no candidate pairs
-are formed, and no record is used twice.
+Every match must also agree in weight. Both methods group by what has to be equal, so a record has one
+candidate at most, and none is used twice.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
-from hearthline.operators.linking import IN_HOUSING_UNIT, KEY_PARTS, RELATIONSHIP_ID, key_parts, link_id, unlinked_keys
-from hearthline.skew import broadcast_if_small
+from hearthline.key_list import KeyList
+from hearthline.operators import linking
+from hearthline.operators.linking import IN_HOUSING_UNIT, KEY_PARTS, RELATIONSHIP_ID, key_parts, link_id
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY
 
@@ -40,8 +42,8 @@ def match_unlinked_records(files: PersonFiles) -> DataFrame:
     survey, relationships, poverty = _leftovers(files)
     to_relationships, to_poverty = run_together(
         survey.sparkSession,
-        lambda: _match(survey, relationships, traits=["whole_weight"]),
-        lambda: _match(survey, poverty, traits=["st", "age"]),
+        lambda: _match(survey, relationships, with_key=[], traits=["whole_weight"]),
+        lambda: _match(survey, poverty, with_key=["st", "age"], traits=["st", "age"]),
     )
     person = named(serialno="own.household", sporder="own.pernum")
     kin = named(serial="other.household", pernum="other.pernum", perwt="other.weight", relationship_match="method")
@@ -53,17 +55,18 @@ def match_unlinked_records(files: PersonFiles) -> DataFrame:
 
 def _leftovers(files: PersonFiles) -> list[DataFrame]:
     """Each file's distinct records that gave no linked person, under their repaired link key."""
-    unlinked = broadcast_if_small(unlinked_keys(files))
+    unlinked = KeyList(linking.unlinked_keys(linking.link_outcomes(files)), "link_id")
 
     def by_serialno(rows: DataFrame, **traits: str) -> DataFrame:
-        lost = f"if({IN_HOUSING_UNIT}, reason IS NOT NULL, NOT contains(upper(serialno), 'GQ'))"
-        records = define(rows, link_id=link_id()).join(unlinked, "link_id", "left").where(lost)
-        return materialize(records.select(*key_parts(_REPAIRED_ID), *named(household="serialno", **traits)).distinct())
+        record = [*key_parts(_REPAIRED_ID), *named(household="serialno", link_id=link_id(), **traits)]
+        misspelt = rows.where(f"NOT {IN_HOUSING_UNIT} AND NOT contains(upper(serialno), 'GQ')").select(*record)
+        lost = unlinked.keep(rows.where(IN_HOUSING_UNIT).select(*record))
+        return materialize(lost.unionByName(misspelt).drop("link_id").distinct())
 
     def by_serial(rows: DataFrame, **traits: str) -> DataFrame:
-        records = define(rows, link_id=link_id(*RELATIONSHIP_ID)).join(unlinked, "link_id", "left_semi")
-        key = key_parts("trim(cbserial)", "pernum")
-        return materialize(records.select(*key, *named(household="serial", **traits)).distinct())
+        record = named(household="serial", link_id=link_id(*RELATIONSHIP_ID), **traits)
+        lost = unlinked.keep(rows.select(*key_parts("trim(cbserial)", "pernum"), *record))
+        return materialize(lost.drop("link_id").distinct())
 
     return run_together(
         files.survey.sparkSession,
@@ -73,15 +76,14 @@ def _leftovers(files: PersonFiles) -> list[DataFrame]:
     )
 
 
-def _match(own: DataFrame, other: DataFrame, traits: Sequence[str]) -> DataFrame:
+def _match(own: DataFrame, other: DataFrame, with_key: Sequence[str], traits: Sequence[str]) -> DataFrame:
     """One-to-one pairs of records, as the structs ``own`` and ``other``, with the ``method`` that found them."""
-    block = [*KEY_PARTS, *traits]
+    block = [*KEY_PARTS, *with_key]
     own, other = define(own, own=F.struct(*own.columns)), define(other, other=F.struct(*other.columns))
 
-    def lowest_id(records: DataFrame, side: str) -> DataFrame:
-        return records.groupBy(*block).agg(F.min_by(side, "household").alias(side))
-
-    by_key = materialize(lowest_id(own, "own").join(lowest_id(other, "other"), block))
+    candidates = own.groupBy(*block).agg(F.min_by("own", "household").alias("own")).join(other, block)
+    nearest = "min_by(other, struct(abs(own.weight - other.weight), other.household))"
+    by_key = materialize(candidates.where(_WEIGHTS_AGREE).groupBy(*block, "own").agg(*named(other=nearest)))
     own_rest = _distinctive(own.join(by_key, block, "left_anti"), traits, "own")
     other_rest = _distinctive(other.join(by_key, block, "left_anti"), traits, "other")
     by_household = own_rest.join(other_rest, ["survey_year", "make_up", "pernum"])

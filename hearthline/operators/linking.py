@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import LinkError
+from hearthline.execution import materialize
 from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.money import net_cents
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
+from hearthline.key_list import KeyList
 from hearthline.operators.ordering import zip_by_order
-from hearthline.skew import broadcast_if_small
+from hearthline.skew import look_up
 from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import BENEFITS, COSTS, PERSON_KEY, SURVEY_KEY
@@ -27,6 +29,8 @@ _BULKY_COLUMNS = ("serialno", *REPLICATE_COLUMNS)
 
 # The name under which reports list each file.
 TABLE_NAMES = ("acs_person", "ipums_person", "spm_person")
+# Stands for the key of every row outside a housing unit. No real link id is 0.
+_NO_KEY = "0L"
 
 
 def key_parts(household_id: str = "serialno", person_no: str = "sporder") -> list[Column]:
@@ -51,28 +55,14 @@ def drop_group_quarters(rows: DataFrame) -> DataFrame:
     return rows.where(IN_HOUSING_UNIT)
 
 
-def sole_rows(rows: DataFrame, key: Column, identity: str, **values: Expression) -> DataFrame:
-    """One row per ``link_id`` that names a single ``identity`` in ``rows``, with ``values``.
-
-    One aggregate drops copies, before the shuffle and however many there are, and ambiguous keys. Values
-    that nobody reads are pruned at the scan.
-    """
-    gathered = {name: f"max({value})" if isinstance(value, str) else F.max(value) for name, value in values.items()}
-    keys = define(rows, link_id=key).groupBy("link_id")
-    return keys.agg(*named(sole=f"min({identity}) = max({identity})", **gathered)).where("sole").drop("sole")
-
-
 def linkable_by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:
-    """:func:`sole_rows` of the survey or poverty file. Ids are compared by hash to keep the aggregate hash-based."""
-    return sole_rows(drop_group_quarters(rows), link_id(), "xxhash64(serialno)", **values)
+    """One row, with ``values``, per ``link_id`` that names a single person of the survey or poverty file."""
+    return _sole(_by_serialno(rows, **values))
 
 
 def link_respondents(files: PersonFiles) -> DataFrame:
     """One row per person found exactly once in both the survey and the relationship file."""
-    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *_BULKY_COLUMNS)}
-    structure = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
-    survey = linkable_by_serialno(files.survey, **answers)
-    return join_on_link(sole_rows(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **structure), survey)
+    return join_on_link(_sole(_relationships_by_key(files)), _sole(_survey_by_key(files)))
 
 
 def link_persons(files: PersonFiles) -> DataFrame:
@@ -82,9 +72,55 @@ def link_persons(files: PersonFiles) -> DataFrame:
     that :func:`with_file_columns` adds. ``pretax_cents``, their SPM unit's resources before federal tax, is
     added up at the scan, so that one column travels in place of nine.
     """
+    return join_on_link(link_respondents(files), _sole(_poverty_by_key(files)))
+
+
+def link_outcomes(files: PersonFiles) -> DataFrame:
+    """One row per ``link_id`` of any file, from one aggregate of each: a person, or the ``reason`` why there is none.
+
+    Where the reason, such as ``missing from spm_person``, is null, the row is one of :func:`link_persons`.
+    """
+    by_key = (_survey_by_key(files), _relationships_by_key(files), _poverty_by_key(files))
+    survey, relationships, poverty = (
+        rows.withColumnRenamed("sole", table) for rows, table in zip(by_key, TABLE_NAMES, strict=True)
+    )
+    faults = (recode({f"missing from {t}": f"{t} IS NULL", f"ambiguous in {t}": f"NOT {t}"}) for t in TABLE_NAMES)
+    keys = join_on_link(join_on_link(relationships, survey, "full"), poverty, "full")
+    return define(keys, reason=F.nullif(F.concat_ws("; ", *faults), F.lit(""))).drop(*TABLE_NAMES)
+
+
+def _survey_by_key(files: PersonFiles) -> DataFrame:
+    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *_BULKY_COLUMNS)}
+    return _by_serialno(files.survey, **answers)
+
+
+def _relationships_by_key(files: PersonFiles) -> DataFrame:
+    structure = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
+    return _by_key(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **structure)
+
+
+def _poverty_by_key(files: PersonFiles) -> DataFrame:
     means = {name: name for name in schemas.POVERTY_PERSON.names if name not in SURVEY_KEY}
-    poverty = linkable_by_serialno(files.poverty, **means, pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS))
-    return join_on_link(link_respondents(files), poverty)
+    return _by_serialno(files.poverty, **means, pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS))
+
+
+def _by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:
+    """Ids are compared by hash to keep the aggregate hash-based."""
+    return _by_key(drop_group_quarters(rows), link_id(), "xxhash64(serialno)", **values)
+
+
+def _by_key(rows: DataFrame, key: Column, identity: str, **values: Expression) -> DataFrame:
+    """One row per ``link_id``, with ``values`` and whether the key names a ``sole`` identity in ``rows``.
+
+    The aggregate drops copies before the shuffle, however many there are. Unread values are pruned at the scan.
+    """
+    gathered = {name: f"max({value})" if isinstance(value, str) else F.max(value) for name, value in values.items()}
+    keys = define(rows, link_id=key).groupBy("link_id")
+    return keys.agg(*named(sole=f"min({identity}) = max({identity})", **gathered))
+
+
+def _sole(by_key: DataFrame) -> DataFrame:
+    return by_key.where("sole").drop("sole")
 
 
 def join_on_link(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -129,35 +165,38 @@ def source_rows(files: PersonFiles) -> DataFrame:
     )
 
 
-def unlinked_keys(files: PersonFiles) -> DataFrame:
-    """Each ``link_id`` that gives no person, with a ``reason`` such as ``missing from spm_person``."""
+def unlinked_keys(outcomes: DataFrame) -> DataFrame:
+    """Each ``link_id`` of :func:`link_outcomes` that gives no person, with the ``reason``."""
+    return outcomes.where("reason IS NOT NULL").select("link_id", "reason")
 
-    def fault(table: str) -> Column:
-        identity = f"CASE WHEN source_table = '{table}' THEN identity END"
-        lowest, highest = f"min({identity})", f"max({identity})"
-        return recode({f"missing from {table}": f"{lowest} IS NULL", f"ambiguous in {table}": f"{lowest} < {highest}"})
 
-    rows = define(source_rows(files).where("in_housing_unit"), identity="xxhash64(household_id)")
-    keys = rows.groupBy("link_id").agg(F.concat_ws("; ", *map(fault, TABLE_NAMES)).alias("reason"))
-    return keys.where("reason != ''")
+def unlinked_rows(files: PersonFiles, outcomes: DataFrame | None = None) -> DataFrame:
+    """Each distinct input row that became no linked person, by file, id and link key, with the ``reason``.
 
+    Pass the files' stored :func:`link_outcomes` if there are any. Only unlinked rows are shuffled, without copies.
+    """
+    keys = materialize(unlinked_keys(link_outcomes(files) if outcomes is None else outcomes))
+    no_key = keys.sparkSession.range(0, 1, numPartitions=1).selectExpr(_NO_KEY, "'not a housing unit'")
+    reasons = keys.union(no_key)
+    rows = define(source_rows(files), link_id=f"if(in_housing_unit, link_id, {_NO_KEY})")
+    lost = KeyList(reasons, "link_id").sift(rows).distinct()
+    explained = look_up(lost, reasons, ["link_id"], spread_by="household_id", how="inner")
+    return explained.select("source_table", "household_id", *KEY_PARTS, "reason")
 
-def unlinked_rows(files: PersonFiles) -> DataFrame:
-    """Each distinct input row that became no linked person, by file, id and link key, with the ``reason``."""
-    rows = source_rows(files).join(broadcast_if_small(unlinked_keys(files)), "link_id", "left")
-    explained = define(rows, reason="if(in_housing_unit, reason, 'not a housing unit')").where("reason IS NOT NULL")
-    return explained.select("source_table", "household_id", *KEY_PARTS, "reason").distinct()
 
+def sift_by_serialno(rows: DataFrame, link_ids: KeyList) -> DataFrame:
+    """The survey or poverty rows with ``link_ids``, and at most a few others, found without a shuffle."""
+    return link_ids.sift(define(rows, link_id=link_id())).drop("link_id")
 
-def with_link_ids(rows: DataFrame, link_ids: DataFrame, source_id: tuple[str, ...] = SURVEY_KEY) -> DataFrame:
-    """The rows of one file whose key is among ``link_ids``."""
-    return rows.withColumn("link_id", link_id(*source_id)).join(link_ids, "link_id", "left_semi").drop("link_id")
 
+def restrict_files(files: PersonFiles, link_ids: KeyList) -> PersonFiles:
+    """Files in which ``link_ids`` link exactly as they do in the whole files, and no other key links.
 
-def restrict_files(files: PersonFiles, link_ids: DataFrame) -> PersonFiles:
-    """The files cut down to ``link_ids``. These keys link exactly as they do in the whole files."""
-    relationships = with_link_ids(files.relationships, link_ids, RELATIONSHIP_ID)
-    return PersonFiles(with_link_ids(files.survey, link_ids), relationships, with_link_ids(files.poverty, link_ids))
+    A person needs a row in each file, so it is enough to cut the narrowest one exactly.
+    """
+    relationships = link_ids.keep(define(files.relationships, link_id=link_id(*RELATIONSHIP_ID))).drop("link_id")
+    survey, poverty = (sift_by_serialno(rows, link_ids) for rows in (files.survey, files.poverty))
+    return PersonFiles(survey, relationships, poverty)
 
 
 def paste_by_position(survey: DataFrame, relationships: DataFrame, strict: bool = False) -> DataFrame:

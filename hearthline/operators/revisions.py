@@ -1,18 +1,15 @@
-"""Corrections, late persons and deletions for the survey file, and the households that they touch."""
+"""Corrections, late persons and deletions for the survey file."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize
 from hearthline.functions.expressions import define, named
 from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
 from hearthline.functions.scalars import recode
-from hearthline.operators.linking import RELATIONSHIP_ID, link_id
-from hearthline.skew import BROADCAST_MAX_IDS, hint_by_size
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import SURVEY_KEY, SURVEY_PERSON
 
@@ -56,34 +53,7 @@ def merge_revisions(survey: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def revise_files(files: PersonFiles, latest: DataFrame) -> PersonFiles:
-    """The person files with :func:`latest_revisions` applied to the survey. Copies stay, for the link to drop."""
+    """The person files with :func:`latest_revisions` applied to the survey, which should be free of copies."""
     untouched = files.survey.join(latest, list(SURVEY_KEY), "left_anti")
     upserts = latest.where("change_kind = 'upsert'").selectExpr(*untouched.columns)
     return replace(files, survey=untouched.union(upserts))
-
-
-@dataclass(frozen=True)
-class TouchedHouseholds:
-    """Some households' stored ``serials``, and the ``link_ids`` of all their members, marked for joining."""
-
-    serials: DataFrame
-    link_ids: DataFrame
-
-
-def touched_households(relationships: DataFrame, revisions: DataFrame) -> TouchedHouseholds:
-    """The households in which somebody was revised. One changed person can regroup all the others.
-
-    The lists are computed once, and are broadcast when short, so that cutting the large files down to
-    them takes a scan and no shuffle.
-    """
-
-    def listed(rows: DataFrame, id_column: str) -> DataFrame:
-        return materialize(rows.select(id_column).distinct())
-
-    def roster_rows(ids: DataFrame) -> DataFrame:
-        roster = define(relationships, link_id=link_id(*RELATIONSHIP_ID))
-        return roster.join(hint_by_size(ids, BROADCAST_MAX_IDS), ids.columns, "left_semi")
-
-    revised = listed(define(revisions, link_id=link_id()), "link_id")
-    serials = listed(roster_rows(revised), "serial")
-    return TouchedHouseholds(serials, hint_by_size(listed(roster_rows(serials), "link_id"), BROADCAST_MAX_IDS))

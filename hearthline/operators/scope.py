@@ -1,9 +1,7 @@
 """Cut the inputs down to what one state or area needs, before anything is shuffled.
 
 Only the poverty file says where a person lives, and a filter on it cannot pass the link or the household
-windows by itself. So the ids that matter are listed from narrow scans and broadcast to the other scans.
-The inputs are returned whole if that would save little, or if a list is too long to broadcast. Either way
-the caller still filters the result, and gets the same rows.
+windows by itself. So the ids that matter are listed from narrow scans, and the other scans are cut down to them.
 """
 
 from __future__ import annotations
@@ -11,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize
 from hearthline.functions.expressions import define
 from hearthline.functions.groups import in_area
+from hearthline.key_list import KeyList
 from hearthline.operators.linking import RELATIONSHIP_ID, link_id, restrict_files
 from hearthline.parameters import Area
-from hearthline.skew import BROADCAST_MAX_IDS
 from hearthline.sources.person_files import PersonFiles
 
-# With fewer persons to leave out, the extra scans take longer than linking them would.
-MIN_ROWS_SAVED = 2_000_000
-
 
 def files_of_state(files: PersonFiles, state: int | None) -> PersonFiles:
     """Files that link only the persons whom the poverty file places in ``state``. ``None`` keeps all."""
@@ -30,8 +24,7 @@ def files_of_state(files: PersonFiles, state: int | None) -> PersonFiles:
 
 def around_persons(files: PersonFiles, condition: Column) -> PersonFiles:
     """Enough of the files to link every person whose poverty row meets ``condition``."""
-    link_ids = _first_list(define(files.poverty, link_id=link_id()), condition, "link_id")
-    return files if link_ids is None else restrict_files(files, link_ids)
+    return restrict_files(files, KeyList(define(files.poverty.where(condition), link_id=link_id()), "link_id"))
 
 
 def around_area(files: PersonFiles, results: DataFrame, area: Area) -> tuple[PersonFiles, DataFrame]:
@@ -40,27 +33,8 @@ def around_area(files: PersonFiles, results: DataFrame, area: Area) -> tuple[Per
     That is more than its residents. Their SPM units may have members elsewhere, whose taxes count, and
     whose tax units depend on everybody in their own households.
     """
-    poverty = define(files.poverty, link_id=link_id())
-    roster = define(files.relationships, link_id=link_id(*RELATIONSHIP_ID))
-    spm_ids = _first_list(poverty, in_area(area), "spm_id")
-    serials = _next_list(roster, _next_list(poverty, spm_ids, "link_id"), "serial")
-    link_ids = _next_list(roster, serials, "link_id")
-    if link_ids is None:
-        return files, results
-    return restrict_files(files, link_ids), results.join(serials, "serial", "left_semi")
-
-
-def _first_list(rows: DataFrame, condition: Column, id_column: str) -> DataFrame | None:
-    """The ids of the rows that meet ``condition``, marked for broadcast; ``None`` if that is not worth it or safe."""
-    n_rows, n_wanted = rows.agg(F.count("*"), F.count_if(condition)).first()
-    if n_wanted > BROADCAST_MAX_IDS or n_rows - n_wanted < MIN_ROWS_SAVED:
-        return None
-    return F.broadcast(rows.where(condition).select(id_column))
-
-
-def _next_list(rows: DataFrame, known: DataFrame | None, id_column: str) -> DataFrame | None:
-    """The ids of the rows that match a ``known`` list, marked for broadcast; ``None`` if either list is too long."""
-    if known is None:
-        return None
-    ids = materialize(rows.join(known, known.columns, "left_semi").select(id_column))
-    return F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else None
+    sharers = files.poverty.select("spm_id", link_id().alias("link_id"))
+    roster = files.relationships.select("serial", link_id(*RELATIONSHIP_ID).alias("link_id"))
+    spm_ids = KeyList(files.poverty.where(in_area(area)), "spm_id")
+    serials = KeyList(KeyList(spm_ids.keep(sharers), "link_id").keep(roster), "serial")
+    return restrict_files(files, KeyList(serials.keep(roster), "link_id")), serials.sift(results)

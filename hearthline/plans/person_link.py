@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.execution import run_together
+from hearthline.execution import materialize, run_together
 from hearthline.operators import linking
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.schemas import LINKED_PERSON
@@ -15,12 +15,13 @@ from hearthline.sources.versions import VersionedFolder
 def run_person_link(spark: SparkSession, paths: PersonPaths, output_dir: str) -> DataFrame:
     """Publish ``linked_persons`` (Parquet, all columns) and ``unlinked_rows`` (CSV), and return the former."""
     files = PersonFiles.read(spark, paths)
-    persons = linking.with_file_columns(linking.link_persons(files), files.survey)
+    outcomes = materialize(linking.link_outcomes(files))
+    persons = linking.with_file_columns(outcomes.where("reason IS NULL"), files.survey)
     with VersionedFolder(spark, output_dir).publish() as draft:
         stored, _ = run_together(
             spark,
             lambda: save_table(persons.selectExpr("survey_year", *LINKED_PERSON.names), draft.table("linked_persons")),
-            lambda: write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows")),
+            lambda: write_csv(linking.unlinked_rows(files, outcomes), draft.table("unlinked_rows")),
         )
         linking.check_one_to_one(stored)
     return stored

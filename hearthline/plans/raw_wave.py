@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
+from hearthline.key_list import KeyList
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
 from hearthline.plans.unit_build import SavedBuild, write_unit_build
-from hearthline.skew import hint_by_size
+from hearthline.skew import repeat_rows
 from hearthline.sources.codebook import parse_codebooks
 from hearthline.sources.fixed_width import FIELDS, parse_fixed_width
 from hearthline.sources.person_files import PersonFiles
@@ -73,8 +74,11 @@ def _settle(parsed: DataFrame, key: Sequence[str], origin: str, quarantine_path:
     lines = materialize(parsed)
     good = lines.where(IS_OK).select("*", *(f"record.{name}" for name in key))
     persons = materialize(good.groupBy(*key).agg(*named(record="min(record)", agreed="min(record) = max(record)")))
-    disputed = good.join(hint_by_size(persons.where("NOT agreed").select(*key)), list(key), "left_semi")
-    conflicts = define(disputed, status="'conflicting_rows'")
+    disputed = define(persons.where("NOT agreed").select(*key), key_hash=F.xxhash64(*key))
+    suspects = KeyList(disputed, "key_hash").sift(define(good, key_hash=F.xxhash64(*key)))
+    # Copies cross the join as a count, so that a much-repeated line is no hot key.
+    distinct = suspects.groupBy(*key, origin, "line_text").count().join(disputed, list(key), "left_semi")
+    conflicts = define(repeat_rows(distinct, "count"), status="'conflicting_rows'")
     write_table(_refused(lines, origin).union(_refused(conflicts, origin)), quarantine_path)
     return persons.where("agreed").select("record.*")
 

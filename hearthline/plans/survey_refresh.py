@@ -11,19 +11,22 @@ from pyspark.sql.types import StructType
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
+from hearthline.functions.replicates import REPLICATE_COLUMNS
 from hearthline.functions.scalars import recode
+from hearthline.key_list import KeyList
 from hearthline.operators.filing_units import UNIT_CODES, unit_members
-from hearthline.operators.linking import restrict_files
 from hearthline.operators.ordering import with_dense_id
-from hearthline.operators.revisions import latest_revisions, merge_revisions, revise_files, touched_households
+from hearthline.operators.revisions import merge_revisions
+from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import UNIT_KEY, number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
-from hearthline.skew import hint_by_size
+from hearthline.plans.revised_files import RevisedFiles
+from hearthline.plans.unit_build import SavedBuild
 from hearthline.sources import schemas
 from hearthline.sources.calculator_files import write_calculator_input
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.person_files import PersonFiles
-from hearthline.sources.schemas import BOOLEAN, CALCULATOR_INPUT, LONG, TAX_UNIT, required
+from hearthline.sources.schemas import BOOLEAN, CALCULATOR_INPUT, LONG, TAX_UNIT, UNIT_MEMBER, required
 from hearthline.sources.tables import read_table, save_table
 from hearthline.sources.versions import VersionedFolder
 
@@ -31,6 +34,7 @@ log = logging.getLogger(__name__)
 
 _REPORTED_EFFECTS = ("inserted", "updated", "deleted")
 _STORED_UNIT = StructType(CALCULATOR_INPUT.fields + required(LONG, "serial") + required(BOOLEAN, "removed"))
+_STORED_MEMBER = StructType([field for field in UNIT_MEMBER if field.name not in ("serialno", *REPLICATE_COLUMNS)])
 
 
 @dataclass(frozen=True)
@@ -55,66 +59,98 @@ def run_survey_revision(spark: SparkSession, survey_path: str, revisions_path: s
 
 
 class UnitRegister:
-    """The calculator's units as a stored table, in which a unit keeps its record number for life.
+    """The calculator's units, and their members, as stored tables in which a unit keeps its record number for life.
 
-    A removed unit stays as a marked row, so that its number is never given out again.
+    A removed unit stays as a marked row, and its number is never given out again.
     """
 
     def __init__(self, spark: SparkSession, register_dir: str, options: BuildOptions = DEFAULT_OPTIONS) -> None:
-        self._table = KeyedTable(spark, f"{register_dir}/units", _STORED_UNIT, UNIT_KEY)
+        self.spark = spark
+        self._root = register_dir
+        self._units = KeyedTable(spark, f"{register_dir}/units", _STORED_UNIT, UNIT_KEY, sorted_by="serial")
+        self._persons = KeyedTable(spark, f"{register_dir}/persons", _STORED_MEMBER, ["serial"])
         self._exports = VersionedFolder(spark, f"{register_dir}/to_recalculate")
         self._options = options
 
+    @classmethod
+    def from_build(cls, build: SavedBuild, register_dir: str) -> UnitRegister:
+        """A register under the rules of ``build``, which starts with its persons, units and record numbers if empty."""
+        register = cls(build.spark, register_dir, build.options)
+        if register.is_empty():
+            register._fill(build.persons(), build.units())
+        return register
+
+    def is_empty(self) -> bool:
+        return self._units.folder.latest() is None
+
     @property
     def recalculation_file(self) -> str:
-        """The calculator file of the units that the last refresh added or changed."""
+        """The calculator file of the units that were added or changed by the last refresh that changed anything."""
         return self._exports.current().table("calculator_input")
 
-    def read(self) -> DataFrame:
+    def highest_recid(self) -> int:
+        """The last record number given out, which may be that of a removed unit."""
+        return self._units.notes()["highest_recid"]
+
+    def units(self) -> DataFrame:
         """The current units, zero-filled, with ``recid``."""
-        return self._table.read().where("NOT removed").selectExpr(*CALCULATOR_INPUT.names)
+        return self._units.read().where("NOT removed").selectExpr(*CALCULATOR_INPUT.names)
+
+    def persons(self) -> DataFrame:
+        """The current linked persons with their unit, role and flags, without the replicate weights."""
+        return self._persons.read().where("pernum IS NOT NULL")
 
     def refresh(self, files: PersonFiles, revisions: DataFrame) -> DataFrame:
         """Rebuild the households that ``revisions`` touch, merge the differences, and return one row for each.
 
-        ``files`` are the unrevised files and ``revisions`` all that were issued for them. An empty register
-        is first filled from ``files``. The export is published before the table moves on, so that a stop in
+        ``files`` are the unrevised files, which only the first refresh reads. Earlier revisions stay in force, and
+        giving them again changes nothing. The export is published before the units move on, so that a stop in
         between repeats an export and never loses one.
         """
-        if self._table.folder.latest() is None:
-            self._store(zero_fill(number_units(self._units_of(files))), removed="false")
-        changes = self._numbered(self._differences(files, revisions))
-
-        with self._exports.publish() as draft:
-            to_recalculate = changes.where("new IS NOT NULL").select("recid", "new.*")
-            write_calculator_input(to_recalculate, draft.table("calculator_input"))
-        if not changes.isEmpty():
+        files = files.in_state(self._options.state)
+        if self.is_empty():
+            everyone = self._members_of(files_of_state(files, self._options.state))
+            self._fill(everyone, zero_fill(number_units(unit_records(everyone, self._options))))
+        touched = RevisedFiles(files, self._root).apply(revisions)
+        members = self._members_of(touched.files)
+        # A row without a person for every household, so that one left with nobody still replaces its old members.
+        households = members.unionByName(touched.serials.values, allowMissingColumns=True)
+        changes, _ = run_together(
+            self.spark, lambda: self._changes(members, touched.serials), lambda: self._persons.upsert(households)
+        )
+
+        (highest_changed,) = changes.agg(F.max("recid")).first()
+        if highest_changed or self._exports.latest() is None:
+            with self._exports.publish() as draft:
+                to_recalculate = changes.where("new IS NOT NULL").select("recid", "new.*")
+                write_calculator_input(to_recalculate, draft.table("calculator_input"))
+        if highest_changed:
             last_state = define(changes, unit="coalesce(new, old)").select("recid", "change_kind", "unit.*")
-            self._store(last_state, removed="change_kind = 'removed'")
+            self._store(last_state, "change_kind = 'removed'", max(highest_changed, self.highest_recid()))
 
         shown = {"agi": "agi", "mars": "mars", "size": "unit_size"}
         sides = {f"{side}_{name}": f"{side}.{source}" for name, source in shown.items() for side in ("old", "new")}
         return changes.select("taxid", "recid", "change_kind", *named(**sides))
 
-    def _units_of(self, files: PersonFiles) -> DataFrame:
-        return unit_records(unit_members(files.in_state(self._options.state), self._options.rules), self._options)
+    def _members_of(self, files: PersonFiles) -> DataFrame:
+        return materialize(unit_members(files, self._options.rules).selectExpr(*_STORED_MEMBER.names))
+
+    def _fill(self, members: DataFrame, units: DataFrame) -> None:
+        self._persons.upsert(members, version=0)
+        self._store(units, removed="false", highest_recid=units.count())
 
-    def _store(self, units: DataFrame, removed: str) -> None:
-        self._table.upsert(define(units, serial=f"taxid DIV {UNIT_CODES}", removed=removed))
+    def _store(self, units: DataFrame, removed: str, highest_recid: int) -> None:
+        rows = define(units, serial=f"taxid DIV {UNIT_CODES}", removed=removed)
+        self._units.upsert(rows, highest_recid=highest_recid)
 
-    def _differences(self, files: PersonFiles, revisions: DataFrame) -> DataFrame:
-        touched = touched_households(files.relationships, revisions)
+    def _changes(self, members: DataFrame, serials: KeyList) -> DataFrame:
+        """The ``old`` and ``new`` record of each unit of these households that differs, with its ``recid``."""
         record = f"struct({', '.join(TAX_UNIT.names)})"
-        stored = self._table.read(matching=hint_by_size(touched.serials)).where("NOT removed")
-        revised = revise_files(restrict_files(files, touched.link_ids), latest_revisions(revisions))
-        rebuilt = zero_fill(self._units_of(revised))
-        compared = stored.select("taxid", "recid", *named(old=record)).join(
-            rebuilt.select("taxid", *named(new=record)), "taxid", "full"
-        )
+        stored = self._units.read(matching=serials).where("NOT removed").select("taxid", "recid", *named(old=record))
+        rebuilt = zero_fill(unit_records(members, self._options)).select("taxid", *named(new=record))
         change_kind = recode({"added": "old IS NULL", "removed": "new IS NULL"}, default="changed")
-        return materialize(define(compared.where("old IS DISTINCT FROM new"), change_kind=change_kind))
-
-    def _numbered(self, differences: DataFrame) -> DataFrame:
-        highest = self._table.history().agg(F.max("recid")).first()[0] or 0
-        added = with_dense_id(differences.where("old IS NULL").drop("recid"), ["taxid"], "recid", start=highest + 1)
+        compared = stored.join(rebuilt, "taxid", "full").where("old IS DISTINCT FROM new")
+        differences = materialize(define(compared, change_kind=change_kind))
+        unnumbered = differences.where("old IS NULL").drop("recid")
+        added = with_dense_id(unnumbered, ["taxid"], "recid", start=self.highest_recid() + 1)
         return differences.where("old IS NOT NULL").unionByName(added)

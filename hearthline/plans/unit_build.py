@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.execution import materialize, run_together
 from hearthline.operators import linking
-from hearthline.operators.filing_units import check_roles, unit_members
+from hearthline.operators.filing_units import check_roles, form_units, unit_members
 from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, screen_units, unit_records, zero_fill
-from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
+from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions, DependencyRules
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input, write_unit_listing
 from hearthline.sources.person_files import PersonFiles, PersonPaths
-from hearthline.sources.schemas import UNIT_MEMBER
+from hearthline.sources.schemas import CALCULATOR_INPUT, UNIT_MEMBER
 from hearthline.sources.tables import FileFormat, read_table, write_csv, write_table
 from hearthline.sources.versions import Draft, VersionedFolder
 
@@ -33,15 +33,38 @@ class SavedBuild:
         """The folder of CSV part files to hand to the calculator."""
         return self.version.table("calculator_input")
 
+    @property
+    def options(self) -> BuildOptions:
+        """The state, tax year and rule limits that the units were built with."""
+        stored = self.notes["options"]
+        return BuildOptions(**stored | {"rules": DependencyRules(**stored["rules"])})
+
     def units(self) -> DataFrame:
         """The exported units, with the ``recid`` that the calculator saw."""
+        if self.notes.get("parquet_units"):
+            return read_table(self.spark, self.version.table("units"), CALCULATOR_INPUT)
         return read_calculator_input(self.spark, self.calculator_file)
 
+    def highest_recid(self) -> int:
+        """The last record number given out."""
+        return self.units().count()
+
     def persons(self) -> DataFrame:
         """Every linked person with their unit, role and flags, members of rejected units included."""
         return read_table(self.spark, self.version.table("persons"), UNIT_MEMBER, self.notes["person_format"])
 
 
+def read_members(
+    spark: SparkSession, source: PersonPaths | SavedBuild, rules: DependencyRules
+) -> tuple[DataFrame, DataFrame]:
+    """Members, and the survey rows that hold their replicate weights. ``rules`` apply only to person files."""
+    if isinstance(source, SavedBuild):
+        persons = source.persons()
+        return persons.withColumn("link_id", linking.link_id()), persons
+    files = PersonFiles.read(spark, source)
+    return unit_members(files, rules), files.survey
+
+
 def run_unit_build(
     spark: SparkSession,
     paths: PersonPaths,
@@ -54,7 +77,8 @@ def run_unit_build(
 
     ``calculator_input`` and ``persons`` are what the calculator and later jobs need. With ``listings`` there are
     also, for inspection, ``unlinked_rows`` and ``rejected_units`` with their reasons, and the units without
-    record numbers as ``tax_units`` (nulls as ``NA``) and ``tax_units_zero_filled``.
+    record numbers as ``tax_units`` (nulls as ``NA``) and ``tax_units_zero_filled``. With persons in Parquet,
+    later jobs also get a Parquet copy of the ``units``.
     """
     files = PersonFiles.read(spark, paths)
     with VersionedFolder(spark, output_dir).publish(inputs=asdict(paths)) as draft:
@@ -67,15 +91,17 @@ def write_unit_build(
 ) -> None:
     """Write the tables of :func:`run_unit_build` into ``draft``. A failed check raises, so nothing is published."""
     spark = files.survey.sparkSession
-    draft.notes.update(options=asdict(options), person_format=person_format)
+    draft.notes.update(options=asdict(options), person_format=person_format, parquet_units=person_format == "parquet")
+    state_files = files_of_state(files, options.state)
+    # A row that did not link cannot always be placed in a state, so a state's listing needs a link of the whole files.
+    outcomes = materialize(linking.link_outcomes(files)) if listings and options.state is None else None
 
     def write_unlinked_rows() -> None:
-        # Of the whole files: a row that did not link cannot always be placed in a state.
-        write_csv(linking.unlinked_rows(files), draft.table("unlinked_rows"))
+        write_csv(linking.unlinked_rows(files, outcomes), draft.table("unlinked_rows"))
 
     def write_members_and_units() -> None:
-        state_files = files_of_state(files, options.state)
-        members = materialize(unit_members(state_files, options.rules))
+        linked = linking.link_persons(state_files) if outcomes is None else outcomes.where("reason IS NULL")
+        members = materialize(form_units(linked, options.rules))
         check_roles(members, options.strict_roles)
         persons = linking.with_file_columns(members, state_files.survey).selectExpr(*UNIT_MEMBER.names)
         run_together(
@@ -92,6 +118,8 @@ def _write_units(members: DataFrame, draft: Draft, options: BuildOptions, listin
     units = number_units(unit_records(members, options))
     filled = zero_fill(units)
     writes = [lambda: write_calculator_input(filled, draft.table("calculator_input"))]
+    if draft.notes["parquet_units"]:
+        writes.append(lambda: write_table(filled.selectExpr(*CALCULATOR_INPUT.names), draft.table("units")))
     if listings:
         writes += [
             lambda: write_unit_listing(units, draft.table("tax_units")),

@@ -16,8 +16,8 @@ WITH gathered AS (
 )
 SELECT line_id,
        CASE WHEN extract_name NOT IN (SELECT extract_name FROM codebook) THEN 'no_codebook'
-            WHEN serial > 0 AND perwt > 0 AND pernum BETWEEN 1 AND 99 AND famunit BETWEEN 0 AND 99
-                 AND subfam BETWEEN 0 AND 99 AND cbserial IS NOT NULL
+            WHEN serial BETWEEN 1 AND 9999999999999 AND perwt > 0 AND pernum BETWEEN 1 AND 99
+                 AND famunit BETWEEN 0 AND 99 AND subfam BETWEEN 0 AND 99 AND cbserial IS NOT NULL
                  AND list_count([relate, sploc, momloc, poploc, famsize]) = 5 THEN 'ok'
             ELSE 'bad_field' END AS status,
        * EXCLUDE (line_id, extract_name)

@@ -23,15 +23,11 @@ _SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Compute ``lookup`` once, and mark it for joining by :func:`hint_by_size`."""
-    return hint_by_size(materialize(lookup), max_rows)
+    """Compute ``lookup`` once, count it, and mark it for a broadcast join only if it is within ``max_rows``.
 
-
-def hint_by_size(stored: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Count a stored table, and mark it for a broadcast join only if it is within ``max_rows``.
-
-    A larger one is marked for a sort-merge join, whose oversized partitions adaptive execution splits.
+    A larger one is marked for a sort-merge join. Where keys may be hot, use :func:`look_up`.
     """
+    stored = materialize(lookup)
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
@@ -44,6 +40,13 @@ def spread_if_few_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as many times as its positive ``count`` says. A large count is dealt out to several tasks first."""
+    runs = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(HOT_KEY_ROWS))))
+    length = F.least(F.col(count) - F.col("_done"), F.lit(HOT_KEY_ROWS)).cast("int")
+    return runs.repartition(*runs.columns).select(F.inline(F.array_repeat(F.struct(*rows.columns), length)))
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[Any, float]:
     """The commonest values of ``key`` among those with about ``min_rows`` rows, and their rows as a probe estimates."""
     fraction = min(1.0, _PROBE_HITS / min_rows)
@@ -52,10 +55,20 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[An
     return {value: hits / fraction for value, hits in frequent.take(MAX_HOT_KEYS)}
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join a narrow lookup of any size to rows whose keys may be hot: by broadcast if it is small, else with salts."""
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join a lookup of any size to rows whose keys may be hot: by broadcast if it is small, else with salts.
+
+    ``max_rows`` replaces the usual broadcast limit, for a lookup with wide rows.
+    """
     stored = materialize(lookup)
-    if stored.count() <= BROADCAST_MAX_ROWS:
+    if stored.count() <= (max_rows or BROADCAST_MAX_ROWS):
         return rows.join(stored.hint("broadcast"), list(on), how)
     return salted_join(rows, stored.hint("merge"), on, spread_by, how=how)
 

@@ -13,15 +13,17 @@ from hearthline.functions.aggregates import pick_where, sum_or_zero
 from hearthline.functions.expressions import define, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import matches, to_number
-from hearthline.skew import broadcast_if_small, spread_if_few_files
+from hearthline.skew import look_up, spread_if_few_files
 from hearthline.sources.codebook import extract_name
 from hearthline.sources.schemas import DOUBLE, LONG, RELATIONSHIP_PERSON, STRING, optional
 
 FIELDS = (*RELATIONSHIP_PERSON, *optional(LONG, "inctot"))
 MAX_BROADCAST_LAYOUTS = 20_000
 _SOURCE_ID = "[0-9]{13}"
+# Beyond these ranges the parts of a tax unit's id would overlap or overflow.
 _OUT_OF_RANGE = (
     "least(serial, pernum, perwt) <= 0 OR least(famunit, subfam) < 0 OR greatest(pernum, famunit, subfam) > 99"
+    f" OR serial >= {10**13}"
 )
 _PLACE = "struct(start_pos, width, decimals)"
 
@@ -74,7 +76,7 @@ def _place_of(name: str) -> Column:
 
 
 def _with_layout(lines: DataFrame, extracts: DataFrame, how: str) -> DataFrame:
-    return spread_if_few_files(lines).join(broadcast_if_small(extracts, MAX_BROADCAST_LAYOUTS), "extract_name", how)
+    return look_up(spread_if_few_files(lines), extracts, ["extract_name"], "*", how, MAX_BROADCAST_LAYOUTS)
 
 
 def _cut(place: str) -> str:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthline.key_list import KeyList
 from hearthline.sources.schemas import LONG, required
+from hearthline.sources.sorted_tables import write_sorted
 from hearthline.sources.tables import empty_table, write_table
 from hearthline.sources.versions import Version, VersionedFolder
 
@@ -23,6 +25,7 @@ class KeyedTable:
     "Newest" is decided by the ``newest_by`` columns, then by the version, so a stale row that arrives
     late replaces nothing. A key may have several rows, which are replaced together. When
     ``max_live_versions`` have piled up, the next upsert writes the whole table and readers start from there.
+    Versions are written in the order of ``sorted_by``, if given, so that a few keys can be read without the rest.
     """
 
     def __init__(
@@ -32,6 +35,7 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
+        sorted_by: str | None = None,
         max_live_versions: int = MAX_LIVE_VERSIONS,
     ) -> None:
         self.folder = VersionedFolder(spark, root)
@@ -39,18 +43,19 @@ class KeyedTable:
         self._schema = schema
         self._key = key
         self._newest_by = newest_by
+        self._sorted_by = sorted_by
         self._max_live_versions = max_live_versions
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, matching: KeyList | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before version ``before``.
 
-        ``matching`` holds values of some or all key columns; other rows are dropped before versions are compared.
+        ``matching`` lists values of a column that the key decides; other rows are dropped before versions are compared.
         """
         live = self._live_versions(before)
         rows = self._scan(live, matching)
         return (self._newest(rows) if len(live) > 1 else rows).selectExpr(*self._schema.names)
 
-    def history(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def history(self, matching: KeyList | None = None, before: int | None = None) -> DataFrame:
         """As :meth:`read`, along with superseded rows not yet compacted away. Reading these takes no shuffle."""
         return self._scan(self._live_versions(before), matching).selectExpr(*self._schema.names)
 
@@ -69,7 +74,10 @@ class KeyedTable:
             stamped = rows.selectExpr(*self._schema.names, f"{draft.number}L AS _version")
             if compact:
                 stamped = self._newest(stamped.unionByName(self._scan(live)))
-            write_table(stamped, draft.table("rows"))
+            if self._sorted_by:
+                write_sorted(stamped, self._sorted_by, draft.table("rows"))
+            else:
+                write_table(stamped, draft.table("rows"))
 
     def _live_versions(self, before: int | None = None) -> list[Version]:
         versions = self.folder.newest_first(before)
@@ -77,12 +85,12 @@ class KeyedTable:
             return []
         return [latest, *islice(versions, self.folder.notes(latest)["live_versions"] - 1)]
 
-    def _scan(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], matching: KeyList | None = None) -> DataFrame:
         stored = StructType(self._schema.fields + required(LONG, "_version"))
         if not versions:
             return empty_table(self._spark, stored)
         rows = self._spark.read.schema(stored).parquet(*(version.table("rows") for version in versions))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return rows if matching is None else matching.seek(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, (*self._newest_by, "_version")))

@@ -18,7 +18,7 @@ from hearthline.execution import materialize
 from hearthline.functions.expressions import define, let, named
 from hearthline.functions.scalars import recode
 from hearthline.functions.text import NULL_TEXT, matches
-from hearthline.skew import broadcast_if_small, spread_if_few_files
+from hearthline.skew import look_up, spread_if_few_files
 from hearthline.sources.schemas import SURVEY_PERSON
 
 # A header is about a kilobyte, far wider than the usual lookup row.
@@ -191,5 +191,6 @@ def _column_groups(schema: StructType) -> list[_ColumnGroup]:
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are neither empty nor a copy of the header, with their header's columns."""
-    joined = spread_if_few_files(lines).join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_name")
-    return joined.where("line_text != '' AND line_text != header_text")
+    filled = spread_if_few_files(lines).where("line_text != ''")
+    joined = look_up(filled, headers, ["file_name"], "line_text", "inner", MAX_BROADCAST_HEADERS)
+    return joined.where("line_text != header_text")

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructType
 
-from hearthline.execution import collect_summary, materialize, run_together
+from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import cents
+from hearthline.key_list import KeyList
 from hearthline.operators.resources import outcome_columns, store_members
-from hearthline.operators.results import MAX_SCENARIOS, RESULT_KEY, current_results, for_each_scenario
-from hearthline.skew import broadcast_if_small, hint_by_size
+from hearthline.operators.results import RESULT_KEY, current_results, for_each_scenario, scenario_names
+from hearthline.skew import look_up
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, DOUBLE, INT, LONG, STRING, required
 from hearthline.sources.snapshot_table import SnapshotTable
+from hearthline.sources.sorted_tables import sorted_once
 from hearthline.streaming.job import StreamJob, add_up
 
-# A batch with more results than this per tax unit reaches so many families that finding them first saves nothing.
-NARROW_BATCH_SHARE = 0.1
-
 # Weights are added and taken back again and again. As decimals they leave no rounding residue.
 _WEIGHT = DecimalType(28, 10)
 _COUNTS = ("n_persons", "n_poor")
@@ -33,7 +32,7 @@ _RATES = StructType(
 
 
 class ScenarioPoverty(StreamJob):
-    """Takes a stream of scenario results against fixed ``members``, which must be the same after a restart.
+    """Takes a stream of scenario results against fixed ``members``, which are stored at the first start.
 
     A scenario starts out with nobody paying tax. Each batch then finds the SPM units whose tax it
     changes, and moves the rates by the difference that this makes to their members.
@@ -42,36 +41,21 @@ class ScenarioPoverty(StreamJob):
     def __init__(self, members: DataFrame, work_dir: str) -> None:
         spark = members.sparkSession
         super().__init__(work_dir, SnapshotTable(spark, f"{work_dir}/rates", _RATES))
-        self._results = KeyedTable(spark, f"{work_dir}/results", CURRENT_RESULT, RESULT_KEY, newest_by=["computed_at"])
-        persons = store_members(members, ["st", "perwt"])
-        alike = persons.groupBy("spm_id", "st", "pretax_cents", "threshold_cents")
-        self._families, self._overlaps = run_together(
-            spark,
-            lambda: materialize(alike.agg(*named(n="count(*)", weight="sum(perwt)"))),
-            lambda: materialize(persons.where("kept").select("taxid", "spm_id").distinct()),
-        )
-        self._n_overlaps = self._overlaps.count()
+        self._results = KeyedTable(spark, f"{work_dir}/results", CURRENT_RESULT, RESULT_KEY, ["computed_at"], "taxid")
+        self._population = sorted_once(spark, f"{work_dir}/population", lambda: _population_tables(members))
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(current_results(batch))
         started = self._results.notes(before=version).get("scenarios", [])
-        sizes = dict(collect_summary(arrived.groupBy("scenario").count(), MAX_SCENARIOS, "scenarios"))
-        new_scenarios = sorted(sizes.keys() - started)
-        self._results.upsert(arrived, version, scenarios=started + new_scenarios)
-
-        if sum(sizes.values()) < NARROW_BATCH_SHARE * self._n_overlaps:
-            overlaps = self._overlaps_reached_by(arrived)
-            known = self._results.history(matching=overlaps.select("taxid"), before=version)
-            changes = broadcast_if_small(_tax_changes(known, arrived, overlaps))
-        else:
-            changes = _tax_changes(self._results.history(before=version), arrived, self._overlaps)
-
-        sides = "inline(array(struct(1 AS sign, new_tax AS tax_cents), struct(-1 AS sign, old_tax AS tax_cents)))"
-        moves = _tally(self._families.join(changes, "spm_id").selectExpr("*", sides), ["scenario", "st"])
+        new_scenarios = sorted(set(scenario_names(arrived)) - set(started))
+        moves, _ = run_together(
+            batch.sparkSession,
+            lambda: self._moves(arrived, version),
+            lambda: self._results.upsert(arrived, version, scenarios=started + new_scenarios),
+        )
         parts = [self.output.read(before=version), moves]
         if new_scenarios:
-            untaxed = _tally(define(self._families, sign="1", tax_cents="0"), ["st"])
-            parts.append(for_each_scenario(untaxed, new_scenarios))
+            parts.append(for_each_scenario(self._population["untaxed"], new_scenarios))
         rates = define(
             add_up(parts, ["scenario", "st"], [*_COUNTS, *_WEIGHTS]),
             poverty_rate="try_divide(CAST(poor_population AS DOUBLE), population)",
@@ -82,10 +66,29 @@ class ScenarioPoverty(StreamJob):
     def read(self) -> DataFrame:
         return self.output.read().drop(*_WEIGHTS)
 
-    def _overlaps_reached_by(self, arrived: DataFrame) -> DataFrame:
-        """All tax units of the SPM units that some arrived result belongs to."""
-        reached = self._overlaps.join(hint_by_size(arrived.select("taxid")), "taxid", "left_semi").select("spm_id")
-        return broadcast_if_small(self._overlaps.join(broadcast_if_small(reached.distinct()), "spm_id", "left_semi"))
+    def _moves(self, arrived: DataFrame, version: int) -> DataFrame:
+        """What the arrived results add to each scenario and state. Only the SPM units that they reach are read."""
+        reached = KeyList(KeyList(arrived, "taxid").seek(self._population["overlaps_by_tax_unit"]), "spm_id")
+        overlaps = reached.seek(self._population["overlaps_by_spm_unit"])
+        known = self._results.history(matching=KeyList(overlaps, "taxid"), before=version)
+        families = reached.seek(self._population["families"])
+        moved = look_up(families, _tax_changes(known, arrived, overlaps), ["spm_id"], spread_by="*", how="inner")
+        sides = "inline(array(struct(1 AS sign, new_tax AS tax_cents), struct(-1 AS sign, old_tax AS tax_cents)))"
+        return _tally(moved.selectExpr("*", sides), ["scenario", "st"])
+
+
+def _population_tables(members: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    """What a batch needs to know of the members, each table with the key by which it is looked up."""
+    persons = store_members(members, ["st", "perwt"])
+    alike = persons.groupBy("spm_id", "st", "pretax_cents", "threshold_cents")
+    families = alike.agg(*named(n="count(*)", weight="sum(perwt)"))
+    overlaps = persons.where("kept").select("taxid", "spm_id").distinct()
+    return {
+        "families": (families, "spm_id"),
+        "overlaps_by_tax_unit": (overlaps, "taxid"),
+        "overlaps_by_spm_unit": (overlaps, "spm_id"),
+        "untaxed": (_tally(define(families, sign="1", tax_cents="0"), ["st"]), "st"),
+    }
 
 
 def _tax_changes(known: DataFrame, arrived: DataFrame, overlaps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hearthline.execution import materialize
 from hearthline.functions.aggregates import sum_or_zero
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import cents, dollars
+from hearthline.key_list import KeyList
 from hearthline.operators.results import (
     RESULT_KEY,
     current_results,
@@ -18,7 +19,6 @@ from hearthline.operators.results import (
     with_taxid,
 )
 from hearthline.parameters import DEFAULT_COMPARISON, Comparison
-from hearthline.skew import hint_by_size
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, DOUBLE, INT, LONG, STRING, TIMESTAMP, optional, required
 from hearthline.sources.snapshot_table import SnapshotTable
@@ -55,11 +55,12 @@ class ResultTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         super().__init__(work_dir, SnapshotTable(spark, f"{work_dir}/totals", _TOTALS))
-        self._runs = KeyedTable(spark, f"{work_dir}/runs", _RUNS, RESULT_KEY)
+        self._runs = KeyedTable(spark, f"{work_dir}/runs", _RUNS, RESULT_KEY, sorted_by="taxid")
 
     def commit(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(current_results(batch))
-        known = materialize(self._runs.read(matching=hint_by_size(arrived.select(*RESULT_KEY)), before=version))
+        of_units = self._runs.read(matching=KeyList(arrived, "taxid"), before=version)
+        known = materialize(of_units.join(arrived, list(RESULT_KEY), "left_semi"))
         current = newest_runs(known.unionByName(arrived))
         self._runs.upsert(current, version)
         parts = [self.output.read(before=version), _tally(current, sign=1), _tally(known, sign=-1)]

@@ -5,28 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthline.execution import run_together
 from hearthline.functions.expressions import named
 from hearthline.functions.replicates import standard_error, sum_weights
 from hearthline.operators.filing_units import unit_members
-from hearthline.operators.linking import drop_group_quarters, restrict_files
-from hearthline.operators.revisions import REVISION_ORDER, latest_revisions, revise_files, touched_households
+from hearthline.operators.linking import drop_group_quarters
 from hearthline.operators.sampling_error import weighted_respondents
+from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import unit_records
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
+from hearthline.plans.revised_files import RevisedFiles
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.person_files import PersonFiles
-from hearthline.sources.schemas import (
-    DOUBLE,
-    INT,
-    LONG,
-    STRING,
-    SURVEY_KEY,
-    SURVEY_REVISION,
-    TAX_UNIT,
-    optional,
-    required,
-)
+from hearthline.sources.schemas import DOUBLE, INT, LONG, STRING, TAX_UNIT, optional, required
 from hearthline.sources.snapshot_table import SnapshotTable
 from hearthline.streaming.job import StreamJob
 
@@ -65,27 +55,21 @@ class PopulationTotals(StreamJob):
 class RevisedUnits(StreamJob):
     """The kept tax units of ``files``, kept current under a stream of survey revisions.
 
-    Each person's latest revision is stored, deletions too, so an older one that comes late changes nothing.
-    A batch rebuilds the households it touches and replaces all their units.
+    A batch reads and rebuilds the households that it touches, and replaces all their units.
     """
 
     def __init__(self, files: PersonFiles, work_dir: str, options: BuildOptions = DEFAULT_OPTIONS) -> None:
-        spark = files.survey.sparkSession
+        spark, files = files.survey.sparkSession, files_of_state(files, options.state)
         super().__init__(work_dir, KeyedTable(spark, f"{work_dir}/units", _HOUSEHOLD_UNITS, ["serial"]))
-        self._revisions = KeyedTable(spark, f"{work_dir}/revisions", SURVEY_REVISION, SURVEY_KEY, REVISION_ORDER)
-        self._files = files.in_state(options.state)
         self._options = options
-        self.output.upsert(self._units_of(self._files), version=0)
+        self._files = RevisedFiles(files, work_dir)
+        self.output.upsert(self._units_of(files), version=0)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        touched, _ = run_together(
-            batch.sparkSession,
-            lambda: touched_households(self._files.relationships, batch),
-            lambda: self._revisions.upsert(latest_revisions(batch), version),
-        )
-        units = self._units_of(revise_files(restrict_files(self._files, touched.link_ids), self._revisions.read()))
+        touched = self._files.apply(batch, version)
         # A row without a unit for every household, so that one left with no units still replaces its old ones.
-        self.output.upsert(units.unionByName(touched.serials, allowMissingColumns=True), version)
+        units = self._units_of(touched.files).unionByName(touched.serials.values, allowMissingColumns=True)
+        self.output.upsert(units, version)
 
     def read(self) -> DataFrame:
         return self.output.read().where("taxid IS NOT NULL")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from hearthline.errors import LinkError, SummaryTooLargeError
 from hearthline.execution import collect_summary
+from hearthline.key_list import KeyList
 from hearthline.operators.ordering import with_dense_id, zip_by_order
 from hearthline.operators.quantiles import dollar_bracket, replicate_medians, weight_distribution
 from hearthline.operators.tabulation import frequency, histogram
-from hearthline.skew import broadcast_if_small, hot_keys, salted_join
+from hearthline.skew import broadcast_if_small, hot_keys, repeat_rows, salted_join
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples
 
 
@@ -84,6 +85,22 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(lookup, max_rows=9), "id"))
 
 
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_MAX_IDS": 0, "BLOOM_WORDS": 8, "MAX_RANGE_KEYS": 0}])
+def test_a_key_list_keeps_the_same_rows_however_it_travels(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"hearthline.key_list.{name}", value)
+    keys = sorted((key,) for key in Random(3).sample(range(-500, 500), 100))
+    listed, rows = KeyList(frame(spark, [*keys, *keys, (None,)], "id BIGINT"), "id"), spark.range(-600, 600)
+    assert sorted(listed.keep(rows).collect()) == sorted(listed.seek(rows).collect()) == keys
+    assert set(keys) <= set(listed.sift(rows).collect()) and listed.sift(rows).count() < 300
+
+
+def test_a_large_count_is_expanded_by_several_tasks(spark):
+    repeated = repeat_rows(frame(spark, [("once", 1), ("hot", 95_000)], "line STRING, n BIGINT"), "n")
+    tally = repeated.withColumn("task", F.spark_partition_id()).groupBy("line")
+    assert tuples(tally.agg(F.count("*"), F.count_distinct("task") > 1)) == [("hot", 95_000, True), ("once", 1, False)]
+
+
 def test_an_oversized_summary_is_refused_and_never_cut_short(spark):
     assert len(collect_summary(spark.range(5), 5, "rows")) == 5
     with pytest.raises(SummaryTooLargeError):

@@ -270,13 +270,14 @@ def test_refreshed_units_equal_a_rebuild_and_a_second_refresh_changes_nothing(sp
         "-- uses: revised_survey\nWITH acs_person AS (SELECT * EXCLUDE (revision_id) FROM revised_survey)\n"
         f"SELECT * EXCLUDE (recid) FROM ({sql_for('build_calculator_input')})"
     )
-    assert_same_rows(register.read().drop("recid"), run_sql(awkward_dir, rebuild))
+    assert_same_rows(register.units().drop("recid"), run_sql(awkward_dir, rebuild))
     exported = {int(row["RECID"]) for row in csv_rows(register.recalculation_file)}
     assert exported == {change.recid for change in changes if change.change_kind != "removed"}
 
-    before = tuples(register.read())
+    before = tuples(register.units())
     assert register.refresh(tables.files, tables.read("acs_revision")).isEmpty()
-    assert tuples(register.read()) == before
+    assert tuples(register.units()) == before
+    assert {int(row["RECID"]) for row in csv_rows(register.recalculation_file)} == exported
 
 
 def test_a_record_number_is_never_given_out_twice(spark, tables, tmp_path):

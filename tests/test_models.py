@@ -239,6 +239,14 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir):
     assert raw.join(found).groupby(list(raw.columns)).segment.nunique().max() == 1
 
 
+def test_matching_allows_for_small_differences_in_weight_and_takes_the_nearest(spark, tmp_path):
+    persons = [person(1, weight=100), person(2, weight=100)]
+    relationships = [persons[0] | {"perwt": 104.0}, persons[0] | {"serial": 11, "perwt": 101.0}]
+    relationships += [persons[1] | {"perwt": 106.0}, persons[1] | {"serial": 22, "perwt": 90.0}]
+    tables = stored_tables(spark, tmp_path, persons, ipums_person=relationships)
+    assert tuples(match_unlinked_records(tables.files).select("serial", "perwt")) == [(11, 101.0)]
+
+
 def test_matching_recovers_damaged_households_and_invents_nobody(spark, tmp_path):
     random = Random(4)
 

@@ -11,6 +11,7 @@ from hearthline.operators.linking import link_persons
 from hearthline.operators.scope import around_area, around_persons
 from hearthline.parameters import Area
 from hearthline.queries.catalog import all_queries, sql_for
+from hearthline.skew import BROADCAST_MAX_IDS
 from hearthline.sources.schemas import SCENARIO_RESULT
 from tests.support.frames import assert_same_rows, frame, run_sql, tuples
 from tests.support.households import person, person_files, result, stored_tables
@@ -18,9 +19,9 @@ from tests.support.households import person, person_files, result, stored_tables
 ELSEWHERE = 100101
 
 
-@pytest.fixture(autouse=True)
-def cut_down_small_tables_too(monkeypatch):
-    monkeypatch.setattr("hearthline.operators.scope.MIN_ROWS_SAVED", 0)
+@pytest.fixture(autouse=True, params=[BROADCAST_MAX_IDS, 0], ids=["broadcast", "too long to broadcast"])
+def broadcast_limit(request, monkeypatch):
+    monkeypatch.setattr("hearthline.key_list.BROADCAST_MAX_IDS", request.param)
 
 
 @pytest.fixture
@@ -34,18 +35,10 @@ def inputs(spark):
 def test_an_area_keeps_the_whole_households_that_its_spm_units_reach(inputs):
     files, results = around_area(*inputs, Area())
     assert tuples(link_persons(files).select("serial", "pernum")) == [(1, 1), (2, 1), (2, 2)]
+    assert [serialno[-1] for (serialno,) in tuples(files.survey.select("serialno"))] == ["1", "2", "2"]
     assert tuples(results.select("serial")) == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(
-    ("limit", "value"), [("BROADCAST_MAX_IDS", 0), ("BROADCAST_MAX_IDS", 2), ("MIN_ROWS_SAVED", 4)]
-)
-def test_long_lists_or_small_savings_leave_the_inputs_whole(inputs, monkeypatch, limit, value):
-    monkeypatch.setattr(f"hearthline.operators.scope.{limit}", value)
-    files, results = around_area(*inputs, Area())
-    assert files is inputs[0] and results is inputs[1]
-
-
 def test_a_key_that_is_ambiguous_with_a_row_outside_stays_ambiguous(spark):
     twin = person(1, puma=ELSEWHERE, serialno="2018HU-0000001")
     files = person_files(spark, [person(1), person(2), person(3, puma=ELSEWHERE)])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from hearthline.execution import shared_folder
+from hearthline.key_list import KeyList
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.snapshot_table import SnapshotTable
 from hearthline.sources.versions import VersionedFolder
@@ -39,7 +40,7 @@ def test_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path, sc
         table.upsert(frame(spark, rows, schema))
     assert tuples(table.read()) == [(1, 5, "a"), (2, 6, "new"), (3, 1, "c")]
     assert tuples(table.read(before=2)) == [(1, 5, "a"), (2, 5, "b"), (3, 1, "c")]
-    assert tuples(table.read(matching=frame(spark, [(3,)], "id INT"))) == [(3, 1, "c")]
+    assert tuples(table.read(matching=KeyList(frame(spark, [(3,)], "id INT"), "id"))) == [(3, 1, "c")]
     assert table.history().count() == 4
 
 

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.unit_records import filing_status_summary
 from hearthline.queries.catalog import sql_for
 from hearthline.queries.tables import SCHEMAS, Tables
+from hearthline.sources.person_files import PersonFiles
 from hearthline.streaming.arrivals import file_stream, replay
 from hearthline.streaming.poverty import ScenarioPoverty
 from hearthline.streaming.results import ResultArrivals, ResultTotals, ScenarioPairs
 from hearthline.streaming.survey import PopulationTotals, RevisedUnits
 from tests.support.faults import interrupt_publishing
-from tests.support.frames import arrow_table, assert_same_rows, run_sql, tuples
+from tests.support.frames import arrow_table, assert_same_rows, frame, run_sql, tuples
 from tests.support.households import person, person_files, result, revision
+from tests.support.stages import next_stage, stages_since
 
 # Query -> the table that streams in, and how to make the job from a session, the tables and a work folder.
 JOBS = {
@@ -96,6 +101,31 @@ def test_a_late_older_revision_does_not_bring_back_a_deleted_household(spark, tm
         assert tuples(feed(spark, job, landing, "acs_revision", [arrival]).select("taxid")) == [(200100,)]
 
 
+@pytest.mark.parametrize("name", ["stream_result_totals", "stream_scenario_poverty", "stream_revised_filing_status"])
+def test_a_batch_of_ten_rows_reads_a_small_part_of_what_is_stored(spark, tmp_path, landing, name):
+    n_households = 60_000
+    source, make_job = JOBS[name]
+    files = PersonFiles(*(many_copies(rows, n_households) for rows in vars(person_files(spark, [person(1)])).values()))
+    job = make_job(spark, SimpleNamespace(files=files, members=unit_members(files)), str(tmp_path / "work"))
+    if source == "scenario_result":
+        calculated = many_copies(frame(spark, [result(100100, 1.0)], SCHEMAS[source]), n_households)
+        calculated.write.mode("append").parquet(str(landing))
+        job.catch_up(file_stream(spark, str(landing), SCHEMAS[source]))
+        batch = [result(serial * 100_000 + 100, 15_000.0, hour=1) for serial in range(5001, 5011)]
+    else:
+        batch = [revision(serial, person(serial, income=5)) for serial in range(5001, 5011)]
+
+    first_stage = next_stage(spark)
+    feed(spark, job, landing, source, batch)
+    assert 10 <= sum(stage.inputRecords() for stage in stages_since(spark, first_stage)) < n_households / 4
+
+
+def many_copies(household: DataFrame, n_copies: int) -> DataFrame:
+    ids = {"serial": "n", "spm_id": "n", "serialno": "printf('2018HU%07d', n)", "cbserial": "printf('201801%07d', n)"}
+    copies = household.withColumn("n", F.explode(F.expr(f"sequence(1L, {n_copies}L)")))
+    return copies.selectExpr(*(f"{ids.get(name, name)} AS {name}" for name in household.columns))
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, landing, n_files):
     schema = SCHEMAS["scenario_result"]
