@@ -14,12 +14,14 @@ from hearthline.errors import InputError
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.results import scenario_names
 from hearthline.parameters import Area, BuildOptions, Comparison, DependencyRules
-from hearthline.plans.calculator_exchange import as_scenario_results
+from hearthline.plans.calculator_exchange import as_scenario_results, open_export, run_outcome_update
+from hearthline.plans.drift_report import DRIFT_LIMIT, run_drift_report
 from hearthline.plans.person_link import run_person_link
 from hearthline.plans.raw_wave import run_raw_unit_build
 from hearthline.plans.reform_report import run_reform_report
-from hearthline.plans.result_store import ResultStore
+from hearthline.plans.result_store import ResultStore, read_results
 from hearthline.plans.scenario_comparison import run_comparison, run_single_reform
+from hearthline.plans.scenario_report import run_scenario_report
 from hearthline.plans.state_study import run_state_study
 from hearthline.plans.survey_refresh import UnitRegister, run_survey_revision
 from hearthline.plans.unit_build import SavedBuild, run_unit_build
@@ -45,10 +47,12 @@ PATH_HELP = {
     "survey-csv": "raw survey CSV files",
     "fixed-width": "fixed-width relationship files, named like their codebooks",
     "codebooks": "XML codebooks",
-    "results": "table of scenario results",
+    "results": "table of scenario results; where they are only read, also the output folder of merge-results",
+    "store": "output folder of merge-results",
     "revisions": "table of survey revisions",
     "benchmark": "outside shares of subsidy recipients by income band",
-    "build": "output folder of build-units",
+    "build": "output folder of build-units; for import-results and update-outcomes, also that of refresh-units",
+    "new-build": "output folder of build-units or build-raw for the new wave",
     "landing": "folder in which new Parquet files arrive",
     "output": "folder to publish in",
 }
@@ -99,7 +103,7 @@ def build_raw(spark: SparkSession, args: Namespace) -> None:
 
 def import_results(spark: SparkSession, args: Namespace) -> None:
     """Check the calculator's result files against a build, and append them to the results table."""
-    rows = as_scenario_results(SavedBuild(spark, args.build), dict(args.files), datetime.now(UTC))
+    rows = as_scenario_results(open_export(spark, args.build), dict(args.files), datetime.now(UTC))
     rows.write.mode("append").parquet(args.results)
 
 
@@ -118,17 +122,37 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 def single_reform(spark: SparkSession, args: Namespace) -> None:
     """Print the poverty shares under one scenario."""
     _require_scenarios(spark, args.results, args.scenario)
-    run_single_reform(spark, _person_paths(args), args.results, args.scenario, _rules(args)).show()
+    run_single_reform(spark, _member_source(spark, args), args.results, args.scenario, _rules(args)).show()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the reform report for a reporting area."""
     _require_scenarios(spark, args.results, args.baseline, args.reform)
-    inputs = (_person_paths(args), args.results, args.benchmark)
+    inputs = (_member_source(spark, args), args.results, args.benchmark)
     comparison = Comparison(args.baseline, args.reform)
     run_reform_report(spark, *inputs, args.output, Area(*args.area), comparison, _rules(args)).show(vertical=True)
 
 
+def report_scenarios(spark: SparkSession, args: Namespace) -> None:
+    """Write every scenario's poverty by state, from a saved build and the merged results."""
+    if not ResultStore(spark, args.store).merged_deliveries():
+        raise InputError(f"no results have been merged into {args.store}")
+    run_scenario_report(spark, args.build, args.store, args.output).orderBy("scenario", "st").show()
+
+
+def update_outcomes(spark: SparkSession, args: Namespace) -> None:
+    """Write each person's poverty status from refreshed units and their newest results."""
+    _require_scenarios(spark, args.results, args.baseline, args.reform)
+    comparison = Comparison(args.baseline, args.reform)
+    run_outcome_update(open_export(spark, args.build), read_results(spark, args.results), args.output, comparison)
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Compare the units of two builds, and print the variables that have drifted."""
+    builds = (SavedBuild(spark, folder) for folder in (args.build, args.new_build))
+    run_drift_report(*builds, args.output, args.limit).where("drifted").show(len(schemas.TAX_UNIT))
+
+
 def state_study(spark: SparkSession, args: Namespace) -> None:
     """Run one state in restartable stages. Without --results it stops at the calculator hand-off."""
     progress = run_state_study(spark, _person_paths(args), args.output, args.state, args.results, _options(args))
@@ -144,7 +168,10 @@ def revise_survey(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_units(spark: SparkSession, args: Namespace) -> None:
     """Update stored units after revisions, and write those that need recalculating."""
-    register = UnitRegister(spark, args.output, _options(args))
+    if args.build:
+        register = UnitRegister.from_build(SavedBuild(spark, args.build), args.output)
+    else:
+        register = UnitRegister(spark, args.output, _options(args))
     revisions = read_table(spark, args.revisions, schemas.SURVEY_REVISION)
     register.refresh(_person_files(spark, args), revisions)
     print(register.recalculation_file)
@@ -191,9 +218,12 @@ def build_parser() -> ArgumentParser:
     add(import_results, "build", "results").add_argument("files", nargs="+", type=_named_path, metavar="SCENARIO=PATH")
     add(merge_results, "results", "output")
     _with_comparison(add(compare, "build", "results", "output"))
-    _with_rules(add(single_reform, *PERSON_FILES, "results")).add_argument("--scenario", required=True)
+    _with_comparison(add(update_outcomes, "build", "results", "output"))
+    add(report_scenarios, "build", "store", "output")
+    add(drift, "build", "new-build", "output").add_argument("--limit", type=float, default=DRIFT_LIMIT)
+    _with_member_source(add(single_reform, "results")).add_argument("--scenario", required=True)
 
-    command = _with_rules(_with_comparison(add(report, *PERSON_FILES, "results", "benchmark", "output")))
+    command = _with_member_source(_with_comparison(add(report, "results", "benchmark", "output")))
     default_area = (Area.first_puma, Area.last_puma)
     command.add_argument("--area", nargs=2, type=int, default=default_area, metavar=("FIRST", "LAST"))
 
@@ -201,7 +231,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--results", metavar="PATH", help=PATH_HELP["results"])
 
     add(revise_survey, "survey", "revisions", "output")
-    _with_options(add(refresh_units, *PERSON_FILES, "revisions", "output"))
+    command = _with_options(add(refresh_units, *PERSON_FILES, "revisions", "output"))
+    command.add_argument("--build", metavar="PATH", help="start from this build, with its options and record numbers")
 
     command = _with_rules(_with_comparison(add(stream, "landing", "output")))
     command.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
@@ -237,6 +268,13 @@ def _with_rules(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _with_member_source(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--build", metavar="PATH", help="output folder of build-units, whose units are used")
+    for path in PERSON_FILES:
+        command.add_argument(f"--{path}", metavar="PATH", help="without --build, units are built anew from these")
+    return _with_rules(command)
+
+
 def _with_options(command: ArgumentParser, state_required: bool = False) -> ArgumentParser:
     command.add_argument("--state", type=int, required=state_required, help="code of the one state to keep")
     command.add_argument("--tax-year", type=int, default=BuildOptions.tax_year, help="default: %(default)s")
@@ -252,7 +290,7 @@ def _with_comparison(command: ArgumentParser) -> ArgumentParser:
 
 def _require_scenarios(spark: SparkSession, results_path: str, *wanted: str) -> None:
     """A scenario without results would count as no tax at all. On the command line it is most likely a typo."""
-    found = scenario_names(read_table(spark, results_path, schemas.SCENARIO_RESULT))
+    found = scenario_names(read_results(spark, results_path))
     if missing := [name for name in wanted if name not in found]:
         raise InputError(f"{results_path} has no results for {', '.join(missing)}, only for: {', '.join(found)}")
 
@@ -270,6 +308,10 @@ def _person_paths(args: Namespace) -> PersonPaths:
     return PersonPaths(args.survey, args.relationships, args.poverty)
 
 
+def _member_source(spark: SparkSession, args: Namespace) -> PersonPaths | SavedBuild:
+    return SavedBuild(spark, args.build) if args.build else _person_paths(args)
+
+
 def _person_files(spark: SparkSession, args: Namespace) -> PersonFiles:
     return PersonFiles.read(spark, _person_paths(args))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.aggregates import share_where, sum_where, weighted_mean
-from hearthline.functions.expressions import define, named
+from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.groups import IS_CHILD, UNKNOWN, age_group, race_group
 from hearthline.functions.money import cents, dollars
 from hearthline.functions.scalars import recode
@@ -85,11 +85,18 @@ def poverty_gap_by_state(members: DataFrame, results: DataFrame) -> DataFrame:
 
     An SPM unit counts once, at its members' mean weight, and a surplus offsets nobody's shortfall.
     """
-    families = (
-        scenario_resources(members, results, ["st", "wt"])
-        .groupBy("scenario", "st", "spm_id")
-        .agg(*named(weight="avg(wt)", resources="max(resources_cents)", threshold="max(threshold_cents)"))
-    )
+    return gaps_by_state(scenario_resources(members, results, ["st", "wt"]))
+
+
+def family_records(outcomes: DataFrame, **others: Expression) -> DataFrame:
+    """From scenario resources with ``st`` and ``wt``, each SPM unit's ``weight``, ``resources`` and ``threshold``."""
+    amounts = named(weight="avg(wt)", resources="max(resources_cents)", threshold="max(threshold_cents)", **others)
+    return outcomes.groupBy("scenario", "st", "spm_id").agg(*amounts)
+
+
+def gaps_by_state(outcomes: DataFrame) -> DataFrame:
+    """:func:`poverty_gap_by_state` from scenario resources with ``st`` and ``wt``."""
+    families = family_records(outcomes)
     poor_units = sum_where("resources < threshold", "weight")
     gap = dollars(sum_where("resources < threshold", "weight * (threshold - resources)"))
     return families.groupBy("scenario", "st").agg(

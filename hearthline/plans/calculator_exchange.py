@@ -9,20 +9,34 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.errors import ResultFileError
 from hearthline.execution import materialize, run_together
-from hearthline.functions.expressions import define
+from hearthline.functions.expressions import define, named
 from hearthline.operators.filing_units import IS_HEAD, UNIT_CODES
-from hearthline.operators.results import AMOUNTS
+from hearthline.operators.resources import person_outcomes
+from hearthline.operators.results import AMOUNTS, current_value, in_scenarios, with_taxid
+from hearthline.parameters import DEFAULT_COMPARISON, Comparison
+from hearthline.plans.survey_refresh import UnitRegister
 from hearthline.plans.unit_build import SavedBuild
 from hearthline.sources.calculator_files import read_calculator_result
 from hearthline.sources.schemas import PERSON_KEY, SCENARIO_RESULT
+from hearthline.sources.tables import save_table
+from hearthline.sources.versions import VersionedFolder
 
+# What gave out the record numbers: a build, or a register that has refreshed one.
+Export = SavedBuild | UnitRegister
 
-def results_by_person(build: SavedBuild, result_files: Mapping[str, str]) -> DataFrame:
+
+def open_export(spark: SparkSession, folder: str) -> Export:
+    """The register or the saved build in ``folder``."""
+    register = UnitRegister(spark, folder)
+    return SavedBuild(spark, folder) if register.is_empty() else register
+
+
+def results_by_person(build: Export, result_files: Mapping[str, str]) -> DataFrame:
     """One row per person of the build, with their unit's ``recid`` and its amounts from each result file.
 
     ``result_files`` maps a column prefix to a path. Members of rejected units stay, with nulls.
@@ -34,8 +48,11 @@ def results_by_person(build: SavedBuild, result_files: Mapping[str, str]) -> Dat
     return persons.join(units, "taxid", "left").select(*persons.columns, *units.drop("taxid").columns)
 
 
-def as_scenario_results(build: SavedBuild, result_files: Mapping[str, str], computed_at: datetime) -> DataFrame:
-    """Result files, by scenario name, as rows of the results table that the scenario jobs read."""
+def as_scenario_results(build: Export, result_files: Mapping[str, str], computed_at: datetime) -> DataFrame:
+    """Result files, by scenario name, as rows of the results table that the scenario jobs read.
+
+    A result for a unit that has been removed since it was exported is left out.
+    """
     exported, results = _checked_results(build, result_files)
     heads = build.persons().where(f"kept AND {IS_HEAD}").select("taxid", "serial", "st")
     stacked = reduce(DataFrame.union, (define(rows, scenario=F.lit(name)) for name, rows in results.items()))
@@ -45,21 +62,42 @@ def as_scenario_results(build: SavedBuild, result_files: Mapping[str, str], comp
         computed_at=F.lit(computed_at),
         received_at=F.current_timestamp(),
     )
-    return stamped.selectExpr(*SCENARIO_RESULT.names)
+    return materialize(stamped.selectExpr(*SCENARIO_RESULT.names))
 
 
-def _checked_results(build: SavedBuild, result_files: Mapping[str, str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+def run_outcome_update(
+    build: Export, results: DataFrame, output_dir: str, comparison: Comparison = DEFAULT_COMPARISON
+) -> DataFrame:
+    """Publish and return ``person_outcomes``: each current person's resources and poverty under the newest results.
+
+    Beside them stand the unit's ``recid``, its two taxes and when it was last ``computed_at``, which shows the units
+    that still await their recalculation. These are null in rejected units.
+    """
+    sides = {"base_combined": comparison.baseline, "combined": comparison.reform}
+    newest = {name: current_value("combined", scenario) for name, scenario in sides.items()}
+    runs = with_taxid(in_scenarios(results, *sides.values())).groupBy("taxid")
+    taxes = runs.agg(*named(computed_at="max(computed_at)", **newest))
+    units = build.units().select("taxid", "recid").join(taxes, "taxid", "left")
+    outcomes = person_outcomes(build.persons(), results, comparison).join(units, "taxid", "left")
+    shown = outcomes.select(*PERSON_KEY, *units.columns, "base_resources", "reform_resources", "base_pov", "reform_pov")
+    with VersionedFolder(build.spark, output_dir).publish() as draft:
+        return save_table(shown, draft.table("person_outcomes"))
+
+
+def _checked_results(build: Export, result_files: Mapping[str, str]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The export's ``recid`` and ``taxid``, and each file's rows."""
-    exported = materialize(build.units().select("recid", "taxid"))
-    reads = (partial(_checked_result, exported, path) for path in result_files.values())
+    exported, highest = run_together(
+        build.spark, lambda: materialize(build.units().select("recid", "taxid")), build.highest_recid
+    )
+    reads = (partial(_checked_result, build.spark, path, highest) for path in result_files.values())
     return exported, dict(zip(result_files, run_together(build.spark, *reads), strict=True))
 
 
-def _checked_result(exported: DataFrame, path: str) -> DataFrame:
-    """The file's rows. Raises :class:`ResultFileError` if it repeats a record number or has an unknown one."""
-    result = read_calculator_result(exported.sparkSession, path)
-    occurrences = result.groupBy("recid").count().join(exported, "recid", "left")
-    if fault := occurrences.where("count > 1 OR taxid IS NULL").first():
-        problem = "is not in the export" if fault.taxid is None else f"occurs {fault['count']} times"
+def _checked_result(spark: SparkSession, path: str, highest_recid: int) -> DataFrame:
+    """The file's rows. Raises :class:`ResultFileError` if it repeats a record number or has one never given out."""
+    result = read_calculator_result(spark, path)
+    occurrences = define(result.groupBy("recid").count(), known=f"(recid BETWEEN 1 AND {highest_recid}) IS TRUE")
+    if fault := occurrences.where("count > 1 OR NOT known").first():
+        problem = f"occurs {fault['count']} times" if fault.known else "is not in the export"
         raise ResultFileError(f"{path}: RECID {fault.recid} {problem}")
     return result

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.execution import materialize, run_together
 from hearthline.functions.groups import in_area
+from hearthline.key_list import KeyList
 from hearthline.operators import area_report
-from hearthline.operators.filing_units import unit_members
+from hearthline.operators.linking import sift_by_serialno
 from hearthline.operators.resources import OUTCOME_COLUMNS, OUTCOME_KEYS, person_outcomes
 from hearthline.operators.sampling_error import replicate_interval_by_race
-from hearthline.operators.scope import around_persons
 from hearthline.parameters import DEFAULT_AREA, DEFAULT_COMPARISON, DEFAULT_RULES, Area, Comparison, DependencyRules
-from hearthline.sources.person_files import PersonFiles, PersonPaths
-from hearthline.sources.schemas import BAND_BENCHMARK, SCENARIO_RESULT
+from hearthline.plans.result_store import read_results
+from hearthline.plans.unit_build import SavedBuild, read_members
+from hearthline.sources.person_files import PersonPaths
+from hearthline.sources.schemas import BAND_BENCHMARK
 from hearthline.sources.tables import read_table, write_csv
 from hearthline.sources.versions import VersionedFolder
 
@@ -26,7 +28,7 @@ _REPORT_INPUTS = (*area_report.SUMMARY_INPUTS, "link_id", "age", "perwt", "spm_t
 
 def run_reform_report(
     spark: SparkSession,
-    paths: PersonPaths,
+    source: PersonPaths | SavedBuild,
     results_path: str,
     benchmark_path: str,
     output_dir: str,
@@ -34,19 +36,25 @@ def run_reform_report(
     comparison: Comparison = DEFAULT_COMPARISON,
     rules: DependencyRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish the report's tables as CSV, all from one set of person outcomes, and return its headline figures."""
-    files = PersonFiles.read(spark, paths)
-    results = read_table(spark, results_path, SCENARIO_RESULT)
+    """Publish the report's tables as CSV, all from one set of person outcomes, and return its headline figures.
+
+    Given a saved build, the report is on the very units that were exported. Person files are built under ``rules``.
+    """
+    members, survey = read_members(spark, source, rules)
+    results = read_results(spark, results_path)
     benchmark = read_table(spark, benchmark_path, BAND_BENCHMARK)
 
-    outcomes = materialize(person_outcomes(unit_members(files, rules), results, comparison, _REPORT_INPUTS))
-    area_files = around_persons(files, in_area(area))
+    outcomes = materialize(person_outcomes(members, results, comparison, _REPORT_INPUTS))
     residents = outcomes.where(in_area(area))
     spm_units = area_report.spm_unit_summary(residents)
     subsidies = area_report.subsidy_profile(residents)
     figures = materialize(area_report.impact_figures(spm_units))
+
+    def intervals() -> DataFrame:
+        return replicate_interval_by_race(residents, sift_by_serialno(survey, KeyList(residents, "link_id")))
+
     tables: dict[str, Callable[[], DataFrame]] = {
-        "replicate_interval_by_race": lambda: replicate_interval_by_race(residents, area_files.survey),
+        "replicate_interval_by_race": intervals,
         "resource_change_histogram": lambda: area_report.resource_change_histogram(outcomes).orderBy("bin"),
         "subsidy_profile_vs_benchmark": lambda: area_report.compare_to_benchmark(subsidies, benchmark),
         "population_with_children": lambda: area_report.population_with_children(outcomes),

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
 from hearthline.functions.aggregates import content_digest
+from hearthline.operators.filing_units import UNIT_CODES
 from hearthline.operators.results import RESULT_KEY, current_results
 from hearthline.sources.keyed_table import KeyedTable
-from hearthline.sources.schemas import CURRENT_RESULT
+from hearthline.sources.schemas import CURRENT_RESULT, SCENARIO_RESULT
+from hearthline.sources.tables import read_table
+from hearthline.sources.versions import VersionedFolder
 
 DELIVERIES_PER_COMMIT = 7
 MAX_DELIVERIES = 100_000
@@ -55,6 +58,13 @@ class ResultStore:
         return pending
 
 
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The results at ``path``, which is a table of deliveries or the folder of a :class:`ResultStore`."""
+    if VersionedFolder(spark, path).latest() is None:
+        return read_table(spark, path, SCENARIO_RESULT)
+    return ResultStore(spark, path).read().withColumn("serial", F.expr(f"taxid DIV {UNIT_CODES}"))
+
+
 def _received_on(day: date) -> Column:
     """Written as a range of the stored column, so that the scan can skip other days."""
     start = datetime.combine(day, time(), UTC)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, run_together
-from hearthline.operators.filing_units import unit_members
 from hearthline.operators.poverty import aftertax_poverty_shares
-from hearthline.operators.resources import person_outcomes
-from hearthline.operators.results import attach_scenarios, result_coverage
+from hearthline.operators.resources import OUTCOME_COLUMNS, person_outcomes
+from hearthline.operators.results import attach_scenarios, counted_results, in_scenarios, result_coverage
 from hearthline.operators.unit_records import screen_units
 from hearthline.parameters import DEFAULT_COMPARISON, DEFAULT_RULES, Comparison, DependencyRules
-from hearthline.plans.unit_build import SavedBuild
-from hearthline.sources.person_files import PersonFiles, PersonPaths
-from hearthline.sources.schemas import PERSON_KEY, SCENARIO_RESULT
-from hearthline.sources.tables import read_table, write_csv
+from hearthline.plans.result_store import read_results
+from hearthline.plans.unit_build import SavedBuild, read_members
+from hearthline.sources.person_files import PersonPaths
+from hearthline.sources.tables import write_csv
 from hearthline.sources.versions import VersionedFolder
 
 
@@ -28,30 +28,41 @@ def run_comparison(
     Publishes ``person_outcomes``, with every person and unit column beside the outcomes (the unit's ``wt`` as
     ``unit_wt``), and ``result_coverage``, which lists units without a result and results without a unit.
     """
-    build = SavedBuild(spark, build_dir)
-    persons, units, results = run_together(
-        spark, build.persons, build.units, lambda: read_table(spark, results_path, SCENARIO_RESULT)
-    )
-    outcomes = materialize(person_outcomes(persons, results, comparison))
-    coverage = result_coverage(screen_units(persons), results, sorted({comparison.baseline, comparison.reform}))
-    taxed_units = attach_scenarios(
-        units.withColumnRenamed("wt", "unit_wt"), results, {"base_": comparison.baseline, "": comparison.reform}
-    )
-    # The narrow tables are joined first, so that the widest is shuffled only once.
-    details = outcomes.join(taxed_units, "taxid", "left").drop("taxid", "spm_id")
+    build, scenarios = SavedBuild(spark, build_dir), sorted({comparison.baseline, comparison.reform})
 
+    def reduce_results() -> DataFrame:
+        return materialize(counted_results(in_scenarios(read_results(spark, results_path), *scenarios)))
+
+    persons, units, current = run_together(spark, build.persons, build.units, reduce_results)
     with VersionedFolder(spark, output_dir).publish(build=build.version.path, **asdict(comparison)) as draft:
-        run_together(
-            spark,
-            lambda: write_csv(persons.join(details, list(PERSON_KEY)), draft.table("person_outcomes")),
-            lambda: write_csv(coverage, draft.table("result_coverage")),
-        )
-    return outcomes
+
+        def write_outcomes() -> DataFrame:
+            outcomes = materialize(person_outcomes(persons, current, comparison))
+            taxed = attach_scenarios(units, current, {"base_": comparison.baseline, "": comparison.reform})
+            write_csv(_with_all_columns(outcomes, persons, taxed), draft.table("person_outcomes"))
+            return outcomes
+
+        def write_coverage() -> None:
+            write_csv(result_coverage(screen_units(persons), current, scenarios), draft.table("result_coverage"))
+
+        return run_together(spark, write_outcomes, write_coverage)[0]
 
 
 def run_single_reform(
-    spark: SparkSession, paths: PersonPaths, results_path: str, scenario: str, rules: DependencyRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: PersonPaths | SavedBuild,
+    results_path: str,
+    scenario: str,
+    rules: DependencyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The weighted share of persons in each poverty status under one scenario. It needs no baseline."""
-    members = unit_members(PersonFiles.read(spark, paths), rules)
-    return aftertax_poverty_shares(members, read_table(spark, results_path, SCENARIO_RESULT), scenario)
+    members, _ = read_members(spark, source, rules)
+    return aftertax_poverty_shares(members, read_results(spark, results_path), scenario)
+
+
+def _with_all_columns(outcomes: DataFrame, persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Every join is on ``taxid`` alone, so that each table is shuffled once and no joined row is shuffled at all."""
+    by_member = F.map_from_entries(F.collect_list(F.struct("pernum", F.struct(*OUTCOME_COLUMNS))))
+    unit_outcomes = outcomes.groupBy("taxid").agg(by_member.alias("outcomes"))
+    joined = persons.join(unit_outcomes, "taxid").join(units.withColumnRenamed("wt", "unit_wt"), "taxid", "left")
+    return joined.withColumn("own", F.expr("outcomes[pernum]")).select("*", "own.*").drop("outcomes", "own")

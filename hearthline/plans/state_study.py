@@ -21,10 +21,11 @@ from hearthline.operators.results import for_each_scenario, scenario_names, with
 from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
+from hearthline.plans.result_store import read_results
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input
 from hearthline.sources.person_files import PersonFiles, PersonPaths
-from hearthline.sources.schemas import PERSON_KEY, SCENARIO_RESULT
-from hearthline.sources.tables import read_table, save_table, write_table
+from hearthline.sources.schemas import PERSON_KEY
+from hearthline.sources.tables import save_table, write_table
 from hearthline.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def run_state_study(
     if results_path is None:
         return StudyProgress(calculator_file)
 
-    results = read_table(spark, results_path, SCENARIO_RESULT)
+    results = read_results(spark, results_path)
 
     def save_outcomes(path: str) -> None:
         outcomes = scenario_resources(persons, results, [*PERSON_KEY, "perwt"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.functions.groups import in_area
-from hearthline.operators import area_report, benefits, incidence, poverty, profiles, sampling_error
+from hearthline.operators import area_report, benefits, gap_financing, incidence, poverty, profiles, sampling_error
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.resources import person_outcomes
 from hearthline.parameters import DEFAULT_AREA
@@ -30,6 +30,12 @@ def poverty_gap_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poverty.poverty_gap_by_state(tables.members, tables.results)
 
 
+def gap_closing_tax_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest flat tax on cash income that would lift every family to the poverty line, by scenario and state."""
+    tables = Tables(spark, tables_dir)
+    return gap_financing.gap_closing_tax_rate(tables.members, tables.results)
+
+
 def poverty_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The children, adults and seniors whom each reform moves into or out of poverty and deep poverty."""
     tables = Tables(spark, tables_dir)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.execution import scratch_folder
+from hearthline.execution import run_together, scratch_folder
 from hearthline.functions.replicates import replicate_sum
 from hearthline.operators import linking
 from hearthline.parameters import DEFAULT_STATE
 from hearthline.plans import raw_wave
+from hearthline.plans.drift_report import run_drift_report
 from hearthline.plans.result_store import ResultStore
 from hearthline.plans.survey_refresh import UnitRegister, run_survey_revision
+from hearthline.plans.unit_build import SavedBuild, run_unit_build
 from hearthline.queries.tables import Tables
 from hearthline.sources import codebook, fixed_width, poverty_extract, survey_csv
 from hearthline.sources.schemas import SURVEY_KEY
@@ -19,15 +21,29 @@ from hearthline.sources.survey_csv import CsvText
 
 def build_units_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the unit build on the wave that exists only as raw text, and return its calculator file."""
+    return _raw_build(spark, Tables(spark, tables_dir)).units()
+
+
+def new_wave_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each variable of the raw wave's tax units lies from its distribution in the earlier years."""
     tables = Tables(spark, tables_dir)
-    build = raw_wave.run_raw_unit_build(
+    old_dir = scratch_folder(spark, "unit-build")
+    old, new = run_together(
+        spark,
+        lambda: run_unit_build(spark, tables.person_paths, old_dir, person_format="parquet", listings=False),
+        lambda: _raw_build(spark, tables),
+    )
+    return run_drift_report(old, new, scratch_folder(spark, "drift-report"))
+
+
+def _raw_build(spark: SparkSession, tables: Tables) -> SavedBuild:
+    return raw_wave.run_raw_unit_build(
         CsvText.from_lines(tables.read("acs_csv_line")),
         tables.read("ipums_line"),
         tables.read("codebook"),
         tables.read("spm_new_wave"),
         scratch_folder(spark, "raw-unit-build"),
     )
-    return build.units()
 
 
 def read_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.execution import scratch_folder
+from hearthline.execution import run_together, scratch_folder
 from hearthline.functions.groups import in_area
 from hearthline.operators import area_report, resources, uncorrected
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.results import attach_scenarios, scenario_names
-from hearthline.parameters import BASELINE, DEFAULT_AREA, DEFAULT_STATE
+from hearthline.parameters import BASELINE, DEFAULT_AREA, DEFAULT_STATE, BuildOptions, DependencyRules
 from hearthline.plans.reform_report import run_reform_report
+from hearthline.plans.result_store import ResultStore
 from hearthline.plans.scenario_comparison import run_comparison, run_single_reform
+from hearthline.plans.scenario_report import run_scenario_report
 from hearthline.plans.state_study import run_state_study
 from hearthline.plans.unit_build import run_unit_build
 from hearthline.queries.tables import Tables
 from hearthline.sources.schemas import PERSON_KEY
 
 SINGLE_REFORM = "reform_b"
+WIDER_DEPENDENCY = BuildOptions(rules=DependencyRules(income_limit=10_000, student_max_age=25))
 SCENARIO_PREFIXES = {"base_": BASELINE, "reform_a_": "reform_a", "reform_b_": "reform_b"}
 
 
@@ -50,6 +53,18 @@ def state_study_with_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_state_study(spark, tables.person_paths, work_dir, DEFAULT_STATE, tables.path("scenario_result")).rates
 
 
+def report_from_saved_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a build under wider dependency limits, merge the results, and report every scenario from those two."""
+    tables = Tables(spark, tables_dir)
+    build_dir, store_dir, output_dir = (scratch_folder(spark, name) for name in ("build", "results", "scenario-report"))
+    run_together(
+        spark,
+        lambda: run_unit_build(spark, tables.person_paths, build_dir, WIDER_DEPENDENCY, "parquet", listings=False),
+        lambda: ResultStore(spark, store_dir).merge(tables.results),
+    )
+    return run_scenario_report(spark, build_dir, store_dir, output_dir)
+
+
 def attach_scenarios_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept unit with every scenario's tax and after-tax income side by side."""
     tables = Tables(spark, tables_dir)

@@ -10,7 +10,7 @@ from hearthline.queries.catalog import sql_for
 from hearthline.sources.calculator_files import read_calculator_input
 from hearthline.sources.schemas import SCENARIO_RESULT
 from hearthline.sources.tables import write_csv
-from tests.support.frames import arrow_table, assert_same_rows, run_sql
+from tests.support.frames import arrow_table, assert_same_rows, run_sql, tuples
 from tests.support.households import person, result, revision, stored_tables
 
 
@@ -56,6 +56,55 @@ def test_a_study_from_person_files_to_report(spark, run, tmp_path):
     assert list(tmp_path.glob("f/*/person_outcomes/*.csv")) and list(tmp_path.glob("g/*/linked_persons/*.parquet"))
 
 
+def file_options(tables) -> str:
+    paths = tables.person_paths
+    return f"--survey {paths.survey} --relationships {paths.relationships} --poverty {paths.poverty}"
+
+
+def calculator_output(path: Path, *lines: str) -> Path:
+    """A made-up result file."""
+    path.write_text("\n".join(["RECID,combined,aftertax_income", *lines]))
+    return path
+
+
+def test_reports_need_only_the_saved_build_and_the_merged_store(spark, run, tmp_path):
+    # One unit under the wider limit, and two under the default one.
+    family = [person(1, weight=30, spm_totval=21_000.0), person(1, 2, age=25, sch=2, spm_totval=21_000.0)]
+    tables = stored_tables(spark, tmp_path / "in", [*family, person(2), person(3, age=9, relate=3, st=1, puma=100101)])
+    build, store = f"--build {tmp_path}/build", f"{tmp_path}/store"
+    run(f"build-units {file_options(tables)} --output {tmp_path}/build --student-max-age 25")
+    taxes = calculator_output(tmp_path / "base.csv", "1,1500,20500")
+    run(f"import-results {build} --results {tmp_path}/results baseline={taxes}")
+    run(f"merge-results --results {tmp_path}/results --output {store}")
+    stored_tables(spark, tmp_path / "in", [])
+
+    states = run(f"report-scenarios {build} --store {store} --output {tmp_path}/a").replace(" ", "")
+    assert "|baseline|1|1|0|0|0.0|0.0|0.0|NULL|\n|baseline|42|3|2|1|0.8|0.0|10000.0|0.2|" in states
+    inputs = f"{build} --results {store}"
+    report = run(f"report {inputs} --benchmark {tables.path('band_benchmark')} --reform baseline --output {tmp_path}/b")
+    assert "base_gap|10000.0" in report.replace(" ", "")
+    assert "|poor|1|10.0|0.2|" in run(f"single-reform {inputs} --scenario baseline").replace(" ", "")
+    assert "true" not in run(f"drift {build} --new-build {tmp_path}/build --limit 0 --output {tmp_path}/c")
+
+
+def test_results_for_refreshed_units_come_back(spark, run, tmp_path):
+    persons = [person(serial) for serial in (1, 2, 3)]
+    revisions = [revision(1, persons[0]), revision(2, persons[2], "delete")]
+    tables = stored_tables(spark, tmp_path / "in", persons, acs_person=persons[1:], acs_revision=revisions)
+    refresh = f"refresh-units {file_options(tables)} --revisions {tables.path('acs_revision')} --output {tmp_path}/units"
+    to_recalculate = run(refresh)
+    assert run(refresh) == to_recalculate
+    assert read_calculator_input(spark, to_recalculate).select("recid", "taxid").collect() == [(3, 100100)]
+
+    inputs = f"--build {tmp_path}/units --results {tmp_path}/results"
+    run(f"import-results {inputs} baseline={calculator_output(tmp_path / 'new.csv', '2,7,0', '3,10001,0')}")
+    run(f"update-outcomes {inputs} --reform baseline --output {tmp_path}/outcomes")
+    outcomes = pq.read_table(next(tmp_path.glob("outcomes/*/person_outcomes")))
+    assert tuples(outcomes.select(["serial", "recid", "combined", "base_pov"])) == [(1, 3, 10001.0, 1), (2, 1, None, 0)]
+    with pytest.raises(SystemExit):
+        run(f"import-results {inputs} baseline={calculator_output(tmp_path / 'unknown.csv', '4,0,0')}")
+
+
 def test_raw_files_on_disk_build_like_their_line_tables(spark, run, awkward_dir, tmp_path):
     def unpack(table: str, name_column: str, text_column: str, suffix: str) -> Path:
         (tmp_path / table).mkdir()
