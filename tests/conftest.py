@@ -37,7 +37,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of a few thousand households."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -50,8 +50,17 @@ def test_a_state_filter_reaches_the_scan(spark, sample_dir):
         "kinship_groups",
         "bootstrap_poverty_error",
         "infer_csv_schema",
+        "gap_closing_tax_rate",
     ],
 )
-def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, awkward_dir, name):
-    plan = physical_plan(all_queries()[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas|Arrow", plan)
+def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, awkward_dir, monkeypatch, name):
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    plans.append(physical_plan(all_queries()[name](spark, awkward_dir)))
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas|Arrow", "\n".join(plans))
