@@ -164,7 +164,7 @@ def encode(
     """
     shared = encode_shared_chunks(docs, vocabulary, text, mean_bytes, max_shared_chunks)
     encoder = ChunkEncoder(vocabulary, shared, mean_bytes)
-    return docs.withColumn("ids", F.explode(F.array(text_function(encoder.encode, "array<int>")(text))))
+    return docs.withColumn("ids", text_function(encoder.encode, "array<int>")(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

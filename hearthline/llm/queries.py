@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
 from hearthline.llm import bpe, importance, language, mixing, near_duplicates, pii, quality_rules, sharding
+from hearthline.llm.batches import with_fields
 from hearthline.llm.pii_patterns import PATTERN_KINDS
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.skew import BROADCAST_MAX_IDS, broadcast_if_small
@@ -62,19 +63,19 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    vocabulary = read_vocabulary()
 
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+    # As the only reader of the ids, this runs in the encoder's own Python worker.
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded string")
+    def round_trip(ids: pa.Array) -> pa.Array:
+        digests = pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+        fields = {"n_tokens": ids.value_lengths().cast("int64"), "ids_sha256": digests, "decoded": vocabulary.decode(ids)}
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    vocabulary = read_vocabulary()
     encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    summaries = encoded.select("doc_id", round_trip("ids").alias("summary"))
+    decoded_sha256 = F.sha2("decoded", 256).alias("decoded_sha256")
+    return with_fields(summaries, F.col("summary")).select("doc_id", "n_tokens", "ids_sha256", decoded_sha256)
 
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:

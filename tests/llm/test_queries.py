@@ -18,7 +18,7 @@ from hearthline.execution import run_together
 from hearthline.llm import queries
 from hearthline.llm.tables import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, document_rows, prose, words_of, write_corpus
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, physical_plan
 
 QUERIES = [
     queries.quality_verdicts,
@@ -67,6 +67,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(results.values()) and encoded.isEmpty()
 
 
+def test_encoding_and_decoding_share_one_python_worker(spark, tmp_path):
+    digests = queries.token_digests(spark, write_corpus(tmp_path, document_rows(["text"])))
+    assert physical_plan(digests).count(") ArrowEvalPython") == 1
+
+
 def test_near_duplicate_groups_match_their_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
