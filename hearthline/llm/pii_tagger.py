@@ -19,7 +19,7 @@ from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
 TAGGED_KINDS = ("name", "secret", "id")
-MIN_PROBABILITY = 0.95
+MIN_PROBABILITY = 0.9
 
 _LABELS = ("other", *TAGGED_KINDS)
 _LETTER, _CAPITAL, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
@@ -40,11 +40,10 @@ _CLASS, _LOWER = _character_tables()
 
 @dataclass(frozen=True)
 class Nodes:
-    """The graph of a block of texts, and for each node its text, its place there and a key that its mentions share."""
+    """The graph of a block of texts, and for each node its place in its text and a key that its mentions share."""
 
     graph: Graph
     mention: np.ndarray
-    owner: np.ndarray
     start: np.ndarray
     end: np.ndarray
 
@@ -60,7 +59,7 @@ class Tagger:
         nodes = build_nodes(TextBlock.of(text for text, _ in examples))
         labels = [
             next((_LABELS.index(span.kind) for span in examples[owner][1] if span.start <= start < span.end), 0)
-            for owner, start in zip(nodes.owner.tolist(), nodes.start.tolist(), strict=True)
+            for owner, start in zip(nodes.graph.owner.tolist(), nodes.start.tolist(), strict=True)
         ]
         return cls(SkipChainField.fit(nodes.graph, np.array(labels, np.int64), len(_LABELS)))
 
@@ -79,7 +78,8 @@ class Tagger:
         for kind, with_skips, without_skips in zip(TAGGED_KINDS, marginals, unaided, strict=True):
             announced = np.isin(nodes.mention, nodes.mention[without_skips >= self.min_probability])
             for node in np.flatnonzero(announced & (with_skips >= self.min_probability)):
-                spans, text = found[nodes.owner[node]], block.strings[nodes.owner[node]]
+                owner = nodes.graph.owner[node]
+                spans, text = found[owner], block.strings[owner]
                 start, end = int(nodes.start[node]), int(nodes.end[node])
                 if spans and (spans[-1].kind, spans[-1].end + 1, text[start - 1]) == (kind, start, " "):
                     start = spans.pop().start
@@ -97,9 +97,9 @@ def build_nodes(block: TextBlock) -> Nodes:
     in_lower_case = np.sort(np.append(mentions[tokens.classes == _LETTER], ~np.uint64(0)))
     is_common_word = in_lower_case[np.searchsorted(in_lower_case, mentions[at])] == mentions[at]
     chain = np.stack([neighbours, neighbours + 1])
-    graph = Graph(_features(tokens, at, is_common_word), chain, _skip_edges(mentions[at]))
+    graph = Graph(owner, _features(tokens, at, is_common_word), chain, _skip_edges(mentions[at]))
     text_start = tokens.offsets[owner]
-    return Nodes(graph, mentions[at], owner, tokens.start[at] - text_start, tokens.end[at] - text_start)
+    return Nodes(graph, mentions[at], tokens.start[at] - text_start, tokens.end[at] - text_start)
 
 
 class _Tokens:

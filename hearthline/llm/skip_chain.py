@@ -11,18 +11,21 @@ from dataclasses import dataclass
 import numpy as np
 
 from hearthline.llm.fitting import adam
+from hearthline.llm.ngrams import combine
 
 # A fixed number, so that a text's result does not depend on the texts that it is tagged with.
 SWEEPS = 6
-_MIN_FEATURE_COUNT = 3
-_RIDGE = 0.01
+# A rarer feature, such as one example's name, would be learned by heart in place of the context that gives it away.
+_MIN_TEXTS_PER_FEATURE = 6
+_RIDGE = 0.2
 _STARTING_AGREEMENT = 3.0
 
 
 @dataclass(frozen=True)
 class Graph:
-    """``features`` has a row of hashes per feature template. Each kind of edge has a row of heads and one of tails."""
+    """Each node's text ``owner``, a row of hashes per feature template, and per kind of edge its heads and tails."""
 
+    owner: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
@@ -43,8 +46,9 @@ class SkipChainField:
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60) -> SkipChainField:
         """Raise the penalised likelihood of ``labels``, with beliefs standing in for the exact marginals."""
-        seen, counts = np.unique(graph.features, return_counts=True)
-        known = seen[counts >= _MIN_FEATURE_COUNT]
+        _, once_per_text = np.unique(combine(graph.features, graph.owner), return_index=True)
+        seen, n_texts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
+        known = seen[n_texts >= _MIN_TEXTS_PER_FEATURE]
         parameters = [np.zeros((n_labels, width), np.float32) for width in (len(known) + 1, n_labels, n_labels)]
         field = cls(known, *parameters)
         np.fill_diagonal(field.skip, _STARTING_AGREEMENT)

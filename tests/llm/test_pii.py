@@ -60,7 +60,7 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_cycle():
     features = np.arange(1, 6, dtype=np.uint64)
     field = SkipChainField(features, random.normal(size=(3, 6)), random.normal(0, 0.5, (3, 3)), 0.8 * np.eye(3))
     for skips, tolerance in (([[0], [3]], 1e-5), ([[0, 2], [3, 4]], 0.01)):
-        graph = Graph(features[None, :], np.array([[0, 1, 3], [1, 2, 4]]), np.array(skips))
+        graph = Graph(np.zeros(5, int), features[None, :], np.array([[0, 1, 3], [1, 2, 4]]), np.array(skips))
         exact = np.zeros((3, 5))
         for labels in map(np.array, product(range(3), repeat=5)):
             score = field.weights[labels, range(5)].sum() + field.chain[*labels[graph.chain]].sum()
