@@ -19,7 +19,7 @@ from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
 TAGGED_KINDS = ("name", "secret", "id")
-MIN_PROBABILITY = 0.9
+MIN_PROBABILITY = 0.95
 
 _LABELS = ("other", *TAGGED_KINDS)
 _LETTER, _CAPITAL, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
@@ -67,17 +67,17 @@ class Tagger:
         """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span.
 
         Cycles count weak evidence many times over, as in a line that a text repeats. So an entity also needs one
-        mention that convinces without the skip edges.
+        mention that reaches ``min_probability`` without the skip edges.
         """
         nodes = build_nodes(block)
         marginals = self.field.marginals(nodes.graph)[1:]
         found: list[list[Span]] = [[] for _ in block.texts]
-        if not (marginals >= self.min_probability).any():
+        if not (marginals > 0.5).any():
             return found
         unaided = self.field.marginals(replace(nodes.graph, skips=nodes.graph.skips[:, :0]))[1:]
         for kind, with_skips, without_skips in zip(TAGGED_KINDS, marginals, unaided, strict=True):
             announced = np.isin(nodes.mention, nodes.mention[without_skips >= self.min_probability])
-            for node in np.flatnonzero(announced & (with_skips >= self.min_probability)):
+            for node in np.flatnonzero(announced & (with_skips > 0.5)):
                 owner = nodes.graph.owner[node]
                 spans, text = found[owner], block.strings[owner]
                 start, end = int(nodes.start[node]), int(nodes.end[node])
@@ -177,7 +177,6 @@ def _features(tokens: _Tokens, at: np.ndarray, is_common_word: np.ndarray) -> np
         (second_before, word_before),
         (second_before, shape_before, gap_before, shape),
         (third_before, second_before, shape_before),
-        (word_after, gap_after),
     ]
     rows = []
     for number, parts in enumerate(templates, start=1):
