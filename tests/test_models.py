@@ -40,7 +40,7 @@ def pandas_of(df) -> pd.DataFrame:
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_no_persons_or_a_single_one_is_no_error(spark, empty_dir, tmp_path, name):
-    fixed_rows = {"dependency_rule_sensitivity": 6, "wage_regression_with_errors": 6}
+    fixed_rows = {"dependency_rule_sensitivity": 6, "wage_regression_with_errors": 6, "new_wave_drift_report": 42}
     assert len(all_queries()[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
     alone = person(1, serialno="2017HU0000001", cbserial="2017010000001")
