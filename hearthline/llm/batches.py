@@ -121,21 +121,3 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     """Bound the batches sent to Python workers in bytes, unless the session sets a bound of its own."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
-
-
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct`` as columns.
-
-    Filters do not move below a generator, so a costly ``struct`` is computed once however its fields are used.
-    """
-    name = spare_name(df, "fields")
-    packed = df.withColumn(name, F.explode(F.array(struct)))
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
-def spare_name(df: DataFrame, name: str) -> str:
-    """``name``, with as many underscores in front as it takes to differ from every column of ``df``."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

@@ -6,7 +6,7 @@ each join is encoded again, over a widening window, until the result agrees at b
 The ids are exactly those of the whole text.
 
 Moving a chunk between machines costs about as much as encoding it, so texts are never shuffled. The chunks that save
-the most work in the whole corpus are encoded once and sent to every task, and a task remembers the others that it meets.
+the most work in the whole corpus are encoded once and sent to every task, which remembers the others that it meets.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
-from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function, with_fields
+from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function
+from hearthline.llm.columns import with_fields
 from hearthline.llm.fitting import adam, softmax
 from hearthline.llm.sampling import uniform
 
@@ -57,7 +58,7 @@ class LanguageModel:
         return patches, responses.reshape(WINDOW_BYTES, len(windows), -1)
 
     def respond(self, windows: np.ndarray) -> np.ndarray:
-        """The responses of :meth:`convolve`, several times faster: each pair of bytes has its part of them in a table."""
+        """The responses of :meth:`convolve`, several times faster: a table holds the part of each pair of bytes."""
         pairs = windows.T[:-1].astype(np.intp, order="C") << 8 | windows.T[1:]
         first, *others = self._pair_tables
         responses = first.take(pairs[:WINDOW_BYTES], axis=0)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary, materialize
-from hearthline.llm.batches import spare_name, with_fields
+from hearthline.llm.columns import spare_name, with_fields
 from hearthline.llm.ngrams import word_count
 from hearthline.llm.sampling import uniform
 from hearthline.operators.quantiles import weight_distribution

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
 from hearthline.key_list import KeyList
-from hearthline.llm.batches import TextBlock, list_array, spare_name, text_function, with_fields
+from hearthline.llm.batches import TextBlock, list_array, text_function
+from hearthline.llm.columns import spare_name, with_fields
 from hearthline.llm.components import connected_components
 from hearthline.llm.ngrams import shingles
 from hearthline.llm.similarity_sketch import band_keys, fast_sketches, first_reachable, set_digest, similar_pairs
@@ -69,7 +70,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row of ``docs`` for each group of :func:`find_near_duplicates`: one with the group's id, even if it repeats."""
+    """One row of ``docs`` per group of :func:`find_near_duplicates`: one with the group's id, even if it repeats."""
     grouped = _group_rows(docs, similarity, id_col, text).where("group_rows > 1")
     stays = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("row_a") == F.col("first_row"))
     verdicts = grouped.groupBy(*_ROW_KEY, stays.alias("stays")).count().where("NOT stays OR count > 1")
@@ -90,7 +91,7 @@ def _row_key(id_col: str, text: str) -> dict[str, Column]:
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity, id_col: str, text: str) -> DataFrame:
-    """Every row's key and shingle count ``n``, with the ``component_id``, ``first_row`` and ``group_rows`` of its group."""
+    """Every row's key and shingle count ``n``, with its group's ``component_id``, ``first_row`` and ``group_rows``."""
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).withColumns(_row_key("id", "text"))
     rows = materialize(with_fields(keyed, _signature("text", similarity)).drop("text"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", *_ROW_KEY)).alias("first")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.llm.batches import TextBlock, text_function, with_fields
+from hearthline.llm.batches import TextBlock, text_function
+from hearthline.llm.columns import with_fields
 from hearthline.llm.pii_examples import invent_examples
 from hearthline.llm.pii_patterns import Span, pattern_spans
 from hearthline.llm.pii_tagger import Tagger

@@ -42,11 +42,12 @@ ID_CUES = tuple(
 MENTIONS = ("{part}", "{part}", "{part}'s", "{part},", "{part}.", "{lower}. {part}", "{lower}.\n{part}", "{shouted}")
 # Harmless text of the same shapes.
 LOOK_ALIKES = (
-    "{word}", "{word}", "{word},", "{word}.", "{word}'s", "{word} {other}", "{word} {other}", "the {word} {other}",
-    "in {word}", "{other}: {word}", "{lower} = {number}", '{lower} = "{lower}"', "{lower}: {lower}", "{lower}={code}",
-    "commit {code}", "checksum: {code}", "{code}", "order {serial}", "ISBN {serial}", "{serial}", "{serial}", "{serial}",
-    "version {number}", "{number} {serial}", "{serial}.",
-    "{number}", "the token {lower}", "a password. {word}", "the name. {word}", "dear. {word}", "contact. {word}",
+    *("{word}", "{word}", "{word},", "{word}.", "{word}'s", "{word} {other}", "{word} {other}", "the {word} {other}"),
+    *("in {word}", "{other}: {word}", "{lower} = {number}", '{lower} = "{lower}"', "{lower}: {lower}"),
+    *("{lower}={code}", "commit {code}", "checksum: {code}", "{code}"),
+    *("order {serial}", "ISBN {serial}", "{serial}", "{serial}", "{serial}"),
+    *("version {number}", "{number} {serial}", "{serial}.", "{number}"),
+    *("the token {lower}", "a password. {word}", "the name. {word}", "dear. {word}", "contact. {word}"),
 )
 
 _NAME_SLOTS = ("given", "surname", "name", "part", "shouted")
@@ -58,7 +59,7 @@ _DOUBTFUL = re.compile(r"(?:\D*\d){5}")
 
 
 def invent_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """``n_examples`` annotated texts, built on passages of ``texts`` in turn, or on invented prose if there are none."""
+    """``n_examples`` annotated texts, built on passages of ``texts``, or on invented prose if there are none."""
     random = Random(seed)
     usable = [words for text in texts if (words := re.findall(r"\S+\s*", text + " "))]
     examples = []
@@ -103,9 +104,7 @@ def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
 
 
 def _invent_values(random: Random) -> dict[str, str]:
-    given, surname = (
-        random.choice(names) if random.random() < 0.5 else _syllables(random).title() for names in (GIVEN_NAMES, SURNAMES)
-    )
+    given, surname = _name(random, GIVEN_NAMES), _name(random, SURNAMES)
     other = _syllables(random)
     return {
         "given": given,
@@ -123,6 +122,10 @@ def _invent_values(random: Random) -> dict[str, str]:
     }
 
 
+def _name(random: Random, common: Sequence[str]) -> str:
+    return random.choice(common) if random.random() < 0.5 else _syllables(random).title()
+
+
 def _syllables(random: Random) -> str:
     return "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 5)))
 
@@ -130,7 +133,8 @@ def _syllables(random: Random) -> str:
 def _code(random: Random) -> str:
     alphabet = random.choice(("0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits))
     prefix = random.choice(("", "", "", "key_", "key-"))
-    return prefix + "".join(random.choices(alphabet, k=random.choice((7, 10, 16, 31, 39)))) + random.choice(string.digits)
+    body = random.choices(alphabet, k=random.choice((7, 10, 16, 31, 39)))
+    return "".join([prefix, *body, random.choice(string.digits)])
 
 
 def _serial(random: Random) -> str:

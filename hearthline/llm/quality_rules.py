@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function, with_fields
+from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function
+from hearthline.llm.columns import with_fields
 from hearthline.llm.fitting import minimize, sigmoid
 from hearthline.llm.ngrams import Hashes, combine, in_words, window_hashes, words
 from hearthline.llm.sampling import sampled_texts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
 from hearthline.llm import bpe, importance, language, mixing, near_duplicates, pii, quality_rules, sharding
-from hearthline.llm.batches import with_fields
+from hearthline.llm.columns import with_fields
 from hearthline.llm.pii_patterns import PATTERN_KINDS
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.skew import BROADCAST_MAX_IDS, broadcast_if_small
@@ -69,8 +69,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded string")
     def round_trip(ids: pa.Array) -> pa.Array:
         digests = pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-        fields = {"n_tokens": ids.value_lengths().cast("int64"), "ids_sha256": digests, "decoded": vocabulary.decode(ids)}
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
+        fields = [ids.value_lengths().cast("int64"), digests, vocabulary.decode(ids)]
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded"])
 
     encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
     summaries = encoded.select("doc_id", round_trip("ids").alias("summary"))
@@ -97,7 +97,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standard_mixture(docs: DataFrame) -> mixing.Mixture:
-    """One and a half times the corpus, no document more than twice, with the sorted sources weighing 5, 2, 1 in turn."""
+    """1.5 times the corpus and no document more than twice, with the sorted sources weighing 5, 2, 1 in turn."""
     sources = [row.source for row in collect_summary(docs.select("source").distinct(), mixing.MAX_SOURCES, "sources")]
     ordered = sorted(sources, key=lambda source: (source is None, source))
     return mixing.Mixture(dict(zip(ordered, cycle(SOURCE_WEIGHT_CYCLE))), budget=1.5, max_copies=2)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, shuffle_partitions
+from hearthline.llm.columns import spare_name
 from hearthline.llm.sampling import uniform
 from hearthline.operators.ordering import with_dense_id
 
@@ -67,7 +68,7 @@ def write_shards(records: DataFrame, path: str, weights: Sequence[float], key: s
     """Write a new Parquet folder ``shard=N`` per shard, each in as many files as keep all tasks busy."""
     lanes = ceil(shuffle_partitions(records.sparkSession) * max(weights) / sum(weights))
     sharded = records.withColumn("shard", shard_of(key, weights, seed))
-    lane = "lane_" + "_" * max(map(len, sharded.columns))
+    lane = spare_name(sharded, "lane")
     dealt = sharded.withColumn(lane, F.floor(_place_in_shard(key, seed) * lanes)).hint("rebalance", "shard", lane)
     dealt.drop(lane).sortWithinPartitions("shard", _place_in_shard(key, seed)).write.partitionBy("shard").parquet(path)
 

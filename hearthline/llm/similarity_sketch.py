@@ -13,7 +13,7 @@ _COLUMNS_PER_PRODUCT = 2048
 
 
 def fast_sketches(sets: Hashes, size: int) -> np.ndarray:
-    """A row of ``size`` coordinates per set. Two sets agree in a coordinate with the chance of their Jaccard similarity.
+    """``size`` coordinates per set. Two sets agree in a coordinate with the chance of their Jaccard similarity.
 
     In each of ``size`` passes every element falls into a random bin, and a bin keeps the least value of the earliest
     pass that reached it. In ``size`` further passes all elements fall into one bin after the other, so that no bin of

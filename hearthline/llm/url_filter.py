@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary, materialize
-from hearthline.llm.batches import with_fields
+from hearthline.llm.columns import with_fields
 
 MAX_RULES = 500_000
 # FP-growth lists every subset of a frequent transaction, so a longer URL is mined as several transactions.

@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # The byte-level split pattern, less its rule that a run of white space leaves its last character to what follows.
 # That rule needs backtracking, which is slow and overflows on long runs, so the text is cut at those places instead.

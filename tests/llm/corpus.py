@@ -35,7 +35,7 @@ ODD_TEXTS = [
     "ONE",
     "École école ÉCOLE no-break em\x85next\x1cfile",
     "nul\x00inside nul\x00inside a\x00 a",
-    "😀 汉字没有空格 👨‍👩‍👧 é",
+    "😀 汉字没有空格 👨\u200d👩\u200d👧 é",
     "a b c a b c a b d\nsame\n \nsame\nsame\r\n \nsame",
     "#*$%&|<> !? 12 345",
     "echo " * 300,

@@ -16,7 +16,9 @@ from hearthline.llm.tables import DEFAULT_TOKENIZER, read_vocabulary
 from hearthline.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
-PIECES = [*"ab1.' \n\t\r\x1c\x85\xa0᠎ 　é汉😀", " ", " ", "  ", "'ll", "'s", " the", "<|endoftext|>", "<|end"]
+PIECES = [*"ab1.' \n\t\r\x1c\x85\xa0\u180e \u3000é汉😀", " ", " ", "  ", "'ll", "'s", " the"]
+PIECES += ["<|endoftext|>", "<|end"]
+TEXTS = st.lists(st.sampled_from(PIECES), min_size=40, max_size=200).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def expected_ids(library: Tokenizer, texts: list[str | None]) -> list[list[int]]
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), min_size=40, max_size=200).map("".join), max_size=3), st.integers(2, 40))
+@given(st.lists(TEXTS, max_size=3), st.integers(2, 40))
 def test_repaired_joins_give_the_ids_of_the_whole_text(vocabulary, library, texts, mean_bytes):
     encoded = bpe.ChunkEncoder(vocabulary, {}, mean_bytes).encode(TextBlock.of(texts))
     assert encoded.to_pylist() == expected_ids(library, texts)

@@ -2,7 +2,15 @@ from __future__ import annotations
 
 import pytest
 
-from hearthline.llm.fingerprints import as_text, coarsen, containment, containment_in, merge_sketches, resemblance, sketch
+from hearthline.llm.fingerprints import (
+    as_text,
+    coarsen,
+    containment,
+    containment_in,
+    merge_sketches,
+    resemblance,
+    sketch,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shingles_of, with_clashes
 from tests.support.frames import frame, tuples
 
@@ -20,7 +28,8 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
 def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
     page, half_new = prose(1, 800), prose(1, 400) + " " + prose(2, 400)
     book = f"{prose(3, 40_000)} {page} {prose(4, 40_000)}"
-    pairs = frame(spark, [(0, page, book), (1, half_new, book), (2, None, book), (3, "", None)], "n INT, a STRING, b STRING")
+    rows = [(0, page, book), (1, half_new, book), (2, None, book), (3, "", None)]
+    pairs = frame(spark, rows, "n INT, a STRING, b STRING")
     sketched = pairs.select("n", sketch("a").alias("a"), sketch("b").alias("b"))
     assert tuples(sketched.select("n", containment("a", "b"), resemblance("a", "b"))) == [
         (0, 1.0, pytest.approx(0.01, abs=0.004)),

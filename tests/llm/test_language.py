@@ -13,7 +13,8 @@ SYLLABLES = {"aa": "ka lo mi ren sut", "bb": "ak ol im ner tus", "cc": "да л
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(n, 70, parts), name) for name, parts in SYLLABLES.items() for n in range(200 if name == "aa" else 30)]
+    sizes = {"aa": 200, "bb": 30, "cc": 30}
+    rows = [(prose(n, 70, parts), name) for name, parts in SYLLABLES.items() for n in range(sizes[name])]
     rows += [(None, "zz"), ("123", "zz"), ("unlabelled", None)]
     return fit_language_model(with_clashes(frame(spark, rows * 2, "text STRING, lang STRING"), "window"), steps=120)
 

@@ -40,7 +40,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
 
 def test_a_sample_of_fixed_count_is_the_lowest_pareto_ranks(spark):
     docs = spark.range(3010).selectExpr(
-        "id AS doc_id", "'s' AS source", "'w' AS text", "CASE WHEN id < 10 THEN 1024 WHEN id < 1010 THEN 4 ELSE 1 END AS p"
+        "id AS doc_id", "'s' AS source", "'w' AS text", "if(id < 10, 1024, if(id < 1010, 4, 1)) AS p"
     )
     mixture = Mixture({"s": 1}, budget=910 / 3010, priority="p", fixed="documents")
     decided = by_id(with_copies(docs.withColumn("u", uniform("doc_id", seed="mix-0")), mixture))

@@ -52,7 +52,8 @@ def test_patterns_match_plain_regular_expressions(text):
 
 
 def test_long_runs_take_no_quadratic_time():
-    assert pattern_spans("a" * 500_000 + "@ " + "1" * 300_000 + " " + "0" * 9000 + ".1.1.1") == [("ip", 800_003, 809_009)]
+    text = "a" * 500_000 + "@ " + "1" * 300_000 + " " + "0" * 9000 + ".1.1.1"
+    assert pattern_spans(text) == [("ip", 800_003, 809_009)]
 
 
 def test_message_passing_is_exact_on_a_tree_and_close_on_a_cycle():

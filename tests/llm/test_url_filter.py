@@ -38,7 +38,8 @@ def test_the_longest_listed_rule_that_fits_decides(spark):
 def test_mined_rules_match_a_search_of_all_combinations(spark):
     random, vocabulary = Random(0), "free bets news shop win blog".split()
     paths = [set(random.sample(vocabulary, 3)) for _ in range(400)]
-    labels = [({"free", "bets"} <= path or {"win", "shop", "blog"} <= path) != (random.random() < 0.03) for path in paths]
+    unwanted = [{"free", "bets"} <= path or {"win", "shop", "blog"} <= path for path in paths]
+    labels = [is_unwanted != (random.random() < 0.03) for is_unwanted in unwanted]
     rows = [("x:///" + "/".join(path), label) for path, label in zip(paths, labels, strict=True)]
     expected = {}
     for tokens in (tokens for n in (1, 2, 3) for tokens in combinations(sorted(vocabulary), n)):
@@ -63,7 +64,8 @@ def test_the_index_finds_what_a_scan_of_all_rules_finds():
     rules = [MinedRule(tuple(random.sample("abcdefghij", random.randint(2, 3))), 9, random.random()) for _ in range(20)]
     index = RuleIndex(rules)
     for tokens in combinations("abcdefghij", 4):
-        best = max((rule for rule in rules if set(rule.tokens) <= set(tokens)), key=lambda r: r.confidence, default=None)
+        matching = [rule for rule in rules if set(rule.tokens) <= set(tokens)]
+        best = max(matching, key=lambda rule: rule.confidence, default=None)
         assert index.best_match(tokens) == (best and " & ".join(best.tokens))
 
 
