@@ -18,7 +18,7 @@ def gap_closing_tax_rate(members: DataFrame, results: DataFrame) -> DataFrame:
     """Per scenario and state, the lowest ``rate_bp``, in basis points, whose revenue covers every top-up to the line.
 
     Families whom the levy itself makes poor are topped up too, and a loss earns a refund. The rate, ``revenue``,
-    ``cost`` and ``recipient_units`` are null if no rate up to 100 percent is enough. ``gap`` is the cost without a levy.
+    ``cost`` and ``recipient_units`` are null if no rate up to 100 percent is enough. ``gap`` is the cost at rate 0.
 
     No search is needed. A family starts or stops being a recipient at one rate at most. Between two such rates both
     revenue and cost are straight lines, whose crossing can be solved for.

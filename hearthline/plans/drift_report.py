@@ -1,4 +1,4 @@
-"""Compare the tax units of two builds, variable by variable, to catch coding changes before the calculator sees them."""
+"""Compare the tax units of two builds, variable by variable, to catch coding changes before the calculator runs."""
 
 from __future__ import annotations
 

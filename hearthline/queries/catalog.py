@@ -1,10 +1,10 @@
 """Look up the ready-made queries, and the plain SQL that states what they return.
 
-The SQL in ``sql/`` is for DuckDB. It is written for clarity and not for scale, and shares no code with the
-Spark queries, which makes it an independent check on them. Each file defines one relation, and may select
-from the standard tables and from the relations that it lists on a ``-- uses:`` line. ``{{name}}`` stands for
-a relation's whole statement, so that it can be run over substitute tables. Relations that are no query of
-their own are in ``sql/shared/``.
+The SQL in ``sql/`` is for DuckDB, and is written for clarity and not for scale. It restates the same reading
+of the rules, so agreeing with it rules out slips in the Spark code and not a misreading. Each file defines one
+relation, and may select from the standard tables and from the relations that it lists on a ``-- uses:`` line.
+``{{name}}`` stands for a relation's whole statement, so that it can be run over substitute tables. Relations
+that are no query of their own are in ``sql/shared/``.
 """
 
 from __future__ import annotations

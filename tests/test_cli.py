@@ -91,7 +91,8 @@ def test_results_for_refreshed_units_come_back(spark, run, tmp_path):
     persons = [person(serial) for serial in (1, 2, 3)]
     revisions = [revision(1, persons[0]), revision(2, persons[2], "delete")]
     tables = stored_tables(spark, tmp_path / "in", persons, acs_person=persons[1:], acs_revision=revisions)
-    refresh = f"refresh-units {file_options(tables)} --revisions {tables.path('acs_revision')} --output {tmp_path}/units"
+    sources = f"{file_options(tables)} --revisions {tables.path('acs_revision')}"
+    refresh = f"refresh-units {sources} --output {tmp_path}/units"
     to_recalculate = run(refresh)
     assert run(refresh) == to_recalculate
     assert read_calculator_input(spark, to_recalculate).select("recid", "taxid").collect() == [(3, 100100)]

@@ -14,7 +14,7 @@ from hearthline.key_list import KeyList
 from hearthline.operators.ordering import with_dense_id, zip_by_order
 from hearthline.operators.quantiles import dollar_bracket, replicate_medians, weight_distribution
 from hearthline.operators.tabulation import frequency, histogram
-from hearthline.skew import broadcast_if_small, hot_keys, repeat_rows, salted_join
+from hearthline.skew import broadcast_if_small, hot_keys, look_up, repeat_rows, salted_join
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples
 
 
@@ -79,6 +79,14 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert per_task.agg(F.max("count")).first()[0] < 1200
 
 
+def test_a_lookup_beyond_its_limit_spreads_a_hot_text_key(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS key")
+    lookup = frame(spark, [("hot", 1), ("1", 2)], "key STRING, value INT")
+    joined = look_up(rows, lookup, ["key"], spread_by="*", how="inner", max_rows=1)
+    per_task = [n for _, n in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(per_task) == 30_001 and max(per_task) < 20_000
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     rows, lookup = spark.range(100), spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(rows.join(broadcast_if_small(lookup, max_rows=10), "id"))

@@ -72,12 +72,12 @@ HOUSEHOLD = [
 SURVEYED = [person(1), person(2, weight=25), person(2, weight=25), person(3, weight=15)]
 GAPS = {"acs_person": [*SURVEYED, person(4, serialno="2018GQ0000004")], "spm_person": SURVEYED[:2]}
 
-SMALL_FIELDS = "PERNUM FAMUNIT SUBFAM RELATE SPLOC MOMLOC POPLOC FAMSIZE".split()
+DIGITS = "PERNUM FAMUNIT SUBFAM RELATE SPLOC MOMLOC POPLOC FAMSIZE".split()
 CODEBOOK = (
     '<codeBook><dataDscr><var name="SERIAL"><location StartPos="1" width="14"/></var>'
     '<var name="CBSERIAL"><location StartPos="15" width="13"/></var>'
     '<var name="PERWT" dcml="2"><location StartPos="36" width="4"/></var>'
-    + "".join(f'<var name="{name}"><location StartPos="{28 + n}" width="1"/></var>' for n, name in enumerate(SMALL_FIELDS))
+    + "".join(f'<var name="{name}"><location StartPos="{28 + n}" width="1"/></var>' for n, name in enumerate(DIGITS))
     + '<var name="SEX"><location StartPos="40" width="2"/><catgry><catValu>01</catValu><labl>Male</labl></catgry></var>'
     "</dataDscr></codeBook>"
 )
@@ -117,8 +117,8 @@ EXAMPLES = {
         ],
         TAXES,
     ),
-    # A family with a line can give no more than its surplus. Less the surpluses, the gaps are 201,600 and 127,900. These
-    # fall on the fourth adult, whose weighted cash income is 168,000.
+    # A family with a line can give no more than its surplus. Less the surpluses, the gaps are 201,600 and 127,900.
+    # These fall on the fourth adult, whose weighted cash income is 168,000.
     "gap_closing_tax_rate": Example(
         TOWN,
         [
@@ -268,7 +268,8 @@ EXAMPLES = {
     ),
     "infer_csv_schema": Example(
         [],
-        [(1, "Id", "integer", 2, 0), (2, "share", "decimal", 2, 0), (3, "note", "text", 1, 1), (4, "unused", "empty", 0, 2)],
+        [(1, "Id", "integer", 2, 0), (2, "share", "decimal", 2, 0)]
+        + [(3, "note", "text", 1, 1), (4, "unused", "empty", 0, 2)],
         {"acs_csv_line": [{"file_name": "a", "line_no": n, "line_text": text} for n, text in enumerate(CSV_LINES, 1)]},
         "column_no column_name inferred_type n_values n_nulls",
     ),
