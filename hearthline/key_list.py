@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.skew import BROADCAST_MAX_IDS, salted_join
+from hearthline.skew import BROADCAST_MAX_IDS, BloomFilter, salted_join
 
-BLOOM_WORDS = 1 << 20
 MAX_RANGES = 64
 # Up to this many keys are collected to find the gaps between them. A longer list leaves few pages to skip.
 MAX_RANGE_KEYS = 10_000
@@ -38,9 +37,7 @@ class KeyList:
         """
         if self._length <= BROADCAST_MAX_IDS:
             return rows.join(self.values.hint("broadcast"), self.key, "left_semi")
-        word, bits = self._bloom_place()
-        is_set = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
-        return rows.join(self._bloom_filter.hint("broadcast"), is_set, "left_semi")
+        return self._bloom_filter.sift(rows)
 
     def seek(self, stored: DataFrame) -> DataFrame:
         """:meth:`keep` for Parquet files in key order, whose pages outside the listed ranges are never read."""
@@ -61,12 +58,5 @@ class KeyList:
         return " OR ".join(f"{self.key} >= {keys[start]} AND {self.key} <= {keys[end - 1]}" for start, end in ranges)
 
     @cached_property
-    def _bloom_filter(self) -> DataFrame:
-        word, bits = self._bloom_place()
-        return materialize(self.values.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits")))
-
-    def _bloom_place(self) -> tuple[Column, Column]:
-        """The word of the filter that a key belongs to, and its three bits there."""
-        hashed = f"xxhash64(CAST({self.key} AS BIGINT))"
-        bits = (f"shiftleft(1L, CAST(shiftright({hashed}, {first}) & 63 AS INT))" for first in (40, 46, 52))
-        return F.expr(f"pmod({hashed}, {BLOOM_WORDS})"), F.expr(" | ".join(bits))
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.values, self.key)

@@ -14,6 +14,7 @@ from hearthline.execution import materialize, shuffle_partitions
 BROADCAST_MAX_ROWS = 200_000
 # A list of bare 64-bit ids is narrower than any lookup, and may be longer.
 BROADCAST_MAX_IDS = 1_000_000
+BLOOM_WORDS = 1 << 20
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 50
@@ -22,12 +23,32 @@ _MIN_SALTS = 8
 _SALTS_PER_PARTITION = 4
 
 
+class BloomFilter:
+    """The values of one column as a table of fixed size, which drops most other values before a shuffle."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        hashed = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
+        bits = (f"shiftleft(1L, CAST(shiftright({hashed}, {first}) & 63 AS INT))" for first in (40, 46, 52))
+        self._word, self._bits = F.expr(f"pmod({hashed}, {BLOOM_WORDS})"), F.expr(" | ".join(bits))
+        words = rows.groupBy(self._word.alias("bloom_word")).agg(F.bit_or(self._bits).alias("bloom_bits"))
+        self._words = materialize(words).hint("broadcast")
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the values in that column, and all rows of a few other values."""
+        is_set = (self._word == F.col("bloom_word")) & (self._bits.bitwiseAND(F.col("bloom_bits")) == self._bits)
+        return rows.join(self._words, is_set, "left_semi")
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Compute ``lookup`` once, count it, and mark it for a broadcast join only if it is within ``max_rows``.
+    """Compute ``lookup`` once, and mark it for joining by :func:`hint_by_size`."""
+    return hint_by_size(materialize(lookup), max_rows)
+
+
+def hint_by_size(stored: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Count a stored table, and mark it for a broadcast join only if it is within ``max_rows``.
 
     A larger one is marked for a sort-merge join. Where keys may be hot, use :func:`look_up`.
     """
-    stored = materialize(lookup)
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
@@ -70,6 +91,8 @@ def look_up(
     stored = materialize(lookup)
     if stored.count() <= (max_rows or BROADCAST_MAX_ROWS):
         return rows.join(stored.hint("broadcast"), list(on), how)
+    if how == "inner":
+        rows = BloomFilter(stored, on[0]).sift(rows)
     return salted_join(rows, stored.hint("merge"), on, spread_by, how=how)
 
 
