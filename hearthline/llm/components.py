@@ -1,48 +1,61 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by repeated union-find inside parts of bounded size (after Park et al., 2016).
+
+Nodes are hashed into parts, and an edge goes to the parts of both its ends. A part replaces the edges that it gets by a
+shallow tree per component: a node points at the lowest node of its own part, and only that one at the lowest of all.
+So even a giant component is shared evenly among the parts. The passes end when no part changes anything.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.skew import look_up
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``node`` and ``root``, the ``root`` that each ``node`` shares with all that it can reach.
-
-    A root has no row of its own. The number of passes grows with the logarithm of a component's size, each pass is
-    stored, and no node's neighbours are ever gathered.
-    """
-    edges = materialize(_downwards(links).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _downwards(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    return ordered.where("node != root")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge from its lower end to that end's lowest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = look_up(edges, lowest, ["root"], spread_by="node")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node, and all its lower neighbours, to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = look_up(edges, lowest, ["node"], spread_by="root")
-    higher = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return moved.select(higher.alias("node"), F.col("lowest").alias("root")).distinct()
-
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or has a root and is one."""
-    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, has_root)")
-    degrees = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n_edges"))
-    return degrees.where("has_root = 1 AND n_edges > 1").isEmpty()
+EDGES_PER_PART = 250_000
+_TREE = "node bigint, parent bigint, root bigint, is_own boolean, changed boolean"
+
+
+def connected_components(links: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
+    """From a table of two columns of linked integers, each ``node`` and the lowest that it reaches, its ``root``."""
+    edges = links.toDF("node", "parent")
+    n_parts = max(ceil(edges.count() / edges_per_part), 1)
+    parts = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(n_parts)) for end in edges.columns}
+
+    def contract(pairs: DataFrame, part: Column) -> DataFrame:
+        sent = pairs.select(*edges.columns).withColumns(parts).withColumn("part", part)
+        return materialize(sent.groupBy("part").applyInArrow(_shallow_trees, _TREE))
+
+    # The first pass deals the edges out regardless of their ends, which breaks up a node with very many of them.
+    trees = contract(edges.distinct(), F.pmod(F.xxhash64(*edges.columns), F.lit(n_parts)))
+    settled = n_parts == 1
+    while not settled:
+        trees = contract(trees, F.explode(F.array_distinct(F.array(*parts))))
+        settled = trees.where("changed").isEmpty()
+    return trees.where("is_own").select("node", "root")
+
+
+def _shallow_trees(edges: pa.Table) -> pa.Table:
+    def both_ends(suffix: str) -> np.ndarray:
+        return np.concatenate([edges[end + suffix].to_numpy() for end in ("node", "parent")])
+
+    nodes, first_seen, ends = np.unique(both_ends(""), return_index=True, return_inverse=True)
+    parts, (heads, tails) = both_ends("_part")[first_seen], ends.reshape(2, -1)
+    roots = _lowest_reachable(len(nodes), heads, tails)
+    _, leaders, team = np.unique(parts * len(nodes) + roots, return_index=True, return_inverse=True)
+    parents = np.where(leaders[team] == np.arange(len(nodes)), roots, leaders[team])
+    tree = {"node": nodes, "parent": nodes[parents], "root": nodes[roots], "is_own": parts == edges["part"][0].as_py()}
+    return pa.table(tree | {"changed": np.full(len(nodes), (parents[heads] != tails).any())})
+
+
+def _lowest_reachable(n_nodes: int, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    roots = np.arange(n_nodes)
+    while (roots[heads] != roots[tails]).any():
+        np.minimum.at(roots, np.maximum(roots[heads], roots[tails]), np.minimum(roots[heads], roots[tails]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

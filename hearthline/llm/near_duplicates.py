@@ -22,17 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.key_list import KeyList
 from hearthline.llm.batches import TextBlock, list_array, text_function
 from hearthline.llm.columns import spare_name, with_fields
 from hearthline.llm.components import connected_components
 from hearthline.llm.ngrams import shingles
 from hearthline.llm.similarity_sketch import band_keys, fast_sketches, first_reachable, set_digest, similar_pairs
-from hearthline.skew import broadcast_if_small, look_up
+from hearthline.skew import broadcast_if_small, hint_by_size, look_up
 
 _SET_KEY = ["set_a", "set_b"]
 _ROW_KEY = ["row_a", "row_b"]
 _IS_LOOSE = "root != pivot"
+# A pivot is assumed to meet each neighbour in this many buckets. At worst its tiles are that many times too large.
+_BUCKETS_PER_NEIGHBOUR = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Similarity:
     """Documents are linked if they share at least ``percent`` of the union of their shingles of ``width`` words.
 
     With the default bands, a pair exactly at 75 percent shares no bucket less than once in a million times. The
-    other settings affect only the speed. The average tile holds at most ``tile_texts`` texts and ``tile_shingles``
+    other settings affect only the speed. A tile is meant to hold ``tile_texts`` texts or ``tile_shingles``
     shingles, and a neighbourhood is broken up if its loose members fill more than ``loose_tiles``.
     """
 
@@ -48,9 +49,9 @@ class Similarity:
     width: int = 5
     bands: int = 40
     rows_per_band: int = 4
-    tile_texts: int = 256
-    tile_shingles: int = 300_000
-    loose_tiles: int = 16
+    tile_texts: int = 128
+    tile_shingles: int = 150_000
+    loose_tiles: int = 32
 
 
 def find_near_duplicates(
@@ -98,12 +99,13 @@ def _group_rows(docs: DataFrame, similarity: Similarity, id_col: str, text: str)
     sets = rows.where("n > 0").groupBy(*_SET_KEY, "n", "bands").agg(first, F.count("*").alias("n_rows"))
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    roots = connected_components(_links(nodes, keyed, similarity))
-    rooted = nodes.drop("bands").join(broadcast_if_small(roots), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    own_sets = nodes.select("node", F.struct(*_SET_KEY, "first", "n_rows").alias("set"))
+    linked = _links(nodes, keyed, similarity).unionByName(own_sets, allowMissingColumns=True).groupBy("node")
+    linked = linked.agg(F.any_value("set", True).alias("set"), F.collect_set("root").alias("roots"))
+    rooted = _with_one_root(materialize(linked.select("node", "roots", "set.*").where("n_rows > 1 OR size(roots) > 0")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("group_rows"))
     groups = groups.selectExpr("root", "first.id AS component_id", "first.row_a AS first_row", "group_rows")
-    by_set = look_up(rooted.select(*_SET_KEY, "root"), groups.where("group_rows > 1"), ["root"], "set_a", "inner")
+    by_set = look_up(rooted.select(*_SET_KEY, "root"), groups, ["root"], "set_a", "inner")
     grouped = look_up(rows.drop("bands"), by_set.drop("root"), _SET_KEY, spread_by="row_a")
     return grouped.withColumn("component_id", F.coalesce("component_id", "id"))
 
@@ -119,69 +121,93 @@ def _signature(text: str, similarity: Similarity) -> Column:
     return text_function(sign, "set_a bigint, set_b bigint, n bigint, bands array<bigint>")(text)
 
 
+def _with_one_root(nodes: DataFrame) -> DataFrame:
+    """Add the ``root`` of each node's whole group. A node that reached several ``roots`` joins their groups."""
+    rooted = nodes.withColumn("root", F.coalesce(F.array_min("roots"), "node"))
+    bridges = rooted.select("root", F.explode(F.array_remove("roots", F.col("root"))))
+    merged = look_up(rooted, connected_components(bridges).toDF("root", "merged"), ["root"], spread_by="node")
+    return merged.withColumn("root", F.coalesce("merged", "root"))
+
+
 def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed connections between ``node`` and ``root``, enough to connect every similar pair that shares a band."""
-    banded = nodes.select("node", "n", F.col("n").alias("reach"), F.explode("bands").alias("bucket"))
-    tiles = _tiles(banded, similarity)
-    candidates = nodes.select("node", *(f"first.{name}" for name in _ROW_KEY)).join(tiles, "node", "left_semi")
-    texts = keyed.join(broadcast_if_small(candidates), _ROW_KEY).select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    row_key = [f"first.{name}" for name in _ROW_KEY]
+    banded = nodes.selectExpr("node", "n", *row_key, "n AS reach", "explode(bands) AS bucket")
+    candidates = _candidates(banded, similarity)
+    texts = keyed.join(hint_by_size(candidates.select("node", *_ROW_KEY)), _ROW_KEY)
 
-    outcomes = [_compare(tiles, texts, similarity)]
+    outcomes = [_compare(_tiles(candidates, texts), similarity)]
     unsettled = _unsettled(outcomes[-1], similarity)
     is_crowded = F.col("n_batches") > similarity.loose_tiles
-    if not unsettled.where(is_crowded).isEmpty():
-        regrouped = _by_rare_shingles(KeyList(unsettled.where(is_crowded), "node").keep(texts), similarity)
-        outcomes.append(_compare(_tiles(regrouped, similarity), texts, similarity))
+    (most_batches,) = unsettled.agg(F.max("n_batches")).first()
+    if most_batches and most_batches > similarity.loose_tiles:
+        crowded = unsettled.where(is_crowded).dropDuplicates(["node"]).select("node", "text")
+        regrouped = _candidates(_by_rare_shingles(crowded, similarity), similarity)
+        outcomes.append(_compare(_tiles(regrouped, crowded), similarity))
         unsettled = unsettled.where(~is_crowded).union(_unsettled(outcomes[-1], similarity))
-    if not unsettled.isEmpty():
-        outcomes.append(_compare(_loose_against_all(unsettled), texts, similarity))
-    return reduce(DataFrame.union, outcomes).select("node", "root")
+    if most_batches:
+        outcomes.append(_compare(_loose_against_all(unsettled), similarity))
+    return reduce(DataFrame.union, outcomes).where("is_linked").select("node", "root")
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """From the nodes in each ``bucket``, the nodes in each ``tile`` of each ``pivot``.
+def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node that shares a ``bucket``: its ``buckets``, ``centrality``, and the ``n_tiles`` it needs as a pivot.
 
     ``reach`` is the most shingles that a node can share with a partner for which this bucket is needed. A node leaves
     the bucket if that is too few even for the smallest member.
     """
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n").alias("least_n")).where("size > 1")
+    sizes = [F.count("*").alias("size"), F.sum("n").alias("total_n"), F.min("n").alias("least_n")]
+    sharing = look_up(members, members.groupBy("bucket").agg(*sizes).where("size > 1"), ["bucket"], "node", "inner")
     can_link = (100 + similarity.percent) * F.col("reach") >= similarity.percent * (F.col("n") + F.col("least_n"))
-    buckets = materialize(buckets)
-    sharing = look_up(KeyList(buckets, "bucket").sift(members), buckets, ["bucket"], "node", "inner").where(can_link)
-    centrality = F.sum("size").over(Window.partitionBy("node"))
-    sharing = materialize(sharing.select("bucket", "node", "n", centrality.alias("centrality")))
-    pivots = sharing.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    neighbours = look_up(sharing, pivots, ["bucket"], "node", "inner").select("pivot", "node", "n")
-    neighbours = materialize(neighbours.distinct())
-    sizes = neighbours.groupBy("pivot").agg(_tiles_needed(similarity).alias("n_tiles"), F.count("*").alias("size"))
-    sized = look_up(neighbours, sizes.where("size > 1").drop("size"), ["pivot"], "node", "inner")
-    own_tile = F.array(_dealt("n_tiles"))
-    tile = F.explode(F.when(F.col("node") == F.col("pivot"), _all_of("n_tiles")).otherwise(own_tile))
-    return sized.withColumn("tile", tile)
-
-
-def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each tile's nodes, with the ``root`` that they reach by confirmed links: the pivot wherever that is one."""
+    texts, total_n = (F.expr(f"sum({others}) / {_BUCKETS_PER_NEIGHBOUR}") for others in ("size - 1", "total_n - n"))
+    summary = [
+        F.collect_list("bucket").alias("buckets"),
+        F.sum("size").alias("centrality"),
+        _tiles_needed(texts, total_n, similarity).alias("n_tiles"),
+    ]
+    return materialize(sharing.where(can_link).groupBy(*members.drop("reach", "bucket").columns).agg(*summary))
+
+
+def _tiles(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes, with their texts, in each ``tile`` of each ``pivot``."""
+    members = candidates.withColumn("bucket", F.explode("buckets"))
+    most_central = F.max(F.struct("centrality", F.col("node").alias("pivot"), "n_tiles")).alias("best")
+    led = look_up(members, members.groupBy("bucket").agg(most_central), ["bucket"], "node", "inner")
+    pivots = led.groupBy("node").agg(F.collect_set("best").alias("pivots"))
+    neighbours = texts.dropDuplicates(["node"]).join(pivots.hint("merge"), "node")
+    tile = F.when(F.col("node") == F.col("pivot"), _all_of("n_tiles")).otherwise(F.array(_dealt("n_tiles")))
+    tiles = neighbours.select("node", "text", F.inline("pivots")).withColumn("tile", F.explode(tile))
+    return tiles.withColumn("is_divided", F.col("n_tiles") > 1)
+
+
+def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each tile's nodes, with the ``root`` that they reach by confirmed links: the pivot wherever that is one.
+
+    A neighbourhood that ``is_divided`` among tiles keeps its texts, in case it has to be compared further.
+    """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.take(np.argsort(tile["node"].to_numpy() != tile["pivot"].to_numpy(), kind="stable"))
-        sets = shingles(TextBlock(tile["text"].to_pylist()), similarity.width).distinct()
+        sets = shingles(TextBlock(tile["text"].cast(pa.large_binary()).to_pylist()), similarity.width).distinct()
         roots = first_reachable(similar_pairs(sets, similarity.percent))
-        return tile.drop_columns("text").append_column("root", tile["node"].take(roots))
+        found = {"n": sets.counts(), "root": tile["node"].take(roots), "is_linked": np.bincount(roots)[roots] > 1}
+        texts = tile["text"] if tile["is_divided"][0].as_py() else pa.nulls(len(tile), tile["text"].type)
+        return pa.table({"pivot": tile["pivot"], "node": tile["node"], **found, "text": texts})
 
-    columns = ["pivot", "tile", "n_tiles", "node", "n"]
-    with_texts = KeyList(tiles, "node").sift(texts).join(tiles.hint("merge"), "node")
-    with_texts = with_texts.select(*columns, F.col("text").cast("binary"))
-    schema = ", ".join(f"{name} bigint" for name in [*columns, "root"])
-    return materialize(with_texts.groupBy("pivot", "tile").applyInArrow(compare_tile, schema))
+    schema = "pivot bigint, node bigint, n bigint, root bigint, is_linked boolean, text string"
+    by_tile = tiles.select("pivot", "tile", "is_divided", "node", "text").groupBy("pivot", "tile")
+    return materialize(by_tile.applyInArrow(compare_tile, schema))
 
 
 def _unsettled(outcome: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the neighbourhoods that span several tiles and have loose members, who fill ``n_batches``."""
-    divided = outcome.where("n_tiles > 1 AND node != pivot")
-    batches = divided.where(_IS_LOOSE).groupBy("pivot").agg(_tiles_needed(similarity).alias("n_batches"))
-    return look_up(divided, batches, ["pivot"], "node", "inner")
+    """The members of divided neighbourhoods that have loose members. These fill ``n_batches``, and all ``n_tiles``."""
+    divided = outcome.where("text IS NOT NULL AND node != pivot")
+    loose_n = F.when(F.expr(_IS_LOOSE), F.col("n"))
+    sizes = divided.groupBy("pivot").agg(
+        _tiles_needed(F.count(loose_n), F.sum(loose_n), similarity).alias("n_batches"),
+        _tiles_needed(F.count("n"), F.sum("n"), similarity).alias("n_tiles"),
+    )
+    return look_up(divided, sizes.where("n_batches > 0"), ["pivot"], "node", "inner")
 
 
 def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,15 +229,15 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _loose_against_all(unsettled: DataFrame) -> DataFrame:
-    """New tiles, each of which joins a batch of loose members with one of the old tiles."""
-    as_member = F.transform(_all_of("n_batches"), lambda batch: batch * F.col("n_tiles") + F.col("tile"))
-    as_loose = F.transform(_all_of("n_tiles"), lambda tile: _dealt("n_batches") * F.col("n_tiles") + tile)
+    """New tiles, in which every batch of loose members meets every share of all the members."""
+    as_member = F.transform(_all_of("n_batches"), lambda batch: batch * F.col("n_tiles") + _dealt("n_tiles"))
+    as_loose = F.transform(_all_of("n_tiles"), lambda share: _dealt("n_batches") * F.col("n_tiles") + share)
     meetings = F.when(F.expr(_IS_LOOSE), F.array_union(as_member, as_loose)).otherwise(as_member)
-    return unsettled.withColumn("tile", F.explode(meetings))
+    return unsettled.withColumn("tile", F.explode(meetings)).withColumn("is_divided", F.lit(False))
 
 
-def _tiles_needed(similarity: Similarity) -> Column:
-    return F.ceil(F.greatest(F.count("*") / similarity.tile_texts, F.sum("n") / similarity.tile_shingles))
+def _tiles_needed(n_texts: Column, n_shingles: Column, similarity: Similarity) -> Column:
+    return F.ceil(F.least(n_texts, F.greatest(n_texts / similarity.tile_texts, n_shingles / similarity.tile_shingles)))
 
 
 def _dealt(n_parts: str) -> Column:

@@ -49,7 +49,6 @@ def test_groups_match_brute_force_on_odd_texts_chains_and_the_threshold(spark):
 @pytest.mark.parametrize(("broadcast_limit", "loose_tiles"), [(200_000, 1), (0, 100)])
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_limit, loose_tiles):
     monkeypatch.setattr("hearthline.skew.BROADCAST_MAX_ROWS", broadcast_limit)
-    monkeypatch.setattr("hearthline.key_list.BROADCAST_MAX_IDS", broadcast_limit)
     random, original, passage = Random(1), prose(1, 70), prose(2, 80)
     texts = [edited(original, random.randint(1, 4), random) for _ in range(150)]
     texts += [f"{prose(n, random.randint(5, 40))} {passage}" for n in range(10, 110)] + [prose(3, 50)] * 100
@@ -67,11 +66,12 @@ def test_one_row_of_each_group_stays_even_among_repeated_rows_and_null_ids(spark
     assert tuples(kept.select("doc_id", "text")) == [(1, text), (3, None), (4, None), (5, "alone"), (None, other)]
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_part", [1000, 25])
+def test_components_of_a_long_path_and_a_hub(spark, edges_per_part):
     path = Random(2).sample(range(60), 60)
     links = [*pairwise(path), *((150, spoke) for spoke in range(100, 200)), (300, 300)]
-    roots = dict(connected_components(frame(spark, links, "node BIGINT, root BIGINT")).collect())
-    assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 200), 100)
+    roots = dict(connected_components(frame(spark, links, "node BIGINT, root BIGINT"), edges_per_part).collect())
+    assert roots == dict.fromkeys(range(60), 0) | dict.fromkeys(range(100, 200), 100) | {300: 300}
 
 
 @pytest.mark.parametrize("size", [4, 40, 1000])
