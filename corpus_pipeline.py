@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthline.execution import scratch_folder
 from hearthline.llm import bpe, mixing, near_duplicates, pii, quality_rules
+from hearthline.llm.columns import spare_name
 from hearthline.llm.queries import standard_mixture
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.session import build_session
@@ -35,9 +36,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and recount ``n_chars``. Every row stays, and a null text stays null."""
-    masked = pii.redact(docs, pii.bootstrap_tagger(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by markers and recount ``n_chars``. A row without any, or without text, stays as it is."""
+    before = spare_name(docs, "text_hash")
+    masked = pii.redact(docs.withColumn(before, F.xxhash64("text")), pii.bootstrap_tagger(docs))
+    n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
+    return masked.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
