@@ -149,8 +149,9 @@ class UnitRegister:
         stored = self._units.read(matching=serials).where("NOT removed").select("taxid", "recid", *named(old=record))
         rebuilt = zero_fill(unit_records(members, self._options)).select("taxid", *named(new=record))
         change_kind = recode({"added": "old IS NULL", "removed": "new IS NULL"}, default="changed")
-        compared = stored.join(rebuilt, "taxid", "full").where("old IS DISTINCT FROM new")
-        differences = materialize(define(compared, change_kind=change_kind))
+        # Stored before the filter: pushed into an empty join, a test of so many columns overwhelms the optimizer.
+        compared = materialize(stored.join(rebuilt, "taxid", "full"))
+        differences = define(compared.where("old IS DISTINCT FROM new"), change_kind=change_kind)
         unnumbered = differences.where("old IS NULL").drop("recid")
         added = with_dense_id(unnumbered, ["taxid"], "recid", start=self.highest_recid() + 1)
         return differences.where("old IS NOT NULL").unionByName(added)

@@ -280,6 +280,12 @@ def test_refreshed_units_equal_a_rebuild_and_a_second_refresh_changes_nothing(sp
     assert {int(row["RECID"]) for row in csv_rows(register.recalculation_file)} == exported
 
 
+def test_revisions_that_touch_no_household_change_nothing(spark, tables, tmp_path):
+    register = UnitRegister(spark, str(tmp_path))
+    assert register.refresh(tables.files, frame(spark, [revision(1, person(9))], schemas.SURVEY_REVISION)).isEmpty()
+    assert (register.units().count(), register.persons().count(), csv_rows(register.recalculation_file)) == (3, 5, [])
+
+
 def test_a_record_number_is_never_given_out_twice(spark, tables, tmp_path):
     register = UnitRegister(spark, str(tmp_path))
     gone, back = revision(1, PERSONS[-1], "delete"), revision(2, PERSONS[-1], hour=1)
