@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts at the cost of the change, not of the table."""
+"""A Parquet table that takes an upsert by appending it, and is rewritten only now and then."""
 
 from __future__ import annotations
 
