@@ -1,25 +1,38 @@
-"""The metrics that a session's own events give for its stages."""
+"""What the stages of a block of code read and shuffled, from Spark's event log."""
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-
-
-def next_stage(spark: SparkSession) -> int:
-    """A number above that of every stage so far."""
-    newest_first = _stage_list(spark)
-    return 0 if newest_first.isEmpty() else newest_first.head().stageId() + 1
+import json
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark.sql import SparkSession
 
-def stages_since(spark: SparkSession, first: int) -> list[JavaObject]:
-    stages, newest_first = [], _stage_list(spark).iterator()
-    while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
-        stages.append(stage)
-    return stages
+ROWS_READ = "internal.metrics.input.recordsRead"
+ROWS_SHUFFLED = "internal.metrics.shuffle.write.recordsWritten"
 
 
-def _stage_list(spark: SparkSession) -> JavaObject:
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+@contextmanager
+def logged_stages(spark: SparkSession, folder: Path) -> Iterator[list[Counter]]:
+    """Log events to the new ``folder`` for the length of a block. Afterwards the list holds each stage's metrics."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    stages: list[Counter] = []
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "block").read_text().splitlines()):
+        if event["Event"] == "SparkListenerStageCompleted":
+            stages.append(Counter({metric["Name"]: metric["Value"] for metric in event["Stage Info"]["Accumulables"]}))

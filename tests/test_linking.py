@@ -11,7 +11,7 @@ from hearthline.operators import linking
 from hearthline.sources.person_files import PersonFiles
 from tests.support.frames import frame, settings, tuples
 from tests.support.households import person, person_files
-from tests.support.stages import next_stage, stages_since
+from tests.support.stages import ROWS_SHUFFLED, logged_stages
 
 
 def files_of(spark, survey, relationships, poverty) -> PersonFiles:
@@ -61,16 +61,16 @@ def test_link_ids_are_equal_exactly_when_the_keys_are(spark):
     assert len(pairs) == len({key for key, _ in pairs}) == len({number for _, number in pairs}) == 60
 
 
-def test_a_much_repeated_row_is_not_shuffled_even_without_broadcasts(spark, monkeypatch):
+def test_a_much_repeated_row_is_not_shuffled_even_without_broadcasts(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("hearthline.skew.BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr("hearthline.key_list.BROADCAST_MAX_IDS", 0)
     copies = [person(1)] * 3000
     files = files_of(spark, [*copies, person(2)], [*copies, person(2)], [person(2)])
-    first_stage = next_stage(spark)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, logged_stages(spark, tmp_path / "log") as stages:
         assert len(linking.unlinked_rows(files).collect()) == 2
         assert match_unlinked_records(files).isEmpty()
-    assert 0 < max(stage.shuffleWriteRecords() for stage in stages_since(spark, first_stage)) < 100
+    assert 0 < max(stage[ROWS_SHUFFLED] for stage in stages) < 100
 
 
 def test_a_person_linked_under_two_keys_is_refused(spark):

@@ -23,7 +23,7 @@ from hearthline.streaming.survey import PopulationTotals, RevisedUnits
 from tests.support.faults import interrupt_publishing
 from tests.support.frames import arrow_table, assert_same_rows, frame, run_sql, tuples
 from tests.support.households import person, person_files, result, revision
-from tests.support.stages import next_stage, stages_since
+from tests.support.stages import ROWS_READ, logged_stages
 
 # Query -> the table that streams in, and how to make the job from a session, the tables and a work folder.
 JOBS = {
@@ -115,9 +115,9 @@ def test_a_batch_of_ten_rows_reads_a_small_part_of_what_is_stored(spark, tmp_pat
     else:
         batch = [revision(serial, person(serial, income=5)) for serial in range(5001, 5011)]
 
-    first_stage = next_stage(spark)
-    feed(spark, job, landing, source, batch)
-    assert 10 <= sum(stage.inputRecords() for stage in stages_since(spark, first_stage)) < n_households / 4
+    with logged_stages(spark, tmp_path / "log") as stages:
+        feed(spark, job, landing, source, batch)
+    assert 10 <= sum(stage[ROWS_READ] for stage in stages) < n_households / 4
 
 
 def many_copies(household: DataFrame, n_copies: int) -> DataFrame:
