@@ -27,7 +27,7 @@ from hearthline.llm.columns import spare_name, with_fields
 from hearthline.llm.components import connected_components
 from hearthline.llm.ngrams import shingles
 from hearthline.llm.similarity_sketch import band_keys, fast_sketches, first_reachable, set_digest, similar_pairs
-from hearthline.skew import broadcast_if_small, hint_by_size, look_up
+from hearthline.skew import broadcast_if_small, look_up
 
 _SET_KEY = ["set_a", "set_b"]
 _ROW_KEY = ["row_a", "row_b"]
@@ -134,7 +134,7 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     row_key = [f"first.{name}" for name in _ROW_KEY]
     banded = nodes.selectExpr("node", "n", *row_key, "n AS reach", "explode(bands) AS bucket")
     candidates = _candidates(banded, similarity)
-    texts = keyed.join(hint_by_size(candidates.select("node", *_ROW_KEY)), _ROW_KEY)
+    texts = look_up(keyed, candidates.select("node", *_ROW_KEY), _ROW_KEY, "id", "inner")
 
     outcomes = [_compare(_tiles(candidates, texts), similarity)]
     unsettled = _unsettled(outcomes[-1], similarity)
