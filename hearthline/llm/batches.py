@@ -97,6 +97,7 @@ def text_function(compute: Callable[[TextBlock], object], returns: str) -> Calla
 
     def over_blocks(texts: pa.Array) -> pa.Array:
         parts = [as_arrow(compute(block), arrow_type) for block in blocks(texts)]
+        release_memory()
         return pa.concat_arrays([pa.array([], arrow_type), *parts])
 
     limit_arrow_batches(SparkSession.active())
@@ -117,6 +118,12 @@ def summarize_texts(
     return docs.select(text).mapInArrow(over_partition, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A long-lived process would otherwise keep the peaks of all its steps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Bound the batches sent to Python workers in bytes, unless the session sets a bound of its own."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hearthline.llm.batches import TextBlock, list_array, summarize_texts, text_function
+from hearthline.llm.batches import TextBlock, list_array, release_memory, summarize_texts, text_function
 from hearthline.llm.ngrams import mix
 from hearthline.llm.vocabulary import WHITE_SPACE, Vocabulary
 
@@ -163,6 +163,7 @@ def encode(
     ``docs`` is read three times, and so is best a stored table.
     """
     shared = encode_shared_chunks(docs, vocabulary, text, mean_bytes, max_shared_chunks)
+    release_memory()
     encoder = ChunkEncoder(vocabulary, shared, mean_bytes)
     return docs.withColumn("ids", text_function(encoder.encode, "array<int>")(text))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.llm.batches import TextBlock, text_function
+from hearthline.llm.batches import TextBlock, release_memory, text_function
 from hearthline.llm.columns import with_fields
 from hearthline.llm.pii_examples import invent_examples
 from hearthline.llm.pii_patterns import Span, pattern_spans
@@ -29,7 +29,9 @@ def bootstrap_tagger(
     ids = materialize(docs.select(F.col(id_col).alias("id")).distinct())
     sample = sampled_texts(docs, ids, id_col, text, max_texts, seed="personal-data")
     texts = sorted(filter(None, sample.select("text").toArrow()["text"].to_pylist()))
-    return Tagger.fit(invent_examples(texts, max_texts))
+    tagger = Tagger.fit(invent_examples(texts, max_texts))
+    release_memory()
+    return tagger
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:

@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize
-from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function
+from hearthline.llm.batches import TextBlock, blocks, offsets_of, release_memory, text_function
 from hearthline.llm.columns import with_fields
 from hearthline.llm.fitting import minimize, sigmoid
 from hearthline.llm.ngrams import Hashes, combine, in_words, window_hashes, words
@@ -70,8 +69,9 @@ class Features:
         scores[filled] = np.add.reduceat(terms, offsets_of(self.lengths)[:-1][filled])
         return scores
 
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.buckets, np.repeat(per_row, self.lengths) * self.values)
+    def add_rows(self, total: np.ndarray, factors: np.ndarray) -> None:
+        """Add each row, times its factor, to ``total``."""
+        np.add.at(total, self.buckets, np.repeat(factors, self.lengths) * self.values)
 
 
 @dataclass(frozen=True)
@@ -102,9 +102,9 @@ def fit_quality_model(
     agreed = given.groupBy("id").agg(F.avg("good").alias("good")).where("good IN (0, 1)")
     usable = materialize(agreed.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"))
     sample = sampled_texts(docs, usable, id_col, text, max_rows, seed="quality")
-    featurize = text_function(_feature_lists, "buckets array<int>, values array<float>")
-    rows = with_fields(sample, featurize("text")).drop("text").toArrow()
-    return _fit(rows.sort_by([("good", "ascending"), ("id", "ascending")]))
+    model = _fit(sample.toArrow().sort_by([("good", "ascending"), ("id", "ascending")]))
+    release_memory()
+    return model
 
 
 def judge_quality(
@@ -178,43 +178,35 @@ def _character_cells(block: TextBlock) -> np.ndarray:
     return cells
 
 
-def _feature_lists(block: TextBlock) -> dict:
-    rows = Features.of(block, words(block))
-    return {"buckets": list_array(rows.buckets, rows.lengths), "values": list_array(rows.values, rows.lengths)}
-
-
-def _features_in(rows: pa.Table) -> Features:
-    buckets, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("buckets", "values"))
-    return Features(buckets, values, pc.list_value_length(rows["buckets"]).to_numpy())
-
-
 def _fit(rows: pa.Table) -> QualityModel:
     """Average the models of two halves of the rows, and calibrate on the scores that each gives to the other half."""
-    halves = [rows.take(np.arange(first, len(rows), 2)) for first in (0, 1)]
-    features, good = [_features_in(half) for half in halves], [half["good"].to_numpy() for half in halves]
+    halves = [np.arange(first, len(rows), 2) for first in (0, 1)]
+    features = [[Features.of(block, words(block)) for block in blocks(rows["text"].take(half))] for half in halves]
+    good = [rows["good"].to_numpy()[half] for half in halves]
     models = list(map(_logistic_regression, features, good))
-    held_out = [model.log_odds(other) for model, other in zip(reversed(models), features, strict=True)]
-    slope, shift = _platt_scaling(np.concatenate(held_out), np.concatenate(good)).tolist()
+    held_out = [model.log_odds(part) for model, other in zip(reversed(models), features, strict=True) for part in other]
+    slope, shift = _platt_scaling(np.concatenate([[], *held_out]), np.concatenate(good)).tolist()
     first, second = models
     intercept = slope * (first.intercept + second.intercept) / 2 + shift
     return QualityModel(slope * (first.weights + second.weights) / 2, intercept)
 
 
-def _logistic_regression(features: Features, good: np.ndarray) -> QualityModel:
-    """Ridge-penalised and not yet calibrated. Only the buckets that occur take part in the search."""
-    occurs = np.bincount(features.buckets, minlength=2**BUCKET_BITS) > 0
-    compact = Features((np.cumsum(occurs) - 1)[features.buckets], features.values.astype(float), features.lengths)
+def _logistic_regression(parts: list[Features], good: np.ndarray) -> QualityModel:
+    """Ridge-penalised and not yet calibrated. The rows stay in their blocks, which keeps working arrays small."""
+    firsts = offsets_of([len(part.lengths) for part in parts])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = compact.times(point[:-1]) + point[-1]
-        errors = sigmoid(scores) - good
-        loss = np.sum(np.logaddexp(0.0, scores) - good * scores) + _RIDGE / 2 * (point @ point)
-        return loss, np.append(compact.transposed_times(errors), errors.sum()) + _RIDGE * point
-
-    fitted = minimize(objective, np.zeros(occurs.sum() + 1), _STEPS)
-    weights = np.zeros(len(occurs), np.float32)
-    weights[occurs] = fitted[:-1]
-    return QualityModel(weights, float(fitted[-1]))
+        loss, gradient = _RIDGE / 2 * (point @ point), _RIDGE * point
+        for part, start, end in zip(parts, firsts[:-1], firsts[1:], strict=True):
+            scores = part.times(point) + point[-1]
+            errors = sigmoid(scores) - good[start:end]
+            loss += np.sum(np.logaddexp(0.0, scores) - good[start:end] * scores)
+            part.add_rows(gradient, errors)
+            gradient[-1] += errors.sum()
+        return loss, gradient
+
+    fitted = minimize(objective, np.zeros(2**BUCKET_BITS + 1), _STEPS)
+    return QualityModel(fitted[:-1].astype(np.float32), float(fitted[-1]))
 
 
 def _platt_scaling(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
