@@ -47,7 +47,7 @@ def test_values_exactly_on_a_threshold_pass(spark, model):
     distinct = [f"w{n}" for n in range(60)]
     texts = [distinct[:49], distinct[:50], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
     judged = by_id(judge_quality(documents(spark, map(" ".join, texts)), model, Thresholds(min_probability=0)))
-    assert [row["kept"] for row in judged] == [not row["base_failed"] for row in judged] == [False, True, False, True]
+    assert [row["kept"] for row in judged] == [not row["base_failed"] for row in judged] == [False, True, True, False]
 
 
 def test_held_out_documents_are_told_apart_in_one_pass(spark, model):
