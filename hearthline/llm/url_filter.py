@@ -1,15 +1,17 @@
 """Allow or block URLs by listed rules, and by association rules mined from labelled URLs.
 
 A URL is a set of tokens from its host, path and query. FP-growth finds the token combinations that are frequent among
-labelled URLs, and those that nearly always come with the label "blocked" become rules.
+blocked URLs. They are counted in all labelled URLs, and those that nearly always come with that label become rules.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
+from math import ceil, prod
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -18,13 +20,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.errors import SummaryTooLargeError
 from hearthline.execution import collect_summary, materialize
 from hearthline.llm.columns import with_fields
 
 MAX_RULES = 500_000
-# FP-growth lists every subset of a frequent transaction, so a longer URL is mined as several transactions.
+# FP-growth lists every subset of a frequent transaction, so longer ones have only their short subsets listed.
 TRANSACTION_TOKENS = 12
-_BLOCKED = "blocked"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -50,22 +52,30 @@ class MinedRule:
     confidence: float
 
 
-class RuleIndex:
-    """An inverted index from tokens to rules. Each rule is filed under the token that fewest other rules use."""
+class InvertedIndex:
+    """Finds the ``itemsets`` that a transaction holds. Each is filed under its item that fewest others use."""
 
-    def __init__(self, rules: Sequence[MinedRule]) -> None:
-        self._rules = sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
-        uses = Counter(token for rule in rules for token in rule.tokens)
-        self._postings: dict[str, list[int]] = defaultdict(list)
-        for number, rule in enumerate(self._rules):
-            self._postings[min(rule.tokens, key=uses.get)].append(number)
+    def __init__(self, itemsets: Sequence[Sequence[Hashable]]) -> None:
+        self._itemsets = itemsets
+        uses = Counter(item for itemset in itemsets for item in itemset)
+        self._postings: dict[Hashable, list[int]] = defaultdict(list)
+        for number, itemset in enumerate(itemsets):
+            self._postings[min(itemset, key=uses.get)].append(number)
 
-    def best_match(self, tokens: Sequence[str]) -> str | None:
-        """The most confident rule whose tokens are all present."""
-        present = set(tokens)
-        candidates = sorted(number for token in present for number in self._postings.get(token, ()))
-        matches = (self._rules[n].tokens for n in candidates if present.issuperset(self._rules[n].tokens))
-        return next(map(" & ".join, matches), None)
+    def held_by(self, transaction: Iterable[Hashable]) -> list[int]:
+        """The numbers of the itemsets whose items are all present, ascending."""
+        present = set(transaction)
+        filed = (number for item in present for number in self._postings.get(item, ()))
+        return sorted(number for number in filed if present.issuperset(self._itemsets[number]))
+
+    def matches(self, transactions: Column | str) -> Column:
+        """:meth:`held_by` for a column of arrays."""
+
+        @F.arrow_udf("array<int>")
+        def match(batch: pa.Array) -> pa.Array:
+            return pa.array(map(self.held_by, batch.to_pylist()), pa.list_(pa.int32()))
+
+        return match(transactions)
 
 
 def url_host(url: Column | str) -> Column:
@@ -99,28 +109,29 @@ def mine_rules(
 ) -> list[MinedRule]:
     """The shortest token combinations that mark a URL as blocked, learned from every row with a label.
 
-    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all transactions. That share
-    also bounds the number of rules, however many URLs there are. Repeated rows count as often as they occur.
+    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all labelled ones. That share
+    also bounds the number of combinations, however many URLs there are; more than ``MAX_RULES`` are an error. URLs of
+    any length are mined whole, and repeated rows count as often as they occur.
     """
-    transactions = materialize(_transactions(labelled, url, blocked))
-    total = transactions.count()
-    if total < min_count:
+    tokens, is_blocked = url_tokens(url).alias("tokens"), F.col(blocked).cast("boolean").alias("blocked")
+    urls = materialize(labelled.select(tokens, is_blocked).dropna())
+    least = max(min_count, ceil(min_support * urls.count()), 1)
+    if not (families := _token_families(urls, least)):
         return []
-    frequent = FPGrowth(minSupport=max(min_support, (min_count - 0.5) / total)).fit(transactions).freqItemsets
-    tokens = F.array_sort(F.array_remove("items", _BLOCKED))
-    support = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    confident = (
-        frequent.where(F.size(tokens).between(1, max_tokens))
-        .groupBy(tokens.alias("tokens"))
-        .agg(support.alias("support"), (support / F.max("freq")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-    found = {tuple(row.tokens): row for row in collect_summary(confident, MAX_RULES, "URL rules")}
-    return [
-        MinedRule(tokens, row.support, row.confidence)
-        for tokens, row in sorted(found.items())
-        if not any(fewer in found for n in range(1, len(tokens)) for fewer in combinations(tokens, n))
+    items = InvertedIndex([family[:1] for family in families]).matches("tokens")
+    transactions = materialize(urls.select(items.alias("items"), "blocked"))
+    candidates = _candidates(transactions.where("blocked"), least, max_tokens)
+    strong = _measured(candidates, transactions).where(f"support >= {least} AND confidence >= {min_confidence}D")
+    found = {candidates[row.number]: row for row in collect_summary(strong, MAX_RULES, "URL rules")}
+    shortest = [
+        ([families[item] for item in itemset], row)
+        for itemset, row in found.items()
+        if not any(fewer in found for n in range(1, len(itemset)) for fewer in combinations(itemset, n))
     ]
+    if sum(prod(map(len, choices)) for choices, _ in shortest) > MAX_RULES:
+        raise SummaryTooLargeError(f"expected at most {MAX_RULES} URL rules")
+    spelt_out = ((sorted(chosen), row) for choices, row in shortest for chosen in product(*choices))
+    return [MinedRule(tuple(chosen), row.support, row.confidence) for chosen, row in sorted(spelt_out)]
 
 
 def judge_urls(
@@ -128,14 +139,16 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the longest fitting listed ``rule``, the best ``mined_rule`` and the ``verdict``.
 
-    A listed rule decides; of equally long ones, the first. Otherwise a URL is blocked if a mined rule matches it.
-    A null URL, or one without ``://``, has an empty host and path and is allowed.
+    A listed rule decides; of equally long ones, the first. Otherwise a URL is blocked if a mined rule matches it, and
+    the most confident one is named. A null URL, or one without ``://``, has an empty host and path and is allowed.
     """
-    index = RuleIndex(mined)
+    best_first = [rule.tokens for rule in sorted(mined, key=lambda r: (-r.confidence, -r.support, r.tokens))]
+    index = InvertedIndex(best_first)
 
     @F.arrow_udf("string")
     def best_match(tokens: pa.Array) -> pa.Array:
-        return pa.array(map(index.best_match, tokens.to_pylist()), pa.string())
+        matched = map(index.held_by, tokens.to_pylist())
+        return pa.array([" & ".join(best_first[numbers[0]]) if numbers else None for numbers in matched], pa.string())
 
     parts = [url_host(url).alias("host"), url_path(url).alias("path"), best_match(url_tokens(url)).alias("mined_rule")]
     unlisted = _ruling(None, F.when(F.col("mined_rule").isNull(), "allow").otherwise("block"))
@@ -156,9 +169,46 @@ def _ruling(rule: str | None, verdict: Column) -> Column:
     return F.struct(F.lit(rule).cast("string").alias("rule"), verdict.alias("verdict"))
 
 
-def _transactions(labelled: DataFrame, url: str, blocked: str) -> DataFrame:
-    rows = labelled.select(url_tokens(url).alias("tokens"), F.col(blocked).cast("boolean").alias("blocked")).dropna()
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(TRANSACTION_TOKENS))
-    piece = F.slice("tokens", F.col("first"), TRANSACTION_TOKENS)
-    items = F.when(F.col("blocked"), F.array_append(piece, _BLOCKED)).otherwise(piece)
-    return rows.withColumn("first", F.explode(firsts)).select(items.alias("items"))
+def _token_families(urls: DataFrame, least: int) -> list[list[str]]:
+    """The tokens of at least ``least`` blocked URLs. Those that only ever occur together are one family.
+
+    A family is mined as one item, so a long URL that is often repeated does not multiply the combinations.
+    """
+    holders = urls.select(F.xxhash64("tokens").cast("decimal(19)").alias("holder"), "blocked", "tokens")
+    tallies = holders.withColumn("token", F.explode("tokens")).groupBy("token")
+    frequent = tallies.agg(F.count_if("blocked").alias("support"), F.sum("holder").alias("holders"))
+    families = defaultdict(list)
+    for row in sorted(collect_summary(frequent.where(F.col("support") >= least), MAX_RULES, "frequent URL tokens")):
+        families[row.holders].append(row.token)
+    return list(families.values())
+
+
+def _candidates(transactions: DataFrame, least: int, max_items: int) -> list[tuple[int, ...]]:
+    """Every itemset that ``least`` transactions may hold. It must be frequent among the short or the long ones."""
+    is_short = F.size("items") <= TRANSACTION_TOKENS
+    n_short, n_long = transactions.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    left_to_long = min(n_long, least // 2)
+    parts = []
+    if n_short >= least - left_to_long:
+        model = FPGrowth(minSupport=(least - left_to_long - 0.5) / n_short).fit(transactions.where(is_short))
+        parts.append(model.freqItemsets.where(F.size("items") <= max_items))
+    if n_long > left_to_long:
+        parts.append(_subsets(transactions.where(~is_short), max_items).where(F.col("freq") > left_to_long))
+    rows = (row for part in parts for row in collect_summary(part, MAX_RULES, "frequent URL token combinations"))
+    return sorted({tuple(sorted(row["items"])) for row in rows})
+
+
+def _subsets(transactions: DataFrame, max_items: int) -> DataFrame:
+    """Each subset of up to ``max_items`` of the transactions' ascending ``items``, with its ``freq``."""
+    levels = [transactions.groupBy("items").count().selectExpr("slice(items, 1, 0) AS items", "items AS rest", "count")]
+    one_more = ["array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "count"]
+    for _ in range(max_items):
+        levels.append(levels[-1].select("*", F.posexplode("rest").alias("place", "item")).selectExpr(*one_more))
+    return reduce(DataFrame.union, levels[1:]).groupBy("items").agg(F.sum("count").alias("freq"))
+
+
+def _measured(itemsets: Sequence[Sequence[int]], transactions: DataFrame) -> DataFrame:
+    """For each itemset's ``number``, the blocked transactions that hold it, and their share of all that do."""
+    distinct = transactions.groupBy("items").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    holding = distinct.withColumn("number", F.explode(InvertedIndex(itemsets).matches("items"))).groupBy("number")
+    return holding.agg(F.sum("n_blocked").alias("support"), (F.sum("n_blocked") / F.sum("n")).alias("confidence"))

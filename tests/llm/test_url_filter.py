@@ -5,7 +5,9 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
-from hearthline.llm.url_filter import ListedRule, MinedRule, RuleIndex, judge_urls, mine_rules
+import pytest
+
+from hearthline.llm.url_filter import InvertedIndex, ListedRule, MinedRule, judge_urls, mine_rules
 from tests.llm.corpus import with_clashes
 from tests.support.frames import frame, records
 
@@ -59,14 +61,39 @@ def test_a_long_url_repeated_many_times_is_mined_whole(spark):
     assert {rule.tokens for rule in mined} == {(f"path:t{n}",) for n in range(60)}
 
 
-def test_the_index_finds_what_a_scan_of_all_rules_finds():
+@pytest.mark.parametrize("lengths", [(15,), (4, 9, 15), (6,) * 99 + (18,)], ids=["long", "mixed", "few long"])
+def test_combinations_are_counted_across_the_whole_of_long_urls(spark, lengths):
+    random, vocabulary = Random(2), [f"t{n:02d}" for n in range(22)]
+    paths = [random.sample(vocabulary, lengths[n % len(lengths)]) for n in range(300)]
+    held = list(map(set, paths))
+    labels = [{"t00", "t21"} <= path or {"t03", "t10", "t20"} <= path or random.random() < 0.3 for path in held]
+    expected = {}
+    for tokens in (tokens for n in (1, 2, 3) for tokens in combinations(vocabulary, n)):
+        matched = [label for path, label in zip(held, labels, strict=True) if path.issuperset(tokens)]
+        if sum(matched) >= max(8, 0.875 * len(matched)) and not any(set(rule) < set(tokens) for rule in expected):
+            expected[tokens] = MinedRule(tuple(f"path:{t}" for t in tokens), sum(matched), sum(matched) / len(matched))
+    rows = [("x:///" + "/".join(path), label) for path, label in zip(paths, labels, strict=True)]
+    assert ("t00", "t21") in expected
+    assert set(mine_rules(frame(spark, rows, LABELLED), min_confidence=0.875)) == set(expected.values())
+
+
+def test_a_very_long_url_with_both_labels_gives_only_the_token_that_tells_them_apart(spark):
+    long_url = "http://a.org/" + "/".join(f"t{n}" for n in range(3000))
+    rows = [(f"{long_url}?bets", True), (long_url, False)] * 10
+    assert mine_rules(frame(spark, rows, LABELLED)) == [MinedRule(("query:bets",), 10, 1.0)]
+
+
+def test_the_index_finds_what_a_scan_of_all_rules_finds(spark):
     random = Random(1)
-    rules = [MinedRule(tuple(random.sample("abcdefghij", random.randint(2, 3))), 9, random.random()) for _ in range(20)]
-    index = RuleIndex(rules)
-    for tokens in combinations("abcdefghij", 4):
-        matching = [rule for rule in rules if set(rule.tokens) <= set(tokens)]
+    tokens = [f"path:{letter}" for letter in "abcdefghij"]
+    rules = [MinedRule(tuple(random.sample(tokens, random.randint(2, 3))), 9, random.random()) for _ in range(20)]
+    index, paths = InvertedIndex([rule.tokens for rule in rules]), list(combinations(tokens, 4))
+    urls = ["x:///" + "/".join(path).replace("path:", "") for path in paths]
+    for path, row in zip(paths, judged(spark, urls, rules), strict=True):
+        matching = [rule for rule in rules if set(rule.tokens) <= set(path)]
         best = max(matching, key=lambda rule: rule.confidence, default=None)
-        assert index.best_match(tokens) == (best and " & ".join(best.tokens))
+        assert [rules[number] for number in index.held_by(path)] == matching
+        assert row["mined_rule"] == (best and " & ".join(best.tokens))
 
 
 def test_empty_tables(spark):
