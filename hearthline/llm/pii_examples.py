@@ -44,6 +44,7 @@ MENTIONS = ("{part}", "{part}", "{part}'s", "{part},", "{part}.", "{lower}. {par
 LOOK_ALIKES = (
     *("{word}", "{word}", "{word},", "{word}.", "{word}'s", "{word} {other}", "{word} {other}", "the {word} {other}"),
     *("in {word}", "{other}: {word}", "{lower} = {number}", '{lower} = "{lower}"', "{lower}: {lower}"),
+    *("{acronym}", "{acronym}", "{acronym},", "({acronym})"),
     *("{lower}={code}", "commit {code}", "checksum: {code}", "{code}"),
     *("order {serial}", "ISBN {serial}", "{serial}", "{serial}", "{serial}"),
     *("version {number}", "{number} {serial}", "{serial}.", "{number}"),
@@ -115,6 +116,7 @@ def _invent_values(random: Random) -> dict[str, str]:
         "word": _syllables(random).title(),
         "other": other.title(),
         "loud": other.upper(),
+        "acronym": "".join(random.choices(string.ascii_uppercase, k=random.randint(2, 10))),
         "lower": _syllables(random),
         "number": str(random.randrange(10 ** random.randint(1, 5))),
         "code": _code(random),

@@ -15,6 +15,7 @@ from hearthline.llm.batches import TextBlock
 from hearthline.llm.pii import bootstrap_tagger, find_personal_data, redact
 from hearthline.llm.pii_examples import invent_examples
 from hearthline.llm.pii_patterns import pattern_spans
+from hearthline.llm.pii_tagger import build_nodes
 from hearthline.llm.skip_chain import Graph, SkipChainField
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -77,6 +78,12 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_the_same_text_only(tagge
     assert tagged(replace(tagger, field=replace(tagger.field, skip=0 * tagger.field.skip)), text) == ["Okonkwo"]
 
 
+def test_capitals_alone_do_not_make_a_word_a_name(tagger):
+    texts = [f"{prose(n, 4).lower()[:-1]} {word} va." for n in range(100) for word in ("HTML", "WARNING", "IMPORTANT")]
+    harmless = tagger.field.marginals(build_nodes(TextBlock.of(texts)).graph)[0]
+    assert (harmless > 0.5).mean() > 0.9
+
+
 def test_held_out_entities_are_found_and_clean_texts_are_left_alone(tagger):
     clean = [prose(n, 200) for n in range(1000, 1300)]
     examples = invent_examples(clean, 300, seed=1)
