@@ -88,8 +88,9 @@ def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
         phrases += [cue, *random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))]
     elif values["given"] in GIVEN_NAMES:
         phrases.append("{name}")
-    for slot, cues in (("{secret}", SECRET_CUES), ("{id}", ID_CUES)):
-        if random.random() < 0.35:
+    # Secrets have more cues, each of which must be seen often enough to be learned.
+    for slot, cues, share in (("{secret}", SECRET_CUES, 0.8), ("{id}", ID_CUES, 0.35)):
+        if random.random() < share:
             phrases += [random.choice(cues), *[slot] * random.choice((0, 0, 1))]
     pieces = [[(word, None)] for word in passage]
     for phrase in phrases:

@@ -19,7 +19,8 @@ from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
 TAGGED_KINDS = ("name", "secret", "id")
-MIN_PROBABILITY = 0.95
+# How sure a mention of each kind must be. A missed secret does the most harm, and few tokens look like one.
+MIN_PROBABILITIES = (0.95, 0.8, 0.95)
 
 _LABELS = ("other", *TAGGED_KINDS)
 _LETTER, _CAPITAL, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
@@ -51,7 +52,7 @@ class Nodes:
 @dataclass(frozen=True)
 class Tagger:
     field: SkipChainField
-    min_probability: float = MIN_PROBABILITY
+    min_probabilities: Sequence[float] = MIN_PROBABILITIES
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
@@ -67,7 +68,7 @@ class Tagger:
         """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span.
 
         Cycles count weak evidence many times over, as in a line that a text repeats. So an entity also needs one
-        mention that reaches ``min_probability`` without the skip edges.
+        mention that reaches its kind's entry in ``min_probabilities`` without the skip edges.
         """
         nodes = build_nodes(block)
         marginals = self.field.marginals(nodes.graph)[1:]
@@ -75,8 +76,9 @@ class Tagger:
         if not (marginals > 0.5).any():
             return found
         unaided = self.field.marginals(replace(nodes.graph, skips=nodes.graph.skips[:, :0]))[1:]
-        for kind, with_skips, without_skips in zip(TAGGED_KINDS, marginals, unaided, strict=True):
-            announced = np.isin(nodes.mention, nodes.mention[without_skips >= self.min_probability])
+        convincing = unaided >= np.array(self.min_probabilities)[:, None]
+        for kind, with_skips, is_sure in zip(TAGGED_KINDS, marginals, convincing, strict=True):
+            announced = np.isin(nodes.mention, nodes.mention[is_sure])
             for node in np.flatnonzero(announced & (with_skips > 0.5)):
                 owner = nodes.graph.owner[node]
                 spans, text = found[owner], block.strings[owner]

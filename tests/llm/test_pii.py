@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from hashlib import sha1
 from itertools import product
 
 import numpy as np
@@ -84,6 +85,13 @@ def test_capitals_alone_do_not_make_a_word_a_name(tagger):
     assert (harmless > 0.5).mean() > 0.9
 
 
+def test_an_assigned_secret_is_found_whatever_stands_around_it(tagger):
+    secrets = [sha1(bytes([n])).hexdigest() for n in range(30)]
+    for before, after in (("", ""), ("lo. ", " Kami"), ("va$$$ ", "### lo"), ("mi\n", "\nren")):
+        assert [tagged(tagger, f'{before}token = "{secret}"{after}') for secret in secrets] == [[s] for s in secrets]
+        assert not any(tagged(tagger, f"{before}commit {secret}{after}") for secret in secrets)
+
+
 def test_held_out_entities_are_found_and_clean_texts_are_left_alone(tagger):
     clean = [prose(n, 200) for n in range(1000, 1300)]
     examples = invent_examples(clean, 300, seed=1)
