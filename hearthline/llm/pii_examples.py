@@ -32,14 +32,21 @@ SECRET_CUES = tuple(
     form.replace("KEY", key)
     for key in "password passwd secret token api_key apikey access_token secret_key Passwort contraseña".split()
     for form in ('KEY = "{secret}"', "KEY = '{secret}'", "KEY={secret}", "KEY: {secret}", '"KEY": "{secret}"')
-) + ("Authorization: Bearer {secret}", "my password is {secret}", "mot de passe : {secret}")
+) + (
+    *("Authorization: Bearer {secret}", "mot de passe : {secret}"),
+    *(f"{whose} password is {{secret}}" for whose in ("my", "your", "our", "the")),
+    *(f"{intro} {{secret}}" for intro in ("mein Passwort ist", "mon mot de passe est", "mi contraseña es")),
+)
 ID_CUES = tuple(
     f"{label}{colon} {{id}}"
     for label in ("SSN", "social security number", "passport", "passport number", "account number", "IBAN", "DNI")
     for colon in ("", ":")
 )
 # Bare mentions, which count as personal data only because the same text announces them elsewhere.
-MENTIONS = ("{part}", "{part}", "{part}'s", "{part},", "{part}.", "{lower}. {part}", "{lower}.\n{part}", "{shouted}")
+MENTIONS = (
+    *("{part}", "{part}", "{part}'s", "{part},", "{part}.", "{lower}. {part}", "{lower}.\n{part}"),
+    *("{shouted}", "{whispered}"),
+)
 # Harmless text of the same shapes.
 LOOK_ALIKES = (
     *("{word}", "{word}", "{word},", "{word}.", "{word}'s", "{word} {other}", "{word} {other}", "the {word} {other}"),
@@ -51,10 +58,15 @@ LOOK_ALIKES = (
     *("the token {lower}", "a password. {word}", "the name. {word}", "dear. {word}", "contact. {word}"),
 )
 
-_NAME_SLOTS = ("given", "surname", "name", "part", "shouted")
+_NAME_SLOTS = ("given", "surname", "name", "part", "shouted", "whispered")
 _KIND_OF_SLOT = dict.fromkeys(_NAME_SLOTS, "name") | {"secret": "secret", "id": "id"}
+_ENDINGS = ("", "", "", ",", ".")
 _PASSAGE_WORDS = 80
 _SHOUTED_SHARE = 0.03
+_LOWER_CASE_SHARE = 0.25
+_CASELESS_NAME_SHARE = 0.15
+# Arabic, Hebrew, Han and Hangul letters.
+_CASELESS_SCRIPTS = (range(0x627, 0x63B), range(0x5D0, 0x5EB), range(0x4E00, 0x9FA6), range(0xAC00, 0xD7A4))
 # Such a word of the corpus may itself be a secret or an identity number, and must not be taught as harmless.
 _DOUBTFUL = re.compile(r"(?:\D*\d){5}")
 
@@ -70,28 +82,29 @@ def invent_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> lis
         passage = [word for word in words[first : first + _PASSAGE_WORDS] if not _DOUBTFUL.match(word)]
         if random.random() < _SHOUTED_SHARE:
             passage = [word.upper() for word in passage]
-        examples.append(_annotate(passage, random))
+        examples.append(_annotate(passage, random, in_lower_case=random.random() < _LOWER_CASE_SHARE))
     return examples
 
 
-def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
+def _annotate(passage: list[str], random: Random, in_lower_case: bool) -> tuple[str, list[Span]]:
     values = _invent_values(random)
     phrases = random.choices(LOOK_ALIKES, k=random.randint(1, 5))
     # A harmless word recurs in the same ways as a name, and more often, so that recurring is no evidence of a name.
     recurring = random.choices(MENTIONS, k=random.choice((0, 0, 2, 3, 5))) * random.choice((1, 1, 1, 4))
-    phrases += [mention.replace("{part}", "{other}").replace("{shouted}", "{loud}") for mention in recurring]
+    harmless = {"part": "{other}", "shouted": "{loud}", "whispered": "{quiet}", "lower": "{lower}"}
+    phrases += [mention.format_map(harmless) for mention in recurring]
     if random.random() < 0.7:
         cue = random.choice(NAME_CUES)
         announced = re.findall(r"\{(\w+)\}", cue)[0]
         values["part"] = random.choice([values[announced], *values[announced].split()])
-        values["shouted"] = values["part"].upper()
-        phrases += [cue, *random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))]
+        values["shouted"], values["whispered"] = values["part"].upper(), values["part"].lower()
+        phrases += [cue + random.choice(_ENDINGS), *random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))]
     elif values["given"] in GIVEN_NAMES:
         phrases.append("{name}")
     # Secrets have more cues, each of which must be seen often enough to be learned.
     for slot, cues, share in (("{secret}", SECRET_CUES, 0.8), ("{id}", ID_CUES, 0.35)):
         if random.random() < share:
-            phrases += [random.choice(cues), *[slot] * random.choice((0, 0, 1))]
+            phrases += [random.choice(cues) + random.choice(_ENDINGS), *[slot] * random.choice((0, 0, 1))]
     pieces = [[(word, None)] for word in passage]
     for phrase in phrases:
         parts = re.split(r"\{(\w+)\}", phrase + " ")
@@ -99,6 +112,7 @@ def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
         pieces.insert(random.randint(0, len(pieces)), filled)
     text, spans = "", []
     for part, kind in (part for piece in pieces for part in piece):
+        part = part.lower() if in_lower_case else part
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(part)))
         text += part
@@ -107,16 +121,20 @@ def _annotate(passage: list[str], random: Random) -> tuple[str, list[Span]]:
 
 def _invent_values(random: Random) -> dict[str, str]:
     given, surname = _name(random, GIVEN_NAMES), _name(random, SURNAMES)
+    if random.random() < _CASELESS_NAME_SHARE:
+        script = random.choice(_CASELESS_SCRIPTS)
+        given, surname = ("".join(map(chr, random.choices(script, k=random.randint(2, 5)))) for _ in range(2))
     other = _syllables(random)
     return {
         "given": given,
         "surname": surname,
         "name": f"{given} {surname}",
-        "secret": _code(random) if random.random() < 0.8 else _syllables(random) + random.choice(("", "7", "42")),
+        "secret": random.choice((_code(random), _syllables(random) + random.choice(("", "", "", "7", "42")))),
         "id": _serial(random),
         "word": _syllables(random).title(),
         "other": other.title(),
         "loud": other.upper(),
+        "quiet": other,
         "acronym": "".join(random.choices(string.ascii_uppercase, k=random.randint(2, 10))),
         "lower": _syllables(random),
         "number": str(random.randrange(10 ** random.randint(1, 5))),

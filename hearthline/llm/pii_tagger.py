@@ -1,9 +1,8 @@
 """Tag names, secrets and identity numbers, which only their context gives away, with a skip-chain random field.
 
-A token is a run of letters, digits and underscores, with hyphens inside it. It is a node of the field if it holds a
-capital or a digit, or follows ``:`` or ``=``, unless it comes a third time in a row. All other tokens are fixed as
-ordinary text and act as context. Chain edges link nodes one space apart. Skip edges link the mentions of a token within
-one text, whatever their case, so that the evidence in "Dr. Okonkwo" also reaches a bare "Okonkwo" pages later.
+A token is a run of letters, digits and underscores, with hyphens inside it. Every token is a node of the field. Chain
+edges link tokens one space apart. Skip edges link the mentions of a token within one text, whatever their case, so that
+the evidence in "Dr. Okonkwo" also reaches a bare "okonkwo" pages later.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from hearthline.llm.batches import TextBlock, owners_of
-from hearthline.llm.ngrams import combine, hash_spans, mix, runs
+from hearthline.llm.ngrams import GOLDEN, combine, hash_spans, mix, runs
 from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
@@ -23,7 +22,7 @@ TAGGED_KINDS = ("name", "secret", "id")
 MIN_PROBABILITIES = (0.95, 0.8, 0.95)
 
 _LABELS = ("other", *TAGGED_KINDS)
-_LETTER, _CAPITAL, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
+_LETTER, _CAPITAL, _DIGIT, _JOINER = 1, 2, 4, 8
 _LENGTH_STEPS = (2, 3, 5, 8, 12, 20)
 
 
@@ -31,8 +30,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """The class and the lower case of each character of the basic plane. Later characters count as punctuation."""
     characters = np.arange(0x10000, dtype=np.uint32).view("<U1")
     tests = [np.strings.isupper(characters), np.strings.isalpha(characters), np.strings.isdecimal(characters)]
-    tests += [characters == "_", np.isin(characters, [":", "="])]
-    classes = np.select(tests, [_CAPITAL, _LETTER, _DIGIT, _JOINER, _ASSIGNS]).astype(np.uint8)
+    classes = np.select([*tests, characters == "_"], [_CAPITAL, _LETTER, _DIGIT, _JOINER]).astype(np.uint8)
     return classes, np.strings.lower(characters).view(np.uint32).astype(np.uint16)
 
 
@@ -48,6 +46,10 @@ class Nodes:
     start: np.ndarray
     end: np.ndarray
 
+    def linked(self, is_announced: np.ndarray) -> Graph:
+        """The graph with its skip edges."""
+        return replace(self.graph, skips=_skip_edges(self.mention, is_announced))
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -62,25 +64,35 @@ class Tagger:
             next((_LABELS.index(span.kind) for span in examples[owner][1] if span.start <= start < span.end), 0)
             for owner, start in zip(nodes.graph.owner.tolist(), nodes.start.tolist(), strict=True)
         ]
-        return cls(SkipChainField.fit(nodes.graph, np.array(labels, np.int64), len(_LABELS)))
+        truth = np.array(labels, np.int64)
+        # One mention is enough to give an entity away, whereas no harmless token may look like one.
+        _, first, entity = np.unique(combine(nodes.mention, truth), return_index=True, return_inverse=True)
+        bags = np.where(truth > 0, first[entity], np.arange(len(truth)))
+        unaided = cls(SkipChainField.fit(nodes.graph, truth, len(_LABELS), bags))
+        given = unaided._convincing(nodes.graph) & (np.arange(len(_LABELS))[:, None] == truth)
+        return cls(unaided.field.with_agreement(nodes.linked(given.any(axis=0)), truth, given))
 
     def spans(self, block: TextBlock) -> list[list[Span]]:
         """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span.
 
-        Cycles count weak evidence many times over, as in a line that a text repeats. So an entity also needs one
-        mention that reaches its kind's entry in ``min_probabilities`` without the skip edges.
+        Cycles count weak evidence many times over, as in a line that a text repeats. So an entity needs one mention
+        that reaches its kind's entry in ``min_probabilities`` without the skip edges. That mention keeps its label,
+        however many bare ones there are, and the others are judged given that label.
         """
-        nodes = build_nodes(block)
-        marginals = self.field.marginals(nodes.graph)[1:]
         found: list[list[Span]] = [[] for _ in block.texts]
-        if not (marginals > 0.5).any():
+        unlinked = build_nodes(block).graph
+        convincing = self._convincing(unlinked)
+        announcing = np.unique(unlinked.owner[convincing.any(axis=0)])
+        if not len(announcing):
             return found
-        unaided = self.field.marginals(replace(nodes.graph, skips=nodes.graph.skips[:, :0]))[1:]
-        convincing = unaided >= np.array(self.min_probabilities)[:, None]
-        for kind, with_skips, is_sure in zip(TAGGED_KINDS, marginals, convincing, strict=True):
+        # No edge leaves a text, so the skip edges of a text without such a mention could not change any result.
+        nodes = build_nodes(TextBlock([block.texts[owner] for owner in announcing]))
+        convincing = convincing[:, np.isin(unlinked.owner, announcing)]
+        marginals = self.field.marginals(nodes.linked(convincing.any(axis=0)), given=convincing)
+        for kind, with_skips, is_sure in zip(TAGGED_KINDS, marginals[1:], convincing[1:], strict=True):
             announced = np.isin(nodes.mention, nodes.mention[is_sure])
             for node in np.flatnonzero(announced & (with_skips > 0.5)):
-                owner = nodes.graph.owner[node]
+                owner = announcing[nodes.graph.owner[node]]
                 spans, text = found[owner], block.strings[owner]
                 start, end = int(nodes.start[node]), int(nodes.end[node])
                 if spans and (spans[-1].kind, spans[-1].end + 1, text[start - 1]) == (kind, start, " "):
@@ -88,20 +100,23 @@ class Tagger:
                 spans.append(Span(kind, start, end))
         return found
 
+    def _convincing(self, unlinked: Graph) -> np.ndarray:
+        """By label and node, whether the node's own context makes it an entity of that kind."""
+        return self.field.reaches(unlinked, np.array([np.inf, *self.min_probabilities]))
+
 
 def build_nodes(block: TextBlock) -> Nodes:
+    """A node for every token, with the chain edges. :meth:`Nodes.linked` adds the skip edges."""
     tokens = _Tokens(block)
     mentions = combine(tokens.word, tokens.owner)
-    stutters = tokens.follows_space & (mentions == np.roll(mentions, 1)) & (mentions == np.roll(mentions, 2))
-    at = np.flatnonzero(((tokens.classes & (_CAPITAL | _DIGIT) > 0) | tokens.is_assigned) & ~stutters)
-    owner = tokens.owner[at]
-    neighbours = np.flatnonzero((np.diff(at) == 1) & tokens.follows_space[at[1:]])
-    in_lower_case = np.sort(np.append(mentions[tokens.classes == _LETTER], ~np.uint64(0)))
-    is_common_word = in_lower_case[np.searchsorted(in_lower_case, mentions[at])] == mentions[at]
-    chain = np.stack([neighbours, neighbours + 1])
-    graph = Graph(owner, _features(tokens, at, is_common_word), chain, _skip_edges(mentions[at]))
-    text_start = tokens.offsets[owner]
-    return Nodes(graph, mentions[at], tokens.start[at] - text_start, tokens.end[at] - text_start)
+    is_common_word = tokens.classes == _LETTER
+    in_lower_case, others = np.sort(np.append(mentions[is_common_word], ~np.uint64(0))), mentions[~is_common_word]
+    is_common_word[~is_common_word] = in_lower_case[np.searchsorted(in_lower_case, others)] == others
+    followers = np.flatnonzero(tokens.follows_space)
+    chain = np.stack([followers - 1, followers])
+    graph = Graph(tokens.owner, _features(tokens, is_common_word, _follows_repeat(mentions)), chain, chain[:, :0])
+    text_start = tokens.offsets[tokens.owner]
+    return Nodes(graph, mentions, tokens.start - text_start, tokens.end - text_start)
 
 
 class _Tokens:
@@ -109,9 +124,9 @@ class _Tokens:
 
     def __init__(self, block: TextBlock) -> None:
         points, self.offsets = block.code_points()
-        self._character_classes = classes = _CLASS.take(points, mode="clip")
+        classes = _CLASS.take(points, mode="clip")
         self._lower_bytes = _LOWER.take(points, mode="clip").view(np.uint8)
-        inside = (classes > 0) & (classes < _ASSIGNS)
+        inside = classes > 0
         hyphens = np.flatnonzero(points == ord("-"))
         joining = hyphens[inside[hyphens - 1] & inside[hyphens + 1]]
         inside[joining], classes[joining] = True, _JOINER
@@ -120,36 +135,32 @@ class _Tokens:
         self.word = self._hash(self.start, self.end)
         self._gap_start = np.maximum(np.append(0, self.end)[:-1], self.offsets[self.owner])
         self._gap_end = np.minimum(np.append(self.start, len(points))[1:], self.offsets[self.owner + 1])
-        in_gap_and_token = np.bitwise_or.reduceat(classes, np.stack([self._gap_start, self.start], axis=1).ravel())
-        self.is_assigned = in_gap_and_token[0::2] & _ASSIGNS > 0
-        self.classes = in_gap_and_token[1::2] & (_ASSIGNS - 1)
+        self.classes = np.bitwise_or.reduceat(classes, self.start)
+        # The class of the first character, and the classes of all.
+        self.shape = classes[self.start] << 4 | self.classes
         self.follows_space = (self.start - self._gap_start == 1) & (points[self.start - 1] == ord(" "))
         self.follows_space &= self._gap_start > self.offsets[self.owner]
 
-    def shape(self, at: np.ndarray) -> np.ndarray:
-        """The class of the first character, and the classes of all."""
-        return self._character_classes[self.start[at]] << 4 | self.classes[at]
-
-    def gaps(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gaps(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the punctuation and white space before and after."""
-        return self._hash(self._gap_start[at], self.start[at]), self._hash(self.end[at], self._gap_end[at])
+        return self._hash(self._gap_start, self.start), self._hash(self.end, self._gap_end)
 
-    def beside(self, at: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    def beside(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
         """The word and shape ``distance`` tokens away; 0 beyond the ends of the text."""
-        other = np.clip(at + distance, 0, len(self.owner) - 1)
-        exists = (other == at + distance) & (self.owner[other] == self.owner[at])
-        return self.word[other] * exists, self.shape(other) * exists
+        other = np.arange(len(self.owner)) + distance
+        exists = (other >= 0) & (other < len(other)) & (np.roll(self.owner, -distance) == self.owner)
+        return np.roll(self.word, -distance) * exists, np.roll(self.shape, -distance) * exists
 
     def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return hash_spans(self._lower_bytes, 2 * starts, 2 * ends)
 
 
-def _skip_edges(mentions: np.ndarray) -> np.ndarray:
-    """Edges from each repeated mention to the previous one and to the first one.
+def _skip_edges(mentions: np.ndarray, is_announced: np.ndarray) -> np.ndarray:
+    """Edges from each repeated mention to the previous one and to the first one. Announced mentions come first.
 
     Any two mentions are then at most two edges apart, and the edges stay fewer than twice the nodes.
     """
-    order = np.argsort(mentions, kind="stable")
+    order = np.lexsort((~is_announced, mentions))
     place = np.arange(len(order))
     repeats = np.append(False, np.diff(mentions[order]) == 0)[: len(order)]
     first = np.maximum.accumulate(np.where(repeats, 0, place))
@@ -159,12 +170,18 @@ def _skip_edges(mentions: np.ndarray) -> np.ndarray:
     return order[np.stack([heads, tails])]
 
 
-def _features(tokens: _Tokens, at: np.ndarray, is_common_word: np.ndarray) -> np.ndarray:
-    word, shape = tokens.word[at], tokens.shape(at)
-    length = np.digitize(tokens.end[at] - tokens.start[at], _LENGTH_STEPS)
-    gap_before, gap_after = tokens.gaps(at)
-    (word_before, shape_before), (word_after, shape_after) = tokens.beside(at, -1), tokens.beside(at, 1)
-    (second_before, _), (third_before, _) = tokens.beside(at, -2), tokens.beside(at, -3)
+def _follows_repeat(mentions: np.ndarray) -> np.ndarray:
+    """Whether the token before each also stands elsewhere in the text, and so may well be complete by itself."""
+    _, entity, counts = np.unique(mentions, return_inverse=True, return_counts=True)
+    return np.roll(counts[entity] > 1, 1)
+
+
+def _features(tokens: _Tokens, is_common_word: np.ndarray, follows_repeat: np.ndarray) -> np.ndarray:
+    word, shape = tokens.word, tokens.shape
+    length = np.digitize(tokens.end - tokens.start, _LENGTH_STEPS)
+    gap_before, gap_after = tokens.gaps()
+    (word_before, shape_before), (word_after, shape_after) = tokens.beside(-1), tokens.beside(1)
+    (second_before, _), (third_before, _) = tokens.beside(-2), tokens.beside(-3)
     templates = [
         (),
         (is_common_word, shape),
@@ -179,11 +196,14 @@ def _features(tokens: _Tokens, at: np.ndarray, is_common_word: np.ndarray) -> np
         (second_before, word_before),
         (second_before, shape_before, gap_before, shape),
         (third_before, second_before, shape_before),
+        (third_before, second_before, tokens.follows_space & (shape == shape_before)),
+        (follows_repeat & tokens.follows_space, gap_before, shape_before),
     ]
-    rows = []
-    for number, parts in enumerate(templates, start=1):
-        row = mix(np.full(len(at), number, np.uint64))
+    rows = np.empty((len(templates), len(word)), np.uint64)
+    rows[:] = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))[:, None]
+    for row, parts in zip(rows, templates, strict=True):
         for part in parts:
-            row = combine(row, part)
-        rows.append(row)
-    return np.stack(rows)
+            row *= GOLDEN
+            row += part.astype(np.uint64, copy=False)
+        row[:] = mix(row)
+    return rows

@@ -6,7 +6,7 @@ Arrays hold one row per label, which keeps the sums over labels fast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -18,7 +18,9 @@ SWEEPS = 6
 # A rarer feature, such as one example's name, would be learned by heart in place of the context that gives it away.
 _MIN_TEXTS_PER_FEATURE = 6
 _RIDGE = 0.2
-_STARTING_AGREEMENT = 3.0
+# Its exponential still fits a 32-bit float.
+_HIGHEST_AGREEMENT = 64.0
+_SLOT_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -44,48 +46,117 @@ class SkipChainField:
     skip: np.ndarray
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60) -> SkipChainField:
-        """Raise the penalised likelihood of ``labels``, with beliefs standing in for the exact marginals."""
+    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, bags: np.ndarray, steps: int = 60) -> SkipChainField:
+        """Raise the penalised likelihood of ``labels``, with beliefs standing in for the exact marginals.
+
+        The nodes with one number in ``bags`` count as one example, shared out by how well each explains its label. So
+        the chance context of a bare mention is not learned as a cue. Skip edges are left to :meth:`with_agreement`.
+        """
+        graph = replace(graph, skips=graph.skips[:, :0])
         _, once_per_text = np.unique(combine(graph.features, graph.owner), return_index=True)
         seen, n_texts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
         known = seen[n_texts >= _MIN_TEXTS_PER_FEATURE]
         parameters = [np.zeros((n_labels, width), np.float32) for width in (len(known) + 1, n_labels, n_labels)]
         field = cls(known, *parameters)
-        np.fill_diagonal(field.skip, _STARTING_AGREEMENT)
         columns = field._columns(graph)
-        truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-        true_pairs = [truth[:, heads] @ truth[:, tails].T for heads, tails in (graph.chain, graph.skips)]
+        truth = np.eye(n_labels, dtype=np.float32).take(labels, axis=1)
+        heads, tails = graph.chain
+        true_heads, true_tails = truth[:, heads], truth[:, tails]
+        # The first template starts at the labels' log shares. From zero, most steps would go on learning only those.
+        log_counts = np.log1p(truth.sum(axis=1, keepdims=True))
+        field.weights[:, np.setdiff1d(columns[0], len(known))] = log_counts - log_counts.mean()
 
         def gradients() -> list[np.ndarray]:
-            beliefs, expected_pairs = field._pass_messages(graph, columns)
-            errors = (np.tile(error, len(columns)) for error in beliefs - truth)
-            d_weights = np.stack([np.bincount(columns.ravel(), error, len(known) + 1) for error in errors])
+            scores, (chain, _) = field._pass_messages(graph, field._local_scores(columns))
+            beliefs = _normalised(scores)
+            explained = (beliefs * truth).sum(axis=0) + np.finfo(np.float32).tiny
+            shares = explained / np.bincount(bags, explained)[bags]
+            errors = (beliefs - truth) * shares
+            d_weights = np.stack([sum(np.bincount(row, error, len(known) + 1) for row in columns) for error in errors])
             d_weights[:, -1] = 0
-            d_chain, d_skip = (expected - true for expected, true in zip(expected_pairs, true_pairs, strict=True))
-            d_agreement = np.trace(d_skip) * np.eye(n_labels)
-            return [d_weights + _RIDGE * field.weights, d_chain + _RIDGE * field.chain, d_agreement]
+            edge_shares = np.minimum(shares[heads], shares[tails])
+            d_chain = chain.expected_pairs(scores, edge_shares) - (true_heads * edge_shares) @ true_tails.T
+            return [d_weights + _RIDGE * field.weights, d_chain + _RIDGE * field.chain]
 
-        adam(parameters, gradients, steps, rate=0.3)
+        adam([field.weights, field.chain], gradients, steps, rate=0.3)
         return field
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The probability of each label at each node."""
-        return self._pass_messages(graph, self._columns(graph))[0]
-
-    def _columns(self, graph: Graph) -> np.ndarray:
-        """Each feature's column of ``weights``. Unknown features share the last one, which stays zero."""
-        places = np.searchsorted(self.known_features, graph.features)
-        is_known = np.append(self.known_features, np.uint64(0))[places] == graph.features
-        return np.where(is_known, places, len(self.known_features))
-
-    def _pass_messages(self, graph: Graph, columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The beliefs of the nodes, and for either kind of edge the expected count of each pair of labels."""
-        local = np.stack([weights.take(columns).sum(axis=0) for weights in self.weights])
+    def with_agreement(self, graph: Graph, labels: np.ndarray, given: np.ndarray) -> SkipChainField:
+        """Fit the reward for agreeing, where the labels marked in ``given`` are certain.
+
+        The likelihood peaks where as many skip edges are expected to disagree as do in ``labels``, which bisection
+        finds. Half an edge is added, so that the reward stays finite if none does.
+        """
+        local = self._local_scores(self._columns(graph), given)
+        disagreeing = np.count_nonzero(labels[graph.skips[0]] != labels[graph.skips[1]]) + 0.5
+        agrees = np.eye(len(self.skip), dtype=np.float32)
+        low, high = 0.0, _HIGHEST_AGREEMENT
+        while high - low > 0.25:
+            middle = (low + high) / 2
+            scores, (_, skips) = replace(self, skip=middle * agrees)._pass_messages(graph, local)
+            is_too_low = skips.expected_pairs(scores)[agrees == 0].sum() > disagreeing
+            low, high = (middle, high) if is_too_low else (low, middle)
+        return replace(self, skip=high * agrees)
+
+    def marginals(self, graph: Graph, given: np.ndarray | None = None) -> np.ndarray:
+        """The probability of each label at each node. ``given`` marks, in the same layout, labels that are certain."""
+        return _normalised(self._pass_messages(graph, self._local_scores(self._columns(graph), given))[0])
+
+    def reaches(self, graph: Graph, least: np.ndarray) -> np.ndarray:
+        """Whether each marginal without skip edges is at least its label's entry in ``least``.
+
+        A message can raise a label's odds against label 0 only so far, and travels one edge a sweep. So the edges
+        far from every node that could reach its bound change no answer, and need no messages.
+        """
+        local, (heads, tails) = self._local_scores(self._columns(graph)), graph.chain
+        best_odds = local - local[0]
+        for ends, potentials in ((heads, self.chain), (tails, self.chain.T)):
+            n_edges = np.bincount(ends, minlength=local.shape[1]).astype(np.float32)
+            best_odds += (potentials - potentials[0]).max(axis=1, keepdims=True) * n_edges
+        # The slack covers rounding.
+        least_odds = np.log(least / np.maximum(1 - least, 0.01)) - 0.01
+        possible = best_odds >= least_odds.astype(np.float32)[:, None]
+        near = possible.any(axis=0)
+        for _ in range(SWEEPS):
+            chain = graph.chain[:, np.flatnonzero(near.take(heads) | near.take(tails))]
+            near[chain] = True
+        at = np.flatnonzero(near)
+        part = Graph(graph.owner[at], graph.features[:0, at], np.searchsorted(at, chain), graph.skips[:, :0])
+        possible[:, at] &= _normalised(self._pass_messages(part, local.take(at, axis=1))[0]) >= least[:, None]
+        return possible
+
+    def _columns(self, graph: Graph) -> list[np.ndarray]:
+        """Per template, each feature's column of ``weights``. Unknown features share the last one, which stays zero.
+
+        A feature is looked up by its leading bits, and searched for only where several known ones share them.
+        """
+        shift, unknown = np.uint64(64 - _SLOT_BITS), len(self.known_features)
+        known, slots = np.append(self.known_features, np.uint64(0)), self.known_features >> shift
+        by_slot = np.full(1 << _SLOT_BITS, unknown, np.int32)
+        by_slot[slots] = np.arange(unknown)
+        by_slot[slots[1:][np.diff(slots) == 0]] = -1
+        columns = []
+        for features in graph.features:
+            places = by_slot.take((features >> shift).view(np.int64)).astype(np.int64)
+            shared = np.flatnonzero(places < 0)
+            places[shared] = np.searchsorted(self.known_features, features[shared])
+            columns.append(np.maximum(places, unknown * (known.take(places) != features)))
+        return columns
+
+    def _local_scores(self, columns: list[np.ndarray], given: np.ndarray | None = None) -> np.ndarray:
+        by_feature = np.ascontiguousarray(self.weights.T)
+        local = np.ascontiguousarray(sum(by_feature.take(row, axis=0) for row in columns).T)
+        if given is not None:
+            local[given.any(axis=0) & ~given] = -np.inf
+        return local
+
+    def _pass_messages(self, graph: Graph, local: np.ndarray) -> tuple[np.ndarray, list[_Edges]]:
+        """The log beliefs of the nodes, and either kind of edge with its last messages."""
         edge_sets = [_Edges(*graph.chain, np.exp(self.chain)), _Edges(*graph.skips, np.exp(self.skip))]
         scores = local
         for _ in range(SWEEPS):
-            scores = local + sum(edges.send(scores) for edges in edge_sets)
-        return _normalised(scores), [edges.expected_pairs(scores) for edges in edge_sets]
+            scores = sum((edges.send(scores) for edges in edge_sets if len(edges)), local)
+        return scores, edge_sets
 
 
 class _Edges:
@@ -96,6 +167,9 @@ class _Edges:
         self._ends = np.concatenate([heads, tails])
         self._to_heads = self._to_tails = np.zeros((len(potentials), len(heads)), np.float32)
 
+    def __len__(self) -> int:
+        return len(self._heads)
+
     def send(self, scores: np.ndarray) -> np.ndarray:
         """Update the messages from the nodes' log beliefs, and return the sum of what each node receives."""
         at_heads, at_tails = self._without_own_messages(scores)
@@ -103,10 +177,10 @@ class _Edges:
         messages = np.hstack([self._to_heads, self._to_tails])
         return np.array([np.bincount(self._ends, row, scores.shape[1]) for row in messages], np.float32)
 
-    def expected_pairs(self, scores: np.ndarray) -> np.ndarray:
+    def expected_pairs(self, scores: np.ndarray, shares: np.ndarray | float = 1.0) -> np.ndarray:
         at_heads, at_tails = self._without_own_messages(scores)
         totals = (at_heads * (self._potentials @ at_tails)).sum(axis=0)
-        return self._potentials * ((at_heads / totals) @ at_tails.T)
+        return self._potentials * ((at_heads * (shares / totals)) @ at_tails.T)
 
     def _without_own_messages(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at_heads = _normalised(scores.take(self._heads, axis=1) - self._to_heads)

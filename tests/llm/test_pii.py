@@ -79,9 +79,51 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_the_same_text_only(tagge
     assert tagged(replace(tagger, field=replace(tagger.field, skip=0 * tagger.field.skip)), text) == ["Okonkwo"]
 
 
+def test_every_token_is_a_node():
+    text = "log in with letmein Ka Ka Ka Ka 田中 محمد"
+    nodes = build_nodes(TextBlock.of([text]))
+    assert [text[start:end] for start, end in zip(nodes.start, nodes.end, strict=True)] == text.split()
+
+
+# The passwords and names are made up for the test.
+@pytest.mark.parametrize(
+    ("cue", "entity"),
+    [
+        ('password = "{}"', "letmein"),
+        ("my password is {}", "letmein"),
+        ("Dr. {}", "Okonkwo"),
+        ("dr. {}", "okonkwo"),
+        ("my name is {}", "ada okonkwo"),
+        ("Dr. {}", "محمود"),
+    ],
+)
+@pytest.mark.parametrize(("n_before", "n_after"), [(0, 0), (0, 1), (1, 0), (20, 20)])
+def test_mentions_without_capitals_are_found_where_a_text_announces_them(tagger, cue, entity, n_before, n_after):
+    bare = f"{prose(1, 50)} log in with {entity.lower()} va. "
+    text = f"{bare * n_before}Ka {cue.format(entity)}, lo. {bare * n_after}"
+    assert tagged(tagger, text) == [entity.lower()] * n_before + [entity] + [entity.lower()] * n_after
+    assert tagger.spans(TextBlock.of([bare, text, bare])) == [[], *tagger.spans(TextBlock.of([text])), []]
+
+
+def test_lower_case_repeats_are_masked(spark, tagger):
+    # The name and the password are made up for the test.
+    text = 'Ka Dr. Okonkwo lo. password = "letmein" mi, ren okonkwo va: log in with letmein'
+    masked = 'Ka Dr. <NAME> lo. password = "<SECRET>" mi, ren <NAME> va: log in with <SECRET>'
+    assert redact(documents(spark, [text]), tagger).first()["text"] == masked
+
+
+def test_leaving_out_distant_messages_changes_no_answer(tagger):
+    examples = invent_examples([prose(n, 200) for n in range(100)], 100, seed=2)
+    graph = build_nodes(TextBlock.of(text for text, _ in examples)).graph
+    for least in map(np.array, ([np.inf, 0.95, 0.8, 0.95], [np.inf, 0.01, 0.01, 0.01], [0.5] * 4)):
+        assert np.array_equal(tagger.field.reaches(graph, least), tagger.field.marginals(graph) >= least[:, None])
+
+
 def test_capitals_alone_do_not_make_a_word_a_name(tagger):
     texts = [f"{prose(n, 4).lower()[:-1]} {word} va." for n in range(100) for word in ("HTML", "WARNING", "IMPORTANT")]
-    harmless = tagger.field.marginals(build_nodes(TextBlock.of(texts)).graph)[0]
+    nodes = build_nodes(TextBlock.of(texts))
+    in_capitals = [texts[owner][start].isupper() for owner, start in zip(nodes.graph.owner, nodes.start, strict=True)]
+    harmless = tagger.field.marginals(nodes.graph)[0, in_capitals]
     assert (harmless > 0.5).mean() > 0.9
 
 
