@@ -1,4 +1,4 @@
-"""Threshold-scaled sketches: a text's fingerprint is every shingle hash in the lowest ``1 / scale`` of the range.
+"""Threshold-scaled sketches: a text's sketch is every shingle hash in the lowest ``1 / scale`` of the range.
 
 A fixed-size sketch of a book says next to nothing about any one of its pages. This one grows with the text and
 keeps a shingle either in all texts or in none, so the sketch of a page is a subset of the sketch of its book, and
@@ -27,15 +27,16 @@ def sketch(text: Column | str, scale: int = DEFAULT_SCALE, width: int = SHINGLE_
 
     Null and wordless texts have the empty sketch, and so may a text with few more than ``scale`` words.
     """
-    highest = np.uint64(_highest_hash(scale))
+    return _retained_hashes(text, scale, width, never_empty=False)
 
-    def retain(block: TextBlock) -> pa.Array:
-        found = shingles(block, width)
-        hashes = found.values >> np.uint64(1)
-        retained = Hashes(hashes, found.owner, len(block)).where(hashes <= highest).distinct()
-        return list_array(retained.values.view(np.int64), retained.counts())
 
-    return text_function(retain, "array<bigint>")(text)
+def fingerprint(text: Column | str, scale: int = DEFAULT_SCALE, width: int = SHINGLE_WORDS) -> Column:
+    """The :func:`sketch` of a text or, where that is empty, all its shingle hashes, which are then few.
+
+    Only null and wordless texts have the empty fingerprint, and the ``resemblance`` of two texts with empty sketches
+    is exact. :func:`coarsen` at the same ``scale`` gives the sketch back, as containment and merging need.
+    """
+    return _retained_hashes(text, scale, width, never_empty=True)
 
 
 def coarsen(hashes: Column | str, scale: int) -> Column:
@@ -54,7 +55,10 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. It is 1 exactly for equal sketches, empty ones included."""
+    """The estimated Jaccard similarity of two texts. It is 1 exactly for equal sketches, empty ones included.
+
+    Texts that may be short are therefore best compared by :func:`fingerprint`.
+    """
     shared = F.size(F.array_intersect(left, right))
     return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
 
@@ -76,6 +80,21 @@ def containment_in(sketches: DataFrame, merged: DataFrame, id_col: str = "doc_id
     return looked_up.groupBy(F.col("id").alias(id_col)).agg(share.alias("containment"))
 
 
+def _retained_hashes(text: Column | str, scale: int, width: int, never_empty: bool) -> Column:
+    highest = np.uint64(_highest_hash(scale))
+
+    def retain(block: TextBlock) -> pa.Array:
+        found = shingles(block, width)
+        hashes = Hashes(found.values >> np.uint64(1), found.owner, len(block))
+        keep = hashes.values <= highest
+        if never_empty:
+            keep |= np.repeat(hashes.where(keep).counts() == 0, hashes.counts())
+        retained = hashes.where(keep).distinct()
+        return list_array(retained.values.view(np.int64), retained.counts())
+
+    return text_function(retain, "array<bigint>")(text)
+
+
 def _highest_hash(scale: int) -> int:
     if scale < 1:
         raise ValueError("scale must be at least 1")

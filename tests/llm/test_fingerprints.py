@@ -7,6 +7,7 @@ from hearthline.llm.fingerprints import (
     coarsen,
     containment,
     containment_in,
+    fingerprint,
     merge_sketches,
     resemblance,
     sketch,
@@ -25,6 +26,14 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     assert rows[3]["all"] == rows[4]["all"]
 
 
+def test_a_fingerprint_is_the_sketch_or_else_every_shingle_hash(spark):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(1, 40))])
+    found = docs.withColumns({"all": sketch("text", scale=1), "some": sketch("text"), "own": fingerprint("text")})
+    rows = by_id(found.withColumn("coarse", coarsen("own", 8)))
+    assert any(len(row["all"]) > 1 and not row["some"] for row in rows)
+    assert all(row["own"] == (row["some"] or row["all"]) and row["coarse"] == row["some"] for row in rows)
+
+
 def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
     page, half_new = prose(1, 800), prose(1, 400) + " " + prose(2, 400)
     book = f"{prose(3, 40_000)} {page} {prose(4, 40_000)}"
