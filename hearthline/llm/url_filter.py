@@ -7,10 +7,9 @@ blocked URLs. They are counted in all labelled URLs, and those that nearly alway
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations, product
+from itertools import combinations, groupby, islice, product
 from math import ceil, prod
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
@@ -25,7 +24,7 @@ from hearthline.execution import collect_summary, materialize
 from hearthline.llm.columns import with_fields
 
 MAX_RULES = 500_000
-# FP-growth lists every subset of a frequent transaction, so longer ones have only their short subsets listed.
+# FP-growth lists every subset of a frequent transaction, so longer ones are searched one item at a time.
 TRANSACTION_TOKENS = 12
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -105,13 +104,12 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 8,
     min_confidence: float = 0.95,
-    max_tokens: int = 3,
 ) -> list[MinedRule]:
     """The shortest token combinations that mark a URL as blocked, learned from every row with a label.
 
     A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all labelled ones. That share
     also bounds the number of combinations, however many URLs there are; more than ``MAX_RULES`` are an error. URLs of
-    any length are mined whole, and repeated rows count as often as they occur.
+    any length are mined whole, for rules of any length, and repeated rows count as often as they occur.
     """
     tokens, is_blocked = url_tokens(url).alias("tokens"), F.col(blocked).cast("boolean").alias("blocked")
     urls = materialize(labelled.select(tokens, is_blocked).dropna())
@@ -120,7 +118,7 @@ def mine_rules(
         return []
     items = InvertedIndex([family[:1] for family in families]).matches("tokens")
     transactions = materialize(urls.select(items.alias("items"), "blocked"))
-    candidates = _candidates(transactions.where("blocked"), least, max_tokens)
+    candidates = _candidates(transactions, least, min_confidence)
     strong = _measured(candidates, transactions).where(f"support >= {least} AND confidence >= {min_confidence}D")
     found = {candidates[row.number]: row for row in collect_summary(strong, MAX_RULES, "URL rules")}
     shortest = [
@@ -183,32 +181,60 @@ def _token_families(urls: DataFrame, least: int) -> list[list[str]]:
     return list(families.values())
 
 
-def _candidates(transactions: DataFrame, least: int, max_items: int) -> list[tuple[int, ...]]:
-    """Every itemset that ``least`` transactions may hold. It must be frequent among the short or the long ones."""
-    is_short = F.size("items") <= TRANSACTION_TOKENS
-    n_short, n_long = transactions.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+def _candidates(transactions: DataFrame, least: int, min_confidence: float) -> list[tuple[int, ...]]:
+    """Every itemset that may be a shortest rule. It must be frequent among the short or the long blocked ones."""
+    blocked, is_short = transactions.where("blocked"), F.size("items") <= TRANSACTION_TOKENS
+    n_short, n_long = blocked.agg(F.count_if(is_short), F.count_if(~is_short)).first()
     left_to_long = min(n_long, least // 2)
-    parts = []
+    found = set()
     if n_short >= least - left_to_long:
-        model = FPGrowth(minSupport=(least - left_to_long - 0.5) / n_short).fit(transactions.where(is_short))
-        parts.append(model.freqItemsets.where(F.size("items") <= max_items))
+        model = FPGrowth(minSupport=(least - left_to_long - 0.5) / n_short).fit(blocked.where(is_short))
+        rows = collect_summary(model.freqItemsets, MAX_RULES, "frequent URL token combinations")
+        found.update(tuple(sorted(row["items"])) for row in rows)
     if n_long > left_to_long:
-        parts.append(_subsets(transactions.where(~is_short), max_items).where(F.col("freq") > left_to_long))
-    rows = (row for part in parts for row in collect_summary(part, MAX_RULES, "frequent URL token combinations"))
-    return sorted({tuple(sorted(row["items"])) for row in rows})
+        found.update(_grown_rules(transactions, least, left_to_long + 1, min_confidence))
+    return sorted(found)
 
 
-def _subsets(transactions: DataFrame, max_items: int) -> DataFrame:
-    """Each subset of up to ``max_items`` of the transactions' ascending ``items``, with its ``freq``."""
-    levels = [transactions.groupBy("items").count().selectExpr("slice(items, 1, 0) AS items", "items AS rest", "count")]
-    one_more = ["array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "count"]
-    for _ in range(max_items):
-        levels.append(levels[-1].select("*", F.posexplode("rest").alias("place", "item")).selectExpr(*one_more))
-    return reduce(DataFrame.union, levels[1:]).groupBy("items").agg(F.sum("count").alias("freq"))
+def _grown_rules(
+    transactions: DataFrame, least: int, least_long: int, min_confidence: float
+) -> Iterator[tuple[int, ...]]:
+    """The shortest rules that ``least_long`` long blocked transactions hold, in one pass per length.
+
+    An itemset stops growing once it is a rule, or if one of its items excludes no allowed transaction: any rule
+    that holds it is then also a rule without that item.
+    """
+    items = collect_summary(transactions.select(F.explode("items")).distinct(), MAX_RULES, "frequent URL tokens")
+    level, n_allowed = sorted(map(tuple, items)), {(): float("inf")}
+    while level:
+        frequent = _measured(level, transactions).where(f"support >= {least} AND long_support >= {least_long}")
+        growing = {}
+        for row in collect_summary(frequent, MAX_RULES, "frequent URL token combinations"):
+            itemset = level[row.number]
+            if row.confidence >= min_confidence:
+                yield itemset
+            elif all(row.allowed < n_allowed[fewer] for fewer in combinations(itemset, len(itemset) - 1)):
+                growing[itemset] = row.allowed
+        level, n_allowed = list(islice(_one_longer(set(growing)), MAX_RULES + 1)), growing
+        if len(level) > MAX_RULES:
+            raise SummaryTooLargeError(f"expected at most {MAX_RULES} URL token combinations of one length")
+
+
+def _one_longer(itemsets: set[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
+    """The ascending itemsets that are among ``itemsets`` whichever one item is left out."""
+    for start, alike in groupby(sorted(itemsets), key=lambda itemset: itemset[:-1]):
+        for ends in combinations([itemset[-1] for itemset in alike], 2):
+            if itemsets.issuperset(combinations(start + ends, len(start) + 1)):
+                yield start + ends
 
 
 def _measured(itemsets: Sequence[Sequence[int]], transactions: DataFrame) -> DataFrame:
-    """For each itemset's ``number``, the blocked transactions that hold it, and their share of all that do."""
+    """For each itemset's ``number``, its blocked, long blocked and allowed transactions, and the share blocked."""
     distinct = transactions.groupBy("items").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
     holding = distinct.withColumn("number", F.explode(InvertedIndex(itemsets).matches("items"))).groupBy("number")
-    return holding.agg(F.sum("n_blocked").alias("support"), (F.sum("n_blocked") / F.sum("n")).alias("confidence"))
+    return holding.agg(
+        F.sum("n_blocked").alias("support"),
+        F.sum(F.when(F.size("items") > TRANSACTION_TOKENS, F.col("n_blocked")).otherwise(0)).alias("long_support"),
+        (F.sum("n") - F.sum("n_blocked")).alias("allowed"),
+        (F.sum("n_blocked") / F.sum("n")).alias("confidence"),
+    )

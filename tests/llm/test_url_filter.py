@@ -20,6 +20,23 @@ def judged(spark, urls, mined=(), listed=()) -> list[dict]:
     return sorted(records(judge_urls(pages, mined, listed)), key=lambda row: row["n"])
 
 
+def searched_rules(paths: list[set[str]], labels: list[bool], min_confidence: float) -> dict[tuple, MinedRule]:
+    """The shortest rules among the combinations of every length that eight blocked paths hold."""
+    holders = {token: sum(1 << n for n, path in enumerate(paths) if token in path) for token in set().union(*paths)}
+    blocked = sum(label << n for n, label in enumerate(labels))
+    rules, ruled, level = {}, set(), {(token,): held for token, held in holders.items()}
+    while level := {tokens: held for tokens, held in level.items() if (held & blocked).bit_count() >= 8}:
+        for tokens, held in level.items():
+            support, n_matched = (held & blocked).bit_count(), held.bit_count()
+            if ruled.intersection(combinations(tokens, len(tokens) - 1)):
+                ruled.add(tokens)
+            elif support >= min_confidence * n_matched:
+                ruled.add(tokens)
+                rules[tokens] = MinedRule(tuple(f"path:{t}" for t in tokens), support, support / n_matched)
+        level = {(*tokens, t): held & holders[t] for tokens, held in level.items() for t in holders if t > tokens[-1]}
+    return rules
+
+
 def test_the_longest_listed_rule_that_fits_decides(spark):
     cases = {
         "https://WWW.Example.NET/en/A?x=/1#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
@@ -43,11 +60,7 @@ def test_mined_rules_match_a_search_of_all_combinations(spark):
     unwanted = [{"free", "bets"} <= path or {"win", "shop", "blog"} <= path for path in paths]
     labels = [is_unwanted != (random.random() < 0.03) for is_unwanted in unwanted]
     rows = [("x:///" + "/".join(path), label) for path, label in zip(paths, labels, strict=True)]
-    expected = {}
-    for tokens in (tokens for n in (1, 2, 3) for tokens in combinations(sorted(vocabulary), n)):
-        matched = [label for path, label in zip(paths, labels, strict=True) if path >= set(tokens)]
-        if sum(matched) >= max(8, 0.85 * len(matched)) and not any(set(rule) < set(tokens) for rule in expected):
-            expected[tokens] = MinedRule(tuple(f"path:{t}" for t in tokens), sum(matched), sum(matched) / len(matched))
+    expected = searched_rules(paths, labels, 0.85)
     mined = mine_rules(frame(spark, [*rows, (None, True), ("x:///free", None)], LABELLED), min_confidence=0.85)
     assert set(mined) == set(expected.values()) and len(mined) == 2
 
@@ -55,6 +68,14 @@ def test_mined_rules_match_a_search_of_all_combinations(spark):
     assert [row["verdict"] for row in judged(spark, urls, mined, LISTED)] == ["block", "allow", "allow", "allow"]
 
 
+@pytest.mark.parametrize("n_tokens", [4, 6, 13])
+def test_a_rule_may_need_any_number_of_tokens(spark, n_tokens):
+    tokens = [f"t{n:02d}" for n in range(n_tokens)]
+    allowed = [("x:///" + "/".join(fewer), False) for fewer in combinations(tokens, n_tokens - 1)]
+    mined = mine_rules(frame(spark, [("x:///" + "/".join(tokens), True)] * 10 + allowed, LABELLED))
+    assert mined == [MinedRule(tuple(f"path:{token}" for token in tokens), 10, 1.0)]
+
+
 def test_a_long_url_repeated_many_times_is_mined_whole(spark):
     long_url = "http://a.org/" + "/".join(f"t{n}" for n in range(60))
     mined = mine_rules(frame(spark, [(long_url, True)] * 30 + [("http://a.org/", False)] * 60, LABELLED))
@@ -67,11 +88,7 @@ def test_combinations_are_counted_across_the_whole_of_long_urls(spark, lengths):
     paths = [random.sample(vocabulary, lengths[n % len(lengths)]) for n in range(300)]
     held = list(map(set, paths))
     labels = [{"t00", "t21"} <= path or {"t03", "t10", "t20"} <= path or random.random() < 0.3 for path in held]
-    expected = {}
-    for tokens in (tokens for n in (1, 2, 3) for tokens in combinations(vocabulary, n)):
-        matched = [label for path, label in zip(held, labels, strict=True) if path.issuperset(tokens)]
-        if sum(matched) >= max(8, 0.875 * len(matched)) and not any(set(rule) < set(tokens) for rule in expected):
-            expected[tokens] = MinedRule(tuple(f"path:{t}" for t in tokens), sum(matched), sum(matched) / len(matched))
+    expected = searched_rules(held, labels, 0.875)
     rows = [("x:///" + "/".join(path), label) for path, label in zip(paths, labels, strict=True)]
     assert ("t00", "t21") in expected
     assert set(mine_rules(frame(spark, rows, LABELLED), min_confidence=0.875)) == set(expected.values())
