@@ -65,6 +65,12 @@ def owners_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(positions, offsets)))
 
 
+def positions_in(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of several ranges, range after range."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -45,14 +45,15 @@ def _shallow_trees(edges: pa.Table) -> pa.Table:
 
     nodes, first_seen, ends = np.unique(both_ends(""), return_index=True, return_inverse=True)
     parts, (heads, tails) = both_ends("_part")[first_seen], ends.reshape(2, -1)
-    roots = _lowest_reachable(len(nodes), heads, tails)
+    roots = lowest_reachable(len(nodes), heads, tails)
     _, leaders, team = np.unique(parts * len(nodes) + roots, return_index=True, return_inverse=True)
     parents = np.where(leaders[team] == np.arange(len(nodes)), roots, leaders[team])
     tree = {"node": nodes, "parent": nodes[parents], "root": nodes[roots], "is_own": parts == edges["part"][0].as_py()}
     return pa.table(tree | {"changed": np.full(len(nodes), (parents[heads] != tails).any())})
 
 
-def _lowest_reachable(n_nodes: int, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+def lowest_reachable(n_nodes: int, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """For each node of a graph that fits in memory, the lowest that it reaches."""
     roots = np.arange(n_nodes)
     while (roots[heads] != roots[tails]).any():
         np.minimum.at(roots, np.maximum(roots[heads], roots[tails]), np.minimum(roots[heads], roots[tails]))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 
 from hearthline.llm.batches import TextBlock, offsets_of, owners_of, text_function
@@ -105,6 +106,13 @@ def in_words(data: np.ndarray) -> np.ndarray:
     return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
 
 
+def spellings(block: TextBlock, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of every run that is ``inside``, for work that must not rest on hashes, and the index of its text."""
+    starts, ends = runs(inside)
+    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(block.data[inside])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), owners_of(starts, block.offsets)
+
+
 def words(block: TextBlock) -> Hashes:
     starts, ends = runs(in_words(block.data))
     return Hashes(hash_spans(block.data, starts, ends), owners_of(starts, block.offsets), len(block))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from hearthline.execution import collect_summary
 from hearthline.llm import bpe, importance, language, mixing, near_duplicates, pii, quality_rules, sharding
 from hearthline.llm.columns import with_fields
+from hearthline.llm.embedding_duplicates import find_embedding_duplicates
+from hearthline.llm.lexical_search import search
+from hearthline.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from hearthline.llm.pii_patterns import PATTERN_KINDS
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.skew import BROADCAST_MAX_IDS, broadcast_if_small
@@ -51,6 +54,59 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT
 FROM sets JOIN components USING (row_no)
 """
 
+# What embedding_groups returns, stated for DuckDB by comparing all vectors of a label.
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+), usable AS MATERIALIZED (
+    SELECT * FROM numbered
+    WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.row_no AS here, b.row_no AS there
+    FROM usable a JOIN usable b ON a.label = b.label AND a.row_no <> b.row_no
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.98 END
+), reached(row_no, other_id) AS (
+    SELECT row_no, vec_id FROM numbered
+    UNION
+    SELECT there, other_id FROM reached JOIN links ON here = row_no
+), components AS (
+    SELECT row_no, min(other_id) AS component_id FROM reached GROUP BY row_no
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE here = row_no) AS n_links, component_id,
+       vec_id IS NOT DISTINCT FROM component_id AS kept
+FROM numbered JOIN components USING (row_no)
+"""
+
+# What benchmark_matches returns, stated for DuckDB by scoring every document that shares a term with an item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, 0, item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT is_document, row_no, id, term, count(*) AS tf
+    FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS found(term)
+    GROUP BY ALL
+), postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY row_no) AS length, count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT row_no) OVER () AS n_documents, sum(tf) OVER () AS total_length
+    FROM counts WHERE is_document
+), scores AS (
+    SELECT item.id AS item_id, p.id AS doc_id,
+           sum(item.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf // (1000 * p.tf + 8 * (25 + 75 * length * n_documents // total_length)))
+           )::BIGINT AS score
+    FROM counts item JOIN postings p USING (term)
+    WHERE NOT item.is_document
+    GROUP BY item.id, p.row_no, p.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
@@ -144,3 +200,27 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out)
     model = language.fit_language_model(docs.where("NOT held_out"))
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates under its label, its group, and whether it is the one that stays."""
+    return find_embedding_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the most repeated one, and digests of all and of the collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("worst", most_repeated("runs"))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[f] for f in RUN_FIELDS)), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "worst.*",
+        F.expr("1000 * worst.length DIV worst.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which are the first to inspect for contamination."""
+    return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -13,7 +13,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) or ``pages`` (page_id, url)."""
+    """One table of the corpus in ``folder``.
+
+    They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+    (page_id, url), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
+    """
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
