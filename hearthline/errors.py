@@ -21,5 +21,13 @@ class ResultFileError(InputError):
     """A calculator result file does not belong to the export it is matched against."""
 
 
+class DisclosureError(InputError):
+    """A table cannot be released, because a hidden count follows from those that it shows."""
+
+
+class ConvergenceError(InputError):
+    """An iterative fit did not settle within its limit of steps."""
+
+
 class SummaryTooLargeError(InputError):
     """A table that should be a small summary has more rows than can safely be collected."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hearthline.errors import SummaryTooLargeError
@@ -66,6 +67,11 @@ def collect_summary(df: DataFrame, max_rows: int, description: str) -> list[Row]
     return rows
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Make tasks carry the module's code, so that executors need no installed copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the slots that large ones leave idle."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:

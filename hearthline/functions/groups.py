@@ -12,6 +12,7 @@ from hearthline.parameters import Area
 UNKNOWN = "Unknown"
 IS_CHILD = "age < 18"
 IS_SENIOR = "age > 65"
+AGE_GROUPS = ("Child", "Adult", "Senior")
 
 # Published race labels, by the poverty file's `race` and `hispanic` codes.
 RACE_GROUPS = {

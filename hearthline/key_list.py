@@ -33,7 +33,7 @@ class KeyList:
     def sift(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is listed, found without a shuffle, and perhaps all rows of some other keys.
 
-        A list too long to broadcast travels as a Bloom filter of fixed size.
+        A list too long to broadcast travels as a Bloom filter of bounded size.
         """
         if self._length <= BROADCAST_MAX_IDS:
             return rows.join(self.values.hint("broadcast"), self.key, "left_semi")
@@ -59,4 +59,4 @@ class KeyList:
 
     @cached_property
     def _bloom_filter(self) -> BloomFilter:
-        return BloomFilter(self.values, self.key)
+        return BloomFilter(self.values, self.key, self._length)

@@ -158,9 +158,9 @@ def assign_filing_roles(
     )
 
 
-def form_units(linked: DataFrame, rules: DependencyRules = DEFAULT_RULES) -> DataFrame:
+def form_units(linked: DataFrame, rules: DependencyRules = DEFAULT_RULES, variant: Sequence[str] = ()) -> DataFrame:
     """Take linked persons through every step above. The other operators call the result *members*."""
-    return assign_filing_roles(assign_tax_units(classify_dependency(linked, rules)), rules)
+    return assign_filing_roles(assign_tax_units(classify_dependency(linked, rules), variant), rules, variant)
 
 
 def unit_members(files: PersonFiles, rules: DependencyRules = DEFAULT_RULES) -> DataFrame:

@@ -34,6 +34,17 @@ def with_dense_id(df: DataFrame, order: Sequence[str], name: str, start: int = 1
     return _numbered(df, order, name, start)[0]
 
 
+def number_both(
+    left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]
+) -> list[tuple[DataFrame, int]]:
+    """Each of two tables with its ``row_no`` from 1, and its number of rows."""
+    return run_together(
+        left.sparkSession,
+        lambda: _numbered(left, left_order, "row_no", start=1),
+        lambda: _numbered(right, right_order, "row_no", start=1),
+    )
+
+
 def zip_by_order(
     left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str], strict: bool = False
 ) -> DataFrame:
@@ -41,11 +52,7 @@ def zip_by_order(
 
     Unequal lengths are logged, or raise :class:`LinkError` if ``strict``.
     """
-    (left, n_left), (right, n_right) = run_together(
-        left.sparkSession,
-        lambda: _numbered(left, left_order, "row_no", start=1),
-        lambda: _numbered(right, right_order, "row_no", start=1),
-    )
+    (left, n_left), (right, n_right) = number_both(left, right, left_order, right_order)
     if n_left != n_right:
         message = f"pairing by position tables of {n_left} and {n_right} rows"
         if strict:

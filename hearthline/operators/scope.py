@@ -27,6 +27,13 @@ def around_persons(files: PersonFiles, condition: Column) -> PersonFiles:
     return restrict_files(files, KeyList(define(files.poverty.where(condition), link_id=link_id()), "link_id"))
 
 
+def around_households(files: PersonFiles, link_ids: KeyList) -> tuple[PersonFiles, KeyList]:
+    """Enough of the files to form the tax units of the persons with ``link_ids``, and their households' serials."""
+    roster = files.relationships.select("serial", link_id(*RELATIONSHIP_ID).alias("link_id"))
+    serials = KeyList(link_ids.keep(roster), "serial")
+    return restrict_files(files, KeyList(serials.keep(roster), "link_id")), serials
+
+
 def around_area(files: PersonFiles, results: DataFrame, area: Area) -> tuple[PersonFiles, DataFrame]:
     """Enough of the files and results to find the resources of every person in ``area``.
 
@@ -34,7 +41,6 @@ def around_area(files: PersonFiles, results: DataFrame, area: Area) -> tuple[Per
     whose tax units depend on everybody in their own households.
     """
     sharers = files.poverty.select("spm_id", link_id().alias("link_id"))
-    roster = files.relationships.select("serial", link_id(*RELATIONSHIP_ID).alias("link_id"))
     spm_ids = KeyList(files.poverty.where(in_area(area)), "spm_id")
-    serials = KeyList(KeyList(spm_ids.keep(sharers), "link_id").keep(roster), "serial")
-    return restrict_files(files, KeyList(serials.keep(roster), "link_id")), serials.sift(results)
+    households, serials = around_households(files, KeyList(spm_ids.keep(sharers), "link_id"))
+    return households, serials.sift(results)

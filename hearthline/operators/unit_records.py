@@ -1,7 +1,12 @@
-"""Roll members up to one record per tax unit, under the variable names that tax calculators use."""
+"""Roll members up to one record per tax unit, under the variable names that tax calculators use.
+
+``variant`` names the columns that tell apart versions of a household, as when its members were formed into units.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthline.execution import materialize
@@ -54,20 +59,21 @@ OTHER_INCOME = {"e00300": "intp", "e02400": "ssp", "e01500": "retp", "ssi_ben":
 SINGLE, JOINT, HEAD_OF_HOUSEHOLD, SURVIVING_SPOUSE = 1, 2, 4, 5
 
 
-def screen_units(members: DataFrame) -> DataFrame:
+def screen_units(members: DataFrame, variant: Sequence[str] = ()) -> DataFrame:
     """One row per tax unit, with its role counts and a ``status``: ``kept``, or the reason for rejecting it."""
-    counts = members.groupBy(*UNIT_KEY).agg(*named(unit_size="count(*)", **ROLE_COUNTS))
-    return counts.select("taxid", "unit_size", "n_heads", "n_spouses", recode(REJECTIONS, "kept").alias("status"))
+    counts = members.groupBy(*UNIT_KEY, *variant).agg(*named(unit_size="count(*)", **ROLE_COUNTS))
+    status = recode(REJECTIONS, "kept").alias("status")
+    return counts.select(*variant, "taxid", "unit_size", "n_heads", "n_spouses", status)
 
 
-def unit_records(members: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+def unit_records(members: DataFrame, options: BuildOptions = DEFAULT_OPTIONS, variant: Sequence[str] = ()) -> DataFrame:
     """One row per kept unit: the calculator's variables, with ``serial`` and the head's ``st`` and ``survey_year``.
 
     Head, spouse, income and composition all come from one aggregate, which needs no shuffle
     after the unit build. Spouse variables are null where there is no spouse.
     """
     is_head, is_spouse = column(IS_HEAD), column(IS_SPOUSE)
-    totals = members.where("kept").groupBy(*UNIT_KEY).agg(
+    totals = members.where("kept").groupBy(*UNIT_KEY, *variant).agg(
         *named(
             has_spouse=f"any({IS_SPOUSE})",
             **{name: pick_where(is_head, name) for name in HEAD_CONTEXT},
@@ -91,7 +97,7 @@ def unit_records(members: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) ->
         mars=_filing_status(),
         s006=row_sum("wt_p", "wt_s"),
     )
-    return records.selectExpr("serial", *HEAD_CONTEXT, *TAX_UNIT.names)
+    return records.selectExpr(*variant, "serial", *HEAD_CONTEXT, *TAX_UNIT.names)
 
 
 def _composition(rules: DependencyRules) -> dict[str, Expression]:

@@ -26,6 +26,7 @@ SCHEMAS = {
     "acs_csv_line": schemas.CSV_LINE,
     "ipums_line": schemas.FIXED_WIDTH_LINE,
     "spm_new_wave": schemas.POVERTY_PERSON,
+    "spm_stray": schemas.POVERTY_PERSON,
     "codebook": schemas.CODEBOOK,
     "band_benchmark": schemas.BAND_BENCHMARK,
     "control_share": schemas.CONTROL_SHARE,

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import materialize, shuffle_partitions
@@ -14,7 +14,9 @@ from hearthline.execution import materialize, shuffle_partitions
 BROADCAST_MAX_ROWS = 200_000
 # A list of bare 64-bit ids is narrower than any lookup, and may be longer.
 BROADCAST_MAX_IDS = 1_000_000
-BLOOM_WORDS = 1 << 20
+# A Bloom filter has a 64-bit word for every four keys, up to what a broadcast can hold.
+MAX_BLOOM_WORDS = 1 << 23
+_KEYS_PER_WORD = 4
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 50
@@ -24,19 +26,26 @@ _SALTS_PER_PARTITION = 4
 
 
 class BloomFilter:
-    """The values of one column as a table of fixed size, which drops most other values before a shuffle."""
+    """The values of one column as a table of bounded size, which drops most other values before a shuffle."""
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: str, n_keys: int) -> None:
+        n_words = min(n_keys // _KEYS_PER_WORD + 1, MAX_BLOOM_WORDS)
         hashed = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
         bits = (f"shiftleft(1L, CAST(shiftright({hashed}, {first}) & 63 AS INT))" for first in (40, 46, 52))
-        self._word, self._bits = F.expr(f"pmod({hashed}, {BLOOM_WORDS})"), F.expr(" | ".join(bits))
+        self._word, self._bits = F.expr(f"pmod({hashed}, {n_words})"), F.expr(" | ".join(bits))
         words = rows.groupBy(self._word.alias("bloom_word")).agg(F.bit_or(self._bits).alias("bloom_bits"))
         self._words = materialize(words).hint("broadcast")
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """All rows with one of the values in that column, and all rows of a few other values."""
-        is_set = (self._word == F.col("bloom_word")) & (self._bits.bitwiseAND(F.col("bloom_bits")) == self._bits)
-        return rows.join(self._words, is_set, "left_semi")
+        return rows.join(self._words, self._is_set(), "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`sift` drops."""
+        return rows.join(self._words, self._is_set(), "left_anti")
+
+    def _is_set(self) -> Column:
+        return (self._word == F.col("bloom_word")) & (self._bits.bitwiseAND(F.col("bloom_bits")) == self._bits)
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -89,13 +98,26 @@ def look_up(
     ``max_rows`` replaces the usual broadcast limit, for a lookup with wide rows.
     """
     stored = materialize(lookup)
-    if stored.count() <= (max_rows or BROADCAST_MAX_ROWS):
+    if (n_keys := stored.count()) <= (max_rows or BROADCAST_MAX_ROWS):
         return rows.join(stored.hint("broadcast"), list(on), how)
     if how == "inner":
-        rows = BloomFilter(stored, on[0]).sift(rows)
+        rows = BloomFilter(stored, on[0], n_keys).sift(rows)
     return salted_join(rows, stored.hint("merge"), on, spread_by, how=how)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], keys: BloomFilter, min_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left-join a lookup that is too large to broadcast to wide rows, shuffling only those that may have a match.
+
+    ``keys`` holds the lookup's values of ``on[0]``. The rows of a hot key are spread even if they are exact copies.
+    ``rows`` is read three times.
+    """
+    likely = keys.sift(rows).withColumn("_origin", F.spark_partition_id())
+    joined = salted_join(likely, lookup.hint("merge"), on, "_origin", min_rows).drop("_origin")
+    return joined.unionByName(keys.misses(rows), allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

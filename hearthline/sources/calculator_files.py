@@ -25,12 +25,12 @@ HEADER_SPELLINGS = (
 
 def write_calculator_input(numbered_units: DataFrame, path: str) -> None:
     """Write the file that the calculator reads: ``RECID`` is the record number and ``TAXID`` the unit."""
-    _write_with_spellings(numbered_units.selectExpr(*CALCULATOR_INPUT.names), path)
+    write_csv(with_header_spellings(numbered_units.selectExpr(*CALCULATOR_INPUT.names)), path)
 
 
 def write_unit_listing(units: DataFrame, path: str) -> None:
     """Write units without record numbers: ``RECID`` holds the unit's ``taxid``."""
-    _write_with_spellings(units.selectExpr(*TAX_UNIT.names).withColumnRenamed("taxid", "recid"), path)
+    write_csv(with_header_spellings(units.selectExpr(*TAX_UNIT.names).withColumnRenamed("taxid", "recid")), path)
 
 
 def read_calculator_input(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +43,7 @@ def read_calculator_result(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, CALCULATOR_RESULT)
 
 
-def _write_with_spellings(units: DataFrame, path: str) -> None:
+def with_header_spellings(units: DataFrame) -> DataFrame:
+    """The units with their columns spelt as the calculator expects."""
     spellings = {name.lower(): name for name in HEADER_SPELLINGS}
-    write_csv(units.toDF(*(spellings.get(name, name) for name in units.columns)), path)
+    return units.toDF(*(spellings.get(name, name) for name in units.columns))

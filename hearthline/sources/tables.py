@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from hearthline.errors import SchemaError
@@ -102,6 +104,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A summary that was worked out on the driver, as a table with the ``columns`` given in DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def _format_of(path: str) -> FileFormat:
     return "csv" if path.rstrip("/").removesuffix(".gz").endswith(".csv") else "parquet"
 

@@ -6,7 +6,7 @@ disagree with themselves, replicate weights cancel out, and the raw text is corr
 
 from __future__ import annotations
 
-from itertools import cycle, product
+from itertools import cycle, groupby, product
 from pathlib import Path
 from random import Random
 
@@ -44,6 +44,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, households: int = 260) ->
         codebook=[{"extract_name": name, "xml_text": _codebook(layout)} for name, layout in LAYOUTS.items()],
         band_benchmark=[{"band_order": band, "benchmark_pct": share} for band, share in ((1, 9), (3, 11), (5, 25))],
         control_share=_controls(random),
+        spm_stray=_damaged(random, _strays(random, persons), _other_serialno),
     )
 
 
@@ -149,10 +150,25 @@ def _revisions(random: Random, persons: list[dict]) -> list[dict]:
     for number, row in enumerate(random.choices(random.sample(persons, 90), k=200)):
         blanks = {name: None for name in ("mar", "dis", "deye", "agep", "st", "pwgtp3") if random.random() < 0.2}
         change_kind = random.choice(("upsert", "upsert", "delete"))
-        revisions.append(revision(number, row | _answers(random) | blanks, change_kind, hour=random.randint(0, 2)))
+        content, arrival = row | _answers(random) | blanks, (0, 1, 2, 23.5, 150)[number % 5]
+        revisions.append(revision(number, content, change_kind, random.randint(0, 2), arrival))
     return revisions
 
 
+def _strays(random: Random, persons: list[dict]) -> list[dict]:
+    """Every household twice, under numbers with up to three wrong digits that often collide, and a little altered."""
+    households = [(serialno, list(members)) for serialno, members in groupby(persons, lambda row: row["serialno"])]
+    rows = []
+    for serialno, members in households * 2:
+        mistyped = list(serialno)
+        for at in random.sample([3, 6, 10, 11, 12], random.randint(0, 3)):
+            mistyped[at] = random.choice("0127")
+        for row in members:
+            age, weight = row["agep"] + random.choice((0, 0, 1, -1, 2)), row["pwgtp"] + random.choice((0, 0, 1, 1.25))
+            rows.append(row | {"serialno": "".join(mistyped), "age": age, "wt": weight})
+    return list({(row["serialno"], row["sporder"]): row for row in rows}.values())
+
+
 def _controls(random: Random) -> list[dict]:
     groups = [("age", label) for label in ("Child", "Adult", "Senior", "Infant")]
     groups += [("race", label) for label in (*RACE_GROUPS, "Unknown")] + [("tenure", "Adult")]

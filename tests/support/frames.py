@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +82,25 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all intermediate tables that are stored during a block."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(df: DataFrame) -> DataFrame:
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    with patch.object(frame_class, "checkpoint", record_and_checkpoint):
+        yield plans
+
+
+def csv_rows(folder: str) -> list[dict[str, str]]:
+    """The lines of a folder of CSV files, read without Spark."""
+    return [row for path in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(StringIO(path.read_text()))]
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

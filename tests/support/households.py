@@ -59,10 +59,10 @@ def result(
     return unit | times | {"scenario": scenario, "combined": combined, "aftertax_income": 0.0} | other
 
 
-def revision(revision_id: int, row: dict, change_kind: str = "upsert", hour: float = 0) -> dict:
-    """A revision issued ``hour`` hours after the start. A deletion carries only the person's key."""
+def revision(revision_id: int, row: dict, change_kind: str = "upsert", hour: float = 0, arrival: float = 0) -> dict:
+    """A revision issued ``hour`` and received ``arrival`` hours after the start. A deletion has only the key."""
     content = row if change_kind == "upsert" else {name: row[name] for name in schemas.SURVEY_KEY}
-    times = {"issued_at": START + timedelta(hours=hour), "received_at": START}
+    times = {"issued_at": START + timedelta(hours=hour), "received_at": START + timedelta(hours=arrival)}
     return content | times | {"revision_id": revision_id, "change_kind": change_kind}
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 ROWS_READ = "internal.metrics.input.recordsRead"
 ROWS_SHUFFLED = "internal.metrics.shuffle.write.recordsWritten"
+BYTES_SHUFFLED = "internal.metrics.shuffle.write.bytesWritten"
+MOST_ROWS_IN_A_TASK = "most rows that one task read from a shuffle"
 
 
 @contextmanager
@@ -33,6 +35,10 @@ def logged_stages(spark: SparkSession, folder: Path) -> Iterator[list[Counter]]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
+    most_rows: Counter = Counter()
     for event in map(json.loads, (folder / "block").read_text().splitlines()):
-        if event["Event"] == "SparkListenerStageCompleted":
+        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            most_rows |= {event["Stage ID"]: event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]}
+        elif event["Event"] == "SparkListenerStageCompleted":
             stages.append(Counter({metric["Name"]: metric["Value"] for metric in event["Stage Info"]["Accumulables"]}))
+            stages[-1][MOST_ROWS_IN_A_TASK] = most_rows[event["Stage Info"]["Stage ID"]]

@@ -95,7 +95,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark):
 
 @pytest.mark.parametrize("limits", [{}, {"BROADCAST_MAX_IDS": 0, "MAX_RANGE_KEYS": 0}])
 def test_a_key_list_keeps_the_same_rows_however_it_travels(spark, monkeypatch, limits):
-    monkeypatch.setattr("hearthline.skew.BLOOM_WORDS", 8)
+    monkeypatch.setattr("hearthline.skew.MAX_BLOOM_WORDS", 8)
     for name, value in limits.items():
         monkeypatch.setattr(f"hearthline.key_list.{name}", value)
     keys = sorted((key,) for key in Random(3).sample(range(-500, 500), 100))
