@@ -10,6 +10,7 @@ from hearthline.operators import linking
 from hearthline.parameters import DEFAULT_STATE
 from hearthline.plans import raw_wave
 from hearthline.plans.drift_report import run_drift_report
+from hearthline.plans.file_alignment import run_file_alignment
 from hearthline.plans.result_store import ResultStore
 from hearthline.plans.survey_refresh import UnitRegister, run_survey_revision
 from hearthline.plans.unit_build import SavedBuild, run_unit_build
@@ -92,6 +93,13 @@ def paste_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.paste_by_position(tables.read("acs_person"), tables.read("ipums_person"))
 
 
+def align_person_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey and relationship files paired by order, person number and weight, in step despite missing rows."""
+    tables = Tables(spark, tables_dir)
+    output_dir = scratch_folder(spark, "alignment")
+    return run_file_alignment(tables.read("acs_person"), tables.read("ipums_person"), output_dir)
+
+
 def upsert_scenario_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the daily deliveries into a new store, and return each unit's newest result per scenario."""
     store = ResultStore(spark, scratch_folder(spark, "result-store"))
