@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.functions.groups import in_area
-from hearthline.operators import area_report, benefits, gap_financing, incidence, poverty, profiles, sampling_error
+from hearthline.operators import (
+    area_report,
+    benefits,
+    decomposition,
+    gap_financing,
+    incidence,
+    poverty,
+    profiles,
+    sampling_error,
+)
 from hearthline.operators.filing_units import unit_members
 from hearthline.operators.resources import person_outcomes
 from hearthline.parameters import DEFAULT_AREA
@@ -42,6 +51,12 @@ def poverty_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poverty.poverty_transitions(tables.members, tables.results)
 
 
+def poverty_change_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The step from cash poverty to final poverty, shared out exactly among taxes, benefits and costs."""
+    tables = Tables(spark, tables_dir)
+    return decomposition.poverty_change_by_component(tables.members, tables.results)
+
+
 def top_areas_child_poverty_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's three areas where a reform lifts the most children out of poverty."""
     tables = Tables(spark, tables_dir)
