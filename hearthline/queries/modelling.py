@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.execution import scratch_folder
 from hearthline.models import imputation, record_matching, resampling, segments, tax_prediction
 from hearthline.models.calibration import rake_weights
 from hearthline.models.poverty_risk import poverty_risk
 from hearthline.models.small_area import small_area_poverty
 from hearthline.models.wage_equation import wage_regression
+from hearthline.plans.stray_recovery import run_stray_recovery
+from hearthline.plans.weight_calibration import run_weight_calibration
 from hearthline.queries.tables import Tables
 
+_STRAY_INPUTS = ("acs_person", "spm_person", "spm_stray")
+
 
 def rake_person_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked persons' weights, calibrated to each state's outside age and race shares."""
@@ -18,6 +23,12 @@ def rake_person_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rake_weights(tables.linked, tables.read("control_share"))
 
 
+def calibrate_household_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bounded weight per household that brings its state close to the outside age and race shares."""
+    tables = Tables(spark, tables_dir)
+    return run_weight_calibration(tables.linked, tables.read("control_share"), scratch_folder(spark, "calibration"))
+
+
 def sample_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable, reweighted one-in-ten sample of whole households from every state."""
     return resampling.sample_households(Tables(spark, tables_dir).linked)
@@ -63,3 +74,15 @@ def small_area_poverty_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_unlinked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons lost to damaged or ambiguous keys, found again in all three files."""
     return record_matching.match_unlinked_records(Tables(spark, tables_dir).files)
+
+
+def match_stray_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households with mistyped numbers, assigned one to one to the surveyed households that lack poverty rows."""
+    paths = map(Tables(spark, tables_dir).path, _STRAY_INPUTS)
+    return run_stray_recovery(spark, *paths, scratch_folder(spark, "strays"))
+
+
+def match_strays_by_fitted_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same assignment by a probability that is learned from the candidates, as a check on the score's limit."""
+    paths = map(Tables(spark, tables_dir).path, _STRAY_INPUTS)
+    return run_stray_recovery(spark, *paths, scratch_folder(spark, "strays"), fit_weights=True)
