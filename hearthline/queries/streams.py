@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.execution import scratch_folder
 from hearthline.operators.unit_records import filing_status_summary
 from hearthline.queries.tables import Tables
+from hearthline.streaming.arrivals import replay_in_order
 from hearthline.streaming.poverty import ScenarioPoverty
 from hearthline.streaming.results import ResultArrivals, ResultTotals, ScenarioPairs
+from hearthline.streaming.sessions import CalculatorSessions
 from hearthline.streaming.survey import PopulationTotals, RevisedUnits
 
 
@@ -48,3 +50,11 @@ def stream_replicate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population totals and their standard errors, updated as survey persons arrive."""
     job = PopulationTotals(spark, scratch_folder(spark, "population-totals"))
     return job.catch_up(Tables(spark, tables_dir).stream("acs_person"))
+
+
+def stream_calculator_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calculator's working sessions per scenario and state, and the runs that came too late for them."""
+    job = CalculatorSessions(spark, scratch_folder(spark, "calculator-sessions"))
+    for arrivals in replay_in_order(Tables(spark, tables_dir).results, "received_at"):
+        job.catch_up(arrivals)
+    return job.read()

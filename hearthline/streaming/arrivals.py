@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.execution import scratch_folder
@@ -36,3 +39,19 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
     return file_stream(spark, path, schema, max(len(stored.inputFiles()) // batches, 1))
+
+
+def replay_in_order(rows: DataFrame, time: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+    """Backfill a job that needs its rows in order of the timestamp ``time``.
+
+    The table's span of time is delivered in equal periods. After each, the one stream of all of them is given out, and
+    the job should catch up with it before the next period is asked for.
+    """
+    spark, landing = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return
+    bounds = sorted({first + (last + 1 - first) * number // batches for number in range(batches + 1)})
+    for start, end in pairwise(F.timestamp_micros(F.lit(bound)) for bound in bounds):
+        rows.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(landing)
+        yield file_stream(spark, landing, rows.schema)

@@ -20,7 +20,7 @@ class StreamJob(ABC):
 
     Spark's checkpoint makes a restart deliver an unfinished batch again, under the same id. Stored tables
     are versioned by that id and ignore a version they already have, so no row is lost or counted twice.
-    No job sets a watermark: a row counts however late it is.
+    Unless a job says otherwise it sets no watermark, and a row counts however late it is.
     """
 
     output_mode = "append"
