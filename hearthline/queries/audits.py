@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import diagnostics, filing_units, kinship, linking, poverty
+from hearthline.execution import scratch_folder
+from hearthline.operators import diagnostics, filing_units, kinship, linking, poverty, revision_timing
 from hearthline.operators.results import result_coverage, scenario_names
 from hearthline.operators.unit_records import screen_units
+from hearthline.plans.protected_tables import run_protected_table
 from hearthline.queries.tables import Tables
 
 
@@ -45,6 +47,11 @@ def unit_diagnostics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.unit_diagnostics(Tables(spark, tables_dir).members)
 
 
+def publish_protected_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons by state, filing role and marital status, with all totals and no small cell that can be worked out."""
+    return run_protected_table(Tables(spark, tables_dir).members, scratch_folder(spark, "protected-table"))
+
+
 def dependent_householder_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How large the families are whose householder ends up in a unit of dependents only."""
     return diagnostics.dependent_householder_sizes(Tables(spark, tables_dir).members)
@@ -80,3 +87,15 @@ def published_poverty_agreement(spark: SparkSession, tables_dir: str) -> DataFra
     """How closely the recomputed baseline matches published resources and poverty, by state and year."""
     tables = Tables(spark, tables_dir)
     return poverty.published_poverty_agreement(tables.members, tables.results)
+
+
+def results_in_force_at_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result that stood for a person's unit when each revision was issued, and the unit's next run after it."""
+    tables = Tables(spark, tables_dir)
+    return revision_timing.results_in_force(tables.files, tables.read("acs_revision"), tables.results)
+
+
+def runs_during_revision_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's calculator runs that were computed while a revision had been issued but had not yet arrived."""
+    inputs = map(Tables(spark, tables_dir).read, ("acs_person", "ipums_person", "acs_revision", "scenario_result"))
+    return revision_timing.runs_during_transit(*inputs)

@@ -8,7 +8,7 @@ import pytest
 
 from hearthline.queries.catalog import all_queries
 from hearthline.queries.tables import Tables
-from tests.support.frames import physical_plan
+from tests.support.frames import physical_plan, stored_plans
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -51,16 +51,12 @@ def test_a_state_filter_reaches_the_scan(spark, sample_dir):
         "bootstrap_poverty_error",
         "infer_csv_schema",
         "gap_closing_tax_rate",
+        "results_in_force_at_revision",
+        "runs_during_revision_transit",
+        "poverty_change_by_component",
     ],
 )
-def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, awkward_dir, monkeypatch, name):
-    frame_class, plans = type(spark.range(0)), []
-    checkpoint = frame_class.checkpoint
-
-    def record_and_checkpoint(df):
-        plans.append(physical_plan(df))
-        return checkpoint(df)
-
-    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
-    plans.append(physical_plan(all_queries()[name](spark, awkward_dir)))
+def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, awkward_dir, name):
+    with stored_plans(spark) as plans:
+        plans.append(physical_plan(all_queries()[name](spark, awkward_dir)))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas|Arrow", "\n".join(plans))
