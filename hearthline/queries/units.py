@@ -8,9 +8,11 @@ from hearthline.execution import scratch_folder
 from hearthline.operators import filing_units, kinship, sensitivity, unit_records
 from hearthline.parameters import DEFAULT_RULES
 from hearthline.plans.person_link import run_person_link
+from hearthline.plans.state_packages import run_state_packages
 from hearthline.plans.unit_build import run_unit_build
 from hearthline.queries.tables import Tables
 from hearthline.sources.schemas import PERSON_KEY, TAX_UNIT
+from hearthline.sources.state_store import StateStore
 
 
 def build_calculator_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +20,14 @@ def build_calculator_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_unit_build(spark, Tables(spark, tables_dir).person_paths, scratch_folder(spark, "unit-build")).units()
 
 
+def build_state_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the person files by state, build every state's own study package, and return the manifest."""
+    work_dir = scratch_folder(spark, "state-packages")
+    store = StateStore(spark, f"{work_dir}/store")
+    store.load(Tables(spark, tables_dir).person_paths)
+    return run_state_packages(store, None, f"{work_dir}/packages").manifest().drop("package")
+
+
 def link_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link and store the three person files, and return the main columns of each linked person."""
     persons = run_person_link(spark, Tables(spark, tables_dir).person_paths, scratch_folder(spark, "person-link"))
