@@ -94,10 +94,14 @@ def _checked_results(build: Export, result_files: Mapping[str, str]) -> tuple[Da
 
 
 def _checked_result(spark: SparkSession, path: str, highest_recid: int) -> DataFrame:
-    """The file's rows. Raises :class:`ResultFileError` if it repeats a record number or has one never given out."""
     result = read_calculator_result(spark, path)
+    check_record_numbers(result, path, highest_recid)
+    return result
+
+
+def check_record_numbers(result: DataFrame, path: str, highest_recid: int) -> None:
+    """Raise :class:`ResultFileError` if a file's rows repeat a ``recid``, or have one that was never given out."""
     occurrences = define(result.groupBy("recid").count(), known=f"(recid BETWEEN 1 AND {highest_recid}) IS TRUE")
     if fault := occurrences.where("count > 1 OR NOT known").first():
         problem = f"occurs {fault['count']} times" if fault.known else "is not in the export"
         raise ResultFileError(f"{path}: RECID {fault.recid} {problem}")
-    return result
