@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import collect_summary, materialize, run_together
+from hearthline.execution import materialize, send_with_tasks
 from hearthline.functions.expressions import define, named
 from hearthline.functions.money import dollars
-from hearthline.operators.results import MAX_SCENARIOS, scenario_names, with_amounts
+from hearthline.operators.results import scenario_names, with_amounts
 from hearthline.operators.unit_records import HEAD_OF_HOUSEHOLD, JOINT, SURVIVING_SPOUSE
+from hearthline.skew import look_up
 
 HELD_OUT_YEAR = "2018"
 
@@ -25,28 +25,27 @@ _CREDIT_KNOTS = (12_000, 22_000, 45_000)
 _PREDICTORS = ("e00200", "e00900", "e00300", "e01500", "e02400", "n24", "nu06", "eic", "xtot", "dsi")
 _TAXABLE = "e00200 + e00900 + e00300 + e01500"
 _EARNED = "greatest(e00200 + e00900, 0)"
-_SCHEDULES = "array<struct<scenario: string, intercept: double, slopes: array<double>>>"
+# A slight penalty on the standardised slopes keeps the fit unique where a piece of the schedule has no units.
+_RIDGE = 1e-4
+
+send_with_tasks(__name__)
 
 
 def predict_missing_tax(units: DataFrame, results: DataFrame, held_out_year: str = HELD_OUT_YEAR) -> DataFrame:
     """One row per kept unit and scenario: the ``actual`` tax, the ``predicted`` one, and ``filled``, the first known.
 
     Units of ``held_out_year`` take no part in training, so they show how good the prediction is. A scenario
-    without any result to train on has no rows.
+    without any result to train on has no rows. All scenarios are fitted from one pass over their normal equations.
     """
-    spark = units.sparkSession
     described = units.select("taxid", *named(held_out=F.col("survey_year") == held_out_year), "mars", *_PREDICTORS)
     examples = materialize(with_amounts(described, results, scenario_names(results)))
     examples = define(examples, features=_features(), actual=dollars("amount"))
     training = examples.where("NOT held_out AND actual IS NOT NULL")
-    ranges = training.groupBy("scenario").agg(F.min("actual"), F.max("actual"))
-    fits = (partial(_fit, training, *row) for row in collect_summary(ranges, MAX_SCENARIOS, "scenarios"))
-    fitted = F.from_json(F.lit(json.dumps(run_together(spark, *fits))), _SCHEDULES)
-    schedules = spark.range(0, 1, numPartitions=1).select(F.inline(fitted))
+    schedules = _fit_schedules(training)
 
-    terms = "zip_with(features, slopes, (feature, slope) -> feature * coalesce(slope, 0))"
+    terms = "zip_with(features, slopes, (feature, slope) -> feature * slope)"
     predicted = f"aggregate({terms}, intercept, (total, term) -> total + term)"
-    taxes = define(examples.join(F.broadcast(schedules), "scenario"), predicted=predicted)
+    taxes = define(look_up(examples, schedules, ["scenario"], "taxid", "inner"), predicted=predicted)
     filled = named(filled="coalesce(actual, predicted)")
     return taxes.select("scenario", "taxid", "held_out", "actual", "predicted", *filled)
 
@@ -60,11 +59,35 @@ def _features() -> Column:
     return F.expr(f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})")
 
 
-def _fit(training: DataFrame, scenario: str, lowest: float, highest: float) -> dict:
-    """One scenario's schedule. If its known taxes are all equal, that needs no model."""
-    if lowest == highest:
-        return {"scenario": scenario, "intercept": lowest, "slopes": []}
-    known = define(training.where(F.col("scenario") == scenario), features=array_to_vector("features"), label="actual")
-    # The slight ridge penalty keeps the fit unique where a piece of the schedule has no units.
-    model = GeneralizedLinearRegression(family="gaussian", regParam=1.0).fit(known)
-    return {"scenario": scenario, "intercept": model.intercept, "slopes": model.coefficients.tolist()}
+def _fit_schedules(training: DataFrame) -> DataFrame:
+    """Each ``scenario`` with the ``intercept`` and ``slopes`` of its least-squares fit."""
+    variables = training.select("scenario", F.concat(F.lit([1.0]), "features", F.array("actual")).alias("variables"))
+    partial_sums = variables.mapInArrow(_cross_products, "scenario STRING, products ARRAY<DOUBLE>")
+    cells = partial_sums.select("scenario", F.posexplode("products").alias("cell", "product"))
+    sums = cells.groupBy("scenario", "cell").agg(*named(product="sum(product)"))
+    return sums.groupBy("scenario").applyInArrow(_solve, "scenario STRING, intercept DOUBLE, slopes ARRAY<DOUBLE>")
+
+
+def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[str, np.ndarray] = {}
+    for batch in (batch.sort_by("scenario") for batch in batches if len(batch)):
+        variables = batch["variables"].flatten().to_numpy().reshape(len(batch), -1)
+        scenarios, sizes = batch["scenario"].value_counts().flatten()
+        for scenario, rows in zip(scenarios.to_pylist(), np.split(variables, np.cumsum(sizes)[:-1]), strict=True):
+            sums[scenario] = sums.get(scenario, 0) + rows.T @ rows
+    for scenario, products in sums.items():
+        yield pa.record_batch({"scenario": [scenario], "products": [products.ravel()]})
+
+
+def _solve(sums: pa.Table) -> pa.Table:
+    products = sums.sort_by("cell")["product"].to_numpy()
+    moments = products.reshape(round(len(products) ** 0.5), -1) / products[0]
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    variances = np.diag(covariance)[:-1]
+    # A feature that is constant but for rounding gets no slope.
+    scale = np.sqrt(np.where(variances > 1e-12 * means[:-1] ** 2, variances, np.inf))
+    correlation = covariance[:-1, :-1] / np.outer(scale, scale) + _RIDGE * np.eye(len(scale))
+    slopes = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
+    intercept = means[-1] - slopes @ means[:-1]
+    return pa.table({"scenario": sums["scenario"][:1], "intercept": [intercept], "slopes": [slopes]})
