@@ -11,31 +11,42 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from hearthline.errors import InputError
+from hearthline.models.household_weights import CalibrationLimits
+from hearthline.models.stray_households import MatchRules
 from hearthline.operators.filing_units import unit_members
+from hearthline.operators.linking import link_persons
 from hearthline.operators.results import scenario_names
 from hearthline.parameters import Area, BuildOptions, Comparison, DependencyRules
 from hearthline.plans.calculator_exchange import as_scenario_results, open_export, run_outcome_update
 from hearthline.plans.drift_report import DRIFT_LIMIT, run_drift_report
+from hearthline.plans.file_alignment import run_file_alignment
 from hearthline.plans.person_link import run_person_link
+from hearthline.plans.protected_tables import MIN_PERSONS, run_protected_table
 from hearthline.plans.raw_wave import run_raw_unit_build
 from hearthline.plans.reform_report import run_reform_report
+from hearthline.plans.result_import import run_result_import
 from hearthline.plans.result_store import ResultStore, read_results
 from hearthline.plans.scenario_comparison import run_comparison, run_single_reform
 from hearthline.plans.scenario_report import run_scenario_report
+from hearthline.plans.state_packages import MAX_STATES, run_state_packages
 from hearthline.plans.state_study import run_state_study
+from hearthline.plans.stray_recovery import run_stray_recovery
 from hearthline.plans.survey_refresh import UnitRegister, run_survey_revision
-from hearthline.plans.unit_build import SavedBuild, run_unit_build
+from hearthline.plans.unit_build import SavedBuild, read_members, run_unit_build
+from hearthline.plans.weight_calibration import run_weight_calibration
 from hearthline.queries.catalog import all_queries
 from hearthline.session import build_session
 from hearthline.sources import schemas
 from hearthline.sources.codebook import scan_codebooks
 from hearthline.sources.fixed_width import scan_fixed_width
 from hearthline.sources.person_files import PersonFiles, PersonPaths
+from hearthline.sources.state_store import StateStore
 from hearthline.sources.survey_csv import CsvText
 from hearthline.sources.tables import read_table, write_table
 from hearthline.streaming.arrivals import file_stream
 from hearthline.streaming.poverty import ScenarioPoverty
 from hearthline.streaming.results import ResultArrivals, ResultTotals, ScenarioPairs
+from hearthline.streaming.sessions import CalculatorSessions
 from hearthline.streaming.survey import PopulationTotals, RevisedUnits
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -44,6 +55,9 @@ PATH_HELP = {
     "survey": "survey person file (Parquet, or CSV if it ends in .csv)",
     "relationships": "relationship file",
     "poverty": "poverty-measure file",
+    "strays": "poverty rows whose household numbers are mistyped",
+    "controls": "outside age and race shares by state",
+    "by-state": "output folder of store-by-state",
     "survey-csv": "raw survey CSV files",
     "fixed-width": "fixed-width relationship files, named like their codebooks",
     "codebooks": "XML codebooks",
@@ -51,7 +65,7 @@ PATH_HELP = {
     "store": "output folder of merge-results",
     "revisions": "table of survey revisions",
     "benchmark": "outside shares of subsidy recipients by income band",
-    "build": "output folder of build-units; for import-results and update-outcomes, also that of refresh-units",
+    "build": "output folder of build-units; for the imports and update-outcomes, also that of refresh-units",
     "new-build": "output folder of build-units or build-raw for the new wave",
     "landing": "folder in which new Parquet files arrive",
     "output": "folder to publish in",
@@ -62,6 +76,7 @@ PERSON_FILES = ("survey", "relationships", "poverty")
 STREAMS = {
     "result-totals": (schemas.SCENARIO_RESULT, lambda spark, args: ResultTotals(spark, args.output)),
     "result-arrivals": (schemas.SCENARIO_RESULT, lambda spark, args: ResultArrivals(spark, args.output)),
+    "calculator-sessions": (schemas.SCENARIO_RESULT, lambda spark, args: CalculatorSessions(spark, args.output)),
     "scenario-pairs": (
         schemas.SCENARIO_RESULT,
         lambda spark, args: ScenarioPairs(spark, args.output, Comparison(args.baseline, args.reform)),
@@ -83,6 +98,32 @@ def link(spark: SparkSession, args: Namespace) -> None:
     run_person_link(spark, _person_paths(args), args.output)
 
 
+def match_strays(spark: SparkSession, args: Namespace) -> None:
+    """Give poverty rows with mistyped household numbers to the households that lack such rows."""
+    inputs, rules = (args.survey, args.poverty, args.strays), MatchRules(args.max_wrong, score_above=args.score_above)
+    run_stray_recovery(spark, *inputs, args.output, rules, args.fit_weights).groupBy("status").count().show()
+
+
+def align_files(spark: SparkSession, args: Namespace) -> None:
+    """Pair the survey and relationship files by their order, where they share no key."""
+    survey = read_table(spark, args.survey, schemas.SURVEY_PERSON)
+    relationships = read_table(spark, args.relationships, schemas.RELATIONSHIP_PERSON)
+    aligned = run_file_alignment(survey, relationships, args.output)
+    aligned.selectExpr("count(*) AS n_rows", "count(partner_row_no) AS n_paired").show()
+
+
+def store_by_state(spark: SparkSession, args: Namespace) -> None:
+    """Store the three person files by state, for build-states."""
+    StateStore(spark, args.output).load(_person_paths(args))
+
+
+def build_states(spark: SparkSession, args: Namespace) -> None:
+    """Build or rebuild the study packages of some states, or of all."""
+    options = BuildOptions(None, args.tax_year, _rules(args), args.strict_roles)
+    packages = run_state_packages(StateStore(spark, args.by_state), args.states, args.output, options)
+    packages.manifest().show(MAX_STATES, truncate=False)
+
+
 def build_units(spark: SparkSession, args: Namespace) -> None:
     """Build tax units and write the calculator file."""
     print(run_unit_build(spark, _person_paths(args), args.output, _options(args), args.person_format).calculator_file)
@@ -107,6 +148,12 @@ def import_results(spark: SparkSession, args: Namespace) -> None:
     rows.write.mode("append").parquet(args.results)
 
 
+def import_columns(spark: SparkSession, args: Namespace) -> None:
+    """Bring every column of the calculator's result files back to units and persons."""
+    figures = run_result_import(open_export(spark, args.build), dict(args.files), args.output, args.baseline)
+    figures.orderBy("scenario", "variable").show(figures.count(), truncate=False)
+
+
 def merge_results(spark: SparkSession, args: Namespace) -> None:
     """Merge new deliveries into the store of each unit's newest results."""
     merged = ResultStore(spark, args.output).merge(read_table(spark, args.results, schemas.SCENARIO_RESULT))
@@ -147,6 +194,19 @@ def update_outcomes(spark: SparkSession, args: Namespace) -> None:
     run_outcome_update(open_export(spark, args.build), read_results(spark, args.results), args.output, comparison)
 
 
+def calibrate_weights(spark: SparkSession, args: Namespace) -> None:
+    """Give each household one weight that brings its state close to outside shares."""
+    controls = read_table(spark, args.controls, schemas.CONTROL_SHARE)
+    limits = CalibrationLimits(*args.bounds, args.penalty)
+    run_weight_calibration(link_persons(_person_files(spark, args)), controls, args.output, limits)
+
+
+def publish_table(spark: SparkSession, args: Namespace) -> None:
+    """Release persons by state, filing role and marital status, with small cells protected."""
+    members, _ = read_members(spark, _member_source(spark, args), _rules(args))
+    run_protected_table(members, args.output, args.min_persons).groupBy("small", "hidden").count().show()
+
+
 def drift(spark: SparkSession, args: Namespace) -> None:
     """Compare the units of two builds, and print the variables that have drifted."""
     builds = (SavedBuild(spark, folder) for folder in (args.build, args.new_build))
@@ -210,12 +270,25 @@ def build_parser() -> ArgumentParser:
         return added
 
     add(link, *PERSON_FILES, "output")
+    add(align_files, "survey", "relationships", "output")
+
+    command = add(match_strays, "survey", "poverty", "strays", "output")
+    command.add_argument("--max-wrong", type=int, default=MatchRules.max_wrong, help="default: %(default)s characters")
+    command.add_argument("--score-above", type=float, default=MatchRules.score_above, help="default: %(default)s")
+    command.add_argument("--fit-weights", action="store_true", help="decide by a learned probability instead")
+
+    add(store_by_state, *PERSON_FILES, "output")
+    command = _with_build_choices(add(build_states, "by-state", "output"))
+    command.add_argument("--states", nargs="+", type=int, metavar="CODE", help="default: all")
 
     command = _with_options(add(build_units, *PERSON_FILES, "output"))
     command.add_argument("--person-format", choices=("csv", "parquet"), default="csv")
 
     _with_options(add(build_raw, "survey-csv", "fixed-width", "codebooks", "poverty", "output"))
     add(import_results, "build", "results").add_argument("files", nargs="+", type=_named_path, metavar="SCENARIO=PATH")
+    command = add(import_columns, "build", "output")
+    command.add_argument("--baseline", default=Comparison.baseline, help="default: %(default)s")
+    command.add_argument("files", nargs="+", type=_named_path, metavar="SCENARIO=PATH")
     add(merge_results, "results", "output")
     _with_comparison(add(compare, "build", "results", "output"))
     _with_comparison(add(update_outcomes, "build", "results", "output"))
@@ -227,6 +300,14 @@ def build_parser() -> ArgumentParser:
     default_area = (Area.first_puma, Area.last_puma)
     command.add_argument("--area", nargs=2, type=int, default=default_area, metavar=("FIRST", "LAST"))
 
+    command = add(calibrate_weights, *PERSON_FILES, "controls", "output")
+    default_bounds = (CalibrationLimits.lowest, CalibrationLimits.highest)
+    command.add_argument("--bounds", nargs=2, type=float, default=default_bounds, metavar=("LOWEST", "HIGHEST"))
+    command.add_argument("--penalty", type=float, default=CalibrationLimits.penalty, help="default: %(default)s")
+
+    command = _with_member_source(add(publish_table, "output"))
+    command.add_argument("--min-persons", type=int, default=MIN_PERSONS, metavar="N", help="default: %(default)s")
+
     command = _with_options(add(state_study, *PERSON_FILES, "output"), state_required=True)
     command.add_argument("--results", metavar="PATH", help=PATH_HELP["results"])
 
@@ -277,6 +358,10 @@ def _with_member_source(command: ArgumentParser) -> ArgumentParser:
 
 def _with_options(command: ArgumentParser, state_required: bool = False) -> ArgumentParser:
     command.add_argument("--state", type=int, required=state_required, help="code of the one state to keep")
+    return _with_build_choices(command)
+
+
+def _with_build_choices(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--tax-year", type=int, default=BuildOptions.tax_year, help="default: %(default)s")
     command.add_argument("--strict-roles", action="store_true", help="stop if anybody gets no filing role")
     return _with_rules(command)

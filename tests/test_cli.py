@@ -150,3 +150,30 @@ def test_a_misspelt_scenario_is_refused(run, awkward_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run(f"compare --build {tmp_path} --results {results} --reform reform_z --output {tmp_path}")
     assert "no results for reform_z" in capsys.readouterr().err
+
+
+def test_commands_that_repair_weigh_split_and_release_the_files(spark, run, tmp_path):
+    persons = [person(1), person(2, age=70, weight=30), person(3, st=1)]
+    shares = [{"st": 42, "margin_name": "age", "group_label": "Adult", "target_share": 1.0}]
+    others = {"spm_person": persons[::2], "spm_stray": [person(20, age=70, weight=30)], "control_share": shares}
+    path = stored_tables(spark, tmp_path / "in", persons, **others).path
+    survey, poverty = f"--survey {path('acs_person')}", f"--poverty {path('spm_person')}"
+    relationships = f"--relationships {path('ipums_person')}"
+    files = f"{survey} {relationships} {poverty}"
+
+    def printed(line: str) -> str:
+        return run(f"{line} --output {tmp_path}/{line.split()[0]}").replace(" ", "")
+
+    assert "|matched|1|" in printed(f"match-strays {survey} {poverty} --strays {path('spm_stray')}")
+    assert "|3|3|" in printed(f"align-files {survey} {relationships}")
+    assert "|false|false|12|" in printed(f"publish-table {files} --min-persons 1")
+    printed(f"calibrate-weights {files} --controls {path('control_share')} --bounds 0.5 2")
+    assert len(list(tmp_path.glob("calibrate-weights/*/fit/*.csv"))) == 1
+    printed(f"store-by-state {files}")
+    assert "|42|2|1|2|1|0|30000|1|" in printed(f"build-states --by-state {tmp_path}/store-by-state --states 42")
+
+    # Made-up calculator output.
+    (tmp_path / "base.csv").write_text("iitax,RECID\n5,2\n")
+    printed(f"build-units {files}")
+    figures = printed(f"import-columns baseline={tmp_path}/base.csv --build {tmp_path}/build-units")
+    assert "|baseline|iitax|1|1|50.0|0.0|" in figures
