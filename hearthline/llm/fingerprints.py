@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.batches import TextBlock, list_array, text_function
 from hearthline.llm.ngrams import Hashes, shingles
+from hearthline.llm.similarity_sketch import set_digest
 from hearthline.skew import salted_join
 
-DEFAULT_SCALE = 8
+DEFAULT_SCALE = 4
 SHINGLE_WORDS = 5
 
 
@@ -27,16 +28,19 @@ def sketch(text: Column | str, scale: int = DEFAULT_SCALE, width: int = SHINGLE_
 
     Null and wordless texts have the empty sketch, and so may a text with few more than ``scale`` words.
     """
-    return _retained_hashes(text, scale, width, never_empty=False)
+    highest = _highest_hash(scale)
+    return text_function(lambda block: _retained(shingles(block, width), highest), "array<bigint>")(text)
 
 
 def fingerprint(text: Column | str, scale: int = DEFAULT_SCALE, width: int = SHINGLE_WORDS) -> Column:
-    """The :func:`sketch` of a text or, where that is empty, all its shingle hashes, which are then few.
+    """A text's :func:`sketch`, and a ``checksum`` of its shingles that tells texts with empty sketches apart."""
+    highest = _highest_hash(scale)
 
-    Only null and wordless texts have the empty fingerprint, and the ``resemblance`` of two texts with empty sketches
-    is exact. :func:`coarsen` at the same ``scale`` gives the sketch back, as containment and merging need.
-    """
-    return _retained_hashes(text, scale, width, never_empty=True)
+    def take(block: TextBlock) -> dict:
+        found = shingles(block, width)
+        return {"sketch": _retained(found, highest), "checksum": set_digest(found, 0)}
+
+    return text_function(take, "sketch array<bigint>, checksum bigint")(text)
 
 
 def coarsen(hashes: Column | str, scale: int) -> Column:
@@ -44,9 +48,10 @@ def coarsen(hashes: Column | str, scale: int) -> Column:
     return F.filter(hashes, lambda value: value <= _highest_hash(scale))
 
 
-def as_text(hashes: Column | str) -> Column:
-    """A sketch as comma-separated hexadecimal numbers."""
-    return F.array_join(F.transform(hashes, lambda value: F.hex(value)), ",")
+def as_text(taken: Column) -> Column:
+    """A fingerprint in hexadecimal: the checksum, a colon, and the sketch's hashes with commas between them."""
+    hashes = F.array_join(F.transform(taken["sketch"], lambda value: F.hex(value)), ",")
+    return F.concat_ws(":", F.hex(taken["checksum"]), hashes)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
@@ -55,12 +60,15 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. It is 1 exactly for equal sketches, empty ones included.
-
-    Texts that may be short are therefore best compared by :func:`fingerprint`.
-    """
+    """The Jaccard similarity of two texts, estimated from their sketches; null if both are empty."""
     shared = F.size(F.array_intersect(left, right))
-    return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
+    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """The :func:`resemblance` of two fingerprints. Two empty sketches score 1 for equal shingles, and otherwise 0."""
+    is_same = left["checksum"] == right["checksum"]
+    return F.coalesce(resemblance(left["sketch"], right["sketch"]), is_same.cast("double"))
 
 
 def merge_sketches(sketches: DataFrame, by: Sequence[str] = (), column: str = "sketch") -> DataFrame:
@@ -80,19 +88,10 @@ def containment_in(sketches: DataFrame, merged: DataFrame, id_col: str = "doc_id
     return looked_up.groupBy(F.col("id").alias(id_col)).agg(share.alias("containment"))
 
 
-def _retained_hashes(text: Column | str, scale: int, width: int, never_empty: bool) -> Column:
-    highest = np.uint64(_highest_hash(scale))
-
-    def retain(block: TextBlock) -> pa.Array:
-        found = shingles(block, width)
-        hashes = Hashes(found.values >> np.uint64(1), found.owner, len(block))
-        keep = hashes.values <= highest
-        if never_empty:
-            keep |= np.repeat(hashes.where(keep).counts() == 0, hashes.counts())
-        retained = hashes.where(keep).distinct()
-        return list_array(retained.values.view(np.int64), retained.counts())
-
-    return text_function(retain, "array<bigint>")(text)
+def _retained(found: Hashes, highest: int) -> pa.Array:
+    hashes = Hashes(found.values >> np.uint64(1), found.owner, found.n_texts)
+    retained = hashes.where(hashes.values <= np.uint64(highest)).distinct()
+    return list_array(retained.values.view(np.int64), retained.counts())
 
 
 def _highest_hash(scale: int) -> int:

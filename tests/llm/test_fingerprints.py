@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.llm.fingerprints import (
     as_text,
@@ -8,6 +9,7 @@ from hearthline.llm.fingerprints import (
     containment,
     containment_in,
     fingerprint,
+    likeness,
     merge_sketches,
     resemblance,
     sketch,
@@ -18,20 +20,22 @@ from tests.support.frames import frame, tuples
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     full = documents(spark, ODD_TEXTS).withColumns({"all": sketch("text", scale=1), "some": sketch("text", scale=8)})
-    rows = by_id(full.withColumns({"coarse": coarsen("all", 8), "spelt": as_text("some")}))
+    rows = by_id(full.withColumns({"coarse": coarsen("all", 8), "spelt": as_text(fingerprint("text", 8))}))
     for row, text in zip(rows, ODD_TEXTS, strict=True):
         assert len(row["all"]) == len(shingles_of(text))
         assert row["some"] == row["coarse"] == sorted(value for value in row["all"] if value < 2**60)
-        assert [int(value, 16) for value in row["spelt"].split(",") if value] == row["some"]
+        assert [int(value, 16) for value in row["spelt"].partition(":")[2].split(",") if value] == row["some"]
     assert rows[3]["all"] == rows[4]["all"]
 
 
-def test_a_fingerprint_is_the_sketch_or_else_every_shingle_hash(spark):
-    docs = documents(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(1, 40))])
-    found = docs.withColumns({"all": sketch("text", scale=1), "some": sketch("text"), "own": fingerprint("text")})
-    rows = by_id(found.withColumn("coarse", coarsen("own", 8)))
-    assert any(len(row["all"]) > 1 and not row["some"] for row in rows)
-    assert all(row["own"] == (row["some"] or row["all"]) and row["coarse"] == row["some"] for row in rows)
+def test_all_fingerprints_use_one_threshold_and_empty_ones_are_alike_only_for_equal_texts(spark):
+    texts = [*ODD_TEXTS[3:], *(prose(n, n % 9 + 1) for n in range(40))]
+    taken = {"own": fingerprint("text"), "spaced": fingerprint(F.expr("' ' || text")), "sketch": sketch("text")}
+    taken["other"] = fingerprint(F.expr("replace('?' || text, ' ', '? ')"))
+    found = documents(spark, texts).withColumns(taken)
+    rows = by_id(found.withColumns({name: likeness(F.col("own"), F.col(name)) for name in ("spaced", "other")}))
+    assert found.where("size(own.sketch) + size(other.sketch) = 0").count() > 5
+    assert all((row["own"]["sketch"], row["spaced"], row["other"]) == (row["sketch"], 1.0, 0.0) for row in rows)
 
 
 def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
@@ -44,7 +48,7 @@ def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
         (0, 1.0, pytest.approx(0.01, abs=0.004)),
         (1, pytest.approx(0.5, abs=0.15), pytest.approx(0.005, abs=0.003)),
         (2, None, 0.0),
-        (3, None, 1.0),
+        (3, None, None),
     ]
 
 
