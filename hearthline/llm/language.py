@@ -18,23 +18,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import collect_summary
-from hearthline.llm.batches import TextBlock, list_array, offsets_of, text_function
+from hearthline.llm.batches import TextBlock, offsets_of, text_function
 from hearthline.llm.columns import with_fields
 from hearthline.llm.fitting import adam, softmax
-from hearthline.llm.sampling import uniform
+from hearthline.llm.sampling import sampled_excerpts
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 4)
-MAX_LANGUAGES = 1000
 MAX_TRAINING_WINDOWS = 24_000
 
 _REACH = max(FILTER_WIDTHS)
 _EMBEDDING_SIZE = 8
 _WINDOWS_PER_BATCH = 16
 _WINDOWS_PER_STEP = 64
-_WINDOWS_PER_EXAMPLE = 4
 # No UTF-8 text holds this byte.
 _PADDING = b"\xff"
 
@@ -100,23 +97,17 @@ def fit_language_model(
     filters_per_width: int = 16,
     steps: int = 400,
 ) -> LanguageModel:
-    """Train on at most ``max_windows`` windows, from a random sample with equally many texts of each language.
+    """Train on at most ``max_windows`` windows, drawn from anywhere in the texts, equally many per language.
 
     Rows without a label or without a letter are ignored, and repeated texts count once. More languages than a
     dozen call for more filters and steps.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang"))
-    labelled = labelled.where("lang IS NOT NULL")
-    sizes = dict(collect_summary(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    texts_each = max_windows / _WINDOWS_PER_EXAMPLE / max(len(sizes), 1)
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))).cast("map<string,bigint>")[F.col("lang")]
-    sample = labelled.where(uniform("text", seed="language") * size < texts_each)
-    window = F.explode(text_function(_example_windows, "array<binary>")("text")).alias("window")
-    examples = sample.select("lang", window).distinct().orderBy(F.xxhash64("window", "lang")).limit(max_windows)
-    rows = examples.toArrow()
-    languages, classes = np.unique(rows["lang"].to_numpy(), return_inverse=True)
-    windows = np.frombuffer(b"".join(rows["window"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES + _REACH - 1)
-    return _train(windows, classes, languages.tolist(), filters_per_width, steps)
+    labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
+    usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = sampled_excerpts(usable, WINDOW_BYTES + _REACH, max_windows, seed="language")
+    languages, classes = np.unique(np.array([name for name, _ in sample], object), return_inverse=True)
+    windows, counts = _cut_windows(TextBlock.of([*(excerpt for _, excerpt in sample), ""]))
+    return _train(windows[offsets_of(counts)[: len(sample)]], classes, languages.tolist(), filters_per_width, steps)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -187,15 +178,5 @@ def _cut_windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return windows, counts
 
 
-def _example_windows(block: TextBlock) -> pa.Array:
-    """A few windows of each text that has a letter, evenly spaced over its length."""
-    windows, counts = _cut_windows(block)
-    known = _has_letter(block)
-    spacing = (np.arange(_WINDOWS_PER_EXAMPLE) + 0.5) / _WINDOWS_PER_EXAMPLE
-    chosen = offsets_of(counts)[:-1, None] + (counts[:, None] * spacing).astype(np.int64)
-    examples = pa.array([window.tobytes() for window in windows[chosen[known].ravel()]], pa.binary())
-    return list_array(examples, known * _WINDOWS_PER_EXAMPLE)
-
-
 def _has_letter(block: TextBlock) -> np.ndarray:
     return np.array([any(map(str.isalpha, text)) for text in block.strings])

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.execution import collect_summary
+from hearthline.sources.tables import small_table
+
+MAX_LABELS = 1000
 _FRACTION_BITS = 52
 
 
@@ -31,3 +35,23 @@ def sampled_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text: str, ma
     sample = bounded_sample(wanted, "id", max_rows, seed)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     return texts.join(F.broadcast(sample), "id").groupBy(*wanted.columns).agg(F.min("text").alias("text"))
+
+
+def sampled_excerpts(texts: DataFrame, n_chars: int, max_excerpts: int, seed: str) -> list[tuple[str, str]]:
+    """At most ``max_excerpts`` pairs of label and excerpt, from a table of a non-null ``label`` and a ``text``.
+
+    Every distinct text is cut, from start to end, into excerpts of ``n_chars``. All those of a label are equally likely
+    to be drawn, and the labels get about equal shares. How often a text is repeated makes no difference.
+    """
+    pieces = {"key": F.xxhash64("text"), "n_excerpts": F.ceil(F.length("text") / n_chars)}
+    measured = texts.where("text != ''").withColumns(pieces)
+    totals = measured.select("label", *pieces).distinct().groupBy("label").agg(F.sum("n_excerpts"))
+    sizes = collect_summary(totals, MAX_LABELS, "labels of texts")
+    rates = ((label, max_excerpts / len(sizes) / size) for label, size in sizes)
+    rated = measured.join(F.broadcast(small_table(texts.sparkSession, rates, "label STRING, rate DOUBLE")), "label")
+    numbers = F.sequence(F.lit(0), F.col("n_excerpts") - 1)
+    drawn = F.filter(numbers, lambda number: uniform("key", number, seed=seed) < F.col("rate"))
+    excerpts = F.transform(drawn, lambda number: F.substring("text", (1 + number * n_chars).cast("int"), n_chars))
+    sample = rated.select("label", F.explode_outer(excerpts).alias("excerpt")).dropna().distinct()
+    rows = sample.orderBy(uniform("label", "excerpt", seed=seed)).limit(max_excerpts).toArrow()
+    return list(zip(rows["label"].to_pylist(), rows["excerpt"].to_pylist(), strict=True))

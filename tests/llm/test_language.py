@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hearthline.llm.batches import TextBlock
 from hearthline.llm.language import WINDOW_BYTES, LanguageModel, fit_language_model, gradients, identify_language
+from hearthline.llm.sampling import sampled_excerpts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support.frames import frame
 
@@ -60,3 +65,33 @@ def test_gradients_match_finite_differences_and_tables_match_the_convolution():
         array += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
         array -= nudge
+
+
+def test_a_much_repeated_text_does_not_crowd_out_its_language(spark):
+    rows = [(prose(n, 70, SYLLABLES[name]), name) for name, size in (("aa", 200), ("cc", 30)) for n in range(size)]
+    copies = spark.range(1_000_000).select(F.lit(prose(99, 8, SYLLABLES["cc"])), F.lit("cc"))
+    docs = frame(spark, rows, "text STRING, lang STRING").union(copies)
+    assert fit_language_model(docs, max_windows=200, steps=1).languages == ["aa", "cc"]
+
+
+def test_training_excerpts_come_from_the_whole_length_of_a_text(spark):
+    texts = frame(spark, [("a", "".join(f"{n:05d}" for n in range(20_000))), ("b", "é😀")], "label STRING, text STRING")
+    sample = sampled_excerpts(texts, n_chars=5, max_excerpts=2000, seed="test")
+    counts, _ = np.histogram([int(excerpt) for label, excerpt in sample if label == "a"], bins=4, range=(0, 20_000))
+    assert ("b", "é😀") in sample and counts == pytest.approx([250] * 4, abs=60)
+
+
+def test_predictions_equal_a_plain_forward_pass_and_a_tie_goes_to_the_first(model):
+    texts = [prose(n, 3 + 9 * n, " ".join(SYLLABLES.values())) for n in range(8)]
+    found = model.predict(TextBlock.of(texts))
+    for text, language, score in zip(texts, found["lang_pred"], found["score"], strict=True):
+        data, total = f" {text.lower()} ".encode(), 0
+        for start in range(0, len(data), WINDOW_BYTES):
+            window = list(data[start : start + WINDOW_BYTES + 3].ljust(WINDOW_BYTES + 3, b"\xff"))
+            responses = [model.embedding[window[at : at + 4]].ravel() @ model.filters for at in range(WINDOW_BYTES)]
+            pooled = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+            odds = np.exp((pooled @ model.output + model.output_bias).astype(float))
+            total += odds / odds.sum() * len(data[start : start + WINDOW_BYTES]) / len(data)
+        assert (language, score) == (model.languages[total.argmax()], pytest.approx(total.max(), abs=1e-3))
+    undecided = replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
+    assert list(undecided.predict(TextBlock.of(["да ло"]))["lang_pred"]) == ["aa"]
