@@ -7,29 +7,35 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.execution import materialize
 from hearthline.llm.batches import TextBlock, release_memory, text_function
 from hearthline.llm.columns import with_fields
 from hearthline.llm.pii_examples import invent_examples
+from hearthline.llm.pii_lexicon import ordinary_words
 from hearthline.llm.pii_patterns import Span, pattern_spans
 from hearthline.llm.pii_tagger import Tagger
-from hearthline.llm.sampling import sampled_texts
+from hearthline.llm.sampling import sampled_excerpts
 
-MAX_TRAINING_TEXTS = 1500
+MAX_TRAINING_PASSAGES = 2500
+PASSAGE_CHARS = 250
 
 
 def bootstrap_tagger(
-    docs: DataFrame, id_col: str = "doc_id", text: str = "text", max_texts: int = MAX_TRAINING_TEXTS
+    docs: DataFrame,
+    text: str = "text",
+    max_passages: int = MAX_TRAINING_PASSAGES,
+    passage_chars: int = PASSAGE_CHARS,
+    seed: int = 0,
 ) -> Tagger:
-    """Train a tagger without annotations, on invented entities set into a sample of at most ``max_texts`` documents.
+    """Train a tagger without annotations, on invented entities set into passages from anywhere in the documents.
 
-    Such a tagger finds what a text announces, as by a title or a field name, and every other mention of it in that
-    text. Where annotated texts exist, ``Tagger.fit`` learns more from them.
+    At most ``max_passages`` of ``passage_chars`` characters are drawn. Such a tagger finds what a text announces, as by
+    a title or a field name, and the other mentions of it in that text. Where annotated texts exist, ``Tagger.fit``
+    learns more from them.
     """
-    ids = materialize(docs.select(F.col(id_col).alias("id")).distinct())
-    sample = sampled_texts(docs, ids, id_col, text, max_texts, seed="personal-data")
-    texts = sorted(filter(None, sample.select("text").toArrow()["text"].to_pylist()))
-    tagger = Tagger.fit(invent_examples(texts, max_texts))
+    texts = docs.select(F.lit("").alias("label"), F.col(text).alias("text"))
+    passages = [passage for _, passage in sampled_excerpts(texts, passage_chars, max_passages, f"personal-data-{seed}")]
+    ordinary = ordinary_words(passages)
+    tagger = Tagger.fit(invent_examples(passages, max_passages, seed, ordinary), ordinary)
     release_memory()
     return tagger
 
@@ -48,7 +54,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
 
 
 def redact(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """Replace each finding by a marker such as ``<EMAIL>``. Overlapping ones get one marker; a null text stays null."""
+    """Replace each finding by a marker such as ``<EMAIL>``. Overlapping ones get one marker; a null text stays null.
+
+    Texts of any length are searched whole. Every row stays, repeated or not, and so do its other columns.
+    """
 
     def mask(block: TextBlock) -> list[str | None]:
         findings = zip(block.strings, _all_spans(block, tagger), strict=True)

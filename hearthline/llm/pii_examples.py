@@ -1,16 +1,25 @@
 """Training examples for a corpus that has no annotated personal data.
 
 Invented names, secrets and identity numbers are set into passages of the corpus, with the phrases that usually announce
-them, next to look-alikes that are harmless. The passages teach a tagger what the corpus's ordinary text is like.
+them, next to look-alikes that are harmless and to the same phrases before ordinary words. The passages teach a tagger
+what the corpus's ordinary text is like.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from random import Random
 
+from hearthline.llm.pii_lexicon import (
+    COMMON_WORDS,
+    FORM_WORDS,
+    FUNCTION_WORDS,
+    STATUS_WORDS,
+    VARIANT_LENGTHS,
+    WORD_ENDINGS,
+)
 from hearthline.llm.pii_patterns import Span
 
 # Common given names and surnames in English, French, German and Spanish.
@@ -21,22 +30,30 @@ SURNAMES = """Becker Bernard Brown Davis Doe Dubois Dupont Fernández Fischer Ga
     Martínez Meyer Miller Moreau Müller Rodríguez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson""".split()
 
 # Phrases that announce a name, a secret or an identity number.
-NAME_CUES = (
+TITLE_CUES = (
     *(f"{title} {{{part}}}" for title in "Mr. Mrs. Ms. Dr. Prof. Mr Mrs Dr".split() for part in ("surname", "name")),
     *(f"{title} {{surname}}" for title in "Herr Frau Monsieur Madame Mme Señor Señora Sr. Sra.".split()),
+)
+INTRODUCTIONS = (
+    *(f"{intro} {{name}}" for intro in ("ich heiße", "mein Name ist", "je m'appelle", "me llamo")),
+    *(f"{whose} name is {{name}}" for whose in ("my", "my", "his", "her", "their")),
+)
+STRONG_CUES = TITLE_CUES + INTRODUCTIONS * 2
+# Any word may follow these, so they announce a name only if it is written like one.
+WEAK_CUES = (
     *(f"{greeting} {{given}}," for greeting in "Dear Hello Hi Hallo Bonjour Hola".split()),
-    *(f"{intro} {{name}}" for intro in ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo")),
     *(f"{label} {{name}}" for label in ("Dear", "Name:", "Author:", "Patient:", "contact", "signed by", "Regards,")),
 )
+NAME_CUES = STRONG_CUES + WEAK_CUES * 2
+SPOKEN_SECRET_CUES = (
+    *(f"{whose} password is {{secret}}" for whose in ("my", "your", "our", "the")),
+    *(f"{intro} {{secret}}" for intro in ("mein Passwort ist", "mon mot de passe est", "mi contraseña es")),
+)
 SECRET_CUES = tuple(
     form.replace("KEY", key)
     for key in "password passwd secret token api_key apikey access_token secret_key Passwort contraseña".split()
     for form in ('KEY = "{secret}"', "KEY = '{secret}'", "KEY={secret}", "KEY: {secret}", '"KEY": "{secret}"')
-) + (
-    *("Authorization: Bearer {secret}", "mot de passe : {secret}"),
-    *(f"{whose} password is {{secret}}" for whose in ("my", "your", "our", "the")),
-    *(f"{intro} {{secret}}" for intro in ("mein Passwort ist", "mon mot de passe est", "mi contraseña es")),
-)
+) + ("Authorization: Bearer {secret}", "mot de passe : {secret}", *SPOKEN_SECRET_CUES * 2)
 ID_CUES = tuple(
     f"{label}{colon} {{id}}"
     for label in ("SSN", "social security number", "passport", "passport number", "account number", "IBAN", "DNI")
@@ -45,66 +62,109 @@ ID_CUES = tuple(
 # Bare mentions, which count as personal data only because the same text announces them elsewhere.
 MENTIONS = (
     *("{part}", "{part}", "{part}'s", "{part},", "{part}.", "{lower}. {part}", "{lower}.\n{part}"),
-    *("{shouted}", "{whispered}"),
+    *("{shouted}", "{whispered}", "{variant}", "{variant}"),
 )
 # Harmless text of the same shapes.
 LOOK_ALIKES = (
     *("{word}", "{word}", "{word},", "{word}.", "{word}'s", "{word} {other}", "{word} {other}", "the {word} {other}"),
     *("in {word}", "{other}: {word}", "{lower} = {number}", '{lower} = "{lower}"', "{lower}: {lower}"),
+    *("{word}-{other}", "{word}-{other}", "{lower}-{quiet}", "{plain}{symbols}{lower}", "{lower}{symbols}{quiet}7"),
+    *("{caseless}", "{caseless}", "{caseless},", "{caseless}."),
     *("{acronym}", "{acronym}", "{acronym},", "({acronym})"),
     *("{lower}={code}", "commit {code}", "checksum: {code}", "{code}"),
     *("order {serial}", "ISBN {serial}", "{serial}", "{serial}", "{serial}"),
     *("version {number}", "{number} {serial}", "{serial}.", "{number}"),
     *("the token {lower}", "a password. {word}", "the name. {word}", "dear. {word}", "contact. {word}"),
 )
+_QUOTING_CUES = tuple(cue for cue in SECRET_CUES if cue[-1] in "\"'")
+_CUE_ENDS = ("is", "is", "is", "ist", "est", "es", "by")
+# Cues that announce nothing, and the harmless words that then stand in the place of the entity.
+_EMPTY_CUES = (
+    (WEAK_CUES, (*("{plain}", "{Plain}", "{lower}") * 2, "{plain} {lower}", "{Plain} {word}")),
+    ((*TITLE_CUES, *ID_CUES, *(cue for cue in SECRET_CUES if cue not in _QUOTING_CUES)), ("{plain}", "{status}")),
+    (INTRODUCTIONS, ("{plain} {lower}", "{plain} {inflected}")),
+    (SPOKEN_SECRET_CUES, ("{plain}", "{status}", "{plain} {inflected}", "{inflected}", "{inflected}")),
+)
 
-_NAME_SLOTS = ("given", "surname", "name", "part", "shouted", "whispered")
+_NAME_SLOTS = ("given", "surname", "name", "part", "shouted", "whispered", "variant")
 _KIND_OF_SLOT = dict.fromkeys(_NAME_SLOTS, "name") | {"secret": "secret", "id": "id"}
 _ENDINGS = ("", "", "", ",", ".")
-_PASSAGE_WORDS = 80
+_ORDINARY_ENTITY_SHARE = 0.25
 _SHOUTED_SHARE = 0.03
 _LOWER_CASE_SHARE = 0.25
-_CASELESS_NAME_SHARE = 0.15
+_CASELESS_NAME_SHARE = 0.2
 # Arabic, Hebrew, Han and Hangul letters.
 _CASELESS_SCRIPTS = (range(0x627, 0x63B), range(0x5D0, 0x5EB), range(0x4E00, 0x9FA6), range(0xAC00, 0xD7A4))
 # Such a word of the corpus may itself be a secret or an identity number, and must not be taught as harmless.
 _DOUBTFUL = re.compile(r"(?:\D*\d){5}")
 
 
-def invent_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """``n_examples`` annotated texts, built on passages of ``texts``, or on invented prose if there are none."""
-    random = Random(seed)
-    usable = [words for text in texts if (words := re.findall(r"\S+\s*", text + " "))]
+def invent_examples(
+    passages: Sequence[str], n_examples: int, seed: int = 0, ordinary: Collection[str] = COMMON_WORDS
+) -> list[tuple[str, list[Span]]]:
+    """``n_examples`` annotated texts, built on the ``passages`` in turn, or on invented prose if there are none."""
+    random, plain_words = Random(seed), sorted(ordinary)
+    usable = [words for text in passages if (words := re.findall(r"\S+\s*", text + " "))]
     examples = []
     for number in range(n_examples):
         words = usable[number % len(usable)] if usable else [_syllables(random) + " " for _ in range(40)]
-        first = random.randrange(max(len(words) - _PASSAGE_WORDS, 0) + 1)
-        passage = [word for word in words[first : first + _PASSAGE_WORDS] if not _DOUBTFUL.match(word)]
+        passage = [word for word in words if not _DOUBTFUL.match(word)]
         if random.random() < _SHOUTED_SHARE:
             passage = [word.upper() for word in passage]
-        examples.append(_annotate(passage, random, in_lower_case=random.random() < _LOWER_CASE_SHARE))
+        in_lower_case = random.random() < _LOWER_CASE_SHARE
+        values = _invent_values(random, plain_words)
+        phrases = _name_phrases(random, values, in_lower_case) + _code_phrases(random, values)
+        examples.append(_annotate(passage, phrases + _harmless_phrases(random), values, random, in_lower_case))
     return examples
 
 
-def _annotate(passage: list[str], random: Random, in_lower_case: bool) -> tuple[str, list[Span]]:
-    values = _invent_values(random)
+def _harmless_phrases(random: Random) -> list[str]:
     phrases = random.choices(LOOK_ALIKES, k=random.randint(1, 5))
     # A harmless word recurs in the same ways as a name, and more often, so that recurring is no evidence of a name.
     recurring = random.choices(MENTIONS, k=random.choice((0, 0, 2, 3, 5))) * random.choice((1, 1, 1, 4))
     harmless = {"part": "{other}", "shouted": "{loud}", "whispered": "{quiet}", "lower": "{lower}"}
+    harmless["variant"] = random.choice(("{other}s", "{other}-{word}"))
     phrases += [mention.format_map(harmless) for mention in recurring]
-    if random.random() < 0.7:
-        cue = random.choice(NAME_CUES)
-        announced = re.findall(r"\{(\w+)\}", cue)[0]
-        values["part"] = random.choice([values[announced], *values[announced].split()])
-        values["shouted"], values["whispered"] = values["part"].upper(), values["part"].lower()
-        phrases += [cue + random.choice(_ENDINGS), *random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))]
-    elif values["given"] in GIVEN_NAMES:
-        phrases.append("{name}")
+    for cues, fillers in _EMPTY_CUES:
+        phrases.append(re.sub(r"\{\w+\}", random.choice(fillers), random.choice(cues)) + random.choice(_ENDINGS))
+    # The end of a longer cue announces nothing by itself.
+    return [*phrases, f"{random.choice(_CUE_ENDS)} {random.choice(('{lower}', '{lower} {quiet}', '{word}'))}"]
+
+
+def _name_phrases(random: Random, values: dict[str, str], in_lower_case: bool) -> list[str]:
+    """A name's announcement and its other mentions, for which ``values`` gets the spellings."""
+    if random.random() >= 0.7:
+        return ["{name}"] if values["given"] in GIVEN_NAMES else []
+    cue = random.choice(STRONG_CUES if in_lower_case else NAME_CUES)
+    mentions = random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))
+    if cue in STRONG_CUES and not in_lower_case and random.random() < _ORDINARY_ENTITY_SHARE:
+        # As with "Dr. Brown", the same word in lower case stays harmless.
+        values["surname"] = values["noun"].title()
+        mentions = [mention for mention in mentions if mention != "{whispered}"] + ["{noun}"] * random.randint(0, 2)
+    announced = values[re.findall(r"\{(\w+)\}", cue)[0]]
+    part = values["part"] = random.choice([announced, *announced.split()])
+    values["shouted"], values["whispered"] = part.upper(), part.lower()
+    slips = (f"{part}s", part[:-2] + part[:-3:-1], f"{part}-{_syllables(random).title()}")
+    has_variants = part.istitle() and not in_lower_case and len(part.split()[-1]) in VARIANT_LENGTHS
+    values["variant"] = random.choice(slips) if has_variants else part
+    return [cue + random.choice(_ENDINGS), *mentions]
+
+
+def _code_phrases(random: Random, values: dict[str, str]) -> list[str]:
+    phrases = []
     # Secrets have more cues, each of which must be seen often enough to be learned.
-    for slot, cues, share in (("{secret}", SECRET_CUES, 0.8), ("{id}", ID_CUES, 0.35)):
+    for slot, cues, share in (("secret", SECRET_CUES, 0.8), ("id", ID_CUES, 0.35)):
         if random.random() < share:
-            phrases += [random.choice(cues) + random.choice(_ENDINGS), *[slot] * random.choice((0, 0, 1))]
+            cue, n_repeats = random.choice(cues), random.choice((0, 0, 1))
+            if cue in _QUOTING_CUES and random.random() < _ORDINARY_ENTITY_SHARE:
+                values[slot], n_repeats = values["noun"], 0
+            phrases += [cue + random.choice(_ENDINGS), *[f"{{{slot}}}"] * n_repeats]
+    return phrases
+
+
+def _annotate(
+    passage: list[str], phrases: list[str], values: dict[str, str], random: Random, in_lower_case: bool
+) -> tuple[str, list[Span]]:
     pieces = [[(word, None)] for word in passage]
     for phrase in phrases:
         parts = re.split(r"\{(\w+)\}", phrase + " ")
@@ -119,12 +179,12 @@ def _annotate(passage: list[str], random: Random, in_lower_case: bool) -> tuple[
     return text, spans
 
 
-def _invent_values(random: Random) -> dict[str, str]:
+def _invent_values(random: Random, plain_words: Sequence[str]) -> dict[str, str]:
     given, surname = _name(random, GIVEN_NAMES), _name(random, SURNAMES)
     if random.random() < _CASELESS_NAME_SHARE:
-        script = random.choice(_CASELESS_SCRIPTS)
-        given, surname = ("".join(map(chr, random.choices(script, k=random.randint(2, 5)))) for _ in range(2))
-    other = _syllables(random)
+        given, surname = _caseless_words(random, 2)
+    other = random.choice((_syllables(random), _syllables(random), random.choice(plain_words)))
+    plain = random.choice(random.choice((plain_words, FUNCTION_WORDS, FORM_WORDS)))
     return {
         "given": given,
         "surname": surname,
@@ -137,14 +197,26 @@ def _invent_values(random: Random) -> dict[str, str]:
         "quiet": other,
         "acronym": "".join(random.choices(string.ascii_uppercase, k=random.randint(2, 10))),
         "lower": _syllables(random),
+        "caseless": " ".join(_caseless_words(random, random.randint(1, 4))),
+        "symbols": "".join(random.choices("#$%&*+@|~ ", k=random.randint(1, 4))),
         "number": str(random.randrange(10 ** random.randint(1, 5))),
         "code": _code(random),
         "serial": _serial(random),
+        "plain": plain,
+        "Plain": plain.title(),
+        "noun": max(random.choices(plain_words, k=3), key=len),
+        "status": random.choice(STATUS_WORDS),
+        "inflected": _syllables(random)[: random.randint(3, 7)] + random.choice(WORD_ENDINGS),
     }
 
 
+def _caseless_words(random: Random, count: int) -> list[str]:
+    script = random.choice(_CASELESS_SCRIPTS)
+    return ["".join(map(chr, random.choices(script, k=random.randint(2, 6)))) for _ in range(count)]
+
+
 def _name(random: Random, common: Sequence[str]) -> str:
-    return random.choice(common) if random.random() < 0.5 else _syllables(random).title()
+    return random.choice(common) if random.random() < 0.5 else _syllables(random)[random.randint(0, 1) :].title()
 
 
 def _syllables(random: Random) -> str:

@@ -1,19 +1,22 @@
 """Tag names, secrets and identity numbers, which only their context gives away, with a skip-chain random field.
 
-A token is a run of letters, digits and underscores, with hyphens inside it. Every token is a node of the field. Chain
-edges link tokens one space apart. Skip edges link the mentions of a token within one text, whatever their case, so that
-the evidence in "Dr. Okonkwo" also reaches a bare "okonkwo" pages later.
+A token is a run of letters, marks, digits and underscores, with hyphens inside it. Every token is a node of the field.
+Chain edges link tokens one space apart. Skip edges link the repeats of a token within one text, whatever their case,
+and the tokens spelt nearly like it. So the evidence in "Dr. Okonkwo" also reaches "okonkwo" and "Okonkwos" pages later.
+Each kind of skip edge has a potential of its own, which lets "brown" stay harmless after "Dr. Brown".
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from hearthline.llm.batches import TextBlock, owners_of
 from hearthline.llm.ngrams import GOLDEN, combine, hash_spans, mix, runs
+from hearthline.llm.pii_lexicon import COMMON_WORDS, TITLES, WORD_ENDINGS, variant_keys
 from hearthline.llm.pii_patterns import Span
 from hearthline.llm.skip_chain import Graph, SkipChainField
 
@@ -22,15 +25,30 @@ TAGGED_KINDS = ("name", "secret", "id")
 MIN_PROBABILITIES = (0.95, 0.8, 0.95)
 
 _LABELS = ("other", *TAGGED_KINDS)
-_LETTER, _CAPITAL, _DIGIT, _JOINER = 1, 2, 4, 8
+_LETTER, _CAPITAL, _DIGIT, _JOINER, _CASELESS = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 5, 8, 12, 20)
+# In training, annotated tokens of one text that start alike are taken for one entity.
+_STEM_LETTERS = 3
+# Unicode has no letters beyond its first four planes.
+_N_CHARACTERS = 0x40000
+# Skip edges join a rare word and its repeat, an ordinary word and its repeat with and without a capital, or variants.
+_SKIP_KINDS = _RARE, _ORDINARY, _ORDINARY_RECASED, _VARIANT = range(4)
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The class and the lower case of each character of the basic plane. Later characters count as punctuation."""
-    characters = np.arange(0x10000, dtype=np.uint32).view("<U1")
-    tests = [np.strings.isupper(characters), np.strings.isalpha(characters), np.strings.isdecimal(characters)]
-    classes = np.select([*tests, characters == "_"], [_CAPITAL, _LETTER, _DIGIT, _JOINER]).astype(np.uint8)
+    """The class of each character, and its lower case folded into 16 bits."""
+    characters = np.arange(_N_CHARACTERS, dtype=np.uint32).view("<U1")
+    is_mark = np.array([unicodedata.category(chr(point)) in ("Mn", "Mc") for point in range(_N_CHARACTERS)])
+    # Variation selectors follow emoji, and accents on their own belong to letters that have a case.
+    is_mark[0xFE00:0xFE10], is_accent = False, (characters >= "\u0300") & (characters < "\u0370")
+    tests = {
+        _CAPITAL: np.strings.isupper(characters),
+        _LETTER: np.strings.islower(characters) | is_accent,
+        _CASELESS: np.strings.isalpha(characters) | is_mark,
+        _DIGIT: np.strings.isdecimal(characters),
+        _JOINER: characters == "_",
+    }
+    classes = np.select(list(tests.values()), list(tests)).astype(np.uint8)
     return classes, np.strings.lower(characters).view(np.uint32).astype(np.uint16)
 
 
@@ -39,58 +57,100 @@ _CLASS, _LOWER = _character_tables()
 
 @dataclass(frozen=True)
 class Nodes:
-    """The graph of a block of texts, and for each node its place in its text and a key that its mentions share."""
+    """The graph of some ``texts``. Each node has its place in its text, and a key that its repeats there share."""
 
+    texts: Sequence[str]
     graph: Graph
     mention: np.ndarray
     start: np.ndarray
     end: np.ndarray
-
-    def linked(self, is_announced: np.ndarray) -> Graph:
-        """The graph with its skip edges."""
-        return replace(self.graph, skips=_skip_edges(self.mention, is_announced))
+    is_ordinary: np.ndarray
+    is_capitalised: np.ndarray
+
+    def linked(self, is_announced: np.ndarray) -> tuple[Graph, np.ndarray]:
+        """The graph with its skip edges, and for each node a key that all nodes joined by them share."""
+        groups = self._with_variants(is_announced)
+        heads, tails = skips = _skip_edges(groups, is_announced)
+        relations = {
+            _VARIANT: self.mention[heads] != self.mention[tails],
+            _RARE: ~self.is_ordinary[heads],
+            _ORDINARY: self.is_capitalised[heads] == self.is_capitalised[tails],
+        }
+        kinds = np.select(list(relations.values()), list(relations), _ORDINARY_RECASED)
+        # A variant is evidence only about the announced mention that it resembles.
+        kept = (kinds != _VARIANT) | is_announced[heads]
+        return replace(self.graph, skips=skips[:, kept], skip_kinds=kinds[kept]), groups
+
+    def is_certain(self, convincing: np.ndarray) -> np.ndarray:
+        """The convincing mentions that keep their label. An ordinary word in lower case can be outvoted."""
+        return convincing & (self.is_capitalised | ~self.is_ordinary)
+
+    def spelling(self, node: int) -> str:
+        return self.texts[self.graph.owner[node]][self.start[node] : self.end[node]]
+
+    def _with_variants(self, is_announced: np.ndarray) -> np.ndarray:
+        """``mention``, in which a rare word takes the key of an announced one that is spelt and capitalised like it."""
+        owners, groups, announced = self.graph.owner, self.mention.copy(), {}
+
+        def keys(node: int) -> list[tuple]:
+            return [(owners[node], key) for key in sorted(variant_keys(self.spelling(node)))]
+
+        for node in np.flatnonzero(is_announced & self.is_capitalised):
+            announced |= dict.fromkeys(keys(node), self.mention[node])
+        is_candidate = self.is_capitalised & ~self.is_ordinary & ~np.isin(self.mention, self.mention[is_announced])
+        for node in np.flatnonzero(is_candidate & np.isin(owners, [owner for owner, _ in announced])):
+            groups[node] = next((announced[key] for key in keys(node) if key in announced), groups[node])
+        return groups
 
 
 @dataclass(frozen=True)
 class Tagger:
+    """A fitted ``field``, and the sorted hashes of the words that are ``ordinary`` in its corpus."""
+
     field: SkipChainField
+    ordinary: np.ndarray
     min_probabilities: Sequence[float] = MIN_PROBABILITIES
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
+    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], ordinary: Collection[str] = COMMON_WORDS) -> Tagger:
         """Train on texts with all their spans of ``TAGGED_KINDS``."""
-        nodes = build_nodes(TextBlock.of(text for text, _ in examples))
+        known = _word_hashes(ordinary)
+        nodes = build_nodes(TextBlock.of(text for text, _ in examples), known)
         labels = [
             next((_LABELS.index(span.kind) for span in examples[owner][1] if span.start <= start < span.end), 0)
             for owner, start in zip(nodes.graph.owner.tolist(), nodes.start.tolist(), strict=True)
         ]
         truth = np.array(labels, np.int64)
         # One mention is enough to give an entity away, whereas no harmless token may look like one.
-        _, first, entity = np.unique(combine(nodes.mention, truth), return_index=True, return_inverse=True)
-        bags = np.where(truth > 0, first[entity], np.arange(len(truth)))
-        unaided = cls(SkipChainField.fit(nodes.graph, truth, len(_LABELS), bags))
+        bags, entities = np.arange(len(truth)), {}
+        for node in np.flatnonzero(truth):
+            stem = nodes.spelling(node).lower()[:_STEM_LETTERS]
+            bags[node] = entities.setdefault((nodes.graph.owner[node], truth[node], stem), node)
+        unaided = cls(SkipChainField.fit(nodes.graph, truth, len(_LABELS), bags), known)
         given = unaided._convincing(nodes.graph) & (np.arange(len(_LABELS))[:, None] == truth)
-        return cls(unaided.field.with_agreement(nodes.linked(given.any(axis=0)), truth, given))
+        linked, _ = nodes.linked(given.any(axis=0))
+        return cls(unaided.field.with_agreement(linked, truth, nodes.is_certain(given), len(_SKIP_KINDS)), known)
 
     def spans(self, block: TextBlock) -> list[list[Span]]:
         """The entities of each text, by kind and then by position. Tokens of a kind one space apart form one span.
 
         Cycles count weak evidence many times over, as in a line that a text repeats. So an entity needs one mention
-        that reaches its kind's entry in ``min_probabilities`` without the skip edges. That mention keeps its label,
-        however many bare ones there are, and the others are judged given that label.
+        that reaches its kind's entry in ``min_probabilities`` without the skip edges. Unless it is an ordinary word in
+        lower case, that mention keeps its label however many bare ones there are, and they are judged given that.
         """
         found: list[list[Span]] = [[] for _ in block.texts]
-        unlinked = build_nodes(block).graph
+        unlinked = build_nodes(block, self.ordinary).graph
         convincing = self._convincing(unlinked)
         announcing = np.unique(unlinked.owner[convincing.any(axis=0)])
         if not len(announcing):
             return found
         # No edge leaves a text, so the skip edges of a text without such a mention could not change any result.
-        nodes = build_nodes(TextBlock([block.texts[owner] for owner in announcing]))
+        nodes = build_nodes(TextBlock([block.texts[owner] for owner in announcing]), self.ordinary)
         convincing = convincing[:, np.isin(unlinked.owner, announcing)]
-        marginals = self.field.marginals(nodes.linked(convincing.any(axis=0)), given=convincing)
+        linked, groups = nodes.linked(convincing.any(axis=0))
+        marginals = self.field.marginals(linked, given=nodes.is_certain(convincing))
         for kind, with_skips, is_sure in zip(TAGGED_KINDS, marginals[1:], convincing[1:], strict=True):
-            announced = np.isin(nodes.mention, nodes.mention[is_sure])
+            announced = np.isin(groups, groups[is_sure])
             for node in np.flatnonzero(announced & (with_skips > 0.5)):
                 owner = announcing[nodes.graph.owner[node]]
                 spans, text = found[owner], block.strings[owner]
@@ -105,18 +165,27 @@ class Tagger:
         return self.field.reaches(unlinked, np.array([np.inf, *self.min_probabilities]))
 
 
-def build_nodes(block: TextBlock) -> Nodes:
+def build_nodes(block: TextBlock, ordinary: np.ndarray = np.empty(0, np.uint64)) -> Nodes:
     """A node for every token, with the chain edges. :meth:`Nodes.linked` adds the skip edges."""
     tokens = _Tokens(block)
     mentions = combine(tokens.word, tokens.owner)
     is_common_word = tokens.classes == _LETTER
-    in_lower_case, others = np.sort(np.append(mentions[is_common_word], ~np.uint64(0))), mentions[~is_common_word]
-    is_common_word[~is_common_word] = in_lower_case[np.searchsorted(in_lower_case, others)] == others
+    is_common_word[~is_common_word] = _is_among(mentions[~is_common_word], np.sort(mentions[is_common_word]))
+    is_ordinary = _is_among(tokens.word, ordinary)
     followers = np.flatnonzero(tokens.follows_space)
     chain = np.stack([followers - 1, followers])
-    graph = Graph(tokens.owner, _features(tokens, is_common_word, _follows_repeat(mentions)), chain, chain[:, :0])
-    text_start = tokens.offsets[tokens.owner]
-    return Nodes(graph, mentions, tokens.start - text_start, tokens.end - text_start)
+    features = _features(tokens, is_common_word, is_ordinary, _follows_repeat(mentions))
+    graph = Graph(tokens.owner, features, chain, chain[:, :0])
+    start, end = (place - tokens.offsets[tokens.owner] for place in (tokens.start, tokens.end))
+    return Nodes(block.strings, graph, mentions, start, end, is_ordinary, tokens.initial == _CAPITAL)
+
+
+def _word_hashes(words: Collection[str]) -> np.ndarray:
+    return np.unique(_Tokens(TextBlock.of([" ".join(words)])).word)
+
+
+def _is_among(hashes: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return np.append(ascending, np.uint64(0))[np.searchsorted(ascending, hashes)] == hashes
 
 
 class _Tokens:
@@ -136,8 +205,8 @@ class _Tokens:
         self._gap_start = np.maximum(np.append(0, self.end)[:-1], self.offsets[self.owner])
         self._gap_end = np.minimum(np.append(self.start, len(points))[1:], self.offsets[self.owner + 1])
         self.classes = np.bitwise_or.reduceat(classes, self.start)
-        # The class of the first character, and the classes of all.
-        self.shape = classes[self.start] << 4 | self.classes
+        self.initial = classes[self.start]
+        self.shape = self.initial.astype(np.uint16) << 8 | self.classes
         self.follows_space = (self.start - self._gap_start == 1) & (points[self.start - 1] == ord(" "))
         self.follows_space &= self._gap_start > self.offsets[self.owner]
 
@@ -145,6 +214,14 @@ class _Tokens:
         """Hashes of the punctuation and white space before and after."""
         return self._hash(self._gap_start, self.start), self._hash(self.end, self._gap_end)
 
+    def look_inflected(self) -> np.ndarray:
+        """Whether each is a word in lower case with one of the ``WORD_ENDINGS``."""
+        last_letters = self._lower_bytes.view(np.uint16).take(self.end - np.array([[3], [2], [1]]), mode="clip")
+        found = np.zeros(len(self.end), bool)
+        for ending in WORD_ENDINGS:
+            found |= (last_letters[-len(ending) :] == np.frombuffer(ending.encode(), np.uint8)[:, None]).all(axis=0)
+        return found & (self.classes == _LETTER) & (self.end - self.start > 4)
+
     def beside(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
         """The word and shape ``distance`` tokens away; 0 beyond the ends of the text."""
         other = np.arange(len(self.owner)) + distance
@@ -176,15 +253,22 @@ def _follows_repeat(mentions: np.ndarray) -> np.ndarray:
     return np.roll(counts[entity] > 1, 1)
 
 
-def _features(tokens: _Tokens, is_common_word: np.ndarray, follows_repeat: np.ndarray) -> np.ndarray:
+def _features(
+    tokens: _Tokens, is_common_word: np.ndarray, is_ordinary: np.ndarray, follows_repeat: np.ndarray
+) -> np.ndarray:
     word, shape = tokens.word, tokens.shape
     length = np.digitize(tokens.end - tokens.start, _LENGTH_STEPS)
     gap_before, gap_after = tokens.gaps()
     (word_before, shape_before), (word_after, shape_after) = tokens.beside(-1), tokens.beside(1)
     (second_before, _), (third_before, _) = tokens.beside(-2), tokens.beside(-3)
+    follows_title = np.isin(word_before, _word_hashes(TITLES))
     templates = [
         (),
         (is_common_word, shape),
+        (is_ordinary, shape, gap_before),
+        (is_ordinary, tokens.look_inflected(), word_before, tokens.initial),
+        (follows_title, tokens.initial),
+        (follows_title, tokens.initial, is_ordinary),
         (word,),
         (word == word_before, word == word_after),
         (shape, length),
@@ -197,6 +281,7 @@ def _features(tokens: _Tokens, is_common_word: np.ndarray, follows_repeat: np.nd
         (second_before, shape_before, gap_before, shape),
         (third_before, second_before, shape_before),
         (third_before, second_before, tokens.follows_space & (shape == shape_before)),
+        (np.roll(is_ordinary, 1) & tokens.follows_space, shape_before, shape),
         (follows_repeat & tokens.follows_space, gap_before, shape_before),
     ]
     rows = np.empty((len(templates), len(word)), np.uint64)

@@ -25,19 +25,27 @@ _SLOT_BITS = 18
 
 @dataclass(frozen=True)
 class Graph:
-    """Each node's text ``owner``, a row of hashes per feature template, and per kind of edge its heads and tails."""
+    """Each node's text ``owner``, a row of hashes per feature template, and per kind of edge its heads and tails.
+
+    ``skip_kinds`` sorts the skip edges by how their two mentions are related.
+    """
 
     owner: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    skip_kinds: np.ndarray | int = 0
+
+    def skips_of_kind(self, kind: int) -> np.ndarray:
+        return self.skips[:, np.broadcast_to(self.skip_kinds == kind, self.skips.shape[1])]
 
 
 @dataclass(frozen=True)
 class SkipChainField:
     """Log potentials: by label and known feature, by pair of labels on a chain edge, and for agreeing on a skip edge.
 
-    All labels share the reward for agreeing. Otherwise a token could earn a label merely by being frequent.
+    ``skip`` has one table for each kind of skip edge. All labels share its reward for agreeing. Otherwise a token could
+    earn a label merely by being frequent.
     """
 
     known_features: np.ndarray
@@ -52,10 +60,8 @@ class SkipChainField:
         The nodes with one number in ``bags`` count as one example, shared out by how well each explains its label. So
         the chance context of a bare mention is not learned as a cue. Skip edges are left to :meth:`with_agreement`.
         """
-        graph = replace(graph, skips=graph.skips[:, :0])
-        _, once_per_text = np.unique(combine(graph.features, graph.owner), return_index=True)
-        seen, n_texts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
-        known = seen[n_texts >= _MIN_TEXTS_PER_FEATURE]
+        graph = replace(graph, skips=graph.skips[:, :0], skip_kinds=0)
+        known = np.unique(np.concatenate([_widespread(row, graph.owner) for row in graph.features]))
         parameters = [np.zeros((n_labels, width), np.float32) for width in (len(known) + 1, n_labels, n_labels)]
         field = cls(known, *parameters)
         columns = field._columns(graph)
@@ -81,22 +87,22 @@ class SkipChainField:
         adam([field.weights, field.chain], gradients, steps, rate=0.3)
         return field
 
-    def with_agreement(self, graph: Graph, labels: np.ndarray, given: np.ndarray) -> SkipChainField:
-        """Fit the reward for agreeing, where the labels marked in ``given`` are certain.
+    def with_agreement(self, graph: Graph, labels: np.ndarray, given: np.ndarray, n_kinds: int) -> SkipChainField:
+        """Fit the reward for agreeing on each kind of skip edge, where the labels marked in ``given`` are certain.
 
         The likelihood peaks where as many skip edges are expected to disagree as do in ``labels``, which bisection
         finds. Half an edge is added, so that the reward stays finite if none does.
         """
         local = self._local_scores(self._columns(graph), given)
-        disagreeing = np.count_nonzero(labels[graph.skips[0]] != labels[graph.skips[1]]) + 0.5
-        agrees = np.eye(len(self.skip), dtype=np.float32)
-        low, high = 0.0, _HIGHEST_AGREEMENT
-        while high - low > 0.25:
+        disagreeing = np.array([np.not_equal(*labels[graph.skips_of_kind(kind)]).sum() for kind in range(n_kinds)])
+        agrees = np.eye(len(self.chain), dtype=np.float32)
+        low, high = np.zeros(n_kinds, np.float32), np.full(n_kinds, _HIGHEST_AGREEMENT, np.float32)
+        while high[0] - low[0] > 0.25:
             middle = (low + high) / 2
-            scores, (_, skips) = replace(self, skip=middle * agrees)._pass_messages(graph, local)
-            is_too_low = skips.expected_pairs(scores)[agrees == 0].sum() > disagreeing
-            low, high = (middle, high) if is_too_low else (low, middle)
-        return replace(self, skip=high * agrees)
+            scores, (_, *skips) = replace(self, skip=middle[:, None, None] * agrees)._pass_messages(graph, local)
+            is_too_low = [edges.expected_pairs(scores)[agrees == 0].sum() for edges in skips] > disagreeing + 0.5
+            low, high = np.where(is_too_low, middle, low), np.where(is_too_low, high, middle)
+        return replace(self, skip=high[:, None, None] * agrees)
 
     def marginals(self, graph: Graph, given: np.ndarray | None = None) -> np.ndarray:
         """The probability of each label at each node. ``given`` marks, in the same layout, labels that are certain."""
@@ -151,9 +157,13 @@ class SkipChainField:
         return local
 
     def _pass_messages(self, graph: Graph, local: np.ndarray) -> tuple[np.ndarray, list[_Edges]]:
-        """The log beliefs of the nodes, and either kind of edge with its last messages."""
-        edge_sets = [_Edges(*graph.chain, np.exp(self.chain)), _Edges(*graph.skips, np.exp(self.skip))]
-        scores = local
+        """The log beliefs of the nodes, and each kind of edge with its last messages."""
+        tables = np.exp(self.skip).reshape(-1, *self.chain.shape)
+        edge_sets = [_Edges(*graph.chain, np.exp(self.chain))]
+        edge_sets += [_Edges(*graph.skips_of_kind(kind), table) for kind, table in enumerate(tables)]
+        # Certain nodes send first. Otherwise many bare mentions would confirm each other before they hear of one.
+        certainties = np.where(np.isinf(local), local, 0)
+        scores = sum((edges.send(certainties) for edges in edge_sets[1:] if len(edges)), local)
         for _ in range(SWEEPS):
             scores = sum((edges.send(scores) for edges in edge_sets if len(edges)), local)
         return scores, edge_sets
@@ -187,6 +197,12 @@ class _Edges:
         return at_heads, _normalised(scores.take(self._tails, axis=1) - self._to_tails)
 
 
+def _widespread(features: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    _, once_per_text = np.unique(combine(features, owners), return_index=True)
+    seen, n_texts = np.unique(features[once_per_text], return_counts=True)
+    return seen[n_texts >= _MIN_TEXTS_PER_FEATURE]
+
+
 def _normalised(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(axis=0))
     return raised / raised.sum(axis=0)

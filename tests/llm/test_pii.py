@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from functools import cache
 from hashlib import sha1
 from itertools import product
 
@@ -38,9 +39,15 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *match.span()) for kind, match, valid in found if valid(match[0], re.sub("[^0-9]", "", match[0]))]
 
 
-@pytest.fixture(scope="module")
+@cache
+def trained(spark, seed: int):
+    docs = with_clashes(documents(spark, [None, "", *(prose(n, 120) for n in range(300))]), "label", "key", "rate")
+    return bootstrap_tagger(docs, seed=seed)
+
+
+@pytest.fixture
 def tagger(spark):
-    return bootstrap_tagger(with_clashes(documents(spark, [None, "", *(prose(n, 120) for n in range(300))])))
+    return trained(spark, 0)
 
 
 def tagged(tagger, text: str) -> list[str]:
@@ -79,6 +86,42 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_the_same_text_only(tagge
     assert tagged(replace(tagger, field=replace(tagger.field, skip=0 * tagger.field.skip)), text) == ["Okonkwo"]
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_cues_before_ordinary_words_announce_nothing(spark, seed):
+    sentences = [
+        "Please contact the office about the form. We hope the answer is yes.",
+        "Hi there, is there a bus?",
+        "Dear all,",
+        "Hello world,",
+        "The password is required.",
+        "Hello World, said the program. Dear Customer, your order has shipped.",
+        "Please contact technical support or contact reception.",
+        "The password is generated automatically. Your password is confidential, and the password is too short.",
+        "The treaty was signed by both parties, and signed by several ministers.",
+        "Hi everyone, hello neighbours, dear cousins, welcome.",
+        "Author: unknown. Your passport number is printed inside, and my name is not important.",
+    ]
+    assert [tagged(trained(spark, seed), sentence) for sentence in sentences] == [[]] * len(sentences)
+
+
+def test_skip_edges_reach_variants_of_a_name(tagger):
+    variants = "Lo mi Okonkwos ren Okonkow va Okonkwo-Smith, dor Konkwo sut."
+    assert tagged(tagger, f"Ka Dr. Okonkwo lo. {variants}") == ["Okonkwo", "Okonkwos", "Okonkow", "Okonkwo-Smith"]
+    assert tagged(tagger, variants) == []
+
+
+def test_message_passing_rejects_repeats_and_outvotes_a_weak_mention(tagger):
+    assert tagged(tagger, "Ask Dr. Strong today. Then Strong made strong tea.") == ["Strong", "Strong"]
+    weak = 'Ka password = "administrator" lo.'
+    assert tagged(tagger, weak) == ["administrator"]
+    assert tagged(tagger, weak + " Mi the administrator ren an administrator va." * 2) == []
+
+
+@pytest.mark.parametrize("name", ["राहुल", "𠮷田", "Jose\u0301"])
+def test_marks_and_rare_characters_belong_to_their_name(tagger, name):
+    assert tagged(tagger, f"Ka Dr. {name} lo.") == [name]
+
+
 def test_every_token_is_a_node():
     text = "log in with letmein Ka Ka Ka Ka 田中 محمد"
     nodes = build_nodes(TextBlock.of([text]))
@@ -114,14 +157,14 @@ def test_lower_case_repeats_are_masked(spark, tagger):
 
 def test_leaving_out_distant_messages_changes_no_answer(tagger):
     examples = invent_examples([prose(n, 200) for n in range(100)], 100, seed=2)
-    graph = build_nodes(TextBlock.of(text for text, _ in examples)).graph
+    graph = build_nodes(TextBlock.of(text for text, _ in examples), tagger.ordinary).graph
     for least in map(np.array, ([np.inf, 0.95, 0.8, 0.95], [np.inf, 0.01, 0.01, 0.01], [0.5] * 4)):
         assert np.array_equal(tagger.field.reaches(graph, least), tagger.field.marginals(graph) >= least[:, None])
 
 
 def test_capitals_alone_do_not_make_a_word_a_name(tagger):
     texts = [f"{prose(n, 4).lower()[:-1]} {word} va." for n in range(100) for word in ("HTML", "WARNING", "IMPORTANT")]
-    nodes = build_nodes(TextBlock.of(texts))
+    nodes = build_nodes(TextBlock.of(texts), tagger.ordinary)
     in_capitals = [texts[owner][start].isupper() for owner, start in zip(nodes.graph.owner, nodes.start, strict=True)]
     harmless = tagger.field.marginals(nodes.graph)[0, in_capitals]
     assert (harmless > 0.5).mean() > 0.9
