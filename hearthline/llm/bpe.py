@@ -5,33 +5,38 @@ wherever it occurs. Each chunk is encoded alone, or looked up. A cut usually lan
 each join is encoded again, over a widening window, until the result agrees at both ends with the chunks' own tokens.
 The ids are exactly those of the whole text.
 
-Moving a chunk between machines costs about as much as encoding it, so texts are never shuffled. The chunks that save
-the most work in the whole corpus are encoded once and sent to every task, which remembers the others that it meets.
+Every chunk that occurs twice anywhere in the corpus is encoded once, into a distributed table. Only the texts that hold
+such a chunk are shuffled, to meet its ids; all others are encoded where they are read.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from array import array
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
-from hearthline.llm.batches import TextBlock, list_array, release_memory, summarize_texts, text_function
+from hearthline.execution import materialize
+from hearthline.key_list import KeyList
+from hearthline.llm.batches import TextBlock, blocks, list_array, release_memory, text_function
+from hearthline.llm.columns import spare_name
 from hearthline.llm.ngrams import mix
 from hearthline.llm.vocabulary import WHITE_SPACE, Vocabulary
+from hearthline.skew import BloomFilter, look_up, salted_join, sparse_join
 
 MEAN_CHUNK_BYTES = 1024
-MAX_SHARED_CHUNKS = 4096
-MAX_SHARED_CHUNK_BYTES = 4096
-TASK_CACHE_BYTES = 16 << 20
 
+ChunkKey = tuple[int, int]
+_CHUNK_KEY = ["chunk_a", "chunk_b"]
+# Rows that carry texts or ids are wide, so fewer of them make a key hot.
+_HOT_ROWS = 1000
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _MIN_CHUNK_BYTES = 32
 # A space or line feed after anything but white space. The split pattern starts afresh there, whatever came before.
@@ -39,14 +44,12 @@ _WORD_END = re.compile(b"[ \n]" + b"".join(b"(?<!%b[ \n])" % re.escape(space.enc
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk. ``shared`` holds ids by chunk, as the bytes of 32-bit integers."""
+    """Encodes texts chunk by chunk. ``shared`` holds ids by :func:`chunk_key`, as the bytes of 32-bit integers."""
 
-    def __init__(self, vocabulary: Vocabulary, shared: Mapping[bytes, bytes], mean_bytes: int) -> None:
+    def __init__(self, vocabulary: Vocabulary, shared: Mapping[ChunkKey, bytes], mean_bytes: int) -> None:
         self._vocabulary = vocabulary
         self._shared = shared
         self._mean_bytes = mean_bytes
-        self._recent: dict[bytes, bytes] = {}
-        self._recent_bytes = 0
 
     def encode(self, block: TextBlock) -> pa.Array:
         cuts = chunk_bounds(block, self._mean_bytes)
@@ -60,14 +63,7 @@ class ChunkEncoder:
         return ids
 
     def _encode_chunk(self, chunk: bytes) -> array:
-        if known := self._shared.get(chunk) or self._recent.get(chunk):
-            return array("i", known)
-        if self._recent_bytes > TASK_CACHE_BYTES:
-            self._recent, self._recent_bytes = {}, 0
-        ids = array("i", self._vocabulary.encode(chunk))
-        self._recent[chunk] = ids.tobytes()
-        self._recent_bytes += len(chunk)
-        return ids
+        return array("i", self._shared.get(chunk_key(chunk)) or self._vocabulary.encode(chunk))
 
     def _append(self, ids: array, following: array, text: bytes, join: int) -> None:
         """Extend the ids of the text before ``join`` by those of the next chunk, and repair the join.
@@ -117,55 +113,57 @@ def chunk_bounds(block: TextBlock, mean_bytes: int = MEAN_CHUNK_BYTES) -> list[l
     return [[*cuts, len(text)] for cuts, text in zip(bounds, block.texts, strict=True)]
 
 
+def chunk_key(chunk: bytes) -> ChunkKey:
+    """A chunk's 128-bit hash, as two integers."""
+    return struct.unpack("<qq", xxh3_128_digest(chunk))
+
+
 def encode_shared_chunks(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    text: str = "text",
-    mean_bytes: int = MEAN_CHUNK_BYTES,
-    max_chunks: int = MAX_SHARED_CHUNKS,
-) -> dict[bytes, bytes]:
-    """Count the chunks of all texts, and encode, once each, the ``max_chunks`` whose repeats hold the most bytes."""
-
-    def count(partition: Iterator[TextBlock]) -> Iterator[dict]:
-        for block in partition:
-            chunks = Counter(_shareable_chunks(block, mean_bytes))
-            yield {"key": list(map(_key, chunks)), "size": list(map(len, chunks)), "n": list(chunks.values())}
-
-    counts = summarize_texts(docs, text, count, "key bigint, size int, n int").groupBy("key")
-    savings = counts.agg(((F.sum("n") - 1) * F.max("size")).alias("saved")).where("saved > 0")
-    wanted = frozenset(savings.orderBy(F.desc("saved"), "key").limit(max_chunks).toArrow()["key"].to_pylist())
-
-    def fetch(partition: Iterator[TextBlock]) -> Iterator[dict]:
-        chunks = (chunk for block in partition for chunk in _shareable_chunks(block, mean_bytes))
-        yield {"chunk": list({chunk for chunk in chunks if _key(chunk) in wanted})}
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", mean_bytes: int = MEAN_CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """By its key, the ``ids`` of every chunk that occurs more than once, and each ``text_key`` that holds it.
+
+    Chunks are counted by their keys. A chunk's bytes are then fetched from one of its holders.
+    """
 
     def encode_alone(block: TextBlock) -> list[bytes]:
         return [array("i", vocabulary.encode(chunk)).tobytes() for chunk in block.texts]
 
-    if not wanted:
-        return {}
-    # The table is bounded, and every task pays for loading the vocabulary, so one task per core is enough.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    distinct = summarize_texts(docs, text, fetch, "chunk binary").distinct().coalesce(cores)
-    table = distinct.withColumn("ids", text_function(encode_alone, "binary")("chunk")).toArrow()
-    return dict(zip(table["chunk"].to_pylist(), table["ids"].to_pylist(), strict=True))
+    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where("text != ''")
+    occurrences = materialize(_chunks(texts, mean_bytes, with_bytes=False).drop("chunk"))
+    counted = occurrences.groupBy(*_CHUNK_KEY).agg(F.count("*").alias("n"), F.min("text_key").alias("text_key"))
+    shared = materialize(counted.where("n > 1"))
+    holdings = look_up(occurrences, shared.select(*_CHUNK_KEY), _CHUNK_KEY, "text_key", "inner").distinct()
+    fetched = _chunks(KeyList(shared, "text_key").sift(texts), mean_bytes, with_bytes=True)
+    distinct = KeyList(shared, "chunk_a").sift(fetched).select(*_CHUNK_KEY, "chunk").distinct()
+    return distinct.select(*_CHUNK_KEY, text_function(encode_alone, "binary")("chunk").alias("ids")), holdings
 
 
 def encode(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    text: str = "text",
-    mean_bytes: int = MEAN_CHUNK_BYTES,
-    max_shared_chunks: int = MAX_SHARED_CHUNKS,
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", mean_bytes: int = MEAN_CHUNK_BYTES
 ) -> DataFrame:
-    """Add the token ``ids`` of each text; a null text has none. The chunk settings affect the speed only.
+    """Add the token ``ids`` of each text, in place of any column of that name; a null or empty text has none.
 
-    ``docs`` is read three times, and so is best a stored table.
+    Every row stays, repeated or not, and a text of any length is encoded whole. ``mean_bytes`` affects the speed only.
+    ``docs`` is read several times, and so is best a stored table.
     """
-    shared = encode_shared_chunks(docs, vocabulary, text, mean_bytes, max_shared_chunks)
-    release_memory()
-    encoder = ChunkEncoder(vocabulary, shared, mean_bytes)
-    return docs.withColumn("ids", text_function(encoder.encode, "array<int>")(text))
+
+    @F.arrow_udf("array<int>")
+    def encode_texts(texts: pa.Array, known: pa.Array) -> pa.Array:
+        *keys, ids = (field.to_pylist() for field in known.flatten().flatten())
+        encoder = ChunkEncoder(vocabulary, dict(zip(zip(*keys, strict=True), ids, strict=True)), mean_bytes)
+        encoded = [encoder.encode(block) for block in blocks(texts)]
+        release_memory()
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
+
+    table, holdings = map(materialize, encode_shared_chunks(docs, vocabulary, text, mean_bytes))
+    held = salted_join(holdings, table.hint("merge"), _CHUNK_KEY, "text_key", _HOT_ROWS, how="inner")
+    parcels = held.groupBy("text_key").agg(F.collect_list(F.struct(*_CHUNK_KEY, "ids")).alias("known"))
+    rows = docs.select(F.struct("*").alias("record"), F.xxhash64(text).alias("text_key"))
+    supplied = sparse_join(rows, parcels, ["text_key"], BloomFilter(holdings, "text_key", holdings.count()), _HOT_ROWS)
+    known = spare_name(docs, "known")
+    unpacked = supplied.select("record.*", F.col("known").alias(known))
+    return unpacked.withColumn("ids", encode_texts(text, known)).drop(known)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -178,11 +176,13 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode_ids(ids)
 
 
-def _shareable_chunks(block: TextBlock, mean_bytes: int) -> Iterator[bytes]:
-    for text, bounds in zip(block.texts, chunk_bounds(block, mean_bytes), strict=True):
-        yield from (text[start:end] for start, end in pairwise(bounds) if end - start <= MAX_SHARED_CHUNK_BYTES)
+def _chunks(texts: DataFrame, mean_bytes: int, with_bytes: bool) -> DataFrame:
+    """One row per chunk of each text: the ``text_key``, the chunk's key and, if asked for, the ``chunk`` itself."""
 
+    def cut(block: TextBlock) -> list[list[tuple]]:
+        bounded = zip(block.texts, chunk_bounds(block, mean_bytes), strict=True)
+        chunked = ([text[start:end] for start, end in pairwise(bounds)] for text, bounds in bounded)
+        return [[(*chunk_key(chunk), chunk if with_bytes else None) for chunk in chunks] for chunks in chunked]
 
-def _key(chunk: bytes) -> int:
-    """A chunk's hash, for counting. Encodings are looked up by the chunk itself, so a collision does no harm."""
-    return xxh3_64_intdigest(chunk) >> 1
+    found = text_function(cut, "array<struct<chunk_a: bigint, chunk_b: bigint, chunk: binary>>")("text")
+    return texts.select("text_key", F.inline_outer(found))

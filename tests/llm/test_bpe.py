@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -44,7 +46,7 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(vocabulary, library, text
 
 def test_odd_and_shared_texts_encode_as_the_library_does_and_decode_to_themselves(spark, vocabulary, library):
     texts = [*ODD_TEXTS, " " * 1_100_000 + "x", *(f"{prose(n, 7 * n)} {prose(0, 900)}" for n in range(1, 6))]
-    encoded = bpe.encode(with_clashes(documents(spark, texts), "ids", "key", "chunk"), vocabulary, mean_bytes=200)
+    encoded = bpe.encode(with_clashes(documents(spark, texts), "ids", "known", "text_key"), vocabulary, mean_bytes=200)
     rows = by_id(encoded.select("doc_id", "ids", bpe.decode("ids", vocabulary).alias("decoded")))
     assert [row["ids"] for row in rows] == expected_ids(library, texts)
     assert [row["decoded"] for row in rows] == [text or "" for text in texts]
@@ -52,12 +54,32 @@ def test_odd_and_shared_texts_encode_as_the_library_does_and_decode_to_themselve
 
 def test_a_passage_at_any_offset_is_looked_up_and_not_encoded_again(spark, vocabulary, library):
     texts = [f"{prose(n, n)} {prose(0, 5000)}" for n in (3, 10, 25)]
-    shared = bpe.encode_shared_chunks(documents(spark, texts[:2]), vocabulary)
+    table, _ = bpe.encode_shared_chunks(documents(spark, texts[:2]), vocabulary)
+    shared = {(row.chunk_a, row.chunk_b): row.ids for row in table.collect()}
     with patch.object(vocabulary, "encode", wraps=vocabulary.encode) as encode:
         ids = bpe.ChunkEncoder(vocabulary, shared, bpe.MEAN_CHUNK_BYTES).encode(TextBlock.of(texts[2:]))
     assert ids.to_pylist() == expected_ids(library, texts[2:])
     assert sum(len(call.args[0]) for call in encode.call_args_list) < len(texts[2]) / 4
-    assert len(bpe.encode_shared_chunks(documents(spark, texts), vocabulary, max_chunks=3)) == 3
+
+
+def test_every_shared_chunk_is_encoded_once_however_many_and_long(spark, vocabulary, library, tmp_path):
+    class Logging(Vocabulary):
+        def encode(self, utf8: bytes) -> list[int]:
+            with open(tmp_path / f"{os.getpid()}.log", "a") as log:
+                print(utf8.hex(), file=log)
+            return vocabulary.encode(utf8)
+
+        def __reduce__(self) -> tuple:
+            return type(self), (self.tokens, {})
+
+    texts = [*(prose(n % 100, 700) for n in range(300)), "x" * 9000, "x" * 9000]
+    cuts = bpe.chunk_bounds(TextBlock.of(texts), 64)
+    chunks = Counter(text[a:b] for text, bounds in zip(texts, cuts, strict=True) for a, b in pairwise(bounds))
+    rows = by_id(bpe.encode(documents(spark, texts), Logging(vocabulary.tokens, {}), mean_bytes=64))
+    assert [row["ids"] for row in rows] == expected_ids(library, texts)
+    calls = Counter(line for log in tmp_path.glob("*.log") for line in log.read_text().splitlines())
+    times_encoded = [calls[chunk.encode().hex()] for chunk in chunks if len(chunk) > 32]
+    assert len(times_encoded) > 4096 and set(times_encoded) == {1}
 
 
 def test_the_window_widens_while_the_repair_disagrees_with_a_chunk():
