@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline import skew
 from hearthline.execution import materialize
 from hearthline.llm.batches import TextBlock, list_array, text_function
-from hearthline.llm.columns import spare_name, with_fields
+from hearthline.llm.columns import with_fields
 from hearthline.llm.components import connected_components
 from hearthline.llm.ngrams import shingles
 from hearthline.llm.similarity_sketch import band_keys, fast_sketches, first_reachable, set_digest, similar_pairs
-from hearthline.skew import broadcast_if_small, look_up
+from hearthline.skew import BloomFilter, look_up, sparse_join
 
 _SET_KEY = ["set_a", "set_b"]
 _ROW_KEY = ["row_a", "row_b"]
@@ -71,19 +72,22 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row of ``docs`` per group of :func:`find_near_duplicates`: one with the group's id, even if it repeats."""
+    """One row of ``docs`` per group of :func:`find_near_duplicates`: one with the group's id, even if it repeats.
+
+    Where too many rows go to broadcast their keys, only those rows and a few others are shuffled.
+    """
     grouped = _group_rows(docs, similarity, id_col, text).where("group_rows > 1")
     stays = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("row_a") == F.col("first_row"))
-    verdicts = grouped.groupBy(*_ROW_KEY, stays.alias("stays")).count().where("NOT stays OR count > 1")
-    name = spare_name(docs, "verdict")
-    exceptions = broadcast_if_small(verdicts.select(F.struct(*_ROW_KEY, "stays").alias(name)))
-    verdict = F.col(name)
-    same_row = [key == verdict[field] for field, key in _row_key(id_col, text).items()]
-    judged = docs.join(exceptions, same_row, "left")
-    kept = judged.where(verdict.isNull())
-    if not exceptions.where(verdict["stays"]).isEmpty():
-        kept = kept.union(judged.where(verdict["stays"]).dropDuplicates([name]))
-    return kept.drop(name)
+    verdicts = materialize(grouped.groupBy(*_ROW_KEY, stays.alias("stays")).count().where("NOT stays OR count > 1"))
+    keyed = docs.select(F.struct("*"), *_row_key(id_col, text).values()).toDF("record", *_ROW_KEY)
+    if (n_verdicts := verdicts.count()) <= skew.BROADCAST_MAX_ROWS:
+        judged = keyed.join(F.broadcast(verdicts), _ROW_KEY, "left")
+    else:
+        judged = sparse_join(keyed, verdicts, _ROW_KEY, BloomFilter(verdicts, "row_a", n_verdicts))
+    kept = judged.where("stays IS NULL")
+    if not verdicts.where("stays").isEmpty():
+        kept = kept.union(judged.where("stays").dropDuplicates(_ROW_KEY))
+    return kept.select("record.*")
 
 
 def _row_key(id_col: str, text: str) -> dict[str, Column]:

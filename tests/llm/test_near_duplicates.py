@@ -14,6 +14,7 @@ from hearthline.llm.ngrams import Hashes
 from hearthline.llm.similarity_sketch import band_keys, fast_sketches
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shingles_of, with_clashes
 from tests.support.frames import frame, tuples
+from tests.support.stages import MOST_ROWS_IN_A_TASK, ROWS_SHUFFLED, logged_stages
 
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
@@ -66,6 +67,17 @@ def test_one_row_of_each_group_stays_even_among_repeated_rows_and_null_ids(spark
     assert tuples(kept.select("doc_id", "text")) == [(1, text), (3, None), (4, None), (5, "alone"), (None, other)]
 
 
+def test_beyond_the_broadcast_limit_only_likely_duplicates_are_shuffled_and_copies_are_spread(spark, tmp_path):
+    distinct = spark.range(1, 40_001).selectExpr("id AS doc_id", "'text ' || least(id, 39000) AS text")
+    docs = distinct.union(spark.range(0, 24_000, numPartitions=12).selectExpr("0L", "'one row, many times'"))
+    with patch("hearthline.skew.BROADCAST_MAX_ROWS", 500):
+        kept = drop_near_duplicates(docs, Similarity(bands=1))
+    with logged_stages(spark, tmp_path / "events") as stages:
+        assert sorted(kept.toArrow()["doc_id"].to_pylist()) == list(range(39_001))
+    assert max(stage[ROWS_SHUFFLED] for stage in stages) < 24_000 + 1000 + 800
+    assert max(stage[MOST_ROWS_IN_A_TASK] for stage in stages) < 24_000 * 0.7
+
+
 @pytest.mark.parametrize("edges_per_part", [1000, 25])
 def test_components_of_a_long_path_and_a_hub(spark, edges_per_part):
     path = Random(2).sample(range(60), 60)
