@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from hearthline.execution import materialize, run_together
 from hearthline.llm.batches import TextBlock, summarize_texts, text_function
 from hearthline.llm.ngrams import Hashes, words
-from hearthline.llm.sampling import uniform
+from hearthline.llm.sampling import bounded_sample, uniform
 from hearthline.operators.ordering import with_dense_id
 
 BUCKET_BITS = 14
+MAX_TARGET_DOCUMENTS = 200_000
 # The target model is smoothed towards the raw one with this many n-grams per bucket.
 PRIOR_PER_BUCKET = 1.0
 
@@ -39,6 +40,14 @@ class ImportanceModel:
         return np.where(unigrams.counts() > 0, total, -np.inf)
 
 
+def labelled_target(
+    docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", max_documents: int = MAX_TARGET_DOCUMENTS
+) -> DataFrame:
+    """The documents with a random sample of at most ``max_documents`` of the ``good_ids``. No text is shuffled."""
+    sample = bounded_sample(materialize(good_ids.select(id_col).distinct()), id_col, max_documents, seed="target")
+    return docs.join(F.broadcast(sample), id_col, "left_semi")
+
+
 def fit_importance(target: DataFrame, raw: DataFrame, text: str = "text", bits: int = BUCKET_BITS) -> ImportanceModel:
     """Count the n-grams of every text of both corpora into ``2 ** bits`` buckets.
 

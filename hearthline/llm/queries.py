@@ -17,10 +17,17 @@ from hearthline.llm.lexical_search import search
 from hearthline.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from hearthline.llm.pii_patterns import PATTERN_KINDS
 from hearthline.llm.tables import read_table, read_vocabulary
-from hearthline.skew import BROADCAST_MAX_IDS, broadcast_if_small
+from hearthline.llm.url_filter import ListedRule, judge_urls, mine_rules, url_path
+from hearthline.skew import look_up
 
 N_SHARDS = 16
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+LISTED_URL_RULES = (
+    ListedRule("block", "net"),
+    ListedRule("allow", "example.net", "/en/"),
+    ListedRule("block", "example.com", "/de/"),
+    ListedRule("allow", "org", "/fr/"),
+)
 
 # What near_duplicate_groups returns, stated for DuckDB by comparing all documents that share a shingle.
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -117,6 +124,22 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "quality_probability")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest listed rule, or else by the rules mined from the labels."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    mined = mine_rules(labelled_urls(pages, read_table(spark, sf_dir, "labels")))
+    return judge_urls(pages, mined, LISTED_URL_RULES).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The URLs whose path ends in the id of a labelled document, ``blocked`` if that is toxic or of low quality."""
+    is_rejected = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or(is_rejected).alias("blocked")).dropna()
+    shown = F.regexp_extract(url_path("url"), r"/([0-9]+)[^0-9]*$", 1).try_cast("bigint")
+    named = pages.select("page_id", "url", shown.alias("doc_id")).where("doc_id IS NOT NULL")
+    return look_up(named, verdicts, ["doc_id"], "page_id", "inner").select("url", "blocked")
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = read_vocabulary()
@@ -170,8 +193,7 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resample the corpus towards the documents labelled good, keeping the share that is good among the labelled."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").dropna().distinct()
-    good = broadcast_if_small(labels.where("quality = 1").select("doc_id"), BROADCAST_MAX_IDS)
-    model = importance.fit_importance(docs.join(good, "doc_id", "left_semi"), docs)
+    model = importance.fit_importance(importance.labelled_target(docs, labels.where("quality = 1")), docs)
     (good_share,) = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
     return importance.resample(docs, model, round(good_share * docs.count()))
 

@@ -1,7 +1,11 @@
 """Allow or block URLs by listed rules, and by association rules mined from labelled URLs.
 
-A URL is a set of tokens from its host, path and query. FP-growth finds the token combinations that are frequent among
-blocked URLs. They are counted in all labelled URLs, and those that nearly always come with that label become rules.
+A URL is a set of tokens from its host, path and query, and its label is one more. FP-growth finds the frequent
+combinations, and those that nearly always come with the label "blocked" become rules.
+
+FP-growth lists every subset of what is frequent, which for a long, repeated URL would never end. But only the shortest
+rules are wanted. So its first steps, the split into one conditional pattern base per token, are taken as DataFrames,
+and after each the tokens that cannot lead to a shortest rule are pruned. No rule is lost by that, whatever its length.
 """
 
 from __future__ import annotations
@@ -9,8 +13,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, groupby, islice, product
-from math import ceil, prod
+from functools import reduce
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -19,13 +23,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.errors import SummaryTooLargeError
-from hearthline.execution import collect_summary, materialize
+from hearthline.execution import collect_summary, materialize, shuffle_partitions
 from hearthline.llm.columns import with_fields
+from hearthline.skew import look_up
 
+# The finished rules travel to every task, and more than this many are an error.
 MAX_RULES = 500_000
-# FP-growth lists every subset of a frequent transaction, so longer ones are searched one item at a time.
-TRANSACTION_TOKENS = 12
+# A pattern base is split further while one of its transactions is longer than this. It affects the speed only.
+SPLIT_ABOVE_TOKENS = 10
+_LABEL = "blocked"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -67,15 +73,6 @@ class InvertedIndex:
         filed = (number for item in present for number in self._postings.get(item, ()))
         return sorted(number for number in filed if present.issuperset(self._itemsets[number]))
 
-    def matches(self, transactions: Column | str) -> Column:
-        """:meth:`held_by` for a column of arrays."""
-
-        @F.arrow_udf("array<int>")
-        def match(batch: pa.Array) -> pa.Array:
-            return pa.array(map(self.held_by, batch.to_pylist()), pa.list_(pa.int32()))
-
-        return match(transactions)
-
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
@@ -107,29 +104,24 @@ def mine_rules(
 ) -> list[MinedRule]:
     """The shortest token combinations that mark a URL as blocked, learned from every row with a label.
 
-    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all labelled ones. That share
-    also bounds the number of combinations, however many URLs there are; more than ``MAX_RULES`` are an error. URLs of
-    any length are mined whole, for rules of any length, and repeated rows count as often as they occur.
+    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all labelled ones. URLs of any
+    length are mined whole, for rules of any length, and repeated rows count as often as they occur. Combinations are
+    counted and pruned on Spark, and only rules are collected.
     """
     tokens, is_blocked = url_tokens(url).alias("tokens"), F.col(blocked).cast("boolean").alias("blocked")
-    urls = materialize(labelled.select(tokens, is_blocked).dropna())
+    urls = materialize(labelled.select(tokens, is_blocked).dropna().withColumn("url", F.monotonically_increasing_id()))
     least = max(min_count, ceil(min_support * urls.count()), 1)
-    if not (families := _token_families(urls, least)):
+    transactions = materialize(reduce(DataFrame.union, _pattern_bases(urls, least, min_confidence)))
+    if (n_transactions := transactions.count()) < least:
         return []
-    items = InvertedIndex([family[:1] for family in families]).matches("tokens")
-    transactions = materialize(urls.select(items.alias("items"), "blocked"))
-    candidates = _candidates(transactions, least, min_confidence)
-    strong = _measured(candidates, transactions).where(f"support >= {least} AND confidence >= {min_confidence}D")
-    found = {candidates[row.number]: row for row in collect_summary(strong, MAX_RULES, "URL rules")}
-    shortest = [
-        ([families[item] for item in itemset], row)
-        for itemset, row in found.items()
-        if not any(fewer in found for n in range(1, len(itemset)) for fewer in combinations(itemset, n))
-    ]
-    if sum(prod(map(len, choices)) for choices, _ in shortest) > MAX_RULES:
-        raise SummaryTooLargeError(f"expected at most {MAX_RULES} URL rules")
-    spelt_out = ((sorted(chosen), row) for choices, row in shortest for chosen in product(*choices))
-    return [MinedRule(tuple(chosen), row.support, row.confidence) for chosen, row in sorted(spelt_out)]
+    miner = FPGrowth(minSupport=(least - 0.5) / n_transactions, numPartitions=shuffle_partitions(urls.sparkSession))
+    itemsets = miner.fit(transactions).freqItemsets
+
+    spelt_out = F.array_sort(F.array_distinct(F.split(F.array_join(F.array_remove("items", _LABEL), " "), " ")))
+    support = F.max(F.when(F.array_contains("items", _LABEL), F.col("freq")))
+    combinations = itemsets.where(F.col("items") != F.lit([_LABEL])).groupBy(spelt_out.alias("tokens"))
+    measured = combinations.agg(support.alias("support"), (support / F.max("freq")).alias("confidence"))
+    return _shortest(materialize(measured.where(F.col("confidence") >= min_confidence)))
 
 
 def judge_urls(
@@ -167,74 +159,55 @@ def _ruling(rule: str | None, verdict: Column) -> Column:
     return F.struct(F.lit(rule).cast("string").alias("rule"), verdict.alias("verdict"))
 
 
-def _token_families(urls: DataFrame, least: int) -> list[list[str]]:
-    """The tokens of at least ``least`` blocked URLs. Those that only ever occur together are one family.
+def _pattern_bases(urls: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
+    """Transactions in which every shortest rule is an itemset, with the counts that it has among the URLs.
 
-    A family is mined as one item, so a long URL that is often repeated does not multiply the combinations.
+    The base of a ``prefix`` holds the URLs with those tokens, each cut down to the tokens that sort after them. An
+    item is a prefix and a token, so that bases never mix.
     """
-    holders = urls.select(F.xxhash64("tokens").cast("decimal(19)").alias("holder"), "blocked", "tokens")
-    tallies = holders.withColumn("token", F.explode("tokens")).groupBy("token")
-    frequent = tallies.agg(F.count_if("blocked").alias("support"), F.sum("holder").alias("holders"))
-    families = defaultdict(list)
-    for row in sorted(collect_summary(frequent.where(F.col("support") >= least), MAX_RULES, "frequent URL tokens")):
-        families[row.holders].append(row.token)
-    return list(families.values())
-
-
-def _candidates(transactions: DataFrame, least: int, min_confidence: float) -> list[tuple[int, ...]]:
-    """Every itemset that may be a shortest rule. It must be frequent among the short or the long blocked ones."""
-    blocked, is_short = transactions.where("blocked"), F.size("items") <= TRANSACTION_TOKENS
-    n_short, n_long = blocked.agg(F.count_if(is_short), F.count_if(~is_short)).first()
-    left_to_long = min(n_long, least // 2)
-    found = set()
-    if n_short >= least - left_to_long:
-        model = FPGrowth(minSupport=(least - left_to_long - 0.5) / n_short).fit(blocked.where(is_short))
-        rows = collect_summary(model.freqItemsets, MAX_RULES, "frequent URL token combinations")
-        found.update(tuple(sorted(row["items"])) for row in rows)
-    if n_long > left_to_long:
-        found.update(_grown_rules(transactions, least, left_to_long + 1, min_confidence))
-    return sorted(found)
-
-
-def _grown_rules(
-    transactions: DataFrame, least: int, least_long: int, min_confidence: float
-) -> Iterator[tuple[int, ...]]:
-    """The shortest rules that ``least_long`` long blocked transactions hold, in one pass per length.
-
-    An itemset stops growing once it is a rule, or if one of its items excludes no allowed transaction: any rule
-    that holds it is then also a rule without that item.
+    bases = urls.withColumn("prefix", F.lit(""))
+    while True:
+        pruned = materialize(_pruned(bases, least, min_confidence))
+        crowded = pruned.where(F.size("items") > SPLIT_ABOVE_TOKENS).select("prefix", F.lit(True).alias("crowded"))
+        if crowded.isEmpty():
+            yield _with_label(pruned)
+            return
+        pruned = look_up(pruned, crowded.distinct(), ["prefix"], "url")
+        is_split = F.col("crowded").isNotNull() & F.col("alone").isNull()
+        yield _with_label(pruned.where(~is_split))
+        longer = pruned.where(is_split).select("url", "blocked", "items", F.posexplode("items").alias("at", "prefix"))
+        later = F.expr("transform(slice(items, at + 2, size(items)), item -> substring_index(item, ' ', -1))")
+        bases = longer.select("url", "blocked", "prefix", later.alias("tokens"))
+
+
+def _pruned(bases: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The ``items`` that are left of each URL in each base.
+
+    A token is dropped if it is rare among the base's blocked URLs, or if it excludes none of its allowed ones. A token
+    that completes a rule needs no others, and becomes a transaction ``alone``.
     """
-    items = collect_summary(transactions.select(F.explode("items")).distinct(), MAX_RULES, "frequent URL tokens")
-    level, n_allowed = sorted(map(tuple, items)), {(): float("inf")}
-    while level:
-        frequent = _measured(level, transactions).where(f"support >= {least} AND long_support >= {least_long}")
-        growing = {}
-        for row in collect_summary(frequent, MAX_RULES, "frequent URL token combinations"):
-            itemset = level[row.number]
-            if row.confidence >= min_confidence:
-                yield itemset
-            elif all(row.allowed < n_allowed[fewer] for fewer in combinations(itemset, len(itemset) - 1)):
-                growing[itemset] = row.allowed
-        level, n_allowed = list(islice(_one_longer(set(growing)), MAX_RULES + 1)), growing
-        if len(level) > MAX_RULES:
-            raise SummaryTooLargeError(f"expected at most {MAX_RULES} URL token combinations of one length")
-
-
-def _one_longer(itemsets: set[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
-    """The ascending itemsets that are among ``itemsets`` whichever one item is left out."""
-    for start, alike in groupby(sorted(itemsets), key=lambda itemset: itemset[:-1]):
-        for ends in combinations([itemset[-1] for itemset in alike], 2):
-            if itemsets.issuperset(combinations(start + ends, len(start) + 1)):
-                yield start + ends
-
-
-def _measured(itemsets: Sequence[Sequence[int]], transactions: DataFrame) -> DataFrame:
-    """For each itemset's ``number``, its blocked, long blocked and allowed transactions, and the share blocked."""
-    distinct = transactions.groupBy("items").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
-    holding = distinct.withColumn("number", F.explode(InvertedIndex(itemsets).matches("items"))).groupBy("number")
-    return holding.agg(
-        F.sum("n_blocked").alias("support"),
-        F.sum(F.when(F.size("items") > TRANSACTION_TOKENS, F.col("n_blocked")).otherwise(0)).alias("long_support"),
-        (F.sum("n") - F.sum("n_blocked")).alias("allowed"),
-        (F.sum("n_blocked") / F.sum("n")).alias("confidence"),
-    )
+    held = bases.select("prefix", "url", "blocked", F.explode("tokens").alias("token"))
+    held = held.withColumn("item", F.ltrim(F.concat_ws(" ", "prefix", "token")))
+    n_allowed = F.count_if(~F.col("blocked"))
+    counted = held.groupBy("prefix", "item").agg(F.count_if("blocked").alias("support"), n_allowed.alias("allowed"))
+    in_base = bases.groupBy("prefix").agg(n_allowed.alias("allowed_in_base"))
+    frequent = look_up(counted.where(F.col("support") >= least), in_base, ["prefix"], "item")
+    is_rule = F.col("support") / (F.col("support") + F.col("allowed")) >= min_confidence
+    useful = frequent.where(is_rule | (F.col("allowed") < F.col("allowed_in_base")))
+    kept = look_up(held, useful.select("item", F.when(is_rule, F.col("item")).alias("alone")), ["item"], "url", "inner")
+    return kept.groupBy("prefix", "url", "blocked", "alone").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _with_label(transactions: DataFrame) -> DataFrame:
+    items = F.when(F.col("blocked"), F.array_append("items", _LABEL)).otherwise(F.col("items"))
+    return transactions.select(items.alias("items"))
+
+
+def _shortest(rules: DataFrame) -> list[MinedRule]:
+    """The rules that hold no other. Nearly all others are a rule and one token more, and never leave Spark."""
+    shorter = rules.select("tokens", F.explode("tokens").alias("left_out"))
+    shorter = shorter.select("tokens", F.array_remove("tokens", F.col("left_out")).alias("shorter"))
+    padded = shorter.join(rules.select(F.col("tokens").alias("shorter")).hint("merge"), "shorter", "left_semi")
+    rows = sorted(collect_summary(rules.join(padded.hint("merge"), "tokens", "left_anti"), MAX_RULES, "URL rules"))
+    index = InvertedIndex([row.tokens for row in rows])
+    return [MinedRule(tuple(tokens), *figures) for tokens, *figures in rows if len(index.held_by(tokens)) == 1]

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from hearthline.llm.batches import TextBlock
-from hearthline.llm.importance import ImportanceModel, fit_importance, resample
+from hearthline.llm.importance import ImportanceModel, fit_importance, labelled_target, resample
 from hearthline.llm.ngrams import words
+from hearthline.llm.sampling import uniform
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
+from tests.support.frames import physical_plan, tuples
 
 
 def test_log_weights_are_the_likelihood_ratio_of_plain_counts(spark):
@@ -54,3 +56,19 @@ def test_odd_and_repeated_rows_are_ranked_without_gaps(spark):
     assert sum(row["kept"] for row in ranked) == 5
     assert min(row["rank"] for row in ranked[:6]) == len(ranked) - 5
     assert resample(nothing, fit_importance(nothing, nothing), k=3).isEmpty()
+
+
+def test_the_kept_documents_are_the_plain_gumbel_top_k(spark):
+    texts = [prose(n, 3) for n in range(300)]
+    docs, model = documents(spark, texts), ImportanceModel(np.random.default_rng(0).normal(size=2**8))
+    draws = [row["draw"] for row in by_id(docs.withColumn("draw", uniform("doc_id", seed="gumbel-0")))]
+    keys = model.log_weights(TextBlock.of(texts)) - np.log(-np.log(draws))
+    best = sorted(range(len(texts)), key=lambda n: -keys[n])[:40]
+    assert [row.doc_id for row in resample(docs, model, k=40).where("kept").orderBy("rank").collect()] == best
+
+
+def test_the_target_is_a_bounded_sample_of_the_good_documents_and_no_text_is_shuffled(spark):
+    docs, good = documents(spark, ["text"] * 100), spark.range(0, 100, 2).toDF("doc_id")
+    target = labelled_target(docs, good.union(good), max_documents=20)
+    assert [doc_id % 2 for doc_id, *_ in tuples(target)] == [0] * 20
+    assert "hashpartitioning" not in physical_plan(target) and labelled_target(docs, good).count() == 50

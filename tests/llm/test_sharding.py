@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
+from hearthline.llm.sampling import uniform
 from hearthline.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 from tests.llm.corpus import documents, with_clashes
 from tests.support.frames import frame, physical_plan, records, tuples
@@ -19,6 +22,14 @@ def test_shards_get_keys_in_proportion_to_their_weights(keys):
     assert counts == pytest.approx({0: 2500, 2: 7500, 3: 10_000}, rel=0.05)
 
 
+def test_a_key_goes_to_the_highest_bid_of_a_plain_loop(spark):
+    weights = [1, 0, 2.5, 4]
+    draws = [uniform(F.col("id").cast("string"), F.lit(shard), seed="shard-0") for shard in range(len(weights))]
+    for shard, *drawn in spark.range(500).select(shard_of("id", weights), *draws).collect():
+        bids = [-weight / log(draw) for weight, draw in zip(weights, drawn, strict=True)]
+        assert shard == bids.index(max(bids))
+
+
 def test_only_a_changed_shard_gains_or_loses_records(keys):
     def moves(before, after):
         return Counter(tuples(moved_records(keys, before, after).select("old_shard", "new_shard")))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from hearthline.llm.queries import url_verdicts
 from hearthline.llm.url_filter import InvertedIndex, ListedRule, MinedRule, judge_urls, mine_rules
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import with_clashes, write_corpus
 from tests.support.frames import frame, records
 
 LABELLED = "url STRING, blocked BOOLEAN"
@@ -100,6 +103,35 @@ def test_a_very_long_url_with_both_labels_gives_only_the_token_that_tells_them_a
     assert mine_rules(frame(spark, rows, LABELLED)) == [MinedRule(("query:bets",), 10, 1.0)]
 
 
+@pytest.mark.parametrize(("n_urls", "n_tokens"), [(150, 11), (6, 40)])
+def test_many_repeated_urls_of_everyday_tokens_give_their_shortest_rules(spark, n_urls, n_tokens):
+    random, vocabulary = Random(3), [f"t{n:03d}" for n in range(400)]
+    blocked = [random.sample(vocabulary, n_tokens) for _ in range(n_urls)]
+    allowed = [random.sample(vocabulary, 11) for _ in range(500)]
+    rows = [("http://a.org/" + "/".join(path), path in blocked) for path in blocked * 8 + allowed]
+    mined = mine_rules(frame(spark, rows, LABELLED), min_confidence=1.0)
+    verdicts = [row["verdict"] for row in judged(spark, [url for url, _ in rows], mined)]
+    assert verdicts == ["block" if is_blocked else "allow" for _, is_blocked in rows]
+
+
+def test_the_query_learns_a_combination_from_the_labels_of_pages(spark, tmp_path):
+    random, sites, topics = Random(4), ("shop", "blog", "win"), ("free", "news", "prize")
+    pages = [(random.choice(sites), random.choice(topics)) for _ in range(900)]
+    listed = {
+        "http://a.example.net/fr/": ("net/", "block"),
+        "http://a.example.net/en/": ("example.net/en/", "allow"),
+        "http://example.com/de/": ("example.com/de/", "block"),
+        "http://win.example.org/fr/prize": ("org/fr/", "allow"),
+        None: (None, "allow"),
+    }
+    urls = [*(f"http://{site}.example.org/{topic}/{n}.html" for n, (site, topic) in enumerate(pages)), *listed]
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    labels = [{"doc_id": n, "quality": 1, "toxic": int(page == ("win", "prize"))} for n, page in enumerate(pages[:300])]
+    found = records(url_verdicts(spark, write_corpus(tmp_path, [], labels)).orderBy("page_id"))
+    expected = [(None, "block" if page == ("win", "prize") else "allow") for page in pages]
+    assert [(row["rule"], row["verdict"]) for row in found] == [*expected, *listed.values()]
+
+
 def test_the_index_finds_what_a_scan_of_all_rules_finds(spark):
     random = Random(1)
     tokens = [f"path:{letter}" for letter in "abcdefghij"]
