@@ -4,9 +4,12 @@ from collections import Counter
 from random import Random
 from statistics import mean
 
+import numpy as np
 import pytest
 
-from hearthline.llm.quality_rules import Thresholds, fit_quality_model, judge_quality, keep_good
+from hearthline.llm.batches import TextBlock
+from hearthline.llm.ngrams import words
+from hearthline.llm.quality_rules import QualityModel, Thresholds, fit_quality_model, judge_quality, keep_good
 from tests.llm.corpus import LABEL, ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support.frames import frame, physical_plan
 
@@ -71,3 +74,19 @@ def test_labels_of_one_class_or_none_give_one_verdict(spark, labels, kept):
     docs = documents(spark, [prose(1, 80), None, prose(2, 80)])
     fitted = fit_quality_model(docs, frame(spark, labels, LABEL))
     assert [row["kept"] for row in by_id(judge_quality(docs, fitted))] == [kept, False, kept]
+
+
+def test_probabilities_equal_a_plain_sum_over_hashed_ngrams(spark):
+    def word_bucket(*ngram: str) -> int:
+        return int(words(TextBlock.of([" ".join(ngram)])).ngrams(len(ngram)).buckets(18)[0])
+
+    def character_bucket(ngram: str) -> int:
+        return sum(ord(letter) * 0x9E3779B9 ** (3 - at) for at, letter in enumerate(ngram)) % 2**32 >> 14
+
+    model, texts = QualityModel(np.random.default_rng(0).normal(size=2**18), 0.3), [*ODD_TEXTS[3:-2], spoiled(1)]
+    for text, row in zip(texts, by_id(judge_quality(documents(spark, texts), model)), strict=True):
+        found = words_of(text)
+        counts = Counter([*map(word_bucket, found), *map(word_bucket, found, found[1:])])
+        counts.update(character_bucket(text[at : at + 3]) for at in range(len(text) - 2))
+        score = 0.3 + sum(model.weights[bucket] * (n / counts.total()) ** 0.5 for bucket, n in counts.items())
+        assert row["quality_probability"] == pytest.approx(1 / (1 + np.exp(-score)), abs=1e-4)
