@@ -78,7 +78,8 @@ def run_unit_build(
     ``calculator_input`` and ``persons`` are what the calculator and later jobs need. With ``listings`` there are
     also, for inspection, ``unlinked_rows`` and ``rejected_units`` with their reasons, and the units without
     record numbers as ``tax_units`` (nulls as ``NA``) and ``tax_units_zero_filled``. With persons in Parquet,
-    later jobs also get a Parquet copy of the ``units``.
+    later jobs also get a Parquet copy of the ``units``. The listings link all states, so states that are built one by
+    one are cheaper as :mod:`~hearthline.plans.state_packages`.
     """
     files = PersonFiles.read(spark, paths)
     with VersionedFolder(spark, output_dir).publish(inputs=asdict(paths)) as draft:
@@ -94,13 +95,14 @@ def write_unit_build(
     draft.notes.update(options=asdict(options), person_format=person_format, parquet_units=person_format == "parquet")
     state_files = files_of_state(files, options.state)
     # A row that did not link cannot always be placed in a state, so a state's listing needs a link of the whole files.
-    outcomes = materialize(linking.link_outcomes(files)) if listings and options.state is None else None
+    outcomes = materialize(linking.link_outcomes(files)) if listings else None
+    is_wanted = "reason IS NULL" if options.state is None else f"reason IS NULL AND st = {options.state}"
 
     def write_unlinked_rows() -> None:
         write_csv(linking.unlinked_rows(files, outcomes), draft.table("unlinked_rows"))
 
     def write_members_and_units() -> None:
-        linked = linking.link_persons(state_files) if outcomes is None else outcomes.where("reason IS NULL")
+        linked = linking.link_persons(state_files) if outcomes is None else outcomes.where(is_wanted)
         members = materialize(form_units(linked, options.rules))
         check_roles(members, options.strict_roles)
         persons = linking.with_file_columns(members, state_files.survey).selectExpr(*UNIT_MEMBER.names)
