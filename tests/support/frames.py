@@ -96,7 +96,7 @@ def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
-def csv_rows(folder: str) -> list[dict[str, str]]:
+def csv_rows(folder: Path | str) -> list[dict[str, str]]:
     """The lines of a folder of CSV files, read without Spark."""
     return [row for path in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(StringIO(path.read_text()))]
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import csv
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +12,7 @@ from hearthline.errors import InputError, ResultFileError, RoleError
 from hearthline.operators.resources import spm_unit_tax
 from hearthline.parameters import Area, BuildOptions, Comparison
 from hearthline.plans import raw_wave
-from hearthline.plans.calculator_exchange import results_by_person
+from hearthline.plans.calculator_exchange import as_scenario_results, results_by_person, run_outcome_update
 from hearthline.plans.person_link import run_person_link
 from hearthline.plans.reform_report import run_reform_report
 from hearthline.plans.result_store import ResultStore
@@ -27,8 +26,8 @@ from hearthline.sources import schemas
 from hearthline.sources.survey_csv import CsvText
 from hearthline.sources.versions import VersionedFolder
 from tests.support.faults import Interrupted, interrupt_publishing
-from tests.support.frames import arrow_table, assert_same_rows, frame, run_sql, tuples
-from tests.support.households import person, result, revision, stored_tables
+from tests.support.frames import arrow_table, assert_same_rows, csv_rows, frame, run_sql, stored_plans, tuples
+from tests.support.households import START, person, result, revision, stored_tables
 
 PERSONS = [
     person(1, mar=1, sploc=2, spm_totval=19_000.0, spm_caphousesub=600.0),
@@ -62,11 +61,6 @@ def published(spark, output_dir, name: str) -> Path:
     return Path(VersionedFolder(spark, str(output_dir)).current().table(name))
 
 
-def csv_rows(folder: Path | str) -> list[dict]:
-    parts = sorted(Path(folder).glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def test_person_link_stores_all_columns_and_the_failures(spark, tables, tmp_path):
     linked = run_person_link(spark, tables.person_paths, str(tmp_path))
     assert linked.count() == 5
@@ -91,6 +85,13 @@ def test_unit_build_writes_every_table(spark, build_dir):
     )
 
 
+def test_a_build_of_one_state_links_the_files_once(spark, tables, tmp_path):
+    with stored_plans(spark) as plans:
+        build = run_unit_build(spark, tables.person_paths, str(tmp_path), BuildOptions(state=1))
+    assert tuples(build.units().select("recid", "taxid")) == [(1, 300100)]
+    assert sum("partial_min(serial" in plan for plan in plans) == 1
+
+
 def test_a_rerun_replaces_the_build_and_a_failed_one_does_not(spark, tables, tmp_path):
     output = str(tmp_path / "build")
     assert run_unit_build(spark, tables.person_paths, output, listings=False).units().count() == 3
@@ -280,6 +281,28 @@ def test_refreshed_units_equal_a_rebuild_and_a_second_refresh_changes_nothing(sp
     assert {int(row["RECID"]) for row in csv_rows(register.recalculation_file)} == exported
 
 
+def test_recalculating_only_the_changed_units_gives_the_outcomes_of_a_full_rebuild(spark, tmp_path):
+    def calculated(export, calculator_file: str, day: int):
+        """Results under a made-up tax of a quarter of income."""
+        lines = (f"{unit['RECID']},{int(unit['AGI']) // 4},0" for unit in csv_rows(calculator_file))
+        (path := tmp_path / f"{day}.csv").write_text("\n".join(["RECID,combined,aftertax_income", *lines]))
+        return as_scenario_results(export, {"baseline": str(path)}, START + timedelta(days=day))
+
+    raised, late = person(2, income=90_000), person(4, spm_id=1)
+    changes = [revision(1, raised), revision(2, late), revision(3, PERSONS[-1], "delete")]
+    old = stored_tables(spark, tmp_path / "old", [*PERSONS, late], acs_person=PERSONS, acs_revision=changes)
+    new = stored_tables(spark, tmp_path / "new", [*PERSONS, late], acs_person=[*PERSONS[:2], raised, PERSONS[3], late])
+    first, again = (run_unit_build(spark, t.person_paths, t.path("build"), listings=False) for t in (old, new))
+    register = UnitRegister.from_build(first, str(tmp_path / "register"))
+    register.refresh(old.files, old.read("acs_revision"))
+    both_runs = calculated(first, first.calculator_file, 1).union(calculated(register, register.recalculation_file, 2))
+    updated = run_outcome_update(register, both_runs, str(tmp_path / "updated"))
+    rebuilt = run_outcome_update(again, calculated(again, again.calculator_file, 3), str(tmp_path / "rebuilt"))
+    assert_same_rows(updated.drop("recid", "computed_at"), rebuilt.drop("recid", "computed_at"))
+    # The first family has 19,000 and a subsidy of 600, and shares taxes of 22,500 with the late person.
+    assert tuples(updated.select("serial", "base_resources").distinct()) == [(1, -2900.0), (2, 7500.0), (4, 7500.0)]
+
+
 def test_revisions_that_touch_no_household_change_nothing(spark, tables, tmp_path):
     register = UnitRegister(spark, str(tmp_path))
     assert register.refresh(tables.files, frame(spark, [revision(1, person(9))], schemas.SURVEY_REVISION)).isEmpty()

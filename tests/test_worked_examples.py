@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 import pytest
 
@@ -49,6 +50,16 @@ TOWN = [
 ]
 TAXES = results(baseline={1: 1000.0, 2: 0.0, 3: 5000.0}, reform_a={1: -2000.0, 2: -2000.0, 3: 6000.0})
 
+# A local tax of 3 percent leaves the first exactly on the line and the last a cent below it.
+# It shrinks the loss of the second.
+NEAR_THE_LINE = [
+    weighing(30, 1, spm_totval=21_000.0),
+    weighing(10, 2, spm_totval=-1000.0, spm_snapsub=20_990.0),
+    weighing(40, 3, spm_povthreshold=None),
+    weighing(20, 4, spm_totval=21_000.0),
+]
+NEAR_TAXES = results(baseline={1: 370.0, 4: 370.01}, reform_a={1: 5000.0, 4: -5000.0})
+
 # Person 1 is the child of 2, whose partner is 3. 4 and 5 name each other as mother, and 6 points at nobody.
 RELATIVES = [
     person(1, 1, age=10, income=None, momloc=2, poploc=2),
@@ -206,6 +217,81 @@ EXAMPLES = {
         [(1, 0.25, 175.0, 23_500.0), (5, 0.75, 175.0, 23_500.0)],
         columns="band_order share monthly_subsidy mean_income",
     ),
+    "local_tax_sweep": Example(
+        NEAR_THE_LINE,
+        [(42, 0, 1, 0.1, 0.0), (42, 1, 0, 0.0, 0.0), (42, 3, 1, 0.2, 20.0), (42, 4, 2, 0.5, 50.0)],
+        NEAR_TAXES,
+        where="tax_pct IN (0, 1, 3, 4)",
+    ),
+    "compare_baseline_reform": Example(
+        NEAR_THE_LINE,
+        [(1, 20_000.0, 0), (2, 20_020.0, 0), (3, 29_100.0, None), (4, 19_999.99, 1)],
+        NEAR_TAXES,
+        "serial local_base_resources local_reform_pov",
+    ),
+    "spm_unit_summary": Example(
+        TOWN,
+        [
+            (1, 2, 30.4, 20_000.0, 18_500.0, 18_000.0, 21_000.0, 21_000.0),
+            (2, 1, 30.7, 20_000.0, 21_000.0, 9000.0, 11_000.0, 21_000.0),
+            (3, 1, 33.3, 20_000.0, 25_000.0, 25_000.0, 24_000.0, 24_000.0),
+            (4, 1, 5.6, None, 25_000.0, 30_000.0, 30_000.0, None),
+        ],
+        TAXES,
+    ),
+    "resource_change_histogram": Example(
+        TOWN,
+        [(1, -5000.0, -4500.0, 1), (5, -3000.0, -2500.0, 0), (6, -2500.0, -2000.0, 2)]
+        + [(13, 1000.0, 1500.0, 1), (30, 9500.0, 10_000.0, 1)],
+        TAXES,
+        where="n > 0 OR bin = 5",
+    ),
+    "poverty_transitions": Example(
+        TOWN,
+        [
+            ("reform_a", "Child", "poor", "not_poor", 1, 20.3),
+            ("reform_a", "Adult", "poor", "not_poor", 1, 10.1),
+            ("reform_a", "Adult", "not_poor", "not_poor", 1, 33.3),
+            ("reform_a", "Adult", "unknown", "unknown", 1, 5.6),
+            ("reform_a", "Senior", "deep", "poor", 1, 30.7),
+        ],
+        TAXES,
+    ),
+    "population_age_profile": Example(
+        TOWN,
+        [(1, 8.0, 1, 20.3, 100.0), (16, 39.0, 3, 49.0, 100.0), (30, 70 - 62 / 30, 1, 30.7, 100.0)],
+        columns="bin lo n_persons population total_population",
+        where="n_persons > 0",
+    ),
+    "classify_dependency": Example(
+        [person(1, age=17, income=4300, deye=1), person(2, age=18, income=4301), person(3, income=None, deye=9)],
+        [(1, "Under 18", "No Income", 1), (2, "Over 18", "Income Earned", 0), (3, "Over 18", None, None)],
+        columns="serial flag_18 flag_inc blind",
+    ),
+    "population_with_children": Example(
+        [*HOUSEHOLD, weighing(7, 2, age=18)], [(Decimal("0.00"), 2), (Decimal("5.50"), 1), (Decimal("6.60"), 1)]
+    ),
+    "dependent_householder_sizes": Example(
+        [person(1, age=20, sch=2), person(2, dis=1, wkhp=None), person(3, age=17), person(3, 2), person(4)],
+        [(1, 2, 2 / 3), (2, 1, 1 / 3)],
+    ),
+    "unpartnered_profile": Example(
+        [weighing(1, 1, famsize=3, sploc=9), weighing(2, 1, 2, famsize=3, subfam=1), weighing(16, 3)]
+        + [weighing(4, 1, 3, age=20, sch=2, famsize=3, momloc=2), weighing(8, 2, famsize=2)],
+        [("all", 0, 3, 14.0), ("famsize", 2, 1, 8.0), ("famsize", 3, 2, 6.0)]
+        + [("subfam", 0, 1, 8.0), ("subfam", 1, 2, 6.0)],
+    ),
+    "income_reconciliation": Example(
+        [person(1), person(2, income=-700), weighing(2.5, 1, 2, age=16, income=400, famunit=2)],
+        [(42, "wagp", 30_400, 30_000, 400, 1000.0), (42, "semp", -700, -700, 0, 0.0), (42, "pap", 0, 0, 0, 0.0)],
+        where="income_source IN ('wagp', 'semp', 'pap')",
+    ),
+    "approx_income_quantiles": Example(
+        [person(n, income=income, weight=w) for n, (income, w) in enumerate([(-5, 30), (0, 500), (70, 50), (900, 20)])],
+        [(10, 3, -5), (25, 3, -5), (50, 3, 70), (75, 3, 70), (90, 3, 900), (99, 3, 900)],
+        columns="pct n_recipients amount",
+        where="income_source = 'pincp'",
+    ),
     "impute_medical_expenses": Example(
         [
             person(1, spm_totval=100.1),
