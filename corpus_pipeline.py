@@ -25,7 +25,10 @@ from hearthline.sources.tables import save_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A text of any length is judged whole, repeated rows share their verdict, and other columns pass through unchanged.
+    """
     model = quality_rules.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.keep_good(docs, model)
 
@@ -36,7 +39,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and recount ``n_chars``. A row without any, or without text, stays as it is."""
+    """Replace personal data by markers and recount ``n_chars``. A row without any, or without text, stays as it is.
+
+    A text of any length is searched whole, repeated rows all stay, and other columns pass through unchanged.
+    """
     before = spare_name(docs, "text_hash")
     masked = pii.redact(docs.withColumn(before, F.xxhash64("text")), pii.bootstrap_tagger(docs))
     n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
@@ -49,7 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replace each row's text by its token ``ids`` and ``n_tokens``. A null text has no tokens.
+
+    A text of any length is encoded whole, repeated rows all stay, and the new columns replace any of the same names.
+    """
     encoded = bpe.encode(docs, read_vocabulary())
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
 
