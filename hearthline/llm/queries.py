@@ -13,6 +13,7 @@ from hearthline.execution import collect_summary
 from hearthline.llm import bpe, importance, language, mixing, near_duplicates, pii, quality_rules, sharding
 from hearthline.llm.columns import with_fields
 from hearthline.llm.embedding_duplicates import find_embedding_duplicates
+from hearthline.llm.fingerprints import as_text, containment, fingerprint, likeness
 from hearthline.llm.lexical_search import search
 from hearthline.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from hearthline.llm.pii_patterns import PATTERN_KINDS
@@ -115,6 +116,28 @@ FROM scores WHERE score > 0 QUALIFY rank <= 10
 """
 
 
+def likeness_report(versions: DataFrame) -> DataFrame:
+    """How like each document's ``text`` is to its ``edited_text``, and for comparison to another, its ``next_text``."""
+    texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    own, edited, following = map(F.col, texts)
+    measured = versions.select(
+        "doc_id",
+        *texts.values(),
+        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
+        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
+    )
+    return with_fields(measured, F.struct(*(fingerprint(text).alias(name) for name, text in texts.items()))).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_text(own).alias("fingerprint"),
+        as_text(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+        containment(own["sketch"], edited["sketch"]).alias("contained_in_edited"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -14,6 +14,7 @@ from hearthline.llm.fingerprints import (
     resemblance,
     sketch,
 )
+from hearthline.llm.queries import likeness_report
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shingles_of, with_clashes
 from tests.support.frames import frame, tuples
 
@@ -61,3 +62,16 @@ def test_merged_sketches_contain_a_text_spread_over_several_documents(spark):
     found = containment_in(queries.union(queries), merge_sketches(sketched([first, first, second, None])))
     assert tuples(found) == [(0, pytest.approx(1, abs=0.02)), (1, 0.0), (2, None)]
     assert tuples(containment_in(queries, merge_sketches(sketched([])))) == [(0, 0.0), (1, 0.0), (2, None)]
+
+
+def test_the_report_estimates_the_overlap_of_the_shingle_sets(spark):
+    pairs = [(f"{prose(1, 3000)} {prose(2, n)}", f"{prose(1, 3000)} {prose(3, n)}") for n in (0, 500, 4000)]
+    rows = [(n, text, edited, prose(4, 50)) for n, (text, edited) in enumerate([*pairs, (None, None)])]
+    versions = frame(spark, rows, "doc_id BIGINT, text STRING, edited_text STRING, next_text STRING")
+    *found, nothing = by_id(likeness_report(with_clashes(versions, "own", "n_chars")))
+    for row, (text, edited) in zip(found, pairs, strict=True):
+        own, other = shingles_of(text), shingles_of(edited)
+        assert row["near_edited"] == pytest.approx(len(own & other) / len(own | other), abs=0.04)
+        assert (row["n_chars"], row["near_next"]) == (len(text), 0.0)
+        assert (row["fingerprint"] == row["edited_fingerprint"]) == (text == edited)
+    assert (nothing["n_chars"], nothing["near_edited"], nothing["near_next"]) == (0, 1.0, 0.0)
