@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.execution import collect_summary
-from hearthline.sources.tables import small_table
+from hearthline.functions.expressions import let
 
 MAX_LABELS = 1000
 _FRACTION_BITS = 52
@@ -47,11 +47,17 @@ def sampled_excerpts(texts: DataFrame, n_chars: int, max_excerpts: int, seed: st
     measured = texts.where("text != ''").withColumns(pieces)
     totals = measured.select("label", *pieces).distinct().groupBy("label").agg(F.sum("n_excerpts"))
     sizes = collect_summary(totals, MAX_LABELS, "labels of texts")
-    rates = ((label, max_excerpts / len(sizes) / size) for label, size in sizes)
-    rated = measured.join(F.broadcast(small_table(texts.sparkSession, rates, "label STRING, rate DOUBLE")), "label")
-    numbers = F.sequence(F.lit(0), F.col("n_excerpts") - 1)
-    drawn = F.filter(numbers, lambda number: uniform("key", number, seed=seed) < F.col("rate"))
+    if not sizes:
+        return []
+    labels, counts = map(list, zip(*sizes, strict=True))
+    rates = F.map_from_arrays(F.lit(labels), F.lit([max_excerpts / len(labels) / count for count in counts]))
+
+    def drawn_from(text: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.col("n_excerpts") - 1)
+        return F.filter(numbers, lambda number: uniform(text["key"], number, seed=seed) < text["rate"])
+
+    drawn = let(F.struct("key", rates[F.col("label")].alias("rate")), drawn_from)
     excerpts = F.transform(drawn, lambda number: F.substring("text", (1 + number * n_chars).cast("int"), n_chars))
-    sample = rated.select("label", F.explode_outer(excerpts).alias("excerpt")).dropna().distinct()
+    sample = measured.select("label", F.explode_outer(excerpts).alias("excerpt")).dropna().distinct()
     rows = sample.orderBy(uniform("label", "excerpt", seed=seed)).limit(max_excerpts).toArrow()
     return list(zip(rows["label"].to_pylist(), rows["excerpt"].to_pylist(), strict=True))
