@@ -31,6 +31,9 @@ DEFAULT_THRESHOLD = 0.98
 TILE_ROWS = 16_384
 # Tiles meet in waves, in each of which a tile has at most twice this many partners. That bounds every shuffle.
 WAVE_WIDTH = 8
+# A meeting with many possible pairs is recomputed in parts, in each of which a vector still has this many partners.
+_PARTNERS_PER_PART = 128
+_MAX_PARTS = 16
 _RECOMPUTED_VALUES = 1 << 18
 
 _VECTOR_KEY = ["key_a", "key_b"]
@@ -95,9 +98,9 @@ def _links(nodes: DataFrame, threshold: float) -> DataFrame:
     waves = []
     for nearest in range(0, most_tiles or 1, WAVE_WIDTH):
         suspects = _screen(_meetings(codes, range(nearest, nearest + WAVE_WIDTH)), threshold)
-        invitations = suspects.groupBy("node").agg(F.collect_list(F.struct("low", "high")).alias("meetings"))
+        invitations = suspects.groupBy("node").agg(F.collect_list(F.struct("tile", "low", "high")).alias("meetings"))
         invited = look_up(nodes, invitations, ["node"], spread_by="node", how="inner")
-        sent = invited.select(*_GROUP, "tile", "node", "n_rows", "vector", F.inline("meetings"))
+        sent = invited.select(*_GROUP, "node", "n_rows", "vector", F.inline("meetings"))
         waves.append(materialize(_confirm(sent, threshold)))
     return reduce(DataFrame.union, waves)
 
@@ -127,19 +130,28 @@ def _meetings(codes: DataFrame, distances: range) -> DataFrame:
 
 
 def _screen(meetings: DataFrame, threshold: float) -> DataFrame:
-    """The nodes that, judging by the codes, may have a link in a meeting."""
+    """The nodes that, judging by the codes, may have a link, with the meetings in which to recompute them.
+
+    Where a meeting holds a dense cluster its tiles are divided further, so that many tasks share the recomputing.
+    """
 
     def screen(meeting: pa.Table) -> pa.Table:
         meeting, left, right = _sides(meeting)
         codes = np.frombuffer(b"".join(meeting["code"].to_pylist()), np.int8).reshape(len(meeting), -1)
         rounded = Quantised(codes, meeting["scale"].to_numpy(), meeting["error"].to_numpy())
-        suspect = np.zeros(len(meeting), bool)
+        suspect, n_ends = np.zeros(len(meeting), bool), 0
         for heads, tails in possible_pairs(rounded, left, right, threshold):
             suspect[heads] = suspect[tails] = True
-        return meeting.select(["node", "low", "high"]).filter(suspect)
+            n_ends += 2 * len(heads)
+        n_parts = np.clip(n_ends // (_PARTNERS_PER_PART * suspect.sum() + 1), 1, _MAX_PARTS)
+        nodes, tiles, low, high = (meeting[name].to_numpy()[suspect] for name in ("node", "tile", "low", "high"))
+        own = np.repeat(tiles * _MAX_PARTS + np.arange(len(nodes)) % n_parts, n_parts)
+        other = ((low + high - tiles)[:, None] * _MAX_PARTS + np.arange(n_parts)).ravel()
+        ends = {"low": np.minimum(own, other), "high": np.maximum(own, other)}
+        return pa.table({"node": np.repeat(nodes, n_parts), "tile": own} | ends)
 
     sent = meetings.select(*_MEETING, "tile", "node", "code", "scale", "error")
-    return _by_meeting(sent).applyInArrow(screen, "node bigint, low bigint, high bigint")
+    return _by_meeting(sent).applyInArrow(screen, "node bigint, tile bigint, low bigint, high bigint")
 
 
 def _confirm(suspects: DataFrame, threshold: float) -> DataFrame:

@@ -106,14 +106,16 @@ def test_odd_rows_match_the_sql(spark, tmp_path):
     assert_same_rows(found, stated)
 
 
-def test_a_large_cluster_of_near_copies_is_never_listed_as_pairs(spark, tmp_path):
+@pytest.mark.parametrize("tile_rows", [750, 16_384])
+def test_a_large_cluster_of_near_copies_is_spread_and_never_listed_as_pairs(spark, tmp_path, tile_rows):
     vectors = 1 + np.random.default_rng(3).normal(scale=0.01, size=(1500, 8))
     rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], EMBEDDING)
     clashing = with_clashes(rows, "node", "tile", "width", "kept", "n_links", "vector", "key_a")
     with logged_stages(spark, tmp_path / "events") as stages:
-        found = find_embedding_duplicates(clashing, tile_rows=400).toArrow()
+        found = find_embedding_duplicates(clashing, tile_rows=tile_rows).toArrow()
     assert_same_rows(found, [(n, 1499, 0, n == 0) for n in range(1500)])
-    assert max(stage[ROWS_SHUFFLED] for stage in stages) <= 4 * 1500
+    # Each vector goes to as many tasks as its partners are worth, and not to one for each of the 1,499.
+    assert 8 * 1500 <= max(stage[ROWS_SHUFFLED] for stage in stages) <= 12 * 1500
 
 
 def test_an_empty_table_gives_no_rows_and_a_threshold_must_be_a_cosine(spark):
