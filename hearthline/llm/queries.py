@@ -91,13 +91,14 @@ WITH texts AS (
     SELECT true AS is_document, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
     UNION ALL
     SELECT DISTINCT false, 0, item_id, text FROM benchmark
-), counts AS MATERIALIZED (
-    SELECT is_document, row_no, id, term, count(*) AS tf
-    FROM texts, unnest(regexp_extract_all(
+), found AS (
+    SELECT is_document, row_no, id, unnest(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
-    )) AS found(term)
-    GROUP BY ALL
+    )) AS term
+    FROM texts
+), counts AS MATERIALIZED (
+    SELECT is_document, row_no, id, term, count(*) AS tf FROM found GROUP BY ALL
 ), postings AS (
     SELECT *, sum(tf) OVER (PARTITION BY row_no) AS length, count(*) OVER (PARTITION BY term) AS df,
            count(DISTINCT row_no) OVER () AS n_documents, sum(tf) OVER () AS total_length
