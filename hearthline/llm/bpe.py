@@ -5,8 +5,9 @@ wherever it occurs. Each chunk is encoded alone, or looked up. A cut usually lan
 each join is encoded again, over a widening window, until the result agrees at both ends with the chunks' own tokens.
 The ids are exactly those of the whole text.
 
-Every chunk that occurs twice anywhere in the corpus is encoded once, into a distributed table. Only the texts that hold
-such a chunk are shuffled, to meet its ids; all others are encoded where they are read.
+Every chunk that occurs twice anywhere in the corpus is encoded once. Only texts that hold such a chunk are shuffled,
+and all others are encoded where they are read. A chunk of several different texts is encoded into a distributed table,
+from which its ids travel to them. One that only copies of one text share need not travel, as these meet in one task.
 """
 
 from __future__ import annotations
@@ -44,27 +45,33 @@ _WORD_END = re.compile(b"[ \n]" + b"".join(b"(?<!%b[ \n])" % re.escape(space.enc
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk. ``shared`` holds ids by :func:`chunk_key`, as the bytes of 32-bit integers."""
+    """Encodes texts chunk by chunk. ``shared`` holds ids by :func:`chunk_key`, as the bytes of 32-bit integers.
+
+    A text that equals the one before it takes that one's ids.
+    """
 
     def __init__(self, vocabulary: Vocabulary, shared: Mapping[ChunkKey, bytes], mean_bytes: int) -> None:
         self._vocabulary = vocabulary
-        self._shared = shared
+        self.shared = shared
         self._mean_bytes = mean_bytes
+        self._last_text, self._last_ids = b"", array("i")
 
     def encode(self, block: TextBlock) -> pa.Array:
-        cuts = chunk_bounds(block, self._mean_bytes)
-        encoded = [self._encode_text(text, bounds) for text, bounds in zip(block.texts, cuts, strict=True)]
+        encoded = []
+        for text, bounds in zip(block.texts, chunk_bounds(block, self._mean_bytes), strict=True):
+            if text != self._last_text:
+                self._last_text, self._last_ids = text, self._encode_text(text, bounds)
+            encoded.append(self._last_ids)
         return list_array(np.frombuffer(b"".join(encoded), np.int32), [len(ids) for ids in encoded])
 
     def _encode_text(self, text: bytes, bounds: Sequence[int]) -> array:
-        ids = self._encode_chunk(text[: bounds[1]])
-        for join, end in pairwise(bounds[1:]):
-            self._append(ids, self._encode_chunk(text[join:end]), text, join)
+        chunks = [text[start:end] for start, end in pairwise(bounds)]
+        alone = {chunk: self.shared.get(chunk_key(chunk)) or self._vocabulary.encode(chunk) for chunk in set(chunks)}
+        ids = array("i", alone[chunks[0]])
+        for chunk, join in zip(chunks[1:], bounds[1:-1], strict=True):
+            self._append(ids, array("i", alone[chunk]), text, join)
         return ids
 
-    def _encode_chunk(self, chunk: bytes) -> array:
-        return array("i", self._shared.get(chunk_key(chunk)) or self._vocabulary.encode(chunk))
-
     def _append(self, ids: array, following: array, text: bytes, join: int) -> None:
         """Extend the ids of the text before ``join`` by those of the next chunk, and repair the join.
 
@@ -121,9 +128,10 @@ def chunk_key(chunk: bytes) -> ChunkKey:
 def encode_shared_chunks(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", mean_bytes: int = MEAN_CHUNK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """By its key, the ``ids`` of every chunk that occurs more than once, and each ``text_key`` that holds it.
+    """By its key, the ``ids`` of every chunk that has to travel, and each ``text_key`` that holds a repeated chunk.
 
-    Chunks are counted by their keys. A chunk's bytes are then fetched from one of its holders.
+    The second table names the chunk if it travels. Chunks are counted by their keys, and a chunk's bytes are then
+    fetched from one of its holders. Very many copies of a text are spread over tasks, so their chunks travel too.
     """
 
     def encode_alone(block: TextBlock) -> list[bytes]:
@@ -131,12 +139,16 @@ def encode_shared_chunks(
 
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where("text != ''")
     occurrences = materialize(_chunks(texts, mean_bytes, with_bytes=False).drop("chunk"))
-    counted = occurrences.groupBy(*_CHUNK_KEY).agg(F.count("*").alias("n"), F.min("text_key").alias("text_key"))
-    shared = materialize(counted.where("n > 1"))
-    holdings = look_up(occurrences, shared.select(*_CHUNK_KEY), _CHUNK_KEY, "text_key", "inner").distinct()
-    fetched = _chunks(KeyList(shared, "text_key").sift(texts), mean_bytes, with_bytes=True)
-    distinct = KeyList(shared, "chunk_a").sift(fetched).select(*_CHUNK_KEY, "chunk").distinct()
-    return distinct.select(*_CHUNK_KEY, text_function(encode_alone, "binary")("chunk").alias("ids")), holdings
+    travels = F.expr(f"min(text_key) != max(text_key) OR count(*) > {_HOT_ROWS // 4}").alias("travels")
+    tallies = [F.count("*").alias("n"), F.min("text_key").alias("text_key"), travels]
+    repeated = materialize(occurrences.groupBy(*_CHUNK_KEY).agg(*tallies).where("n > 1"))
+    held = look_up(occurrences, repeated.select(*_CHUNK_KEY, "travels"), _CHUNK_KEY, "text_key", "inner")
+    holdings = held.select("text_key", *(F.when(F.col("travels"), F.col(key)).alias(key) for key in _CHUNK_KEY))
+    travelling = repeated.where("travels")
+    fetched = _chunks(KeyList(travelling, "text_key").sift(texts), mean_bytes, with_bytes=True)
+    distinct = KeyList(travelling, "chunk_a").sift(fetched).select(*_CHUNK_KEY, "chunk").distinct()
+    table = distinct.select(*_CHUNK_KEY, text_function(encode_alone, "binary")("chunk").alias("ids"))
+    return table, materialize(holdings.distinct())
 
 
 def encode(
@@ -147,17 +159,19 @@ def encode(
     Every row stays, repeated or not, and a text of any length is encoded whole. ``mean_bytes`` affects the speed only.
     ``docs`` is read several times, and so is best a stored table.
     """
+    encoder = ChunkEncoder(vocabulary, {}, mean_bytes)
 
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array, known: pa.Array) -> pa.Array:
         *keys, ids = (field.to_pylist() for field in known.flatten().flatten())
-        encoder = ChunkEncoder(vocabulary, dict(zip(zip(*keys, strict=True), ids, strict=True)), mean_bytes)
+        encoder.shared = dict(zip(zip(*keys, strict=True), ids, strict=True))
         encoded = [encoder.encode(block) for block in blocks(texts)]
         release_memory()
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
 
-    table, holdings = map(materialize, encode_shared_chunks(docs, vocabulary, text, mean_bytes))
-    held = salted_join(holdings, table.hint("merge"), _CHUNK_KEY, "text_key", _HOT_ROWS, how="inner")
+    table, holdings = encode_shared_chunks(docs, vocabulary, text, mean_bytes)
+    held = salted_join(holdings.dropna(), table.hint("merge"), _CHUNK_KEY, "text_key", _HOT_ROWS, how="inner")
+    held = held.unionByName(holdings.where("chunk_a IS NULL"), allowMissingColumns=True)
     parcels = held.groupBy("text_key").agg(F.collect_list(F.struct(*_CHUNK_KEY, "ids")).alias("known"))
     rows = docs.select(F.struct("*").alias("record"), F.xxhash64(text).alias("text_key"))
     supplied = sparse_join(rows, parcels, ["text_key"], BloomFilter(holdings, "text_key", holdings.count()), _HOT_ROWS)

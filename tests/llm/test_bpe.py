@@ -72,13 +72,14 @@ def test_every_shared_chunk_is_encoded_once_however_many_and_long(spark, vocabul
         def __reduce__(self) -> tuple:
             return type(self), (self.tokens, {})
 
-    texts = [*(prose(n % 100, 700) for n in range(300)), "x" * 9000, "x" * 9000]
+    texts = [f"{prose(n % 110, 700)} {n}" for n in range(330)] + [prose(n, 700) for n in range(200, 220)] * 2
+    texts += ["x" * 9000] * 2 + [prose(300, 50)] * 3000 + [prose(301, 100) * 5]
     cuts = bpe.chunk_bounds(TextBlock.of(texts), 64)
     chunks = Counter(text[a:b] for text, bounds in zip(texts, cuts, strict=True) for a, b in pairwise(bounds))
     rows = by_id(bpe.encode(documents(spark, texts), Logging(vocabulary.tokens, {}), mean_bytes=64))
     assert [row["ids"] for row in rows] == expected_ids(library, texts)
     calls = Counter(line for log in tmp_path.glob("*.log") for line in log.read_text().splitlines())
-    times_encoded = [calls[chunk.encode().hex()] for chunk in chunks if len(chunk) > 32]
+    times_encoded = [calls[chunk.encode().hex()] for chunk, n in chunks.items() if n > 1 and len(chunk) > 32]
     assert len(times_encoded) > 4096 and set(times_encoded) == {1}
 
 
