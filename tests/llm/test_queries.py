@@ -69,7 +69,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 
 def test_encoding_and_decoding_share_one_python_worker(spark, tmp_path):
     plan = physical_plan(queries.token_digests(spark, write_corpus(tmp_path, document_rows(["text"]))))
-    assert plan.count(") ArrowEvalPython") == plan.count("round_trip(encode_texts(") > 0
+    assert plan.count("encode_texts(") == plan.count("round_trip(") == plan.count("round_trip(encode_texts(") > 0
 
 
 def test_near_duplicate_groups_match_their_sql(spark, sample_dir):
