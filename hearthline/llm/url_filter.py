@@ -109,7 +109,8 @@ def mine_rules(
     counted and pruned on Spark, and only rules are collected.
     """
     tokens, is_blocked = url_tokens(url).alias("tokens"), F.col(blocked).cast("boolean").alias("blocked")
-    urls = materialize(labelled.select(tokens, is_blocked).dropna().withColumn("url", F.monotonically_increasing_id()))
+    numbered = labelled.select(tokens, is_blocked).dropna().withColumn("url", F.monotonically_increasing_id())
+    urls = materialize(numbered.withColumn("prefix", F.lit("")))
     least = max(min_count, ceil(min_support * urls.count()), 1)
     transactions = materialize(reduce(DataFrame.union, _pattern_bases(urls, least, min_confidence)))
     if (n_transactions := transactions.count()) < least:
@@ -159,13 +160,12 @@ def _ruling(rule: str | None, verdict: Column) -> Column:
     return F.struct(F.lit(rule).cast("string").alias("rule"), verdict.alias("verdict"))
 
 
-def _pattern_bases(urls: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
+def _pattern_bases(bases: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
     """Transactions in which every shortest rule is an itemset, with the counts that it has among the URLs.
 
     The base of a ``prefix`` holds the URLs with those tokens, each cut down to the tokens that sort after them. An
     item is a prefix and a token, so that bases never mix.
     """
-    bases = urls.withColumn("prefix", F.lit(""))
     while True:
         pruned = materialize(_pruned(bases, least, min_confidence))
         crowded = pruned.where(F.size("items") > SPLIT_ABOVE_TOKENS).select("prefix", F.lit(True).alias("crowded"))
