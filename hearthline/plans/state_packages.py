@@ -67,8 +67,7 @@ def run_state_packages(
     files, households = store.read(states)
     tables = _package_tables(files, households, options)
     earlier = collect_summary(packages.manifest(), MAX_STATES, "states")
-    notes = {"options": asdict(options), "store": store.folder.current().path, "states": states and sorted(states)}
-    with packages.folder.publish(**notes) as draft:
+    with packages.folder.publish(options=asdict(options), store=store.folder.current().path) as draft:
         root = draft.table("packages")
         # Appends to one folder share its staging area, and so must take turns.
         for name, rows in tables.items():
