@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +25,20 @@ def bootstrap_tagger(
     max_passages: int = MAX_TRAINING_PASSAGES,
     passage_chars: int = PASSAGE_CHARS,
     seed: int = 0,
+    dictionary: Collection[str] = (),
 ) -> Tagger:
     """Train a tagger without annotations, on invented entities set into passages from anywhere in the documents.
 
     At most ``max_passages`` of ``passage_chars`` characters are drawn. Such a tagger finds what a text announces, as by
     a title or a field name, and the other mentions of it in that text. Where annotated texts exist, ``Tagger.fit``
     learns more from them.
+
+    ``dictionary`` lists words in lower case that are ordinary however rare they are in the documents. It is what tells
+    "Dear Applicant" from a greeting by name.
     """
     texts = docs.select(F.lit("").alias("label"), F.col(text).alias("text"))
     passages = [passage for _, passage in sampled_excerpts(texts, passage_chars, max_passages, f"personal-data-{seed}")]
-    ordinary = ordinary_words(passages)
+    ordinary = ordinary_words(passages).union(dictionary)
     tagger = Tagger.fit(invent_examples(passages, max_passages, seed, ordinary), ordinary)
     release_memory()
     return tagger

@@ -77,11 +77,13 @@ LOOK_ALIKES = (
     *("the token {lower}", "a password. {word}", "the name. {word}", "dear. {word}", "contact. {word}"),
 )
 _QUOTING_CUES = tuple(cue for cue in SECRET_CUES if cue[-1] in "\"'")
+_ASSIGNING_CUES = tuple(cue for cue in SECRET_CUES if cue not in _QUOTING_CUES + SPOKEN_SECRET_CUES)
 _CUE_ENDS = ("is", "is", "is", "ist", "est", "es", "by")
 # Cues that announce nothing, and the harmless words that then stand in the place of the entity.
 _EMPTY_CUES = (
-    (WEAK_CUES, (*("{plain}", "{Plain}", "{lower}") * 2, "{plain} {lower}", "{Plain} {word}")),
-    ((*TITLE_CUES, *ID_CUES, *(cue for cue in SECRET_CUES if cue not in _QUOTING_CUES)), ("{plain}", "{status}")),
+    (WEAK_CUES, (*("{plain}", "{Plain}", "{lower}") * 2, "{plain} {lower}", "{Plain} {other}")),
+    (TITLE_CUES + ID_CUES, ("{plain}", "{status}")),
+    (_ASSIGNING_CUES, ("{common}", "{status}")),
     (INTRODUCTIONS, ("{plain} {lower}", "{plain} {inflected}")),
     (SPOKEN_SECRET_CUES, ("{plain}", "{status}", "{plain} {inflected}", "{inflected}", "{inflected}")),
 )
@@ -137,9 +139,10 @@ def _name_phrases(random: Random, values: dict[str, str], in_lower_case: bool) -
         return ["{name}"] if values["given"] in GIVEN_NAMES else []
     cue = random.choice(STRONG_CUES if in_lower_case else NAME_CUES)
     mentions = random.choices(MENTIONS, k=random.choice((0, 0, 1, 1, 2, 3, 6)))
-    if cue in STRONG_CUES and not in_lower_case and random.random() < _ORDINARY_ENTITY_SHARE:
+    if "{given}" not in cue and not in_lower_case and random.random() < _ORDINARY_ENTITY_SHARE:
         # As with "Dr. Brown", the same word in lower case stays harmless.
         values["surname"] = values["noun"].title()
+        values["name"] = "{given} {surname}".format_map(values)
         mentions = [mention for mention in mentions if mention != "{whispered}"] + ["{noun}"] * random.randint(0, 2)
     announced = values[re.findall(r"\{(\w+)\}", cue)[0]]
     part = values["part"] = random.choice([announced, *announced.split()])
@@ -156,7 +159,8 @@ def _code_phrases(random: Random, values: dict[str, str]) -> list[str]:
     for slot, cues, share in (("secret", SECRET_CUES, 0.8), ("id", ID_CUES, 0.35)):
         if random.random() < share:
             cue, n_repeats = random.choice(cues), random.choice((0, 0, 1))
-            if cue in _QUOTING_CUES and random.random() < _ORDINARY_ENTITY_SHARE:
+            takes_a_word = cue in _QUOTING_CUES or (cue in _ASSIGNING_CUES and values["noun"] not in COMMON_WORDS)
+            if takes_a_word and random.random() < _ORDINARY_ENTITY_SHARE:
                 values[slot], n_repeats = values["noun"], 0
             phrases += [cue + random.choice(_ENDINGS), *[f"{{{slot}}}"] * n_repeats]
     return phrases
@@ -205,6 +209,7 @@ def _invent_values(random: Random, plain_words: Sequence[str]) -> dict[str, str]
         "plain": plain,
         "Plain": plain.title(),
         "noun": max(random.choices(plain_words, k=3), key=len),
+        "common": random.choice(FUNCTION_WORDS + FORM_WORDS),
         "status": random.choice(STATUS_WORDS),
         "inflected": _syllables(random)[: random.randint(3, 7)] + random.choice(WORD_ENDINGS),
     }

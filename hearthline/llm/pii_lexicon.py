@@ -33,6 +33,20 @@ _ORDINARY_SHARE = 0.004
 _MIN_PASSAGES = 4
 # Shorter words have too many neighbours, and longer ones are no names.
 VARIANT_LENGTHS = range(5, 41)
+# A vocabulary's shorter entries are mostly the beginnings of words.
+_WHOLE_WORD = re.compile(rb" [A-Za-z][a-z]{3,}")
+# A word is taken for a name if its rank in lower case is this many times its rank with a capital.
+_NAME_LEAD = 2
+
+
+def dictionary_words(tokens: Sequence[bytes]) -> frozenset[str]:
+    """The words among the ``tokens`` of a byte-level BPE vocabulary that are not mostly written with a capital.
+
+    Frequent spellings are merged first, so the order of the tokens tells "applicant" from "john".
+    """
+    ranks = {token[1:].decode(): rank for rank, token in enumerate(tokens) if _WHOLE_WORD.fullmatch(token)}
+    words = (word for word in ranks if word.islower())
+    return frozenset(word for word in words if ranks[word] < _NAME_LEAD * ranks.get(word.title(), len(tokens)))
 
 
 def ordinary_words(passages: Sequence[str]) -> frozenset[str]:

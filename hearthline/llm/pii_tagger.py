@@ -262,11 +262,14 @@ def _features(
     (word_before, shape_before), (word_after, shape_after) = tokens.beside(-1), tokens.beside(1)
     (second_before, _), (third_before, _) = tokens.beside(-2), tokens.beside(-3)
     follows_title = np.isin(word_before, _word_hashes(TITLES))
+    is_listed = _is_among(word, _word_hashes(COMMON_WORDS))
+    follows_ordinary = np.roll(is_ordinary, 1) & tokens.follows_space
     templates = [
         (),
         (is_common_word, shape),
         (is_ordinary, shape, gap_before),
         (is_ordinary, tokens.look_inflected(), word_before, tokens.initial),
+        (is_ordinary, is_listed, gap_before, tokens.initial),
         (follows_title, tokens.initial),
         (follows_title, tokens.initial, is_ordinary),
         (word,),
@@ -281,7 +284,8 @@ def _features(
         (second_before, shape_before, gap_before, shape),
         (third_before, second_before, shape_before),
         (third_before, second_before, tokens.follows_space & (shape == shape_before)),
-        (np.roll(is_ordinary, 1) & tokens.follows_space, shape_before, shape),
+        (follows_ordinary, shape_before, shape),
+        (follows_ordinary, is_ordinary, tokens.follows_space, shape_before, shape),
         (follows_repeat & tokens.follows_space, gap_before, shape_before),
     ]
     rows = np.empty((len(templates), len(word)), np.uint64)

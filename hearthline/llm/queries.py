@@ -16,7 +16,9 @@ from hearthline.llm.embedding_duplicates import find_embedding_duplicates
 from hearthline.llm.fingerprints import as_text, containment, fingerprint, likeness
 from hearthline.llm.lexical_search import search
 from hearthline.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
+from hearthline.llm.pii_lexicon import dictionary_words
 from hearthline.llm.pii_patterns import PATTERN_KINDS
+from hearthline.llm.pii_tagger import Tagger
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.llm.url_filter import ListedRule, judge_urls, mine_rules, url_path
 from hearthline.skew import look_up
@@ -222,6 +224,11 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return importance.resample(docs, model, round(good_share * docs.count()))
 
 
+def standard_tagger(docs: DataFrame, seed: int = 0) -> Tagger:
+    """A tagger of personal data for ``docs`` that takes the default vocabulary's words to be ordinary."""
+    return pii.bootstrap_tagger(docs, seed=seed, dictionary=dictionary_words(read_vocabulary().tokens))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts of pattern matches, a digest of them, and all its findings as ``kind:start:end``."""
 
@@ -232,7 +239,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return pii.find_personal_data(docs, pii.bootstrap_tagger(docs)).select(
+    return pii.find_personal_data(docs, standard_tagger(docs)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

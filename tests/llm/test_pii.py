@@ -16,8 +16,10 @@ from hypothesis import strategies as st
 from hearthline.llm.batches import TextBlock
 from hearthline.llm.pii import bootstrap_tagger, find_personal_data, redact
 from hearthline.llm.pii_examples import invent_examples
+from hearthline.llm.pii_lexicon import dictionary_words
 from hearthline.llm.pii_patterns import pattern_spans
 from hearthline.llm.pii_tagger import build_nodes
+from hearthline.llm.queries import standard_tagger
 from hearthline.llm.skip_chain import Graph, SkipChainField
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -40,14 +42,19 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
 
 
 @cache
-def trained(spark, seed: int):
+def trained(spark, seed: int, train):
     docs = with_clashes(documents(spark, [None, "", *(prose(n, 120) for n in range(300))]), "label", "key", "rate")
-    return bootstrap_tagger(docs, seed=seed)
+    return train(docs, seed=seed)
+
+
+@pytest.fixture(params=[bootstrap_tagger, standard_tagger])
+def train(request):
+    return request.param
 
 
 @pytest.fixture
-def tagger(spark):
-    return trained(spark, 0)
+def tagger(spark, train):
+    return trained(spark, 0, train)
 
 
 def tagged(tagger, text: str) -> list[str]:
@@ -87,7 +94,7 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_the_same_text_only(tagge
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
-def test_cues_before_ordinary_words_announce_nothing(spark, seed):
+def test_cues_before_ordinary_words_announce_nothing(spark, seed, train):
     sentences = [
         "Please contact the office about the form. We hope the answer is yes.",
         "Hi there, is there a bus?",
@@ -101,7 +108,28 @@ def test_cues_before_ordinary_words_announce_nothing(spark, seed):
         "Hi everyone, hello neighbours, dear cousins, welcome.",
         "Author: unknown. Your passport number is printed inside, and my name is not important.",
     ]
-    assert [tagged(trained(spark, seed), sentence) for sentence in sentences] == [[]] * len(sentences)
+    assert [tagged(trained(spark, seed, train), sentence) for sentence in sentences] == [[]] * len(sentences)
+
+
+def test_a_vocabulary_gives_the_words_that_are_not_mostly_capitalised():
+    tokens = [b"a", b" John", b" the", b" Brown", b"ing", b" brown", b" john", b" stolen", b" HTML", b" \xc3", b" Rome"]
+    assert dictionary_words(tokens) == {"brown", "stolen"}
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_a_dictionary_tells_rare_ordinary_words_from_names_and_secrets(spark, seed):
+    expected = {
+        "Dear Applicant, thank you for writing.": [],
+        "Please contact Human Resources before Friday.": [],
+        "The letter was signed by Senior Management.": [],
+        "The password is stolen.": [],
+        "My name is spelled differently there.": [],
+        "Dear Agnieszka, thank you for writing.": ["Agnieszka"],
+        "Please contact Priya Stone before Friday.": ["Priya Stone"],
+        "We asked Dr. Stone, who threw a stone.": ["Stone"],
+        "password: sunshine": ["sunshine"],
+    }
+    assert {text: tagged(trained(spark, seed, standard_tagger), text) for text in expected} == expected
 
 
 def test_skip_edges_reach_variants_of_a_name(tagger):
