@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hearthline.execution import scratch_folder
 from hearthline.llm import bpe, mixing, near_duplicates, pii, quality_rules
 from hearthline.llm.columns import spare_name
-from hearthline.llm.queries import standard_mixture
+from hearthline.llm.queries import standard_mixture, standard_tagger
 from hearthline.llm.tables import read_table, read_vocabulary
 from hearthline.session import build_session
 from hearthline.sources.tables import save_table
@@ -44,7 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A text of any length is searched whole, repeated rows all stay, and other columns pass through unchanged.
     """
     before = spare_name(docs, "text_hash")
-    masked = pii.redact(docs.withColumn(before, F.xxhash64("text")), pii.bootstrap_tagger(docs))
+    masked = pii.redact(docs.withColumn(before, F.xxhash64("text")), standard_tagger(docs))
     n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
     return masked.withColumn("n_chars", n_chars).drop(before)
 
