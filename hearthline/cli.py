@@ -197,8 +197,9 @@ def update_outcomes(spark: SparkSession, args: Namespace) -> None:
 def calibrate_weights(spark: SparkSession, args: Namespace) -> None:
     """Give each household one weight that brings its state close to outside shares."""
     controls = read_table(spark, args.controls, schemas.CONTROL_SHARE)
-    limits = CalibrationLimits(*args.bounds, args.penalty)
-    run_weight_calibration(link_persons(_person_files(spark, args)), controls, args.output, limits)
+    files, limits = _person_files(spark, args), CalibrationLimits(*args.bounds, args.penalty)
+    survey = files.survey if args.replicates else None
+    run_weight_calibration(link_persons(files), controls, args.output, limits, survey)
 
 
 def publish_table(spark: SparkSession, args: Namespace) -> None:
@@ -304,6 +305,7 @@ def build_parser() -> ArgumentParser:
     default_bounds = (CalibrationLimits.lowest, CalibrationLimits.highest)
     command.add_argument("--bounds", nargs=2, type=float, default=default_bounds, metavar=("LOWEST", "HIGHEST"))
     command.add_argument("--penalty", type=float, default=CalibrationLimits.penalty, help="default: %(default)s")
+    command.add_argument("--replicates", action="store_true", help="also calibrate and write the 80 replicate weights")
 
     command = _with_member_source(add(publish_table, "output"))
     command.add_argument("--min-persons", type=int, default=MIN_PERSONS, metavar="N", help="default: %(default)s")

@@ -27,9 +27,10 @@ from hearthline.functions.groups import AGE_GROUPS, RACE_GROUPS, age_group, race
 from hearthline.sources.tables import small_table
 
 GROUPS = [*(("age", label) for label in AGE_GROUPS), *(("race", label) for label in RACE_GROUPS)]
+SHARES = [f"share_{number}" for number in range(len(GROUPS))]
+SAME_MARGIN = np.array([[one == other for one, _ in GROUPS] for other, _ in GROUPS])
 MAX_STATES = 5000
 
-_SHARES = [f"share_{number}" for number in range(len(GROUPS))]
 _STEP_LENGTHS = 0.5 ** (np.arange(40) / 2)
 _MAX_STEPS = 200
 _TOLERANCE = 1e-13
@@ -48,12 +49,30 @@ class CalibrationLimits:
             raise ValueError("the bounds must enclose 1 and not be negative, and the penalty must be positive")
 
 
+@dataclass(frozen=True)
+class Optimum:
+    """For each of the ascending ``states``: its groups' targets and multipliers, and the curvature in weight units."""
+
+    states: np.ndarray
+    targets: np.ndarray
+    multipliers: np.ndarray
+    curvature: np.ndarray
+    penalty: float
+
+
 @dataclass(frozen=True)
 class Calibration:
-    """One row of ``weights`` per household, and one row of ``fit`` per state and group that has a target."""
+    """The ``households`` with their ``SHARES`` and ``factor``, and the ``fit`` of each group that has a target."""
 
-    weights: DataFrame
+    households: DataFrame
     fit: DataFrame
+    optimum: Optimum
+
+    @property
+    def weights(self) -> DataFrame:
+        """One row per household, with its ``base_weight`` and ``household_weight``."""
+        calibrated = named(household_weight="base_weight * factor")
+        return self.households.select("serial", "st", "n_members", "base_weight", *calibrated)
 
 
 @dataclass(frozen=True)
@@ -76,8 +95,8 @@ def calibrate_households(
     """
     spark = linked.sparkSession
     households = materialize(_households(linked))
-    make_ups = materialize(households.groupBy("st", *_SHARES).agg(*named(mass="sum(n_members * base_weight)")))
-    by_state = make_ups.groupBy("st").agg(F.sum("mass"), *(F.expr(f"sum(mass * {share})") for share in _SHARES))
+    make_ups = materialize(households.groupBy("st", *SHARES).agg(*named(mass="sum(n_members * base_weight)")))
+    by_state = make_ups.groupBy("st").agg(F.sum("mass"), *(F.expr(f"sum(mass * {share})") for share in SHARES))
     surveyed = np.array(sorted(collect_summary(by_state, MAX_STATES, "states"))).reshape(-1, len(by_state.columns))
     states, population, before = surveyed[:, 0].astype(int), surveyed[:, 1], surveyed[:, 2:]
     targets = _targets(controls, states, before)
@@ -85,21 +104,20 @@ def calibrate_households(
     def sums_at(rows: np.ndarray, multipliers: np.ndarray) -> _Sums:
         return _sum_up(_with_factors(make_ups, states[rows], multipliers, limits), population[rows])
 
-    multipliers, shares = _solve(sums_at, targets / population[:, None], limits.penalty)
-    weights = _with_factors(households, states, multipliers, limits).select(
-        "serial", "st", "n_members", "base_weight", *named(household_weight="base_weight * factor")
-    )
+    multipliers, shares, curvature = _solve(sums_at, targets / population[:, None], limits.penalty)
+    optimum = Optimum(states, targets, multipliers, curvature * population[:, None, None], limits.penalty)
+    factors = _with_factors(households, states, multipliers, limits)
     figures = np.stack([before, targets, shares * population[:, None]], axis=2)
     fit = [(int(states[row]), *GROUPS[group], *figures[row, group]) for row, group in np.argwhere(targets > 0)]
     columns = "st INT, margin_name STRING, group_label STRING, surveyed DOUBLE, target DOUBLE, attained DOUBLE"
-    return Calibration(weights, small_table(spark, fit, columns))
+    return Calibration(factors, small_table(spark, fit, columns), optimum)
 
 
 def _households(linked: DataFrame) -> DataFrame:
     """One row per household, with the share of its members in each of the ``GROUPS``."""
     labels = {"age": age_group(), "race": race_group()}
     shares = (F.count_if(labels[margin] == label) / F.count("*") for margin, label in GROUPS)
-    totals = named(st="min(st)", n_members="count(*)", base_weight="avg(perwt)", **dict(zip(_SHARES, shares)))
+    totals = named(st="min(st)", n_members="count(*)", base_weight="avg(perwt)", **dict(zip(SHARES, shares)))
     return linked.groupBy("serial").agg(*totals)
 
 
@@ -109,27 +127,30 @@ def _targets(controls: DataFrame, states: np.ndarray, surveyed: np.ndarray) -> n
     wanted = {tuple(key): share for *key, share in collect_summary(stated, 100 * MAX_STATES, "control shares")}
     shares = np.array([wanted.get((state, *group), 0.0) for state in states.tolist() for group in GROUPS])
     shares = np.where(surveyed > 0, shares.reshape(surveyed.shape), 0.0)
-    same_margin = np.array([[one == other for one, _ in GROUPS] for other, _ in GROUPS])
-    controlled = np.where(shares > 0, surveyed, 0.0) @ same_margin
-    return np.divide(shares * controlled, shares @ same_margin, out=np.zeros_like(shares), where=shares > 0)
+    controlled = np.where(shares > 0, surveyed, 0.0) @ SAME_MARGIN
+    return np.divide(shares * controlled, shares @ SAME_MARGIN, out=np.zeros_like(shares), where=shares > 0)
 
 
 def _with_factors(rows: DataFrame, states: np.ndarray, multipliers: np.ndarray, limits: CalibrationLimits) -> DataFrame:
-    """Each row once per ``trial`` of multipliers for its state, with their mean, the ``shift``, and its ``factor``."""
+    """Each row once per ``trial`` of multipliers for its state, with their mean, the ``shift``, and its ``factor``.
+
+    A factor ``is_free`` unless a bound holds it back.
+    """
     trials = zip(range(len(states)), states.tolist(), multipliers.tolist(), strict=True)
     table = small_table(rows.sparkSession, trials, "trial INT, st INT, multipliers ARRAY<DOUBLE>")
-    shift = " + ".join(f"{share} * multipliers[{number}]" for number, share in enumerate(_SHARES))
+    shift = " + ".join(f"{share} * multipliers[{number}]" for number, share in enumerate(SHARES))
     shifted = define(rows.join(F.broadcast(table), "st"), shift=shift)
-    return define(shifted, factor=F.least(F.greatest(1 + F.col("shift"), F.lit(limits.lowest)), F.lit(limits.highest)))
+    factor = F.least(F.greatest(1 + F.col("shift"), F.lit(limits.lowest)), F.lit(limits.highest))
+    return define(define(shifted, factor=factor), is_free="factor = 1 + shift")
 
 
 def _sum_up(make_ups: DataFrame, population: np.ndarray) -> _Sums:
     """The sums of each trial, as shares of its state's ``population``. A factor at a bound has no curvature."""
     terms = ["mass * (factor * shift - (factor - 1) * (factor - 1) / 2)"]
-    terms += [f"mass * factor * {share}" for share in _SHARES]
-    terms += [f"free_mass * {one} * {other}" for one, other in combinations_with_replacement(_SHARES, 2)]
+    terms += [f"mass * factor * {share}" for share in SHARES]
+    terms += [f"free_mass * {one} * {other}" for one, other in combinations_with_replacement(SHARES, 2)]
     sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums")
-    by_trial = define(make_ups, free_mass="if(factor = 1 + shift, mass, 0)").groupBy("trial").agg(sums)
+    by_trial = define(make_ups, free_mass="if(is_free, mass, 0)").groupBy("trial").agg(sums)
     table = np.stack(by_trial.toArrow().sort_by("trial")["sums"].to_numpy()) / population[:, None]
     gram, (rows, columns) = np.zeros((len(table), len(GROUPS), len(GROUPS))), np.triu_indices(len(GROUPS))
     gram[:, rows, columns] = gram[:, columns, rows] = table[:, 1 + len(GROUPS) :]
@@ -138,14 +159,16 @@ def _sum_up(make_ups: DataFrame, population: np.ndarray) -> _Sums:
 
 def _solve(
     sums_at: Callable[[np.ndarray, np.ndarray], _Sums], targets: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every state's multipliers, and the groups' shares of its population under them."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every state's multipliers, and there the groups' shares of its population and the objective's curvature."""
+    ridge = np.eye(len(GROUPS)) / penalty
+    curvature = np.tile(ridge, (len(targets), 1, 1))
     multipliers, attained, controlled = np.zeros_like(targets), np.zeros_like(targets), targets > 0
     (unsettled,) = np.nonzero(controlled.any(axis=1))
     trials = multipliers[unsettled, None]
     for _ in range(_MAX_STEPS):
         if not len(unsettled):
-            return multipliers, attained
+            return multipliers, attained, curvature
         rows, points = np.repeat(unsettled, trials.shape[1]), trials.reshape(-1, len(GROUPS))
         sums = sums_at(rows, points)
         gradients = np.where(controlled[rows], sums.weights - targets[rows] + points / penalty, 0.0)
@@ -157,11 +180,11 @@ def _solve(
         is_best = values <= values.min(axis=1, keepdims=True) + rounding.reshape(values.shape)
         best = np.arange(len(unsettled)) * trials.shape[1] + is_best.argmax(axis=1)
         multipliers[unsettled], attained[unsettled] = points[best], sums.weights[best]
+        both_controlled = controlled[unsettled, :, None] & controlled[unsettled, None, :]
+        curvature[unsettled] = sums.gram[best] * both_controlled + ridge
 
         best = best[~is_solution[best]]
         unsettled = rows[best]
-        both_controlled = controlled[unsettled, :, None] & controlled[unsettled, None, :]
-        curvature = sums.gram[best] * both_controlled + np.eye(len(GROUPS)) / penalty
-        directions = np.linalg.solve(curvature, -gradients[best, :, None])[:, :, 0]
+        directions = np.linalg.solve(curvature[unsettled], -gradients[best, :, None])[:, :, 0]
         trials = points[best, None] + _STEP_LENGTHS[:, None] * directions[:, None]
     raise ConvergenceError(f"the weights of {len(unsettled)} states did not settle in {_MAX_STEPS} steps")

@@ -6,16 +6,28 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from hearthline.execution import run_together
+from hearthline.execution import materialize, run_together
+from hearthline.functions.replicates import N_REPLICATES
+from hearthline.models.calibrated_replicates import CALIBRATION_COLUMNS, calibrate_replicates
 from hearthline.models.household_weights import CalibrationLimits, calibrate_households
-from hearthline.sources.tables import save_table, write_csv
+from hearthline.sources.tables import save_table, write_csv, write_table
 from hearthline.sources.versions import VersionedFolder
 
 
 def run_weight_calibration(
-    linked: DataFrame, controls: DataFrame, output_dir: str, limits: CalibrationLimits = CalibrationLimits()
+    linked: DataFrame,
+    controls: DataFrame,
+    output_dir: str,
+    limits: CalibrationLimits = CalibrationLimits(),
+    survey: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish and return ``household_weights``. ``fit`` (CSV) has each group's surveyed, target and attained weight."""
+    """Publish and return ``household_weights``. ``fit`` (CSV) has each group's surveyed, target and attained weight.
+
+    Given the ``survey`` file, ``replicate_weights`` has each household's calibrated ``wgtp`` and ``wgtp1`` to
+    ``wgtp80``, from which any estimate's standard error follows as from the survey's own replicates.
+    """
+    if survey is not None:
+        linked = materialize(linked.select(*CALIBRATION_COLUMNS))
     calibration = calibrate_households(linked, controls, limits)
     with VersionedFolder(linked.sparkSession, output_dir).publish(limits=asdict(limits)) as draft:
         weights, _ = run_together(
@@ -23,4 +35,8 @@ def run_weight_calibration(
             lambda: save_table(calibration.weights, draft.table("household_weights")),
             lambda: write_csv(calibration.fit.coalesce(1), draft.table("fit")),
         )
+        if survey is not None:
+            columns = (f"weights[{number}] AS wgtp{number or ''}" for number in range(N_REPLICATES + 1))
+            replicates = calibrate_replicates(calibration, linked, survey).selectExpr("serial", "st", *columns)
+            write_table(replicates, draft.table("replicate_weights"))
     return weights

@@ -167,7 +167,8 @@ def test_commands_that_repair_weigh_split_and_release_the_files(spark, run, tmp_
     assert "|matched|1|" in printed(f"match-strays {survey} {poverty} --strays {path('spm_stray')}")
     assert "|3|3|" in printed(f"align-files {survey} {relationships}")
     assert "|false|false|12|" in printed(f"publish-table {files} --min-persons 1")
-    printed(f"calibrate-weights {files} --controls {path('control_share')} --bounds 0.5 2")
+    printed(f"calibrate-weights {files} --controls {path('control_share')} --bounds 0.5 2 --replicates")
+    assert list(tmp_path.glob("calibrate-weights/*/replicate_weights/*.parquet"))
     assert len(list(tmp_path.glob("calibrate-weights/*/fit/*.csv"))) == 1
     printed(f"store-by-state {files}")
     assert "|42|2|1|2|1|0|30000|1|" in printed(f"build-states --by-state {tmp_path}/store-by-state --states 42")
