@@ -97,6 +97,11 @@ def scenario_resources(members: DataFrame, results: DataFrame, keep: Sequence[st
     persons, scenarios = run_together(
         members.sparkSession, lambda: store_members(members, keep), lambda: scenario_names(results)
     )
+    return resources_under(persons, results, scenarios)
+
+
+def resources_under(persons: DataFrame, results: DataFrame, scenarios: Sequence[str]) -> DataFrame:
+    """:func:`scenario_resources` of stored members for the given ``scenarios``, with or without results."""
     taxed = for_each_scenario(_with_taxes(persons, results, scenarios), scenarios)
     return define(taxed, **outcome_columns("totals[scenario_no]"))
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.execution import scratch_folder
-from hearthline.models import imputation, record_matching, resampling, segments, tax_prediction
+from hearthline.models import (
+    calibrated_replicates,
+    imputation,
+    record_matching,
+    recovery_effect,
+    resampling,
+    segments,
+    tax_prediction,
+)
 from hearthline.models.calibration import rake_weights
 from hearthline.models.poverty_risk import poverty_risk
 from hearthline.models.small_area import small_area_poverty
@@ -29,6 +37,13 @@ def calibrate_household_weights(spark: SparkSession, tables_dir: str) -> DataFra
     return run_weight_calibration(tables.linked, tables.read("control_share"), scratch_folder(spark, "calibration"))
 
 
+def calibrated_poverty_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poverty by scenario and state before and after calibration, with errors from replicates calibrated alike."""
+    tables = Tables(spark, tables_dir)
+    survey, controls = tables.files.survey, tables.read("control_share")
+    return calibrated_replicates.calibrated_poverty_rates(tables.members, tables.results, survey, controls)
+
+
 def sample_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable, reweighted one-in-ten sample of whole households from every state."""
     return resampling.sample_households(Tables(spark, tables_dir).linked)
@@ -86,3 +101,9 @@ def match_strays_by_fitted_weights(spark: SparkSession, tables_dir: str) -> Data
     """The same assignment by a probability that is learned from the candidates, as a check on the score's limit."""
     paths = map(Tables(spark, tables_dir).path, _STRAY_INPUTS)
     return run_stray_recovery(spark, *paths, scratch_folder(spark, "strays"), fit_weights=True)
+
+
+def poverty_with_recovered_strays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each state's poverty rate changes, in every scenario, once the matched stray households are linked too."""
+    tables = Tables(spark, tables_dir)
+    return recovery_effect.poverty_with_recovered_strays(tables.files, tables.read("spm_stray"), tables.results)

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from hearthline.models.match_weights import fit_match_weights
+from hearthline.models.recovery_effect import poverty_with_recovered_strays
 from hearthline.models.stray_households import StrayMatcher
 from hearthline.operators.assignment import assign_one_to_one
 from hearthline.operators.linking import link_persons
@@ -18,7 +19,7 @@ from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import POVERTY_PERSON, SURVEY_PERSON
 from hearthline.sources.versions import VersionedFolder
 from tests.support.frames import assert_same_rows, csv_rows, frame, records, stored_plans, tuples
-from tests.support.households import person, stored_tables
+from tests.support.households import person, result, stored_tables
 
 
 def household(serial: int, *ages: int, weight: int = 10, **other) -> list[dict]:
@@ -139,3 +140,25 @@ def test_a_worked_delivery_and_the_rows_that_it_recovers(spark, tmp_path):
     poverty = tables.files.poverty.unionByName(spark.read.parquet(version.table("recovered_persons")))
     linked = link_persons(PersonFiles(tables.files.survey, tables.files.relationships, poverty))
     assert tuples(linked.groupBy("serial", "spm_id").count()) == [(10, 91, 3), (11, 13, 3), (12, 12, 1)]
+
+
+def test_recovered_households_change_the_poverty_rate_and_pay_only_their_own_taxes(spark, tmp_path):
+    covered = household(12, 50, weight=20)
+    persons = covered + household(5500, 40, 7) + household(660_000, 30) + household(7_000_000, 30, st=1)
+    strays = (
+        # The delivery reuses the covered household's spm_id, whose tax would make this family poor too.
+        household(5501, 40, 7, spm_id=12)
+        + household(660_001, 30, spm_totval=10_000.0) * 2
+        + household(7_000_001, 30, st=1)
+    )
+    results = [result(1_200_100, 15_000.0), result(550_000_100, 1000.0), result(1_200_100, 0.0, "reform")]
+    tables = stored_tables(spark, tmp_path, persons, spm_person=covered, spm_stray=strays, scenario_result=results)
+    assert_same_rows(
+        poverty_with_recovered_strays(tables.files, tables.read("spm_stray"), tables.results),
+        [
+            ("baseline", 42, 1, 3, 1, 0.6, 1.0, 1 / 3, 0.6, -0.4),
+            ("reform", 42, 1, 3, 3, 0.6, 0.0, 1 / 3, 0.2, 0.2),
+            ("baseline", 1, 0, 1, 1, 1.0, None, 0.0, 0.0, None),
+            ("reform", 1, 0, 1, 1, 1.0, None, 0.0, 0.0, None),
+        ],
+    )
