@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -20,6 +24,12 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# The JVM compiles no method of more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
+
+_wide_row_blocks: Counter[SparkSession] = Counter()
+_wide_row_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_partitions(spark: SparkSession, n_rows: int, rows_per_partition: int) -> int:
+    """Enough partitions to keep their mean size within a bound, as a whole number of tasks for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(n_rows / (cores * rows_per_partition)), 1)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that several readers, or a lost executor, do not repeat it.
 
@@ -59,6 +75,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark, during a block, from fusing steps over many columns into code that the JVM would only interpret.
+
+    Blocks may nest and overlap; the last to end restores the session. A session that sets its own limit keeps it.
+    """
+    with _wide_row_lock:
+        if applies := spark in _wide_row_blocks or spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+            spark.conf.set(METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD)
+            _wide_row_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _wide_row_lock:
+                _wide_row_blocks[spark] -= 1
+                if not _wide_row_blocks[spark]:
+                    del _wide_row_blocks[spark]
+                    spark.conf.unset(METHOD_LIMIT_SETTING)
+
+
 def collect_summary(df: DataFrame, max_rows: int, description: str) -> list[Row]:
     """Collect a summary whose size does not grow with the data, and fail if it turns out to."""
     rows = df.take(max_rows + 1)

@@ -6,7 +6,7 @@ a shuffle and keeps rows narrow enough for whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_REPLICATES = 80
@@ -25,6 +25,23 @@ def unpacked_weights(name: str) -> list[str]:
     return [f"{name}[{index}] AS {replicate}" for index, replicate in enumerate(REPLICATE_COLUMNS, start=1)]
 
 
+def with_narrow_weights(rows: DataFrame) -> DataFrame:
+    """Replace the 80 replicate columns by ``weights``, packed in the narrowest integer type that holds a row's."""
+    reach = "greatest(array_max(weights), ~array_min(weights), 0)"
+    narrowed = F.expr(
+        f"struct(if({reach} < 128, CAST(weights AS array<tinyint>), NULL) AS bytes, "
+        f"if({reach} >= 128 AND {reach} < 32768, CAST(weights AS array<smallint>), NULL) AS shorts, "
+        f"if({reach} >= 32768, weights, NULL) AS ints)"
+    )
+    return rows.withColumn("weights", packed_weights()).drop(*REPLICATE_COLUMNS).withColumn("weights", narrowed)
+
+
+def with_weight_columns(rows: DataFrame) -> DataFrame:
+    """Undo :func:`with_narrow_weights`, for writing."""
+    packed = F.expr("coalesce(CAST(weights.bytes AS array<int>), CAST(weights.shorts AS array<int>), weights.ints)")
+    return rows.withColumn("weights", packed).selectExpr("*", *unpacked_weights("weights")).drop("weights")
+
+
 def replicate_sum() -> Column:
     """The sum of the 80 replicate columns: one number that shows whether they all came through a job."""
     return F.expr(f"aggregate(array({', '.join(REPLICATE_COLUMNS)}), 0L, (total, weight) -> total + weight)")

@@ -10,15 +10,17 @@ that tell them apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from hearthline.errors import RoleError
-from hearthline.functions.expressions import define
+from hearthline.execution import materialize, run_together
+from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.scalars import choose, recode
-from hearthline.operators.linking import link_persons
+from hearthline.operators.linking import RELATIONSHIP_ID, link_id, link_persons, link_whole_rows
 from hearthline.parameters import DEFAULT_RULES, DependencyRules
+from hearthline.skew import BloomFilter
 from hearthline.sources.person_files import PersonFiles
 
 # A taxid is the household's serial followed by a five-digit unit code: 0, family and subfamily for a
@@ -168,6 +170,35 @@ def unit_members(files: PersonFiles, rules: DependencyRules = DEFAULT_RULES) ->
     return form_units(link_persons(files), rules)
 
 
+def whole_members(
+    files: PersonFiles,
+    rules: DependencyRules,
+    groups: Mapping[str, Expression],
+    n_partitions: int,
+    variant: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`unit_members` with all file columns, formed in the partitions where :func:`link_whole_rows` links them.
+
+    ``groups`` should keep households together, and must include ``variant``. Where the members of a ``serial`` lie in
+    several groups all the same, they take a second shuffle and are given the first of those groups.
+    """
+    group = f"struct({', '.join(groups)})"
+    placed = define(define(files.relationships, link_id=link_id(*RELATIONSHIP_ID)), **groups)
+    households = placed.groupBy("serial", *variant).agg(*named(is_split=f"min({group}) != max({group})"))
+    linked, split = run_together(
+        placed.sparkSession,
+        lambda: link_whole_rows(files, groups, n_partitions),
+        lambda: materialize(households.where("is_split").select("serial")),
+    )
+    if not (n_split := split.count()):
+        return form_units(linked, rules, list(groups))
+    serials = BloomFilter(split, "serial", n_split)
+    in_place = form_units(serials.misses(linked), rules, list(groups))
+    first = f"(min({group}) OVER (PARTITION BY {', '.join(['serial', *variant])}))"
+    gathered = define(serials.sift(linked), **{name: f"{first}.{name}" for name in groups if name not in variant})
+    return in_place.unionByName(form_units(gathered, rules, variant))
+
+
 def check_roles(members: DataFrame, strict: bool = False) -> DataFrame:
     """The members without a role: the third or later non-dependent of a unit. If ``strict``, any raises."""
     roleless = members.where("payer_id IS NULL").select(

@@ -6,18 +6,21 @@ four and last seven characters of each file's household id, with the person numb
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import LinkError
-from hearthline.execution import materialize
+from hearthline.execution import materialize, run_together
 from hearthline.functions.expressions import Expression, define, named
 from hearthline.functions.money import net_cents
-from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights
+from hearthline.functions.replicates import REPLICATE_COLUMNS, packed_weights, unpacked_weights, with_narrow_weights
 from hearthline.functions.scalars import recode
 from hearthline.key_list import KeyList
 from hearthline.operators.ordering import zip_by_order
-from hearthline.skew import look_up
+from hearthline.skew import look_up, without_hot_copies
 from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles
 from hearthline.sources.schemas import BENEFITS, COSTS, PERSON_KEY, SURVEY_KEY
@@ -26,6 +29,10 @@ IN_HOUSING_UNIT = "contains(serialno, 'HU')"
 KEY_PARTS = ("survey_year", "household_no", "pernum")
 RELATIONSHIP_ID = ("cbserial", "pernum")
 _BULKY_COLUMNS = ("serialno", *REPLICATE_COLUMNS)
+# A link id without its person number. At most 100 link ids share one.
+HOUSEHOLD_LINK = "link_id DIV 100"
+_ANSWERS = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *_BULKY_COLUMNS)}
+_STRUCTURE = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
 
 # The name under which reports list each file.
 TABLE_NAMES = ("acs_person", "ipums_person", "spm_person")
@@ -89,19 +96,52 @@ def link_outcomes(files: PersonFiles) -> DataFrame:
     return define(keys, reason=F.nullif(F.concat_ws("; ", *faults), F.lit(""))).drop(*TABLE_NAMES)
 
 
+def link_whole_rows(files: PersonFiles, groups: Mapping[str, Expression], n_partitions: int) -> DataFrame:
+    """:func:`link_persons` with the bulky columns too, in one shuffle that leaves them partitioned by ``groups``.
+
+    ``groups`` defines further columns, which must be equal in all rows of a ``link_id``. The replicate weights are
+    still in one column, for :func:`~hearthline.functions.replicates.with_weight_columns`.
+    """
+    survey, relationships, poverty = TABLE_NAMES
+
+    def keyed(table: str, rows: DataFrame, key: Column, identity: str, values: dict[str, Expression]) -> DataFrame:
+        content = {f"{table}_id": identity, f"{table}_row": F.struct(*named(**values))}
+        return without_hot_copies(define(rows, link_id=key), "link_id").select("link_id", *named(**groups, **content))
+
+    weighted, answers = with_narrow_weights(drop_group_quarters(files.survey)), _ANSWERS | {"weights": "weights"}
+    parts = run_together(
+        weighted.sparkSession,
+        partial(keyed, survey, weighted, link_id(), "serialno", answers),
+        partial(keyed, relationships, files.relationships, link_id(*RELATIONSHIP_ID), "serial", _STRUCTURE),
+        partial(keyed, poverty, drop_group_quarters(files.poverty), link_id(), "serialno", _means()),
+    )
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    by_key = rows.repartition(n_partitions, *groups).groupBy("link_id", *groups).agg(
+        *named(
+            serialno=f"min({survey}_id)",
+            **{table: f"min({table}_id) = max({table}_id)" for table in TABLE_NAMES},
+            **{f"{table}_row": f"any_value({table}_row, true)" for table in TABLE_NAMES},
+        )
+    )
+    linked = by_key.where(" AND ".join(TABLE_NAMES))
+    return linked.select(*groups, "link_id", "serialno", *(f"{table}_row.*" for table in TABLE_NAMES))
+
+
 def _survey_by_key(files: PersonFiles) -> DataFrame:
-    answers = {name: name for name in schemas.SURVEY_PERSON.names if name not in ("st", *_BULKY_COLUMNS)}
-    return _by_serialno(files.survey, **answers)
+    return _by_serialno(files.survey, **_ANSWERS)
 
 
 def _relationships_by_key(files: PersonFiles) -> DataFrame:
-    structure = {name: name for name in schemas.RELATIONSHIP_PERSON.names} | {"survey_year": "left(cbserial, 4)"}
-    return _by_key(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **structure)
+    return _by_key(files.relationships, link_id(*RELATIONSHIP_ID), "serial", **_STRUCTURE)
 
 
 def _poverty_by_key(files: PersonFiles) -> DataFrame:
+    return _by_serialno(files.poverty, **_means())
+
+
+def _means() -> dict[str, Expression]:
     means = {name: name for name in schemas.POVERTY_PERSON.names if name not in SURVEY_KEY}
-    return _by_serialno(files.poverty, **means, pretax_cents=net_cents(["spm_totval", *BENEFITS], COSTS))
+    return means | {"pretax_cents": net_cents(["spm_totval", *BENEFITS], COSTS)}
 
 
 def _by_serialno(rows: DataFrame, **values: Expression) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import asdict
+from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.execution import collect_summary, materialize, run_together
+from hearthline.execution import bounded_partitions, collect_summary, materialize, run_together, wide_rows
 from hearthline.functions.expressions import define, named
+from hearthline.functions.replicates import with_weight_columns
 from hearthline.operators import linking
-from hearthline.operators.filing_units import check_roles, form_units
+from hearthline.operators.filing_units import check_roles, whole_members
 from hearthline.operators.ordering import with_dense_id
 from hearthline.operators.unit_records import screen_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions
@@ -31,6 +33,7 @@ from hearthline.sources.tables import CSV_OPTIONS, empty_table, small_table, wri
 from hearthline.sources.versions import VersionedFolder
 
 MAX_STATES = 10_000
+HOUSEHOLDS_PER_PART = 10_000
 FIGURES = ("n_households", "n_linked", "n_unlinked", "n_kept", "n_rejected", "total_agi", "recid_checksum")
 _MANIFEST = f"st INT, {''.join(f'{name} BIGINT, ' for name in FIGURES)}package STRING"
 
@@ -65,15 +68,16 @@ def run_state_packages(
     """Build or rebuild the packages of ``states``, or of all for ``None``. One without households has no package."""
     spark, packages = store.spark, StatePackages(store.spark, output_dir)
     files, households = store.read(states)
-    tables = _package_tables(files, households, options)
+    sizes = dict(collect_summary(households.groupBy("state").count(), MAX_STATES, "states"))
     earlier = collect_summary(packages.manifest(), MAX_STATES, "states")
-    with packages.folder.publish(options=asdict(options), store=store.folder.current().path) as draft:
-        root = draft.table("packages")
+    notes = {"options": asdict(options), "store": store.folder.current().path}
+    with wide_rows(spark), packages.folder.publish(**notes) as draft:
+        root, tables = draft.table("packages"), _package_tables(files, households, sizes, options)
         # Appends to one folder share its staging area, and so must take turns.
         for name, rows in tables.items():
-            by_state = define(rows, table=F.lit(name)).hint("rebalance", "state")
+            by_state = define(rows if name == "persons" else rows.hint("rebalance", "state"), table=F.lit(name))
             by_state.write.mode("append").partitionBy("state", "table").options(**CSV_OPTIONS).csv(root)
-        built = _figures(households, tables, root)
+        built = _figures(households, list(sizes), tables, root)
         kept = [row for row in earlier if states is not None and row.st not in states]
         place = root.removeprefix(f"{packages.folder.root}/")
         manifest = sorted([*kept, *((*row, f"{place}/state={row.state}") for row in built)])
@@ -81,27 +85,37 @@ def run_state_packages(
     return packages
 
 
-def _package_tables(files: PersonFiles, households: DataFrame, options: BuildOptions) -> dict[str, DataFrame]:
-    """The four tables of all packages, each with the column ``state``. Every file is aggregated for the link once."""
-    spark = households.sparkSession
-    homes = define(files.relationships, link_id=linking.link_id(*linking.RELATIONSHIP_ID)).groupBy("link_id")
-    placed = linking.join_on_link(linking.link_outcomes(files), homes.agg(*named(state="max(state)")), "left")
-    outcomes = materialize(placed)
+def _package_tables(
+    files: PersonFiles, households: DataFrame, sizes: dict[int, int], options: BuildOptions
+) -> dict[str, DataFrame]:
+    """The four tables of all packages, each with the column ``state``.
+
+    Whole persons are shuffled once, to a part of their state, and are linked, formed into units and written there.
+    """
+    spark, groups = households.sparkSession, {"state": "state", "part": _part_of_state(sizes)}
+    n_partitions = bounded_partitions(spark, sum(sizes.values()), HOUSEHOLDS_PER_PART)
     members, unlinked = run_together(
         spark,
-        lambda: materialize(form_units(outcomes.where("reason IS NULL"), options.rules, variant=["state"])),
-        lambda: materialize(linking.unlinked_rows(files, outcomes).join(households.hint("merge"), HOUSEHOLD_KEY)),
+        lambda: materialize(whole_members(files, options.rules, groups, n_partitions, variant=["state"])),
+        lambda: materialize(linking.unlinked_rows(files).join(households.hint("merge"), HOUSEHOLD_KEY)),
     )
     check_roles(members, options.strict_roles)
     units, _ = run_together(spark, lambda: _numbered_units(members, options), lambda: linking.check_one_to_one(members))
     return {
-        "persons": linking.with_file_columns(members, files.survey).selectExpr(*UNIT_MEMBER.names, "state"),
+        "persons": with_weight_columns(members).selectExpr(*UNIT_MEMBER.names, "state"),
         "calculator_input": with_header_spellings(units),
         "unlinked_rows": unlinked.select("source_table", "household_id", *linking.KEY_PARTS, "reason", "state"),
         "rejected_units": screen_units(members.where("NOT kept"), variant=["state"]),
     }
 
 
+def _part_of_state(sizes: dict[int, int]) -> Column:
+    """Deal each state's households out to parts of similar size, given how many each state has."""
+    n_parts = [ceil(size / HOUSEHOLDS_PER_PART) for size in sizes.values()]
+    by_state = F.map_from_arrays(*(F.lit(values).cast("array<int>") for values in (list(sizes), n_parts)))
+    return F.pmod(F.xxhash64(F.expr(linking.HOUSEHOLD_LINK)), F.element_at(by_state, F.col("state")))
+
+
 def _numbered_units(members: DataFrame, options: BuildOptions) -> DataFrame:
     """All states are numbered together, in slices, and then each is shifted to start at 1."""
     units = materialize(zero_fill(unit_records(members, options, ["state"]).select(*TAX_UNIT.names, "state")))
@@ -111,10 +125,9 @@ def _numbered_units(members: DataFrame, options: BuildOptions) -> DataFrame:
     return shifted.select(*CALCULATOR_INPUT.names, "state")
 
 
-def _figures(households: DataFrame, tables: dict[str, DataFrame], root: str) -> list[Row]:
+def _figures(households: DataFrame, states: list[int], tables: dict[str, DataFrame], root: str) -> list[Row]:
     """Give every state's empty tables a header, and sum up each state, reading its calculator file back."""
     spark, files = households.sparkSession, FileSystem(households.sparkSession, root)
-    states = [row.state for row in collect_summary(households.select("state").distinct(), MAX_STATES, "states")]
     for name, rows in tables.items():
         header = ",".join(rows.drop("state").columns)
         for folder in (f"{root}/state={state}/table={name}" for state in states):

@@ -85,6 +85,14 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict[An
     return {value: hits / fraction for value, hits in frequent.take(MAX_HOT_KEYS)}
 
 
+def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop exact copies among the rows of a hot ``key``. No other row is shuffled."""
+    if not (hot := hot_keys(rows, key)):
+        return rows
+    is_hot = F.col(key).isin(*hot).eqNullSafe(True)
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct())
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

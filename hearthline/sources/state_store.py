@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import materialize, run_together, wide_rows
 from hearthline.functions.expressions import define, named
-from hearthline.skew import look_up
+from hearthline.functions.replicates import with_narrow_weights, with_weight_columns
+from hearthline.skew import look_up, without_hot_copies
 from hearthline.sources import schemas
 from hearthline.sources.person_files import PersonFiles, PersonPaths
 from hearthline.sources.schemas import INT, STRING, required
@@ -55,11 +56,16 @@ class StateStore:
             define(look_up(rows, disputed, HOUSEHOLD_KEY, spread_by="sporder"), state="coalesce(state, st)")
             for rows in (survey, poverty)
         )
-        tables = (survey, relationships.distinct().join(placed.hint("merge"), HOUSEHOLD_KEY), poverty, placed)
-        with self.folder.publish(inputs=asdict(paths)) as draft:
+        relationships = without_hot_copies(relationships, "household_no").join(placed.hint("merge"), HOUSEHOLD_KEY)
+        tables = (survey, relationships, poverty, placed)
+        with wide_rows(self.spark), self.folder.publish(inputs=asdict(paths)) as draft:
 
             def write(name: str, rows: DataFrame) -> None:
-                by_state = rows.select(*_TABLES[name].names, "state").hint("rebalance", "state")
+                stored = rows.select(*_TABLES[name].names, "state")
+                if name == "survey":
+                    by_state = with_weight_columns(with_narrow_weights(stored).hint("rebalance", "state"))
+                else:
+                    by_state = stored.hint("rebalance", "state")
                 write_table(by_state, draft.table(name), partition_by=["state"])
 
             run_together(self.spark, *(partial(write, *table) for table in zip(_TABLES, tables, strict=True)))

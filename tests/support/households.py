@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,12 @@ def person(serial: int, pernum: int = 1, age: int = 40, income: int | None = 30_
     return USUAL_ANSWERS | ids | place | {"age": age, "agep": age} | earnings | weights | other
 
 
+def weighted_persons(count: int) -> list[dict]:
+    """Persons who live alone. Their replicate weights are random, and so cannot be compressed to under 80 bytes."""
+    random = Random(0)
+    return [person(n, **{name: random.randrange(1000) for name in REPLICATE_COLUMNS}) for n in range(1, count + 1)]
+
+
 def result(
     taxid: int, combined: float | None, scenario: str = "baseline", hour: float = 0, delay: float = 0, **other
 ) -> dict:
