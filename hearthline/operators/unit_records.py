@@ -131,10 +131,10 @@ def zero_fill(units: DataFrame) -> DataFrame:
     return units.fillna(0)
 
 
-def number_units(units: DataFrame, first_recid: int = 1) -> DataFrame:
-    """The units' calculator variables, with ``recid`` counting up without gaps in ``taxid`` order."""
+def number_units(units: DataFrame, first_recid: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """The units' calculator variables and ``keep``, with ``recid`` counting up without gaps in ``taxid`` order."""
     # Stored first, or choosing the range boundaries would run the roll-up a second time.
-    return with_dense_id(materialize(units.selectExpr(*TAX_UNIT.names)), ["taxid"], "recid", first_recid)
+    return with_dense_id(materialize(units.selectExpr(*TAX_UNIT.names, *keep)), ["taxid"], "recid", first_recid)
 
 
 def filing_status_summary(units: DataFrame) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import materialize, run_together, wide_rows
 from hearthline.operators.poverty import aftertax_poverty_shares
 from hearthline.operators.resources import OUTCOME_COLUMNS, person_outcomes
-from hearthline.operators.results import attach_scenarios, counted_results, in_scenarios, result_coverage
+from hearthline.operators.results import attach_scenarios, counted_results, in_scenarios, result_coverage, with_taxid
 from hearthline.operators.unit_records import screen_units
 from hearthline.parameters import DEFAULT_COMPARISON, DEFAULT_RULES, Comparison, DependencyRules
 from hearthline.plans.result_store import read_results
 from hearthline.plans.unit_build import SavedBuild, read_members
+from hearthline.skew import without_hot_copies
 from hearthline.sources.person_files import PersonPaths
 from hearthline.sources.tables import write_csv
 from hearthline.sources.versions import VersionedFolder
@@ -31,16 +31,23 @@ def run_comparison(
     build, scenarios = SavedBuild(spark, build_dir), sorted({comparison.baseline, comparison.reform})
 
     def reduce_results() -> DataFrame:
-        return materialize(counted_results(in_scenarios(read_results(spark, results_path), *scenarios)))
+        runs = without_hot_copies(with_taxid(in_scenarios(read_results(spark, results_path), *scenarios)), "taxid")
+        return materialize(counted_results(runs.repartition("taxid")))
 
-    persons, units, current = run_together(spark, build.persons, build.units, reduce_results)
-    with VersionedFolder(spark, output_dir).publish(build=build.version.path, **asdict(comparison)) as draft:
+    persons, units, current = run_together(spark, build.keyed_persons, build.keyed_units, reduce_results)
+    notes = {"build": build.version.path, **asdict(comparison)}
+    with wide_rows(spark), VersionedFolder(spark, output_dir).publish(**notes) as draft:
 
         def write_outcomes() -> DataFrame:
-            outcomes = materialize(person_outcomes(persons, current, comparison))
-            taxed = attach_scenarios(units, current, {"base_": comparison.baseline, "": comparison.reform})
-            write_csv(_with_all_columns(outcomes, persons, taxed), draft.table("person_outcomes"))
-            return outcomes
+            key, prefixes = build.bucket_key, {"base_": comparison.baseline, "": comparison.reform}
+            outcomes = materialize(person_outcomes(persons, current, comparison, keep=key))
+            complete = build.persons_with(
+                units.withColumnRenamed("wt", "unit_wt"),
+                attach_scenarios(units.select("taxid", *key), current, prefixes),
+                outcomes.select("taxid", "pernum", *key, *OUTCOME_COLUMNS),
+            )
+            write_csv(complete, draft.table("person_outcomes"))
+            return outcomes.drop(*key)
 
         def write_coverage() -> None:
             write_csv(result_coverage(screen_units(persons), current, scenarios), draft.table("result_coverage"))
@@ -58,11 +65,3 @@ def run_single_reform(
     """The weighted share of persons in each poverty status under one scenario. It needs no baseline."""
     members, _ = read_members(spark, source, rules)
     return aftertax_poverty_shares(members, read_results(spark, results_path), scenario)
-
-
-def _with_all_columns(outcomes: DataFrame, persons: DataFrame, units: DataFrame) -> DataFrame:
-    """Every join is on ``taxid`` alone, so that each table is shuffled once and no joined row is shuffled at all."""
-    by_member = F.map_from_entries(F.collect_list(F.struct("pernum", F.struct(*OUTCOME_COLUMNS))))
-    unit_outcomes = outcomes.groupBy("taxid").agg(by_member.alias("outcomes"))
-    joined = persons.join(unit_outcomes, "taxid").join(units.withColumnRenamed("wt", "unit_wt"), "taxid", "left")
-    return joined.withColumn("own", F.expr("outcomes[pernum]")).select("*", "own.*").drop("outcomes", "own")

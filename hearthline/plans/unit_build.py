@@ -5,19 +5,27 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import bounded_partitions, materialize, run_together, wide_rows
+from hearthline.functions.replicates import with_weight_columns
 from hearthline.operators import linking
-from hearthline.operators.filing_units import check_roles, form_units, unit_members
+from hearthline.operators.filing_units import check_roles, form_units, unit_members, whole_members
 from hearthline.operators.scope import files_of_state
 from hearthline.operators.unit_records import number_units, screen_units, unit_records, zero_fill
 from hearthline.parameters import DEFAULT_OPTIONS, BuildOptions, DependencyRules
+from hearthline.sources.bucketed_tables import read_bucketed, save_bucketed
 from hearthline.sources.calculator_files import read_calculator_input, write_calculator_input, write_unit_listing
 from hearthline.sources.person_files import PersonFiles, PersonPaths
-from hearthline.sources.schemas import CALCULATOR_INPUT, UNIT_MEMBER
+from hearthline.sources.schemas import CALCULATOR_INPUT, LONG, UNIT_MEMBER, required
 from hearthline.sources.tables import FileFormat, read_table, write_csv, write_table
 from hearthline.sources.versions import Draft, VersionedFolder
 
+PERSONS_PER_BUCKET = 50_000
+BUCKET_KEY = "household_link"
+_BUCKETED_COLUMNS = (*UNIT_MEMBER.names, "payer_no", "n_payers", BUCKET_KEY)
+
 
 class SavedBuild:
     """The newest complete build under an output folder. Later jobs take persons and record numbers from it."""
@@ -51,8 +59,44 @@ class SavedBuild:
 
     def persons(self) -> DataFrame:
         """Every linked person with their unit, role and flags, members of rejected units included."""
+        if self.bucket_key:
+            return self.spark.read.schema(UNIT_MEMBER).parquet(self.version.table("persons"))
         return read_table(self.spark, self.version.table("persons"), UNIT_MEMBER, self.notes["person_format"])
 
+    @property
+    def bucket_key(self) -> list[str]:
+        """The column by which the persons are bucketed, if they are. All members of a household have the same value."""
+        return _bucket_key(self.notes)
+
+    def keyed_units(self) -> DataFrame:
+        """:meth:`units` with the :attr:`bucket_key`."""
+        return self.spark.read.parquet(self.version.table("units")) if self.bucket_key else self.units()
+
+    def keyed_persons(self) -> DataFrame:
+        """:meth:`persons` with the :attr:`bucket_key`, on which they can be joined or grouped without a shuffle."""
+        if not self.bucket_key:
+            return self.persons()
+        path, schema = self.version.table("persons"), StructType(UNIT_MEMBER.fields + required(LONG, BUCKET_KEY))
+        return read_bucketed(self.spark, path, schema, BUCKET_KEY, self.notes["person_buckets"])
+
+    def persons_with(self, *tables: DataFrame) -> DataFrame:
+        """:meth:`persons`, left-joined to tables of one row per ``taxid``, or per ``taxid`` and ``pernum``.
+
+        Bucketed persons stay where they are. A table without the :attr:`bucket_key` takes one more shuffle to get it.
+        """
+        persons = self.keyed_persons()
+        joined = persons.selectExpr(*dict.fromkeys(["taxid", *persons.columns]))
+        (key,) = self.bucket_key or ["taxid"]
+        for rows in tables:
+            if key not in rows.columns:
+                rows = persons.select(key, "taxid").distinct().join(rows.hint("merge"), "taxid")
+            aside = {name: f"_own_{name}" for name in (key, "taxid", "pernum") if name in rows.columns}
+            # As equalities these would become part of the shuffle key, and the persons would have to move.
+            within = (f"{name} >= {aside[name]} AND {name} <= {aside[name]}" for name in aside if name != key)
+            is_own = F.expr(" AND ".join([f"{key} = {aside[key]}", *within]))
+            joined = joined.join(rows.withColumnsRenamed(aside).hint("merge"), is_own, "left").drop(*aside.values())
+        return joined.drop(*self.bucket_key)
+
 
 def read_members(
     spark: SparkSession, source: PersonPaths | SavedBuild, rules: DependencyRules
@@ -95,33 +139,52 @@ def write_unit_build(
     draft.notes.update(options=asdict(options), person_format=person_format, parquet_units=person_format == "parquet")
     state_files = files_of_state(files, options.state)
     # A row that did not link cannot always be placed in a state, so a state's listing needs a link of the whole files.
-    outcomes = materialize(linking.link_outcomes(files)) if listings else None
-    is_wanted = "reason IS NULL" if options.state is None else f"reason IS NULL AND st = {options.state}"
+    outcomes = materialize(linking.link_outcomes(files)) if listings and options.state is not None else None
 
     def write_unlinked_rows() -> None:
         write_csv(linking.unlinked_rows(files, outcomes), draft.table("unlinked_rows"))
 
     def write_members_and_units() -> None:
-        linked = linking.link_persons(state_files) if outcomes is None else outcomes.where(is_wanted)
-        members = materialize(form_units(linked, options.rules))
+        if outcomes is None:
+            members = _write_persons(state_files, draft, options.rules, person_format)
+        else:
+            members = materialize(form_units(outcomes.where(f"reason IS NULL AND st = {options.state}"), options.rules))
+            persons = linking.with_file_columns(members, state_files.survey).selectExpr(*UNIT_MEMBER.names)
+            write_table(persons, draft.table("persons"), person_format)
         check_roles(members, options.strict_roles)
-        persons = linking.with_file_columns(members, state_files.survey).selectExpr(*UNIT_MEMBER.names)
         run_together(
-            spark,
-            lambda: _write_units(members, draft, options, listings),
-            lambda: write_table(persons, draft.table("persons"), person_format),
-            lambda: linking.check_one_to_one(members),
+            spark, lambda: _write_units(members, draft, options, listings), lambda: linking.check_one_to_one(members)
         )
 
-    run_together(spark, write_members_and_units, *([write_unlinked_rows] if listings else []))
+    with wide_rows(spark):
+        run_together(spark, write_members_and_units, *([write_unlinked_rows] if listings else []))
+
+
+def _write_persons(files: PersonFiles, draft: Draft, rules: DependencyRules, person_format: FileFormat) -> DataFrame:
+    """Link, form units and write the persons after a single shuffle by household, and return the stored members."""
+    path = draft.table("persons")
+    n_buckets = bounded_partitions(files.survey.sparkSession, files.poverty.count(), PERSONS_PER_BUCKET)
+    members = whole_members(files, rules, {BUCKET_KEY: linking.HOUSEHOLD_LINK}, n_buckets)
+    if person_format == "parquet":
+        draft.notes.update(person_buckets=n_buckets)
+        persons = with_weight_columns(members).selectExpr(*_BUCKETED_COLUMNS)
+        return save_bucketed(persons, path, BUCKET_KEY, n_buckets)
+    members = materialize(members)
+    write_csv(with_weight_columns(members).selectExpr(*UNIT_MEMBER.names), path)
+    return members
+
+
+def _bucket_key(notes: dict) -> list[str]:
+    return [BUCKET_KEY] if "person_buckets" in notes else []
 
 
 def _write_units(members: DataFrame, draft: Draft, options: BuildOptions, listings: bool) -> None:
-    units = number_units(unit_records(members, options))
+    key = _bucket_key(draft.notes)
+    units = number_units(unit_records(members, options, key), keep=key)
     filled = zero_fill(units)
     writes = [lambda: write_calculator_input(filled, draft.table("calculator_input"))]
     if draft.notes["parquet_units"]:
-        writes.append(lambda: write_table(filled.selectExpr(*CALCULATOR_INPUT.names), draft.table("units")))
+        writes.append(lambda: write_table(filled.selectExpr(*CALCULATOR_INPUT.names, *key), draft.table("units")))
     if listings:
         writes += [
             lambda: write_unit_listing(units, draft.table("tax_units")),

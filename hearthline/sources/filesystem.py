@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):
