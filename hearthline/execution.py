@@ -25,8 +25,12 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-# The JVM compiles no method of more bytes than this.
-LONGEST_COMPILED_METHOD = 8000
+WIDE_ROW_SETTINGS = {
+    # The JVM compiles no method of more bytes than this.
+    METHOD_LIMIT_SETTING: "8000",
+    # A fused scan of more columns is one long method, which runs slower than the same steps apart.
+    "spark.sql.codegen.maxFields": "40",
+}
 
 _wide_row_blocks: Counter[SparkSession] = Counter()
 _wide_row_lock = threading.Lock()
@@ -77,13 +81,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark, during a block, from fusing steps over many columns into code that the JVM would only interpret.
+    """Keep Spark, during a block, from fusing steps over many columns into code that the JVM compiles late or never.
 
-    Blocks may nest and overlap; the last to end restores the session. A session that sets its own limit keeps it.
+    Blocks may nest and overlap; the last to end restores the session. A session that sets its own limits keeps them.
     """
     with _wide_row_lock:
-        if applies := spark in _wide_row_blocks or spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-            spark.conf.set(METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD)
+        is_untuned = all(spark.conf.get(name, None) is None for name in WIDE_ROW_SETTINGS)
+        if applies := is_untuned or spark in _wide_row_blocks:
+            for name, value in WIDE_ROW_SETTINGS.items():
+                spark.conf.set(name, value)
             _wide_row_blocks[spark] += 1
     try:
         yield
@@ -93,7 +99,8 @@ def wide_rows(spark: SparkSession) -> Iterator[None]:
                 _wide_row_blocks[spark] -= 1
                 if not _wide_row_blocks[spark]:
                     del _wide_row_blocks[spark]
-                    spark.conf.unset(METHOD_LIMIT_SETTING)
+                    for name in WIDE_ROW_SETTINGS:
+                        spark.conf.unset(name)
 
 
 def collect_summary(df: DataFrame, max_rows: int, description: str) -> list[Row]:

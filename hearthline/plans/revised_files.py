@@ -38,7 +38,7 @@ class RevisedFiles:
 
     def __init__(self, files: PersonFiles, root: str) -> None:
         self._spark = files.survey.sparkSession
-        self._stored = sorted_once(self._spark, f"{root}/files", lambda: _in_key_order(files))
+        self._stored = sorted_once(self._spark, f"{root}/files", lambda: _in_key_order(files), distinct=True)
         self._revisions = KeyedTable(self._spark, f"{root}/revisions", _REVISION, SURVEY_KEY, REVISION_ORDER, "link_id")
 
     def apply(self, revisions: DataFrame, version: int | None = None) -> TouchedHouseholds:
@@ -55,10 +55,10 @@ class RevisedFiles:
 
 
 def _in_key_order(files: PersonFiles) -> dict[str, tuple[DataFrame, str]]:
-    relationships = materialize(define(files.relationships.distinct(), link_id=link_id(*RELATIONSHIP_ID)))
+    relationships = define(files.relationships, link_id=link_id(*RELATIONSHIP_ID))
     return {
-        "survey": (define(files.survey.drop(*REPLICATE_COLUMNS).distinct(), link_id=link_id()), "link_id"),
+        "survey": (define(files.survey.drop(*REPLICATE_COLUMNS), link_id=link_id()), "link_id"),
         "relationships": (relationships, "link_id"),
-        "poverty": (define(files.poverty.distinct(), link_id=link_id()), "link_id"),
+        "poverty": (define(files.poverty, link_id=link_id()), "link_id"),
         "roster": (relationships.select("serial", "link_id"), "serial"),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.execution import materialize, run_together
+from hearthline.execution import materialize, run_together, wide_rows
 from hearthline.functions.expressions import define, named
 from hearthline.functions.replicates import REPLICATE_COLUMNS
 from hearthline.functions.scalars import recode
@@ -100,6 +100,10 @@ class UnitRegister:
         """The current linked persons with their unit, role and flags, without the replicate weights."""
         return self._persons.read().where("pernum IS NOT NULL")
 
+    def persons_with(self, by_unit: DataFrame) -> DataFrame:
+        """:meth:`persons`, left-joined on ``taxid`` to one row per unit."""
+        return self.persons().join(by_unit.hint("merge"), "taxid", "left")
+
     def refresh(self, files: PersonFiles, revisions: DataFrame) -> DataFrame:
         """Rebuild the households that ``revisions`` touch, merge the differences, and return one row for each.
 
@@ -136,8 +140,9 @@ class UnitRegister:
         return materialize(unit_members(files, self._options.rules).selectExpr(*_STORED_MEMBER.names))
 
     def _fill(self, members: DataFrame, units: DataFrame) -> None:
-        self._persons.upsert(members, version=0)
-        self._store(units, removed="false", highest_recid=units.count())
+        with wide_rows(self.spark):
+            _, n_units = run_together(self.spark, lambda: self._persons.upsert(members, version=0), units.count)
+            self._store(units, removed="false", highest_recid=n_units)
 
     def _store(self, units: DataFrame, removed: str, highest_recid: int) -> None:
         rows = define(units, serial=f"taxid DIV {UNIT_CODES}", removed=removed)

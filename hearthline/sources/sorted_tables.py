@@ -8,27 +8,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.execution import run_together
+from hearthline.execution import run_together, wide_rows
+from hearthline.skew import without_hot_copies
 from hearthline.sources.versions import VersionedFolder
 
 PAGE_ROWS = 1000
 
 
-def write_sorted(df: DataFrame, key: str, path: str) -> None:
-    """Write a new folder in which every file, and every page of it, holds a range of ``key``. A hot key spans files."""
-    ordered = df.repartitionByRange(key, F.hash(*df.columns)).sortWithinPartitions(key)
-    ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+def write_sorted(df: DataFrame, key: str, path: str, distinct: bool = False) -> None:
+    """Write a new folder in which every file, and every page of it, holds a range of ``key``. A hot key spans files.
+
+    ``distinct`` drops copies in the same shuffle. It is for tables in which a key has few different rows.
+    """
+    if distinct:
+        ranged = without_hot_copies(df, key).repartitionByRange(key).distinct()
+    else:
+        ranged = df.repartitionByRange(key, F.hash(*df.columns))
+    ranged.sortWithinPartitions(key).write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
 
 
 def sorted_once(
-    spark: SparkSession, root: str, make: Callable[[], Mapping[str, tuple[DataFrame, str]]]
+    spark: SparkSession, root: str, make: Callable[[], Mapping[str, tuple[DataFrame, str]]], distinct: bool = False
 ) -> dict[str, DataFrame]:
     """The tables stored under ``root``, by name. If there are none yet, ``make`` gives their rows and keys."""
     folder = VersionedFolder(spark, root)
     if folder.latest() is None:
-        tables = make()
-        with folder.publish(tables={name: rows.schema.toDDL() for name, (rows, _) in tables.items()}) as draft:
-            run_together(spark, *(partial(write_sorted, *table, draft.table(name)) for name, table in tables.items()))
+        with wide_rows(spark), folder.publish() as draft:
+            tables = make()
+            draft.notes.update(tables={name: rows.schema.toDDL() for name, (rows, _) in tables.items()})
+            writes = (partial(write_sorted, *table, draft.table(name), distinct) for name, table in tables.items())
+            run_together(spark, *writes)
     stored = folder.current()
     schemas = folder.notes(stored)["tables"]
     return {name: spark.read.schema(schema).parquet(stored.table(name)) for name, schema in schemas.items()}
