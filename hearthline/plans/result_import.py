@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.errors import ResultFileError
-from hearthline.execution import materialize, run_together
+from hearthline.execution import materialize, run_together, wide_rows
 from hearthline.functions.aggregates import sum_or_zero, sum_where
 from hearthline.functions.expressions import named
 from hearthline.parameters import BASELINE
 from hearthline.plans.calculator_exchange import Export, check_record_numbers
+from hearthline.plans.unit_build import BUCKET_KEY
 from hearthline.sources.tables import CSV_OPTIONS, save_table, small_table, write_table
 from hearthline.sources.versions import VersionedFolder
 
@@ -43,10 +44,10 @@ def run_result_import(
     taken, and the version's notes list them all. Units without a line, and members of rejected units, get nulls.
     Raises :class:`ResultFileError` for a file without ``RECID``, or with one that repeats or was never exported.
     """
-    spark, units, persons = build.spark, materialize(build.units()), build.persons()
+    spark, units, persons = build.spark, build.units(), build.persons()
     highest_recid = build.highest_recid()
     reads = (partial(_read_result, spark, path, highest_recid) for path in result_files.values())
-    taken, variables = {name.lower() for name in (*units.columns, *persons.columns)}, []
+    taken, variables = {name.lower() for name in (*units.columns, *persons.columns, BUCKET_KEY)}, []
     for scenario, result in zip(result_files, run_together(spark, *reads), strict=True):
         found = [
             Variable(scenario, name, _claim(f"{scenario}_{name}", taken), kind == "double")
@@ -57,13 +58,13 @@ def run_result_import(
         variables += found
 
     notes = {"result_files": dict(result_files), "variables": list(map(asdict, variables))}
-    with VersionedFolder(spark, output_dir).publish(**notes) as draft:
+    with wide_rows(spark), VersionedFolder(spark, output_dir).publish(**notes) as draft:
         units = save_table(units, draft.table("units"))
         results = units.select("taxid", "recid", *map(_values, variables))
         figures, _ = run_together(
             spark,
             lambda: save_table(variable_figures(units, variables, baseline), draft.table("figures")),
-            lambda: write_table(persons.join(results.hint("merge"), "taxid", "left"), draft.table("persons")),
+            lambda: write_table(build.persons_with(results), draft.table("persons")),
         )
     return figures
 
