@@ -89,20 +89,26 @@ def outcome_columns(tax_cents: str, prefix: str = "") -> dict[str, Expression]:
     }
 
 
-def scenario_resources(members: DataFrame, results: DataFrame, keep: Sequence[str] = PERSON_KEY) -> DataFrame:
+def scenario_resources(
+    members: DataFrame, results: DataFrame, keep: Sequence[str] = PERSON_KEY, stored: bool = False
+) -> DataFrame:
     """One row per member and scenario in ``results``: ``tax``, ``resources`` and the flags ``poor`` and ``deep``.
 
     Members of rejected units stay, and pay the known taxes of their SPM unit. Flags are null without a threshold.
+    ``stored`` is for several readers: it stores one row per member, with the taxes of all scenarios side by side.
     """
     persons, scenarios = run_together(
         members.sparkSession, lambda: store_members(members, keep), lambda: scenario_names(results)
     )
-    return resources_under(persons, results, scenarios)
+    return resources_under(persons, results, scenarios, stored)
 
 
-def resources_under(persons: DataFrame, results: DataFrame, scenarios: Sequence[str]) -> DataFrame:
+def resources_under(
+    persons: DataFrame, results: DataFrame, scenarios: Sequence[str], stored: bool = False
+) -> DataFrame:
     """:func:`scenario_resources` of stored members for the given ``scenarios``, with or without results."""
-    taxed = for_each_scenario(_with_taxes(persons, results, scenarios), scenarios)
+    with_taxes = _with_taxes(persons, results, scenarios)
+    taxed = for_each_scenario(materialize(with_taxes) if stored else with_taxes, scenarios)
     return define(taxed, **outcome_columns("totals[scenario_no]"))
 
 

@@ -20,6 +20,8 @@ from hearthline.operators.filing_units import UNIT_CODES
 from hearthline.parameters import BASELINE
 
 RESULT_KEY = ("scenario", "taxid")
+# The same key for sorts and merge joins, which are fast only if their first column tells most rows apart.
+RESULT_SORT_KEY = ("taxid", "scenario")
 AMOUNTS = ("combined", "aftertax_income")
 MAX_SCENARIOS = 100_000
 
@@ -70,7 +72,7 @@ def counted_results(results: DataFrame) -> DataFrame:
         return results
     runs = with_taxid(results).select(*RESULT_KEY, *AMOUNTS, "computed_at").distinct()
     newest = {name: f"max_by({name}, computed_at)" for name in AMOUNTS}
-    return runs.groupBy(*RESULT_KEY).agg(*named(**newest, computed_at="max(computed_at)", n_runs="count(*)"))
+    return runs.groupBy(*RESULT_SORT_KEY).agg(*named(**newest, computed_at="max(computed_at)", n_runs="count(*)"))
 
 
 def current_value(value: Expression, scenario: str) -> Column:
@@ -80,9 +82,9 @@ def current_value(value: Expression, scenario: str) -> Column:
 
 def with_amounts(units: DataFrame, results: DataFrame, scenarios: Sequence[str], amount: str = "combined") -> DataFrame:
     """:func:`for_each_scenario` of rows with a ``taxid``, adding the unit's current ``amount`` in cents, or null."""
-    runs = with_taxid(in_scenarios(results, *scenarios)).groupBy(*RESULT_KEY)
+    runs = with_taxid(in_scenarios(results, *scenarios)).groupBy(*RESULT_SORT_KEY)
     current = runs.agg(F.max_by(cents(amount), "computed_at").alias("amount"))
-    return for_each_scenario(units, scenarios).join(current.hint("merge"), list(RESULT_KEY), "left")
+    return for_each_scenario(units, scenarios).join(current.hint("merge"), list(RESULT_SORT_KEY), "left")
 
 
 def side_by_side(name: str) -> Column:
@@ -114,7 +116,7 @@ def result_coverage(screened_units: DataFrame, results: DataFrame, scenarios: Se
     """
     expected = for_each_scenario(screened_units, scenarios).select(*RESULT_KEY, *named(kept="status = 'kept'"))
     compared = define(
-        expected.join(counted_results(in_scenarios(results, *scenarios)), list(RESULT_KEY), "full"),
+        expected.join(counted_results(in_scenarios(results, *scenarios)), list(RESULT_SORT_KEY), "full"),
         n_runs="coalesce(n_runs, 0)",
         failed="combined IS NULL OR aftertax_income IS NULL",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthline.execution import collect_summary
 from hearthline.functions.aggregates import content_digest
 from hearthline.operators.filing_units import UNIT_CODES
-from hearthline.operators.results import RESULT_KEY, current_results
+from hearthline.operators.results import RESULT_SORT_KEY, current_results
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.schemas import CURRENT_RESULT, SCENARIO_RESULT
 from hearthline.sources.tables import read_table
@@ -32,7 +32,7 @@ class ResultStore:
     """
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
-        self._table = KeyedTable(spark, store_dir, CURRENT_RESULT, RESULT_KEY, newest_by=["computed_at"])
+        self._table = KeyedTable(spark, store_dir, CURRENT_RESULT, RESULT_SORT_KEY, newest_by=["computed_at"])
 
     def read(self) -> DataFrame:
         """One row per scenario and ``taxid``."""

@@ -35,14 +35,16 @@ def run_scenario_report(spark: SparkSession, build_dir: str, store_dir: str, out
     build = SavedBuild(spark, build_dir)
     persons, results = build.persons(), materialize(ResultStore(spark, store_dir).read())
     scenarios = scenario_names(results)
-    outcomes = scenario_resources(persons, results, [*PERSON_KEY, "st", "perwt", "wt"])
-    outcomes = materialize(outcomes.select(*_OUTCOMES, "wt", "resources_cents", "threshold_cents"))
+    outcomes, after_tax = run_together(
+        spark,
+        lambda: scenario_resources(persons, results, [*PERSON_KEY, "st", "perwt", "wt"], stored=True),
+        lambda: aftertax_resources(persons, results, scenarios, ["st", "perwt"]),
+    )
 
     rates = {"poverty_rate": share_where("poor = 1", "perwt"), "deep_rate": share_where("deep = 1", "perwt")}
     heads = persons.where(f"kept AND {IS_HEAD}").select("taxid", "st")
     unit_counts = named(n_units="count(*)", n_units_with_tax="count(amount)")
-    after_tax = aftertax_resources(persons, results, scenarios, ["st", "perwt"])
-    figures = materialize(
+    figures = (
         outcomes.groupBy(*_GROUP)
         .agg(*named(n_persons="count(*)", **rates))
         .join(with_amounts(heads, results, scenarios).groupBy(*_GROUP).agg(*unit_counts), _GROUP, "left")
@@ -54,10 +56,15 @@ def run_scenario_report(spark: SparkSession, build_dir: str, store_dir: str, out
     coverage = result_coverage(screen_units(persons), results, scenarios).drop("n_runs")
 
     with VersionedFolder(spark, output_dir).publish(build=build.version.path) as draft:
-        run_together(
+
+        def write_figures() -> DataFrame:
+            stored = materialize(figures)
+            write_csv(stored, draft.table("figures"))
+            return stored
+
+        return run_together(
             spark,
+            write_figures,
             lambda: write_csv(outcomes.select(*_OUTCOMES), draft.table("person_outcomes")),
             lambda: write_csv(coverage, draft.table("result_coverage")),
-            lambda: write_csv(figures, draft.table("figures")),
-        )
-    return figures
+        )[0]
